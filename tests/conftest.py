@@ -2,29 +2,51 @@ import os
 
 import pytest
 
-from tests.support import duckdb_over
+from tests import awkward_shop
+from tests.support import duckdb_over, write_tables
 from tillroll import Warehouse, create_session
-
-LOCAL_SETTINGS = {
-    "spark.sql.shuffle.partitions": "4",
-    "spark.ui.showConsoleProgress": "false",
-    "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m",
-}
+from tillroll.session import single_machine_settings
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = create_session("local[4]", LOCAL_SETTINGS)
+    session = create_session("local[4]", single_machine_settings(cores=4, memory="6g"))
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture(scope="session")
+def spread(spark):
+    """A session that treats tiny inputs as it would huge ones: many partitions, and no broadcast unless asked for."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "7")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # A zone with daylight saving time, on which no result may depend.
+    session.conf.set("spark.sql.session.timeZone", "Europe/Paris")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def small_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_shop.tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture(scope="session")
 def duck(data_dir):
     return duckdb_over(data_dir)

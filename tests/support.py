@@ -6,12 +6,12 @@ from decimal import Decimal
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillroll.schemas import INPUT_TABLES
-from tillroll.session import session_settings
 
 
 def duckdb_over(data_dir):
@@ -27,6 +27,13 @@ def arrow_table(schema, rows):
     return pa.Table.from_pylist(named, to_arrow_schema(schema))
 
 
+def write_tables(folder, **rows):
+    """A data folder with all input tables, empty unless their rows are given."""
+    for name, schema in INPUT_TABLES.items():
+        pq.write_table(arrow_table(schema, rows.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def frame(spark, schema, rows):
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(arrow_table(schema, rows), schema)
@@ -59,14 +66,8 @@ def tuples(rows, *columns):
     return [tuple(row) for row in (rows.select(*columns) if columns else rows).collect()]
 
 
-def like_a_cluster(spark, partitions=7):
-    """Keep even tiny inputs spread over many partitions, with no broadcast unless the code asks for it."""
-    settings = {
-        "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    return session_settings(spark, settings)
+def physical_plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def assert_same_rows(actual, expected):

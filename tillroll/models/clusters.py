@@ -25,8 +25,8 @@ def cluster_customers(fact: DataFrame, as_of: date, k: int = 8, seed: int = 42)
     customers = materialize(measured.select(F.col("customer_id").alias("customer_code"), *rfm.MEASURES))
     coordinates = [F.col("recency_days"), F.log1p("frequency"), F.log1p(F.greatest("monetary", F.lit(0)))]
     spreads = (F.struct(F.avg(value), F.stddev_pop(value)) for value in coordinates)
-    n_customers, *moments = customers.agg(F.count("*"), *spreads).first()
-    if n_customers == 0:
+    moments = customers.agg(*spreads).first()
+    if not any(deviation for _, deviation in moments):
         return customers.withColumn("cluster", F.lit(0))
 
     standardized = {

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.categories import KEYWORD_RULES, fallback_category, first_match
 from tillroll.functions.parsing import parse_customer_id, parse_decimal, parse_integer, parse_timestamp
+from tillroll.operators.columns import with_columns_once
 from tillroll.schemas import INT, LINE_FIELDS, PRICE
 
 # A product's code starts with three capitals or digits; manual entries and vouchers do not.
@@ -25,13 +26,11 @@ def normalize_columns(raw: DataFrame) -> DataFrame:
 
 def coerce_types(lines: DataFrame) -> DataFrame:
     """Parse the date, quantity and price, with null for whatever cannot be read."""
-    return lines.withColumns(
-        {
-            "quantity": parse_integer(F.col("quantity"), INT),
-            "invoice_date": parse_timestamp(F.col("invoice_date")),
-            "unit_price": parse_decimal(F.col("unit_price"), PRICE),
-        }
-    )
+    validated = {
+        "invoice_date": parse_timestamp(F.col("invoice_date")),
+        "unit_price": parse_decimal(F.col("unit_price"), PRICE),
+    }
+    return with_columns_once(lines, validated).withColumn("quantity", parse_integer(F.col("quantity"), INT))
 
 
 def normalize_customer_id(lines: DataFrame) -> DataFrame:

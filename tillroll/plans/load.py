@@ -33,7 +33,10 @@ class LoadReport:
 
 def ingest_files(warehouse: Warehouse, folder: str, with_row_id: bool = False) -> DataFrame:
     """The records of a folder of invoice CSV files as text. Over-long ones go to `malformed_records` instead."""
-    records = to_records(read_lines(warehouse.spark, folder), with_row_id)
+    lines = read_lines(warehouse.spark, folder)
+    if lines.isEmpty():
+        raise FileNotFoundError(f"no invoice CSV file with any content in {folder}")
+    records = to_records(lines, with_row_id)
     with warehouse.change() as change:
         change.replace(MALFORMED_RECORDS, records.where("is_malformed").select(*_RECORD))
     return well_formed(records)
@@ -82,6 +85,5 @@ def load_lines(
     counted = [raw, clean, lines, *stored.values()]
     n_read, n_clean, n_loaded, *n_stored = run_together(warehouse.spark, [rows.count for rows in counted])
     stages = {"read": n_read, "rejected": n_read - n_clean, "clean": n_clean, "synthetic": n_loaded - n_clean, "augmented": n_loaded}
-    report = LoadReport(stages | dict(zip(stored, n_stored)), segments)
-    log.info("loaded: %s", report)
-    return report
+    log.info("cleaning dropped %d of %d lines", stages["rejected"], n_read)
+    return LoadReport(stages | dict(zip(stored, n_stored)), segments)

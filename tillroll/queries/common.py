@@ -1,8 +1,6 @@
 """What the queries share."""
 
-import re
 from datetime import date
-from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,14 +19,3 @@ def open_warehouse(spark: SparkSession, location: str | None, **initial_tables:
             if table not in change:
                 change.replace(table, rows)
     return warehouse
-
-
-def sql_names() -> list[str]:
-    """The names of all statements in the `sql` folder."""
-    return sorted(file.name.removesuffix(".sql") for file in (files(__package__) / "sql").iterdir())
-
-
-def equivalent_sql(name: str) -> str:
-    """The DuckDB statement of that name, with each `{other}` in it replaced by that statement as a subquery."""
-    text = (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\{([a-z][a-z0-9_]*)\}", lambda found: f"({equivalent_sql(found[1])})", text)

@@ -2,7 +2,8 @@ WITH sold AS (
     SELECT product_id, date_trunc('month', date_id)::DATE AS month, sum(quantity) AS q1, sum(amount) AS r1
     FROM {valid_sales} WHERE quantity > 0 GROUP BY ALL
 ), compared AS (
-    SELECT *, (sign(q1 - q0) * ((2 * abs(q1 - q0) * (r0 * 10000)::HUGEINT + q0) // (2 * q0)))::BIGINT * 0.0001 AS volume
+    SELECT *, (q1 - q0) * (r0 * 10000)::HUGEINT AS scaled,
+           (sign(scaled) * ((2 * abs(scaled) + q0) // (2 * q0)))::BIGINT * 0.0001 AS volume
     FROM sold FULL JOIN (SELECT product_id, (month + INTERVAL 1 YEAR)::DATE AS month, q1 AS q0, r1 AS r0 FROM sold)
     USING (product_id, month)
 )

@@ -19,6 +19,19 @@ DEFAULT_SETTINGS = {
 }
 
 
+def single_machine_settings(cores: int, memory: str) -> dict[str, str]:
+    """Settings for a local session on small files, where starting up costs more than the data does."""
+    return {
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.files.openCostInBytes": str(256 * 2**10),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m",
+    }
+
+
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the choice is left to spark-submit."""
     conf = SparkConf().setAppName("tillroll").setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))

@@ -9,6 +9,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.columns import with_columns_once
 from tillroll.operators.ordering import with_running_total
 from tillroll.schemas import LINE_FIELDS
 from tillroll.sources.location import Location
@@ -56,16 +57,13 @@ def delivery_order() -> list[Column]:
 
 def list_files(spark: SparkSession, folder: str, names: Collection[str] | None = None) -> DataFrame:
     """The `file_name` and `content` of the folder's CSV files. A file is opened only if its content is used."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", CSV_FILES).load(folder)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", CSV_FILES).load(_existing(spark, folder))
     return _only(files, names).select("_metadata.file_name", "content")
 
 
 def read_lines(spark: SparkSession, folder: str, names: Collection[str] | None = None) -> DataFrame:
     """The non-empty lines of the folder's CSV files, or of the named ones only, for `to_records`."""
-    text = spark.read.options(**_TEXT_OPTIONS).text(folder) if Location(spark, folder).exists() else None
-    if text is None or text.isEmpty():
-        raise FileNotFoundError(f"no invoice CSV file with any content in {folder}")
-    return _decode(_only(text, names))
+    return _decode(_only(spark.read.options(**_TEXT_OPTIONS).text(_existing(spark, folder)), names))
 
 
 def stream_lines(spark: SparkSession, folder: str, max_batch_bytes: int) -> DataFrame:
@@ -86,16 +84,11 @@ def to_records(lines: DataFrame, with_row_id: bool = False) -> DataFrame:
     return (
         placed.withColumns({name: F.col("serial") + F.col(offset) for name, offset in numbers.items()})
         .where(F.col("record_no") > 0)
-        .withColumn("fields", _split_fields(F.col("line")))
-        .withColumns({name: _unquote(F.get("fields", F.col(f"{name}_index"))) for name in LINE_FIELDS})
-        .select(
-            "file_name",
-            "file_id",
-            *numbers,
-            *(F.when(~F.col(name).isin(*MISSING_VALUES), F.col(name)).alias(name) for name in LINE_FIELDS),
-            (F.size("fields") > F.col("width")).alias("is_malformed"),
-            "line",
-        )
+        .transform(with_columns_once, {"fields": _split_fields(F.col("line"))})
+        .withColumns({name: F.get("fields", F.col(f"{name}_index")) for name in LINE_FIELDS})
+        .transform(with_columns_once, {name: _known(_unquote(F.col(name))) for name in LINE_FIELDS})
+        .withColumn("is_malformed", F.size("fields") > F.col("width"))
+        .select("file_name", "file_id", *numbers, *LINE_FIELDS, "is_malformed", "line")
     )
 
 
@@ -104,6 +97,12 @@ def well_formed(records: DataFrame) -> DataFrame:
     return records.where(~F.col("is_malformed")).drop("is_malformed", "line")
 
 
+def _existing(spark: SparkSession, folder: str) -> str:
+    if not Location(spark, folder).exists():
+        raise FileNotFoundError(f"no folder of invoice CSV files at {folder}")
+    return folder
+
+
 def _only(files: DataFrame, names: Collection[str] | None) -> DataFrame:
     # Spark applies a filter on file metadata to the listing, so the other files are never opened.
     return files if names is None else files.where(F.col("_metadata.file_name").isin(*names))
@@ -149,6 +148,10 @@ def _split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
+def _known(value: Column) -> Column:
+    return F.when(~value.isin(*MISSING_VALUES), value)
+
+
 def _unquote(field: Column) -> Column:
     inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.like('"%"'), inside).otherwise(field)

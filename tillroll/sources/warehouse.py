@@ -30,6 +30,10 @@ _PART = "part"
 _COMMIT_LOCK = Lock()
 
 
+class MissingTable(LookupError):
+    """The warehouse holds no table of that name."""
+
+
 class ConcurrentChange(RuntimeError):
     """Another job changed the same table first."""
 
@@ -63,7 +67,7 @@ class Snapshot:
     def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
         """The rows of a table, or of the named parts only."""
         if table not in self:
-            raise LookupError(f"no table {table} in the warehouse at {self.warehouse.root.uri}")
+            raise MissingTable(f"no table {table} in the warehouse at {self.warehouse.root.uri}")
         stored = self._tables[table]
         folders = stored.folders.values() if parts is None else [stored.folders[part] for part in parts]
         paths = [f"{self.warehouse.root.uri}/{folder}" for folder in folders]

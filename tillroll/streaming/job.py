@@ -50,6 +50,11 @@ class StreamJob:
         with session_settings(self.rows.sparkSession, _STATE_SETTINGS | partitions):
             return writer.option("checkpointLocation", f"{warehouse.root.uri}/streams/{self.name}").start()
 
+    def create_tables(self, warehouse: Warehouse) -> None:
+        """Store an empty batch, so that the job's tables can be read before anything has arrived."""
+        with warehouse.change() as change:
+            self.sink(change, warehouse.spark.createDataFrame([], self.rows.schema).limit(0), f"{self.name}-empty")
+
 
 def append_to(route: Callable[[DataFrame], Mapping[str, DataFrame]]) -> Sink:
     """Append to each table the rows that `route` derives for it from the batch. A repeated batch replaces its rows."""
