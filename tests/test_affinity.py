@@ -11,6 +11,7 @@ from tests.support import assert_same_rows, fact_of, frame, sale, tuples
 from tillroll.operators.baskets import Baskets, frequent_itemsets, frequent_pairs
 from tillroll.operators.graph import connected_components, page_rank
 from tillroll.reports import affinity
+from tillroll.session import session_settings
 
 _rng = random.Random(3)
 BASKETS = [set(_rng.sample(range(-3, 22), _rng.choice([1, 2, 3, 4, 5, 9, 14]))) for _ in range(70)] + [set(range(-3, 60))]
@@ -27,21 +28,24 @@ def brute_force(size, min_baskets):
     return {subset: count + 1 for subset, count in counts.items() if count + 1 >= min_baskets}
 
 
-@pytest.fixture(scope="module")
-def baskets(spread):
-    return Baskets.of(sales_of(spread, BASKETS))
+@pytest.mark.parametrize("min_baskets, max_ordinary_lines", [(2, 100), (5, 20), (2, 4), (5, 4), (5, 1)])
+def test_pair_counts_are_exact_whichever_baskets_count_as_bulk(spread, min_baskets, max_ordinary_lines):
+    expected = [(*pair, count) for pair, count in brute_force(2, min_baskets).items()]
+    assert_same_rows(frequent_pairs(Baskets.of(sales_of(spread, BASKETS), max_ordinary_lines), min_baskets), expected)
 
 
-@pytest.mark.parametrize("min_baskets, max_expanded", [(2, 100), (2, 4), (5, 4), (5, 1)])
-def test_pair_counts_are_exact_whichever_baskets_count_as_bulk(baskets, min_baskets, max_expanded):
-    expected = [(*pair, count) for pair, count in brute_force(2, min_baskets).items()]
-    assert_same_rows(frequent_pairs(baskets, min_baskets, max_expanded), expected)
+def test_pair_counts_are_exact_when_products_span_pieces_and_batches(spread, monkeypatch):
+    monkeypatch.setattr("tillroll.operators.baskets.BASKETS_PER_PIECE", 15)
+    expected = [(*pair, count) for pair, count in brute_force(2, 5).items()]
+    with session_settings(spread, {"spark.sql.execution.arrow.maxBytesPerBatch": "200"}):
+        assert_same_rows(frequent_pairs(Baskets.of(sales_of(spread, BASKETS)), 5), expected)
 
 
-def test_itemset_counts_are_exact(baskets):
+def test_itemset_counts_are_exact(spread):
     expected = [(list(subset), count) for size in (2, 3, 4) for subset, count in brute_force(size, 4).items()]
     assert any(len(subset) == 4 for subset, _ in expected)
-    assert_same_rows(frequent_itemsets(baskets, 4, max_size=4, max_expanded=8), expected)
+    baskets = Baskets.of(sales_of(spread, BASKETS), max_ordinary_lines=10)
+    assert_same_rows(frequent_itemsets(baskets, 4, max_size=4), expected)
 
 
 def test_outsized_baskets_are_counted_without_being_paired_up(spark):

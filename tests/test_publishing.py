@@ -11,7 +11,7 @@ from tillroll.plans.database import publish_star
 from tillroll.plans.export import current_export, export_reports
 from tillroll.plans.views import REPORTS
 from tillroll.session import session_settings
-from tillroll.sources.database import configured_database, embedded_database
+from tillroll.sources.database import Database, configured_database, embedded_database
 from tillroll.sources.report_csv import read_report, write_report
 from tillroll.sources.tables import read_star
 
@@ -58,10 +58,21 @@ def test_publishing_twice_leaves_one_exact_copy_and_writing_appends(spark, awkwa
     publish_star(database, star)
     for table, rows in star.tables().items():
         assert_same_rows(database.read_table(spark, table, split_on=rows.columns[0]), rows)
-    database.write("dim_product", star.products)
+    database.append("dim_product", star.products)
     assert tuples(database.read_query(spark, "SELECT COUNT(*) AS n FROM dim_product")) == [(2 * star.products.count(),)]
 
 
+def test_rows_doubled_by_a_rerun_task_are_copied_again(spark, monkeypatch):
+    database, copies = embedded_database(spark), [1, 2]
+
+    def write(self, table, rows, mode, write_once=Database._write):
+        write_once(self, table, rows if copies.pop() == 1 else rows.union(rows), mode)
+
+    monkeypatch.setattr(Database, "_write", write)
+    database.replace("numbers", spark.range(5))
+    assert database.read_table(spark, "numbers").count() == 5
+
+
 def test_connection_settings_come_from_the_session_and_are_never_shown(spark):
     assert configured_database(spark) is None
     # The address and password are made up for the test.

@@ -11,17 +11,18 @@ def price_elasticity(fact: DataFrame, min_lines: int = 30) -> DataFrame:
 
     Products need `min_lines` purchases, and both price and quantity must vary.
     """
-    y, x = F.log("quantity"), F.log("unit_price")
     varies = (F.min("unit_price") < F.max("unit_price")) & (F.min("quantity") < F.max("quantity"))
+    slope = F.try_divide(F.covar_pop("x", "y"), F.var_pop("x"))
     return (
         purchases(fact)
         .where(F.col("unit_price") > 0)
+        .withColumns({"x": F.log("unit_price"), "y": F.log("quantity")})
         .groupBy("product_id")
         .agg(
             F.count("*").alias("n_lines"),
-            F.regr_slope(y, x).alias("elasticity"),
-            F.regr_intercept(y, x).alias("intercept"),
-            F.least(F.regr_r2(y, x), F.lit(1.0)).alias("r_squared"),
+            slope.alias("elasticity"),
+            (F.avg("y") - slope * F.avg("x")).alias("intercept"),
+            F.least(F.try_divide(slope * F.covar_pop("x", "y"), F.var_pop("y")), F.lit(1.0)).alias("r_squared"),
             varies.alias("varies"),
         )
         .where(F.col("varies") & (F.col("n_lines") >= min_lines))

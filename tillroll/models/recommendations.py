@@ -28,13 +28,16 @@ def recommend(fact: DataFrame, cutoff: date, n_products: int = 10, companions: i
     """
     history = purchases(fact).where(F.col("customer_id").isNotNull() & (F.col("date_id") < cutoff))
     owned = materialize(history.select(*_OFFER).distinct())
-    votes = (
-        owned.join(materialize(_companions(history, companions)), "product_id")
-        .groupBy("customer_id", F.col("companion").alias("product_id"))
-        .agg(F.sum("confidence").alias("score"))
+    votes = owned.join(materialize(_companions(history, companions)), "product_id")
+    # An owned product joins the votes as a row without confidence, which rules it out in the same shuffle.
+    candidates = (
+        votes.select("customer_id", F.col("companion").alias("product_id"), "confidence")
+        .unionByName(owned, allowMissingColumns=True)
+        .groupBy(*_OFFER)
+        .agg(F.sum("confidence").alias("score"), F.bool_and(F.isnotnull("confidence")).alias("is_new"))
     )
     best_first = [F.desc("score"), F.col("product_id")]
-    related = materialize(_first_per(votes.join(owned, _OFFER, "left_anti"), "customer_id", best_first, n_products))
+    related = materialize(_first_per(candidates.where("is_new").drop("is_new"), "customer_id", best_first, n_products))
     offers = related.drop("position").unionByName(_popular_fillers(owned, related, n_products))
     return _first_per(offers, "customer_id", best_first, n_products).select("customer_id", "position", "product_id")
 

@@ -59,18 +59,23 @@ def jitter(lines: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     )
 
 
-def augment(lines: DataFrame, as_of: date, settings: Augmentation = Augmentation()) -> DataFrame:
-    """Clean lines followed by synthetic copies, told apart by `is_synthetic` and linked by `source_row_id`.
+def synthetic_copies(lines: DataFrame, as_of: date, settings: Augmentation = Augmentation()) -> DataFrame:
+    """Altered copies of a sample of the clean lines, each with its `source_row_id` and a row id after all of theirs.
 
-    Copies get row ids after all the originals. `lines` is read several times, so pass a stored table.
+    `lines` is read several times, so pass a stored table.
     """
     id_span = lines.agg(F.max("row_id") - F.min("row_id") + 1).scalar()
-    originals = lines.withColumns({"source_row_id": F.col("row_id"), "is_synthetic": F.lit(False)})
-    copies = (
-        exact_sample(originals.where(~F.col("is_cancelled")), "row_id", settings.fraction, settings.seed)
+    return (
+        exact_sample(lines.where(~F.col("is_cancelled")), "row_id", settings.fraction, settings.seed)
         .transform(redate, as_of, settings.months, settings.seed)
         .transform(renumber_invoices, settings.seed)
         .transform(jitter, settings.seed)
-        .withColumns({"row_id": F.col("row_id") + id_span, "is_synthetic": F.lit(True)})
+        .withColumn("source_row_id", F.col("row_id"))
+        .withColumn("row_id", F.col("row_id") + id_span)
     )
-    return originals.unionByName(copies)
+
+
+def augment(lines: DataFrame, as_of: date, settings: Augmentation = Augmentation()) -> DataFrame:
+    """The clean lines followed by their `synthetic_copies`, told apart by `is_synthetic`."""
+    originals = lines.withColumns({"source_row_id": F.col("row_id"), "is_synthetic": F.lit(False)})
+    return originals.unionByName(synthetic_copies(lines, as_of, settings).withColumn("is_synthetic", F.lit(True)))

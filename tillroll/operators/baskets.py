@@ -1,143 +1,216 @@
 """Exact counts of the products that are ordered together.
 
-Pairing up a basket costs the square of its size, and one wholesale invoice can hold the whole range. So only
-baskets of a bounded size are expanded. The larger, "bulk" baskets still count in full: they are probed for the
-pairs that can reach the required support.
+A basket's pairs never become rows. Each product is sent the rest of its baskets, and its partners are tallied
+in the task. That still costs the square of a basket's size, and one wholesale invoice can hold the whole range, so
+it is done only for baskets of a bounded size. The larger, "bulk" baskets count in full all the same: they are
+probed for the pairs that can reach the required support.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.sales import purchases
 from tillroll.sources.scratch import materialize
 
-MAX_EXPANDED_BASKET = 256
+# An invoice with more lines than this is a bulk basket.
+MAX_ORDINARY_LINES = 512
+
+# The baskets of the best sellers are tallied in pieces of about this size, and the pieces added up afterwards.
+BASKETS_PER_PIECE = 5_000
+_BEST_SELLERS = 10_000
 
 _PAIR = ["product_a", "product_b"]
 
 
 @dataclass(frozen=True)
 class Baskets:
-    """The distinct (`invoice_no`, `product_id`) items, and each product's `n_baskets`. Both are stored tables."""
+    """The distinct products purchased on each invoice, as stored tables.
+
+    `ordinary` has one sorted array of `products` per invoice. `bulk` has a row per invoice and `product_id`, with
+    the invoice's `n_lines`. `products` has each product's `n_baskets`, of which `n_bulk` are bulk baskets.
+    """
 
-    items: DataFrame
+    ordinary: DataFrame
+    bulk: DataFrame
     products: DataFrame
+    n_bulk: int
 
     @classmethod
-    def of(cls, fact: DataFrame) -> "Baskets":
-        items = materialize(purchases(fact).select("invoice_no", "product_id").distinct())
-        return cls(items, materialize(items.groupBy("product_id").agg(F.count("*").alias("n_baskets"))))
-
-
-def frequent_pairs(baskets: Baskets, min_baskets: int, max_expanded: int = MAX_EXPANDED_BASKET) -> DataFrame:
+    def of(cls, fact: DataFrame, max_ordinary_lines: int = MAX_ORDINARY_LINES) -> "Baskets":
+        lines = purchases(fact).select("invoice_no", "product_id")
+        sizes = lines.groupBy("invoice_no").agg(F.count("*").alias("n_lines"))
+        large = materialize(sizes.where(F.col("n_lines") > max_ordinary_lines))
+        n_bulk = large.count()
+        bulk = lines.join(large, "invoice_no").distinct()
+        bulk = materialize(bulk) if n_bulk else bulk.limit(0)
+        ordinary = materialize(
+            lines.join(large, "invoice_no", "left_anti")
+            .groupBy("invoice_no")
+            .agg(F.sort_array(F.collect_set("product_id")).alias("products"))
+        )
+        products = materialize(
+            ordinary.select(F.explode("products").alias("product_id"))
+            .unionByName(bulk, allowMissingColumns=True)
+            .groupBy("product_id")
+            .agg(F.count("*").alias("n_baskets"), F.count("n_lines").alias("n_bulk"))
+        )
+        return cls(ordinary, bulk, products, n_bulk)
+
+    def count(self) -> int:
+        return self.ordinary.count() + self.n_bulk
+
+    def with_counts(self, pairs: DataFrame, count: str = "n_baskets") -> DataFrame:
+        """Add `n_a` and `n_b`, the `count` of either product of a pair."""
+        for side in "ab":
+            counts = self.products.select("product_id", count).toDF(f"product_{side}", f"n_{side}")
+            pairs = pairs.join(counts, f"product_{side}")
+        return pairs
+
+
+def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
     """The pairs `product_a` < `product_b` that share `n_both` >= `min_baskets` baskets."""
-    frequent = baskets.products.where(F.col("n_baskets") >= min_baskets)
-    items = baskets.items.join(frequent, "product_id", "left_semi")
-    sizes = items.groupBy("invoice_no").agg(F.count("*").alias("size"))
-    bulk = materialize(sizes.where(F.col("size") > max_expanded))
-    pairs = _count_partners(items.join(bulk, "invoice_no", "left_anti"))
-    if not bulk.isEmpty():
-        pairs = _add_bulk_baskets(pairs, materialize(items.join(bulk, "invoice_no")), min_baskets, max_expanded)
+    pairs = _ordinary_pairs(baskets, max(min_baskets - baskets.n_bulk, 1))
+    if baskets.n_bulk:
+        pairs = _add_bulk_baskets(baskets, pairs, min_baskets)
     return pairs.where(F.col("n_both") >= min_baskets)
 
 
-def with_product_counts(pairs: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
-    """Add `n_a` and `n_b`, the `n_baskets` of either product."""
-    for side in "ab":
-        counts = products.select(F.col("product_id").alias(f"product_{side}"), F.col("n_baskets").alias(f"n_{side}"))
-        pairs = pairs.join(counts, f"product_{side}", how)
-    return pairs
-
+def frequent_itemsets(baskets: Baskets, min_baskets: int, max_size: int) -> DataFrame:
+    """The sets of 2 to `max_size` products, as sorted `product_ids`, that are in `n_baskets` >= `min_baskets`.
 
-def frequent_itemsets(baskets: Baskets, min_baskets: int, max_size: int, max_expanded: int = MAX_EXPANDED_BASKET) -> DataFrame:
-    """Every set of 2 to `max_size` products, as sorted `product_ids`, that is in `n_baskets` >= `min_baskets` baskets.
-
-    Sets grow one product at a time (Apriori). A basket that holds a frequent set is probed only for the products
-    that could keep it frequent. Sets are kept rarest product first, so that best sellers have few such successors.
+    Sets grow one product at a time, rarest first. Within each basket, a set carries the `rest` of the products
+    that form a frequent pair with all its members, and only those can extend it.
     """
-    pairs = with_product_counts(frequent_pairs(baskets, min_baskets, max_expanded), baskets.products)
-    levels = [materialize(pairs.select(_rarest_first().alias("members"), F.col("n_both").alias("n_baskets")))]
-    paired = levels[0].select(F.explode("members").alias("product_id"))
-    items = baskets.items.join(paired, "product_id", "left_semi")
-    holders = _holders(items.select("invoice_no", F.array("product_id").alias("members")), levels[0], items)
-
+    pairs = baskets.with_counts(frequent_pairs(baskets, min_baskets))
+    pairs = materialize(pairs.select(*_rarest_first(), F.col("n_both").alias("n_baskets")))
+    levels = [pairs.select(F.array("product_id", "successor").alias("members"), "n_baskets")]
+    # Successors are more frequent than the product itself, so best sellers have the shortest lists.
+    successors = materialize(pairs.groupBy("product_id").agg(F.collect_list("successor").alias("successors")))
+
+    def grow(sets: DataFrame) -> DataFrame:
+        chosen = sets.where(F.size("rest") > 1).withColumn("product_id", F.explode("rest"))
+        return chosen.join(successors, "product_id").select(
+            F.array_append("members", F.col("product_id")).alias("members"),
+            F.array_intersect("successors", "rest").alias("rest"),
+        )
+
+    in_ordinary = grow(baskets.ordinary.select(F.array().cast("array<long>"), "products").toDF("members", "rest"))
+    in_bulk = _bulk_holders(baskets, pairs).groupBy("invoice_no", "product_id")
+    in_bulk = in_bulk.agg(F.collect_list("successor").alias("rest"))
+    sets = in_ordinary.union(in_bulk.select(F.array("product_id"), "rest"))
     for size in range(3, max_size + 1):
-        holders = _holders(holders, _candidate_sets(levels[-1], size), items)
+        sets = grow(sets).where(F.size("rest") > 0)
+        if size > 3:
+            sets = sets.join(levels[-1], "members", "left_semi")
         if size < max_size:
-            holders = materialize(holders)
-        counted = holders.groupBy("members").agg(F.count("*").alias("n_baskets"))
-        levels.append(materialize(counted.where(F.col("n_baskets") >= min_baskets)))
+            sets = materialize(sets)
+        counted = sets.withColumn("last", F.explode("rest")).groupBy("members", "last").count()
+        frequent = counted.where(F.col("count") >= min_baskets).select(F.array_append("members", F.col("last")), "count")
+        levels.append(materialize(frequent.toDF("members", "n_baskets")))
     return reduce(DataFrame.union, levels).select(F.sort_array("members").alias("product_ids"), "n_baskets")
 
 
-def _rarest_first():
-    return F.when(F.col("n_a") <= F.col("n_b"), F.array(*_PAIR)).otherwise(F.array(*reversed(_PAIR)))
-
-
-def _count_partners(items: DataFrame) -> DataFrame:
-    """Count pairs over baskets that are known to be small."""
-    contents = items.groupBy("invoice_no").agg(F.sort_array(F.collect_list("product_id")).alias("products"))
-    later = F.slice("products", F.col("index") + 2, F.size("products"))
+def _ordinary_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
+    """The pairs that share at least `min_baskets` ordinary baskets."""
+    best_sellers = baskets.products.orderBy(F.desc("n_baskets"), "product_id").limit(_BEST_SELLERS)
+    pieces = best_sellers.select("product_id", F.ceil(F.col("n_baskets") / BASKETS_PER_PIECE))
+    later_products = F.slice("products", F.col("index") + 2, F.size("products"))
     return (
-        contents.select("products", F.posexplode("products").alias("index", "product_a"))
-        .select("product_a", F.explode(later).alias("product_b"))
+        baskets.ordinary.select("*", F.posexplode("products").alias("index", "product_a"))
+        .where(F.col("index") + 1 < F.size("products"))
+        .join(F.broadcast(pieces.toDF("product_a", "pieces")), "product_a", "left")
+        .select(
+            "product_a",
+            F.pmod(F.xxhash64("invoice_no"), "pieces").alias("piece"),
+            later_products.alias("partners"),
+            F.when(F.col("pieces") > 1, 1).otherwise(min_baskets).alias("needed"),
+        )
+        .repartition("product_a", "piece")
+        .sortWithinPartitions("product_a")
+        .mapInArrow(_partner_tally(), "product_a long, product_b long, n_both long")
         .groupBy(*_PAIR)
-        .agg(F.count("*").alias("n_both"))
+        .agg(F.sum("n_both").alias("n_both"))
+        .where(F.col("n_both") >= min_baskets)
     )
 
 
-def _add_bulk_baskets(pairs: DataFrame, bulk_items: DataFrame, min_baskets: int, block_size: int) -> DataFrame:
+def _partner_tally() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Count the `partners` of rows sorted by `product_a`, and keep those seen as often as `needed`.
+
+    Only the counts of one unfinished product are held between batches. It is a closure so that Spark ships it
+    whole, and executors need no copy of this package.
+    """
+    key = ["product_a", "product_b", "needed"]
+
+    def kept(counts: pa.Table) -> list[pa.RecordBatch]:
+        return counts.filter(pc.greater_equal(counts["n_both"], counts["needed"])).drop_columns("needed").to_batches()
+
+    def tally(batches):
+        unfinished = []
+        for batch in filter(len, batches):
+            owners = batch.select(["product_a", "needed"]).take(pc.list_parent_indices(batch["partners"]))
+            columns = [owners["product_a"], batch["partners"].flatten(), owners["needed"], pa.repeat(1, len(owners))]
+            seen = pa.concat_tables([*unfinished, pa.table(columns, names=[*key, "n_both"])])
+            counts = seen.group_by(key, use_threads=False).aggregate([("n_both", "sum")])
+            counts = counts.rename_columns({"n_both_sum": "n_both"})
+            is_last = pc.equal(counts["product_a"], batch["product_a"][-1])
+            unfinished = [counts.filter(is_last)]
+            yield from kept(counts.filter(pc.invert(is_last)))
+        for counts in unfinished:
+            yield from kept(counts)
+
+    return tally
+
+
+def _rarest_first() -> list[Column]:
+    """A pair as the `product_id` with the lower count and its `successor`."""
+    a, b, in_order = F.col("product_a"), F.col("product_b"), F.col("n_a") <= F.col("n_b")
+    return [F.when(in_order, a).otherwise(b).alias("product_id"), F.when(in_order, b).otherwise(a).alias("successor")]
+
+
+def _bulk_holders(baskets: Baskets, pairs: DataFrame) -> DataFrame:
+    """A row for each bulk basket that holds both a pair's `product_id` and its `successor`."""
+    items = baskets.bulk.select("invoice_no", "product_id")
+    probes = items.join(pairs.select("product_id", "successor"), "product_id")
+    return probes.join(items.toDF("invoice_no", "successor"), ["invoice_no", "successor"], "left_semi")
+
+
+def _add_bulk_baskets(baskets: Baskets, pairs: DataFrame, min_baskets: int) -> DataFrame:
     """Complete the counts of all pairs that could reach `min_baskets` with the help of bulk baskets."""
-    in_bulk = materialize(bulk_items.groupBy("product_id").agg(F.count("*").alias("n_baskets")))
-    unseen = _bulk_only_candidates(bulk_items, min_baskets, block_size).withColumn("n_both", F.lit(0))
+    if baskets.n_bulk >= min_baskets:
+        pairs = pairs.unionByName(_bulk_only_candidates(baskets.bulk, min_baskets).withColumn("n_both", F.lit(0)))
     candidates = materialize(
-        with_product_counts(pairs.unionByName(unseen), in_bulk, "left")
-        .fillna(0, ["n_a", "n_b"])
+        baskets.with_counts(pairs, "n_bulk")
         .where(F.col("n_both") + F.least("n_a", "n_b") >= min_baskets)
-        .groupBy(*_PAIR, _rarest_first().alias("members"))
+        .groupBy(*_rarest_first())
         .agg(F.max("n_both").alias("n_both"))
     )
-    singles = bulk_items.select("invoice_no", F.array("product_id").alias("members"))
-    found = _holders(singles, candidates, bulk_items).select(F.array_min("members"), F.array_max("members"), F.lit(1))
-    return candidates.drop("members").union(found).groupBy(*_PAIR).agg(F.sum("n_both").alias("n_both"))
+    found = _bulk_holders(baskets, candidates).select("product_id", "successor", F.lit(1))
+    ends = F.least("product_id", "successor"), F.greatest("product_id", "successor")
+    return candidates.union(found).groupBy(*ends).sum("n_both").toDF(*_PAIR, "n_both")
 
 
-def _bulk_only_candidates(bulk_items: DataFrame, min_baskets: int, block_size: int) -> DataFrame:
+def _bulk_only_candidates(bulk: DataFrame, min_baskets: int) -> DataFrame:
     """The pairs that might be frequent through bulk baskets alone, found by prefix filtering.
 
     The smallest basket that such a pair shares is followed by `min_baskets - 1` larger ones for both products.
     Each product can therefore pass over its `min_baskets - 1` largest baskets, which empties the outsized ones.
     """
-    largest_first = Window.partitionBy("product_id").orderBy(F.desc("size"), "invoice_no")
-    passed_over = bulk_items.withColumn("nth", F.row_number().over(largest_first)).where(F.col("nth") < min_baskets)
-    prefix = bulk_items.join(passed_over, ["invoice_no", "product_id"], "left_anti")
+    largest_first = Window.partitionBy("product_id").orderBy(F.desc("n_lines"), "invoice_no")
+    passed_over = bulk.withColumn("nth", F.row_number().over(largest_first)).where(F.col("nth") < min_baskets)
+    prefix = bulk.join(passed_over, ["invoice_no", "product_id"], "left_anti")
 
     # What remains of a basket is joined block by block, so that it spreads over tasks.
-    blocks = F.ceil(F.col("size") / block_size)
-    left = prefix.select("invoice_no", F.pmod(F.xxhash64("product_id"), blocks).alias("block"), F.col("product_id").alias("product_a"))
-    right = prefix.select("invoice_no", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.col("product_id").alias("product_b"))
-    return left.join(right.hint("merge"), ["invoice_no", "block"]).where(F.col("product_a") < F.col("product_b")).select(*_PAIR)
-
-
-def _candidate_sets(frequent: DataFrame, size: int) -> DataFrame:
-    """The sets of `size` products all of whose subsets one smaller are in `frequent`."""
-    heads = frequent.select(F.col("members")[0].alias("first"), F.slice("members", 2, size - 2).alias("overlap"))
-    tails = frequent.select("members", F.slice("members", 1, size - 2).alias("overlap"))
-    candidates = heads.join(tails, "overlap").select(F.array_prepend("members", F.col("first")).alias("members"))
-    subsets = frequent.select(F.col("members").alias("subset"))
-    for index in range(1, size - 1):
-        without_one = F.array_remove("members", F.col("members")[index])
-        candidates = candidates.join(subsets, without_one == F.col("subset"), "left_semi")
-    return candidates
-
-
-def _holders(smaller: DataFrame, sets: DataFrame, items: DataFrame) -> DataFrame:
-    """The (`invoice_no`, `members`) of baskets holding one of `sets`, given those holding it without its last product."""
-    extensions = sets.select(
-        F.slice("members", 1, F.size("members") - 1).alias("members"), F.element_at("members", -1).alias("product_id")
-    )
-    present = smaller.join(extensions, "members").join(items, ["invoice_no", "product_id"], "left_semi")
-    return present.select("invoice_no", F.array_append("members", F.col("product_id")).alias("members"))
+    blocks = prefix.groupBy("invoice_no").agg(F.ceil(F.count("*") / MAX_ORDINARY_LINES).alias("blocks"))
+    prefix = materialize(prefix.join(materialize(blocks), "invoice_no"))
+    own_block = prefix.select("invoice_no", F.pmod(F.xxhash64("product_id"), "blocks"), "product_id")
+    every_block = prefix.select("invoice_no", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "product_id")
+    block = ["invoice_no", "block"]
+    met = own_block.toDF(*block, "product_a").join(every_block.toDF(*block, "product_b").hint("merge"), block)
+    return met.where(F.col("product_a") < F.col("product_b")).select(*_PAIR)

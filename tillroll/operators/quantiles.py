@@ -32,18 +32,18 @@ class Binning:
     """
 
     value: Column
-    last_position: Callable[[int, int, Column], Column]
+    last_position: Callable[[Column, int, Column], Column]
     splits_ties: bool
 
 
-def _quantile_position(i: int, bins: int, n: Column) -> Column:
+def _quantile_position(i: Column, bins: int, n: Column) -> Column:
     # An interpolated quantile lies from this row's value up to, but short of, the next higher one. The values
     # above the quantile are therefore exactly those above this row's, and no fraction needs to be computed.
     return whole_quotient((n - 1) * i, F.lit(bins)) + 1
 
 
-def _tile_position(i: int, bins: int, n: Column) -> Column:
-    return whole_quotient(n, F.lit(bins)) * i + F.least(n % bins, F.lit(i))
+def _tile_position(i: Column, bins: int, n: Column) -> Column:
+    return whole_quotient(n, F.lit(bins)) * i + F.least(n % bins, i)
 
 
 def quantile_bins(value: Column) -> Binning:
@@ -71,18 +71,18 @@ def with_bins(rows: DataFrame, binnings: Mapping[str, Binning], tiebreak: str, d
     stacked = rows.select(day, tiebreak, F.posexplode(values).alias("_binning", "_value"))
     placed = with_position(stacked, ["_value", tiebreak], within=[day, "_binning"])
 
-    def sort_key(value: Column, binning: Binning) -> Column:
-        return F.struct(value.alias("value"), *([tiebreak] if binning.splits_ties else []))
+    def of_binning(index: int, value: Column) -> Column:
+        return F.when(F.col("_binning") == index, value)
 
-    closes_a_bin, limits, numbers = F.lit(False), [], dict.fromkeys(binnings, F.lit(1))
+    closing_positions, limits, numbers = [], [], {}
     for index, (name, binning) in enumerate(binnings.items()):
-        for i in range(1, bins):
-            last = binning.last_position(i, bins, F.col("group_size"))
-            closes = (F.col("_binning") == index) & (F.col("position") == last)
-            closes_a_bin |= closes
-            limits.append(F.max(F.when(closes, sort_key(F.col("_value"), binning))).alias(f"_{name}_{i}"))
-            numbers[name] += (sort_key(values[index], binning) > F.col(f"_{name}_{i}")).cast("int")
-
+        closing_positions.append(of_binning(index, binning.last_position(F.col("_bin"), bins, F.col("group_size"))))
+        ties = [tiebreak] if binning.splits_ties else []
+        limits.append(F.collect_list(of_binning(index, F.struct("_value", *ties))).alias(name))
+        own_key = F.struct(values[index].alias("_value"), *ties)
+        numbers[name] = sum(((own_key > F.col(name)[i]).cast("int") for i in range(bins - 1)), F.lit(1))
+
+    closing = placed.withColumn("_bin", F.explode(F.lit(list(range(1, bins)))))
+    limits_per_day = closing.where(F.col("position") == F.coalesce(*closing_positions)).groupBy(day).agg(*limits)
     # One row per date, so the calendar bounds the broadcast.
-    limits_per_day = F.broadcast(placed.where(closes_a_bin).groupBy(day).agg(*limits))
-    return rows.join(limits_per_day, day).withColumns(numbers).select(*rows.columns, *binnings)
+    return rows.join(F.broadcast(limits_per_day), day).withColumns(numbers).select(*rows.columns, *binnings)

@@ -27,7 +27,7 @@ def export_reports(star: Star, output_folder: str, as_of: date) -> DataFrame:
     draft = output / f"_draft-{uuid4().hex}"
 
     def export(report: Report) -> None:
-        write_report(report.in_order(report.build(star, as_of), report.export_rows), f"{draft.uri}/{report.export}")
+        write_report(report.for_export(star, as_of), f"{draft.uri}/{report.export}")
 
     run_together(spark, [partial(export, report) for report in REPORTS])
     draft.move_to(_export_folder(output, _latest_number(output) + 1))

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.augment import Augmentation, augment
+from tillroll.operators.augment import Augmentation, synthetic_copies
 from tillroll.operators.cleaning import clean_lines, parse_lines, rejected_lines, rejection_reason
 from tillroll.plans.reload import StarReload
 from tillroll.plans.scoring import score_customers
@@ -74,7 +74,8 @@ def load_lines(
     log.info("load id: %s", reload.load_id)
     lines = clean = reload.stage_input("clean", clean_lines(raw))
     if augmentation:
-        lines = reload.stage_input("augmented", augment(clean, analysis_date, augmentation))
+        copies = synthetic_copies(clean, analysis_date, augmentation).drop("source_row_id")
+        lines = clean.unionByName(reload.stage_input("synthetic", copies))
     reload.stage_dimensions(lines)
     reload.stage_fact(lines)
     with warehouse.change() as change:

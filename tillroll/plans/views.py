@@ -25,6 +25,12 @@ class Report:
     control: str
     order: tuple[str, ...] = ()
     export_rows: int | None = None
+    build_leading: Callable[[Star, int], DataFrame] | None = None
+
+    def for_export(self, star: Star, as_of: date) -> DataFrame:
+        """The exported rows in order. `build_leading` finds the first n rows faster than `build` finds all."""
+        rows = self.build_leading(star, self.export_rows) if self.build_leading else self.build(star, as_of)
+        return self.in_order(rows, self.export_rows)
 
     def in_order(self, rows: DataFrame, limit: int | None = None) -> DataFrame:
         """The report's rows in its order, or only the first `limit` of them."""
@@ -65,6 +71,7 @@ REPORTS = (
         control="revenue",
         order=("-revenue", "stock_code"),
         export_rows=50,
+        build_leading=lambda star, n: products.top_products(star.fact, star.products, n),
     ),
     Report(
         view="v_rfm_current",

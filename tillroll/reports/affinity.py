@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import ratio
-from tillroll.operators.baskets import Baskets, frequent_itemsets, frequent_pairs, with_product_counts
+from tillroll.operators.baskets import Baskets, frequent_itemsets, frequent_pairs
 from tillroll.operators.graph import connected_components, page_rank
 
 _AS_LINKS = {"product_a": "a", "product_b": "b", "n_both": "weight"}
@@ -13,8 +13,7 @@ _AS_LINKS = {"product_a": "a", "product_b": "b", "n_both": "weight"}
 def cross_selling_pairs(fact: DataFrame, min_baskets: int = 5) -> DataFrame:
     """Pairs that share at least `min_baskets` baskets, with the confidence each way and the lift."""
     baskets = Baskets.of(fact)
-    n_baskets = baskets.items.agg(F.count_distinct("invoice_no")).scalar()
-    return with_product_counts(frequent_pairs(baskets, min_baskets), baskets.products).select(
+    return baskets.with_counts(frequent_pairs(baskets, min_baskets)).select(
         "product_a",
         "product_b",
         "n_both",
@@ -22,7 +21,7 @@ def cross_selling_pairs(fact: DataFrame, min_baskets: int = 5) -> DataFrame:
         "n_b",
         ratio("n_both", "n_a").alias("confidence_ab"),
         ratio("n_both", "n_b").alias("confidence_ba"),
-        (ratio("n_both", "n_a") * ratio(n_baskets, "n_b")).alias("lift"),
+        (ratio("n_both", "n_a") * ratio(F.lit(baskets.count()), "n_b")).alias("lift"),
     )
 
 
@@ -38,7 +37,7 @@ def families(fact: DataFrame, min_baskets: int = 5, min_overlap_percent: int = 8
     A pair needs `min_baskets` shared baskets that make up `min_overlap_percent` of those holding either product.
     """
     baskets = Baskets.of(fact)
-    pairs = with_product_counts(frequent_pairs(baskets, min_baskets), baskets.products)
+    pairs = baskets.with_counts(frequent_pairs(baskets, min_baskets))
     either = F.col("n_a") + F.col("n_b") - F.col("n_both")
     links = pairs.where(F.col("n_both") * 100 >= either * min_overlap_percent).withColumnsRenamed(_AS_LINKS)
     return baskets.products.join(connected_components(links), F.col("product_id") == F.col("node"), "left").select(

@@ -1,6 +1,6 @@
 """Which products earn the most, overall and per market, and which lines are priced oddly."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_of
@@ -17,34 +17,39 @@ CLASS_A_PERCENT = 80
 CLASS_B_PERCENT = 95
 
 
-def product_totals(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """Revenue, units and orders of each sold product that the dimension knows."""
-    totals = (
-        purchases(fact)
-        .groupBy("product_id")
-        .agg(
-            total("amount").alias("revenue"),
-            F.sum("quantity").alias("units_sold"),
-            F.count_distinct("invoice_no").alias("nb_orders"),
-        )
-    )
-    described = totals.join(products, "product_id")
-    return described.select("stock_code", "description", "category", "revenue", "units_sold", "nb_orders")
+def _revenue() -> Column:
+    return total("amount").alias("revenue")
+
+
+def _units_and_orders() -> list[Column]:
+    return [F.sum("quantity").alias("units_sold"), F.count_distinct("invoice_no").alias("nb_orders")]
 
 
 def _best_first(ranked: DataFrame) -> DataFrame:
-    return ranked.withColumnRenamed("rank", "revenue_rank").orderBy("revenue_rank", "stock_code")
+    columns = ["stock_code", "description", "category", "revenue", "units_sold", "nb_orders"]
+    return ranked.select(*columns, F.col("rank").alias("revenue_rank")).orderBy("revenue_rank", "stock_code")
+
+
+def _described(totals: DataFrame, products: DataFrame) -> DataFrame:
+    return totals.join(products.select("product_id", "stock_code", "description", "category"), "product_id")
 
 
 def ranking(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """All sold products by descending revenue. Ties share a rank and leave a gap."""
-    totals = materialize(product_totals(fact, products))
-    return _best_first(join_null_safe(totals, value_ranks(totals, "revenue"), ["revenue"]))
+    """All sold products that the dimension knows, by descending revenue. Ties share a rank and leave a gap."""
+    totals = purchases(fact).groupBy("product_id").agg(_revenue(), *_units_and_orders())
+    totals = materialize(_described(totals, products))
+    return _best_first(totals.join(value_ranks(totals, "revenue"), "revenue"))
 
 
 def top_products(fact: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
-    """The rows of `ranking` with a rank of at most `k`, without ranking the others."""
-    return _best_first(top_with_ties(product_totals(fact, products), "revenue", k))
+    """The rows of `ranking` with a rank of at most `k`.
+
+    Counting every product's orders would shuffle nearly every line, so a second scan counts only the winners'.
+    """
+    revenues = _described(purchases(fact).groupBy("product_id").agg(_revenue()), products)
+    winners = materialize(top_with_ties(revenues, "revenue", k))
+    details = purchases(fact).join(winners, "product_id", "left_semi").groupBy("product_id").agg(*_units_and_orders())
+    return _best_first(winners.join(details, "product_id"))
 
 
 def top_products_per_market(fact: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
@@ -53,7 +58,7 @@ def top_products_per_market(fact: DataFrame, products: DataFrame, k: int = 10) -
     totals = materialize(
         purchases(fact)
         .groupBy(month_of("date_id").alias("month"), "country", "product_id")
-        .agg(total("amount").alias("revenue"), F.sum("quantity").alias("units_sold"))
+        .agg(_revenue(), F.sum("quantity").alias("units_sold"))
         .join(products, "product_id", "left_semi")
     )
     ranks = value_ranks(totals, "revenue", within=market).withColumnRenamed("revenue", "prev_revenue")
@@ -70,7 +75,7 @@ def top_products_per_market(fact: DataFrame, products: DataFrame, k: int = 10) -
 
 def abc_classes(fact: DataFrame) -> DataFrame:
     """Products by descending revenue, with their cumulative share of it and the class A, B or C."""
-    earning = purchases(fact).groupBy("product_id").agg(total("amount").alias("revenue")).where(F.col("revenue") > 0)
+    earning = purchases(fact).groupBy("product_id").agg(_revenue()).where(F.col("revenue") > 0)
     placed = with_position(earning, [F.desc("revenue"), "product_id"])
     percent_ahead, whole = (F.col("running_total") - F.col("revenue")) * 100, F.col("group_total")
     abc_class = F.when(percent_ahead < whole * CLASS_A_PERCENT, "A").when(percent_ahead < whole * CLASS_B_PERCENT, "B")

@@ -1,8 +1,13 @@
-"""All dashboard measures under whatever a viewer selects, for any number of selections in one pass."""
+"""All dashboard measures under whatever a viewer selects.
+
+Each selection gets one bit. Lines, days and counted values carry a mask of the selections that they belong to, so
+that evaluating many selections together costs no more than evaluating one.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,8 +21,9 @@ from tillroll.sources.scratch import materialize
 from tillroll.star import Star
 
 SELECTION_MEASURES = (*DASHBOARD_MEASURES, "revenue_mtd", "active_customers", "champion_count", "champion_share")
+SELECTIONS_PER_PASS = 63
 
-# Each revenue measure, with the flag of the days that it sums over.
+# Each revenue measure, with the span of days that it sums over.
 _REVENUE_SPANS = {
     "revenue": "selected",
     "revenue_mtd": "month_to_date",
@@ -42,90 +48,130 @@ class Selection:
     countries: str | None = None
 
 
-def selection_measures(star: Star, calendar: DataFrame, scores: DataFrame, selections: Sequence[Selection], as_of: date) -> DataFrame:
+def selection_measures(
+    star: Star, calendar: DataFrame, scores: DataFrame, selections: Sequence[Selection], as_of: date
+) -> DataFrame:
     """One row of `SELECTION_MEASURES` per selection.
 
     Comparisons replace the selected days and keep the other filters. "To date" ends on the last selected day, the
     previous month is the one before the first, and the previous year holds each selected day a year earlier.
     Champions are counted in `scores` and follow only the customer filter.
     """
+    starts = range(0, len(selections), SELECTIONS_PER_PASS)
+    passes = (_figures(star, calendar, scores, selections[i : i + SELECTIONS_PER_PASS], as_of) for i in starts)
+    figures = reduce(DataFrame.union, passes).withColumn("champion_share", ratio("champion_count", "scored_customers"))
+    return with_formulas(figures, SELECTION_MEASURES).select("selection", *SELECTION_MEASURES)
 
-    def passes(kind: str) -> Column:
-        return F.array(*(F.expr(getattr(selection, kind) or "true") for selection in selections))
-
-    def chosen(lines: DataFrame, kind: str, dimension: DataFrame, key: Column, on: str) -> DataFrame:
-        """Add the array `kind`, which tells for each selection whether its filter keeps the line."""
-        unfiltered = [getattr(selection, kind) is None for selection in selections]
-        if all(unfiltered):
-            return lines.withColumn(kind, F.lit(unfiltered))
-        flagged = lines.join(dimension.select(key.alias(on), passes(kind).alias(kind)), on, "left")
-        return flagged.withColumn(kind, F.coalesce(kind, F.lit(unfiltered)))
 
-    index = F.col("index")
-    # At most one row per selection and calendar day.
-    spans = F.broadcast(materialize(_day_spans(calendar, passes("days"))))
+def _figures(
+    star: Star, calendar: DataFrame, scores: DataFrame, selections: Sequence[Selection], as_of: date
+) -> DataFrame:
+    products, customers = [chosen.products for chosen in selections], [chosen.customers for chosen in selections]
+    # One row per day, so the calendar bounds the broadcast.
+    spans = F.broadcast(materialize(_day_spans(calendar, [chosen.days for chosen in selections])))
     sales = (
         valid_sales(star.fact)
-        .transform(chosen, "products", star.products, F.col("product_id"), "product_id")
-        .transform(chosen, "customers", star.customers, F.col("customer_code"), "customer_id")
-        .withColumn("countries", passes("countries"))
+        .withColumn("mask", _mask([chosen.countries for chosen in selections]))
+        .transform(_narrow, "product_id", star.products, "product_id", products)
+        .transform(_narrow, "customer_id", star.customers, "customer_code", customers)
         .join(spans, "date_id")
-        .where(F.col("products")[index] & F.col("customers")[index] & F.col("countries")[index])
+        .withColumns({span: F.col(span).bitwiseAND(F.col("mask")) for span in _REVENUE_SPANS.values()})
     )
-    champion_count = F.count_if(F.col("rfm_segment") == CHAMPIONS)
-    champions = (
-        chosen(scores, "customers", star.customers, F.col("customer_code"), "customer_code")
-        .select("rfm_segment", F.posexplode("customers").alias("index", "kept"))
-        .where("kept")
-        .groupBy("index")
-        .agg(champion_count.alias("champion_count"), ratio(champion_count, F.count("*")).alias("champion_share"))
+    scores = scores.withColumn("mask", _mask([None] * len(selections)))
+    scores = _narrow(scores, "customer_code", star.customers, "customer_code", customers)
+
+    members = _counted_members(as_of)
+    tallies = [_revenue_per_mask(sales), _members_per_mask(sales, members), _champions_per_mask(scores)]
+    tallies = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), tallies)
+
+    def of(measure: str, value: str) -> Column:
+        return F.when(F.col("measure") == measure, F.col(value))
+
+    counts = [*members, "champion_count", "scored_customers"]
+    per_selection = (
+        tallies.withColumn("bit", F.explode(F.lit(list(range(len(selections))))))
+        .where(F.getbit("mask", "bit") == 1)
+        .groupBy("bit")
+        .agg(
+            *(total(of(measure, "amount")).alias(measure) for measure in _REVENUE_SPANS),
+            *(F.sum(of(measure, "count")).alias(measure) for measure in counts),
+        )
     )
-    figures = (
-        calendar.sparkSession.tvf.posexplode(F.lit([selection.name for selection in selections]))
-        .toDF("index", "selection")
-        .join(_sales_figures(sales, as_of), "index", "left")
-        .join(champions, "index", "left")
-        .fillna(0, [*counted(SELECTION_MEASURES), "active_customers", "champion_count"])
-    )
-    return with_formulas(figures, SELECTION_MEASURES).select("selection", *SELECTION_MEASURES)
+    names = calendar.sparkSession.tvf.posexplode(F.lit([chosen.name for chosen in selections]))
+    return names.toDF("bit", "selection").join(per_selection, "bit", "left").fillna(0, counts)
 
 
-def _day_spans(calendar: DataFrame, selected: Column) -> DataFrame:
-    """Per selection `index` and day that matters to it, a flag for each span that the day lies in."""
-    day, picked = F.col("date_id"), F.col("selected")
-    selection = Window.partitionBy("index")
-    first, last = (extreme(F.when(picked, day)).over(selection) for extreme in (F.min, F.max))
-    whole_month = F.count_if(picked).over(Window.partitionBy("index", month_of(day))) == F.day(F.last_day(day))
-    days = calendar.select(day, F.posexplode(selected).alias("index", "selected")).withColumns(
+def _mask(conditions: Sequence[str | None]) -> Column:
+    """The bits of the conditions that hold or are left out."""
+    bits = (F.when(F.expr(condition or "true"), 1 << bit).otherwise(0) for bit, condition in enumerate(conditions))
+    return sum(bits, F.lit(0).cast("long"))
+
+
+def _narrow(rows: DataFrame, on: str, dimension: DataFrame, key: str, conditions: Sequence[str | None]) -> DataFrame:
+    """Clear the bits of `mask` whose condition the row's entry in `dimension` does not meet."""
+    if not any(conditions):
+        return rows
+    without_entry = _mask([condition and "false" for condition in conditions])
+    looked_up = rows.join(dimension.select(F.col(key).alias(on), _mask(conditions).alias("_met")), on, "left")
+    return looked_up.withColumn("mask", F.col("mask").bitwiseAND(F.coalesce("_met", without_entry))).drop("_met")
+
+
+def _day_spans(calendar: DataFrame, conditions: Sequence[str | None]) -> DataFrame:
+    """Per day and kind of span, the mask of the selections whose span holds the day."""
+    day, selected = F.col("date_id"), F.col("selected")
+    holds = F.array(*(F.expr(condition or "true") for condition in conditions))
+    first, last = (extreme(F.when(selected, day)).over(Window.partitionBy("bit")) for extreme in (F.min, F.max))
+    days = calendar.select(day, F.posexplode(holds).alias("bit", "selected")).withColumns(
         {
             "month_to_date": day.between(month_of(last), last),
             "year_to_date": day.between(F.trunc(last, "year"), last),
             "previous_month": month_of(day) == F.add_months(month_of(first), -1),
-            "whole_month": whole_month,
+            "whole_month": F.count_if(selected).over(Window.partitionBy("bit", month_of(day))) == F.day(F.last_day(day)),
         }
     )
     # A whole February is compared with the whole February before, leap day included.
     year_before = F.add_months(day, -12)
-    counterparts = F.array(year_before, F.when(F.col("whole_month"), F.last_day(year_before)).otherwise(year_before))
-    shifted = days.where(picked).select("index", F.explode(counterparts).alias("date_id"), F.lit(True).alias("previous_year"))
-    flags = _REVENUE_SPANS.values()
-    return (
-        days.unionByName(shifted, allowMissingColumns=True)
-        .groupBy("index", "date_id")
-        .agg(*(F.bool_or(flag).alias(flag) for flag in flags))
-        .where(F.greatest(*flags))
-    )
+    counterparts = F.array_compact(F.array(year_before, F.when(F.col("whole_month"), F.last_day(year_before))))
+    shifted = days.where(selected).select("bit", F.explode(counterparts).alias("date_id"), selected.alias("previous_year"))
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit"))
+    masks = (F.bit_or(F.when(F.col(span), own_bit).otherwise(0)).alias(span) for span in _REVENUE_SPANS.values())
+    return days.unionByName(shifted, allowMissingColumns=True).groupBy("date_id").agg(*masks)
 
 
-def _sales_figures(sales: DataFrame, as_of: date) -> DataFrame:
+def _counted_members(as_of: date) -> dict[str, tuple[Column, Column]]:
+    """For each distinct count, the value that it counts and the mask of the selections in which a line counts."""
     selected = F.col("selected")
-    members = {name: F.when(selected, member) for name, member in counted(SELECTION_MEASURES).items()} | {
-        "order_count_prev_month": F.when(F.col("previous_month"), F.col("invoice_no")),
-        "active_customers": F.when(selected & is_recent(as_of), F.col("customer_id")),
+    # The prefix gives all guests one value, which no customer's id can be confused with.
+    customer_or_guests = F.concat_ws(":", F.lit("id"), "customer_id")
+    return {name: (member, selected) for name, member in counted(SELECTION_MEASURES).items()} | {
+        "order_count_prev_month": (F.col("invoice_no"), F.col("previous_month")),
+        "active_customers": (customer_or_guests, F.when(is_recent(as_of), selected)),
     }
-    figures = sales.groupBy("index").agg(
-        *(total(F.when(F.col(span), F.col("amount"))).alias(name) for name, span in _REVENUE_SPANS.items()),
-        *(F.count_distinct(member).alias(name) for name, member in members.items()),
-        F.least(F.count_if(selected & is_recent(as_of) & F.isnull("customer_id")), F.lit(1)).alias("any_guest"),
+
+
+def _entry(measure: str, mask: Column, *more: Column) -> Column:
+    return F.struct(F.lit(measure).alias("measure"), mask.alias("mask"), *more)
+
+
+def _revenue_per_mask(sales: DataFrame) -> DataFrame:
+    entries = (_entry(measure, F.col(span)) for measure, span in _REVENUE_SPANS.items())
+    totals = sales.groupBy(*_REVENUE_SPANS.values()).agg(F.sum("amount").alias("amount"))
+    return totals.select(F.inline(F.array(*entries)), "amount")
+
+
+def _members_per_mask(sales: DataFrame, members: dict[str, tuple[Column, Column]]) -> DataFrame:
+    entries = (_entry(name, mask, member.cast("string").alias("member")) for name, (member, mask) in members.items())
+    return (
+        sales.select(F.inline(F.array(*entries)))
+        .where((F.col("mask") != 0) & F.col("member").isNotNull())
+        .groupBy("measure", "member")
+        .agg(F.bit_or("mask").alias("mask"))
+        .groupBy("measure", "mask")
+        .count()
     )
-    return figures.withColumn("active_customers", F.col("active_customers") + F.col("any_guest"))
+
+
+def _champions_per_mask(scores: DataFrame) -> DataFrame:
+    mask = F.col("mask")
+    entries = _entry("scored_customers", mask), _entry("champion_count", F.when(F.col("rfm_segment") == CHAMPIONS, mask))
+    return scores.select(F.inline(F.array(*entries))).groupBy("measure", "mask").count()

@@ -21,13 +21,23 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
-    def write(self, table: str, rows: DataFrame, replace: bool = False) -> None:
-        """Append `rows`, or put them in place of the table's rows. A missing table is created.
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add `rows` to the table, which is created if it is missing."""
+        self._write(table, rows, "append")
 
-        Each task inserts in one transaction, so one that fails midway leaves nothing for its rerun to double.
+    def replace(self, table: str, rows: DataFrame, attempts: int = 3) -> None:
+        """Put `rows` in place of the table's rows, creating it if it is missing.
+
+        Each task inserts in one transaction, so one that fails leaves nothing behind. One that is lost just after
+        its commit is rerun and doubles its rows, however. The count shows that, and the copy is then made again.
         """
-        writer = rows.write.options(batchsize=BATCH_ROWS, numPartitions=self.connections, truncate=True)
-        writer.jdbc(self.url, table, "overwrite" if replace else "append", dict(self.options))
+        expected = rows.count()
+        for _ in range(attempts):
+            self._write(table, rows, "overwrite")
+            stored = self.read_query(rows.sparkSession, f"SELECT COUNT(*) AS n_rows FROM {table}").first()[0]
+            if stored == expected:
+                return
+        raise RuntimeError(f"{table} holds {stored} rows instead of {expected} after {attempts} attempts")
 
     def read_table(self, spark: SparkSession, table: str, split_on: str | None = None) -> DataFrame:
         """A table, read in parallel over ranges of the numeric column `split_on` if one is given."""
@@ -43,6 +53,10 @@ class Database:
         """The result of a query that the database runs. `bounds` only balance the ranges of `split_on`."""
         return self._read(spark, f"({query}) query_result", split_on, bounds)
 
+    def _write(self, table: str, rows: DataFrame, mode: str) -> None:
+        writer = rows.write.options(batchsize=BATCH_ROWS, numPartitions=self.connections, truncate=True)
+        writer.jdbc(self.url, table, mode, dict(self.options))
+
     def _read(
         self, spark: SparkSession, relation: str, split_on: str | None = None, bounds: tuple[int, int] | None = None
     ) -> DataFrame:

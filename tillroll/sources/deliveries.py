@@ -12,7 +12,8 @@ def deliver_files(files: DataFrame, folder: str) -> str:
     """Write each row's `content`, bytes unchanged, to `<folder>/<file_id>.csv`, and return the folder.
 
     Tasks write the files. Each appears under its name only when complete, so a folder that is being watched is
-    safe, and so is a rerun task. Names that senders chose are not used, since they need not be valid paths.
+    safe. One that is there already is left alone, so a rerun task is safe too. The names that senders chose are not
+    used, since they need not be valid paths.
     """
     target = Location(files.sparkSession, folder)
     target.make_folder()
@@ -22,10 +23,11 @@ def deliver_files(files: DataFrame, folder: str) -> str:
         store, path = pyarrow.fs.FileSystem.from_uri(uri)
         for batch in batches:
             for number, content in zip(*batch.columns):
-                draft = f"{path}/_draft-{uuid4().hex}"
-                with store.open_output_stream(draft, compression=None) as stream:
-                    stream.write(content.as_buffer())
-                store.move(draft, f"{path}/{number.as_py()}.csv")
+                draft, final = f"{path}/_draft-{uuid4().hex}", f"{path}/{number.as_py()}.csv"
+                if not store.get_file_info(final).is_file:
+                    with store.open_output_stream(draft, compression=None) as stream:
+                        stream.write(content.as_buffer())
+                    store.move(draft, final)
             yield batch.select(["file_id"])
 
     files.select("file_id", "content").mapInArrow(write, "file_id long").write.format("noop").mode("append").save()
