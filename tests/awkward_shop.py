@@ -15,12 +15,43 @@ from tests.support import numbered, sale
 CUSTOMERS = [None, "0", "", "9", "9 ", "10", "é", *map(str, range(100, 125))]
 COUNTRIES = [None, "France", "France", "France ", "france", "Spain", ""]
 CATEGORIES = [None, "Gifts", "gifts", "Storage", "Seasonal"]
-DESCRIPTIONS = [None, "", "  ", " candle box", "rosette", 'MUG 7", "TALL"', "Crème brûlée dish ", "100% FELT", "x" * 600]
+DESCRIPTIONS = [
+    None,
+    "",
+    "  ",
+    " candle box",
+    "rosette",
+    'MUG 7", "TALL"',
+    "Crème brûlée dish ",
+    "100% FELT",
+    "x" * 600,
+]
 STOCK_CODES = [None, "", "X", "coupon_15", " 30001", "30001a", "30001 ", *(f"3000{i}" for i in range(10))]
 QUANTITY_TEXTS = [None, "", "two", "1,200", "99999999999999", "-2.9", " 6.0 ", "+4", ".5", "1e2", "0", "1", "2", "3"]
-PRICE_TEXTS = [None, "NaN", "£3.10", "2,55", "0", "-1", "0.00004", "0.00005", "1e-03", ".85", *["1.23456", "2.5", "4"] * 5]
+PRICE_TEXTS = [
+    None,
+    "NaN",
+    "£3.10",
+    "2,55",
+    "0",
+    "-1",
+    "0.00004",
+    "0.00005",
+    "1e-03",
+    ".85",
+    *["1.23456", "2.5", "4"] * 5,
+]
 CUSTOMER_TEXTS = [None, "0", "0.0", "walk-in", "009", "9.0", " 9 ", "-5", "777", *map(str, range(100, 110))]
-BAD_DATES = [None, "", "pending", "2/30/2024 8:00", "13/1/2024", "3/4/24 8:26", "2024-03-04T08:26:00", "2024-03-04 25:00"]
+BAD_DATES = [
+    None,
+    "",
+    "pending",
+    "2/30/2024 8:00",
+    "13/1/2024",
+    "3/4/24 8:26",
+    "2024-03-04T08:26:00",
+    "2024-03-04 25:00",
+]
 
 
 def tables():
@@ -86,7 +117,15 @@ def _products(rng):
     codes = [code for code in STOCK_CODES if code and code != "30009"]
     stamps = [None, datetime(2023, 5, 1), datetime(2023, 6, 1), datetime(2024, 1, 1)]
     return [
-        (key, code, rng.choice(DESCRIPTIONS), rng.choice(CATEGORIES), rng.choice([None, Decimal("0.001")]), None, rng.choice(stamps))
+        (
+            key,
+            code,
+            rng.choice(DESCRIPTIONS),
+            rng.choice(CATEGORIES),
+            rng.choice([None, Decimal("0.001")]),
+            None,
+            rng.choice(stamps),
+        )
         for key, code in enumerate(codes, -1)
     ]
 
@@ -94,7 +133,16 @@ def _products(rng):
 def _customers(rng):
     codes = [code for code in ["7001", "900", "901", *CUSTOMERS[:-5]] if code is not None]
     return [
-        (3 * key, code, rng.choice(COUNTRIES), rng.choice([None, "Saint-Lô ", ""]), rng.choice([None, "Key Account"]), rng.choice([None, date(2020, 5, 1)]), rng.choice([None, True, False]), None)
+        (
+            3 * key,
+            code,
+            rng.choice(COUNTRIES),
+            rng.choice([None, "Saint-Lô ", ""]),
+            rng.choice([None, "Key Account"]),
+            rng.choice([None, date(2020, 5, 1)]),
+            rng.choice([None, True, False]),
+            None,
+        )
         for key, code in enumerate(codes)
     ]
 
@@ -116,28 +164,46 @@ def _raw_line(rng):
 
 def _files(rng):
     plain = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"]
-    spaced = [" Invoice No ", "STOCK CODE", "description", "Quantity", "invoice_date", "Unit Price", "Customer ID", "Extra"]
+    spaced = [
+        " Invoice No ",
+        "STOCK CODE",
+        "description",
+        "Quantity",
+        "invoice_date",
+        "Unit Price",
+        "Customer ID",
+        "Extra",
+    ]
     contents = [",".join(plain).encode()]
     for _ in range(6):
         order = rng.sample(range(8), 8)
         text = io.StringIO()
-        writer = csv.writer(text, lineterminator=rng.choice(["\n", "\r\n"]), quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
+        writer = csv.writer(
+            text, lineterminator=rng.choice(["\n", "\r\n"]), quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        )
         header = rng.choice([plain, spaced])
         writer.writerow(header[i] for i in order)
         for _ in range(60):
             line = _raw_line(rng)
             record = [line[i] for i in order]
-            writer.writerow(rng.choice([record] * 12 + [record[:7], record[:2], [*record, ""], [*record, "x", "y"], []]))
+            writer.writerow(
+                rng.choice([record] * 12 + [record[:7], record[:2], [*record, ""], [*record, "x", "y"], []])
+            )
         contents.append(text.getvalue().rstrip(rng.choice(["", "\r\n"])).encode("latin-1"))
     contents += [contents[1], contents[1], contents[0], contents[6]]
     ids = [-3, 2, 9, 10, 11, 100, 101, 102, 103, 104, 105]
-    return [(file_id, f"../_odd name {file_id}.gz", datetime(2025, 1, 1), content) for file_id, content in zip(ids, contents)]
+    return [
+        (file_id, f"../_odd name {file_id}.gz", datetime(2025, 1, 1), content)
+        for file_id, content in zip(ids, contents)
+    ]
 
 
 def _feed(rng):
     messages = []
     for line_id in range(-20, 500):
-        moment = datetime(2025, 3, 29, 2, 30) + timedelta(hours=12 * rng.randint(0, 20), microseconds=rng.choice([0, 0, 1, 999_999]))
+        moment = datetime(2025, 3, 29, 2, 30) + timedelta(
+            hours=12 * rng.randint(0, 20), microseconds=rng.choice([0, 0, 1, 999_999])
+        )
         delay = timedelta(hours=rng.choice([0, 0, 2, 2, 90]), microseconds=rng.choice([0, 1]))
         message = (
             line_id,

@@ -39,7 +39,9 @@ def frame(spark, schema, rows):
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
-def sale(day, customer="11", quantity=1, price="10", product=1, invoice=None, cancelled=False, country="France", **more):
+def sale(
+    day, customer="11", quantity=1, price="10", product=1, invoice=None, cancelled=False, country="France", **more
+):
     return {
         "invoice_no": invoice,
         "date_id": date.fromisoformat(day) if isinstance(day, str) else day,
@@ -55,7 +57,10 @@ def sale(day, customer="11", quantity=1, price="10", product=1, invoice=None, ca
 
 def numbered(sales):
     """The sales with ids from 1. Those without an invoice number get one each."""
-    return [{"sale_id": i, **row, "invoice_no": f"I{i}" if row["invoice_no"] is None else row["invoice_no"]} for i, row in enumerate(sales, 1)]
+    return [
+        {"sale_id": i, **row, "invoice_no": f"I{i}" if row["invoice_no"] is None else row["invoice_no"]}
+        for i, row in enumerate(sales, 1)
+    ]
 
 
 def fact_of(spark, sales):
@@ -75,7 +80,10 @@ def assert_same_rows(actual, expected):
 
     def in_order(rows):
         rows = tuples(rows) if isinstance(rows, DataFrame) else [tuple(row) for row in rows]
-        return sorted(rows, key=lambda row: [(v is None, 0 if v is None else round(v, 6) if isinstance(v, float) else v) for v in row])
+        return sorted(
+            rows,
+            key=lambda row: [(v is None, 0 if v is None else round(v, 6) if isinstance(v, float) else v) for v in row],
+        )
 
     def same(a, b):
         if isinstance(a, float) and b is not None:

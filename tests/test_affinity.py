@@ -14,11 +14,15 @@ from tillroll.reports import affinity
 from tillroll.session import session_settings
 
 _rng = random.Random(3)
-BASKETS = [set(_rng.sample(range(-3, 22), _rng.choice([1, 2, 3, 4, 5, 9, 14]))) for _ in range(70)] + [set(range(-3, 60))]
+BASKETS = [
+    set(_rng.sample(range(-3, 22), _rng.choice([1, 2, 3, 4, 5, 9, 14]))) for _ in range(70)
+] + [set(range(-3, 60))]
 
 
 def sales_of(spark, baskets):
-    lines = [sale("2024-01-01", invoice=str(i), product=product) for i, basket in enumerate(baskets) for product in basket]
+    lines = [
+        sale("2024-01-01", invoice=str(i), product=product) for i, basket in enumerate(baskets) for product in basket
+    ]
     ignored = [sale("2024-01-01", invoice="0", product=7, **odd) for odd in ({"cancelled": True}, {"quantity": None})]
     return fact_of(spark, lines + lines[:20] + ignored)
 
@@ -58,7 +62,10 @@ def test_outsized_baskets_are_counted_without_being_paired_up(spark):
 def test_a_long_chain_and_a_star_are_one_component_each(spark):
     chain = random.Random(5).sample(range(300), 300)
     links = [*pairwise(chain), *((1000, leaf) for leaf in range(900, 1000)), (-1, -2)]
-    expected = [(node, 0, 300) for node in chain] + [(node, 900, 101) for node in range(900, 1001)] + [(-1, -2, 2), (-2, -2, 2)]
+    expected = [(node, 0, 300) for node in chain] + [(node, 900, 101) for node in range(900, 1001)] + [
+        (-1, -2, 2),
+        (-2, -2, 2),
+    ]
     assert_same_rows(connected_components(frame(spark, "a long, b long", links)), expected)
 
 
@@ -67,7 +74,9 @@ def exact_page_rank(links):
     weights = np.zeros((len(nodes), len(nodes)))
     for a, b, weight in links:
         weights[nodes.index(a), nodes.index(b)] = weights[nodes.index(b), nodes.index(a)] = weight
-    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * weights / weights.sum(axis=0), np.full(len(nodes), 0.15 / len(nodes)))
+    scores = np.linalg.solve(
+        np.eye(len(nodes)) - 0.85 * weights / weights.sum(axis=0), np.full(len(nodes), 0.15 / len(nodes))
+    )
     return list(zip(nodes, (weights > 0).sum(axis=0), (pytest.approx(score, rel=0.001) for score in scores)))
 
 
@@ -78,6 +87,8 @@ def test_centrality_solves_the_page_rank_equations(spark):
 
 
 def test_page_rank_converges_on_a_split_hub_with_a_tail(spark):
-    links = [(0, leaf, leaf) for leaf in range(1, 30)] + [(a, b, 2) for a, b in pairwise(range(29, 40))] + [(50, 51, 1000)]
+    links = [(0, leaf, leaf) for leaf in range(1, 30)] + [
+        (a, b, 2) for a, b in pairwise(range(29, 40))
+    ] + [(50, 51, 1000)]
     found = page_rank(frame(spark, "a long, b long, weight long", links), max_links_per_piece=4)
     assert sorted(tuples(found)) == exact_page_rank(links)

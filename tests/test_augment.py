@@ -46,7 +46,11 @@ def test_synthetic_lines_stay_close_to_their_sources(spark, data_dir):
     assert len(copies) == round(sum(not row.is_cancelled for row in sources.values()) / 10)
     for row_id, copy in copies.items():
         source = sources[row_id]
-        assert (copy.stock_code, copy.customer_id, copy.country) == (source.stock_code, source.customer_id, source.country)
+        assert (copy.stock_code, copy.customer_id, copy.country) == (
+            source.stock_code,
+            source.customer_id,
+            source.country,
+        )
         assert not copy.is_cancelled and not source.is_cancelled
         assert 100_000 <= int(copy.invoice_no.removeprefix("SYN")) <= 999_999
         assert abs(copy.unit_price - source.unit_price) <= source.unit_price * Decimal("0.15") + Decimal("0.00005")

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, tuples
 from tillroll.functions.money import rounded_ratio
 from tillroll.functions.parsing import parse_customer_id, parse_decimal, parse_integer, parse_timestamp
-from tillroll.operators.cleaning import categorize_products, clean_lines, filter_stock_code, normalize_columns, rejected_lines
+from tillroll.operators.cleaning import (
+    categorize_products,
+    clean_lines,
+    filter_stock_code,
+    normalize_columns,
+    rejected_lines,
+)
 from tillroll.operators.rules import categorize_by_rules
 from tillroll.schemas import INT, PRICE
 from tillroll.sources.tables import read_raw_lines, read_table
@@ -23,16 +29,42 @@ def check_parser(spark, parse, expected, unreadable):
 
 
 def test_quantities_lose_their_fraction_toward_zero(spark):
-    expected = {"6": 6, " +6.0 ": 6, "-2.9": -2, "5.": 5, "-.5": 0, "1.5e2": 150, "25E-1": 2, "0e99": 0, "1e-999999999": 0}
+    expected = {
+        "6": 6,
+        " +6.0 ": 6,
+        "-2.9": -2,
+        "5.": 5,
+        "-.5": 0,
+        "1.5e2": 150,
+        "25E-1": 2,
+        "0e99": 0,
+        "1e-999999999": 0,
+    }
     expected |= {"2147483647.9": 2**31 - 1, "-2147483648": -(2**31), "0." + "9" * 50: 0, "0" * 50 + "7": 7}
-    unreadable = ["two", "1,200", "6 pcs", "2147483648", "1e10", "1e2147483647", "NaN", "٣", "6\n", "\t6", ".", "-", "1d"]
+    unreadable = [
+        "two",
+        "1,200",
+        "6 pcs",
+        "2147483648",
+        "1e10",
+        "1e2147483647",
+        "NaN",
+        "٣",
+        "6\n",
+        "\t6",
+        ".",
+        "-",
+        "1d",
+    ]
     check_parser(spark, lambda text: parse_integer(text, INT), expected, unreadable)
 
 
 def test_prices_are_rounded_half_away_from_zero(spark):
     expected = {".85": ".85", "1.23455": "1.2346", "-1.23455": "-1.2346", "1e-03": ".001", "0.00004" + "9" * 50: "0"}
     unreadable = ["2,55", "£3.10", "NaN", "Infinity", "99999999999999.99995", "1e14", "1e"]
-    check_parser(spark, lambda text: parse_decimal(text, PRICE), {k: Decimal(v) for k, v in expected.items()}, unreadable)
+    check_parser(
+        spark, lambda text: parse_decimal(text, PRICE), {k: Decimal(v) for k, v in expected.items()}, unreadable
+    )
 
 
 def test_customer_ids_get_one_spelling(spark):
@@ -46,7 +78,16 @@ def test_dates_are_month_first_or_year_first(spread):
         " 02/29/2024 ": datetime(2024, 2, 29),
         "2024-3-31 02:30:59": datetime(2024, 3, 31, 2, 30, 59),
     }
-    unreadable = ["2/29/2023", "13/1/2024", "3/4/24", "2024", "2024-03-04T08:26", "2024-03-04 24:00", "0000-01-01", "today"]
+    unreadable = [
+        "2/29/2023",
+        "13/1/2024",
+        "3/4/24",
+        "2024",
+        "2024-03-04T08:26",
+        "2024-03-04 24:00",
+        "0000-01-01",
+        "today",
+    ]
     check_parser(spread, parse_timestamp, expected, [*unreadable, "2024-03-04 08:26:60", "2024-03-04 08:26:00Z"])
 
 
@@ -56,13 +97,21 @@ def test_headers_are_normalized_and_unknown_columns_kept(spark):
 
 
 def test_only_the_start_of_a_stock_code_is_tested(spark):
-    codes = frame(spark, "stock_code string", [(code,) for code in ("POST", "10003a", "M", "AB", "gift_01", " 100", "x\n100")])
+    codes = frame(
+        spark, "stock_code string", [(code,) for code in ("POST", "10003a", "M", "AB", "gift_01", " 100", "x\n100")]
+    )
     assert_same_rows(filter_stock_code(codes), [("POST",), ("10003a",)])
     assert_same_rows(filter_stock_code(codes, "^gift"), [("gift_01",)])
 
 
 def test_rule_order_decides_the_category(spark):
-    expected = {"candle box": "Storage", "rosette": "Sets & Bundles", "heart of Glass": "Home & Decoration", "": "Other", None: "Uncategorized"}
+    expected = {
+        "candle box": "Storage",
+        "rosette": "Sets & Bundles",
+        "heart of Glass": "Home & Decoration",
+        "": "Other",
+        None: "Uncategorized",
+    }
     lines = frame(spark, "description string", [(text,) for text in expected])
     assert dict(tuples(categorize_products(lines))) == expected
     assert dict(tuples(categorize_products(lines, [("Candle", "Light")])))["candle box"] == "Light"
@@ -84,7 +133,9 @@ AMOUNTS = st.decimals(-(10**15), 10**15, places=4)
 @settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.tuples(AMOUNTS, AMOUNTS), min_size=50, max_size=50))
 def test_ratios_are_rounded_once(spark, pairs):
-    pairs = pairs + [(Decimal(a), Decimal(b)) for a, b in (("49.9999", "10000"), ("-0.01", "2"), ("0.01", "-2"), ("1", "0"))]
+    pairs = pairs + [
+        (Decimal(a), Decimal(b)) for a, b in (("49.9999", "10000"), ("-0.01", "2"), ("0.01", "-2"), ("1", "0"))
+    ]
     with localcontext(prec=80):
         expected = [((a / b).quantize(Decimal("0.01"), ROUND_HALF_UP) if b else None,) for a, b in pairs]
     assert tuples(frame(spark, "a decimal(38,4), b decimal(38,4)", pairs), rounded_ratio("a", "b")) == expected

@@ -23,7 +23,9 @@ def exact(folder, sql):
 def assert_close_counts(estimated, counted, key_length):
     estimated, counted = ({row[:key_length]: row[key_length:] for row in rows} for rows in (tuples(estimated), counted))
     assert estimated.keys() == counted.keys()
-    errors = [(abs(estimate - count), count) for key in counted for estimate, count in zip(estimated[key], counted[key])]
+    errors = [
+        (abs(estimate - count), count) for key in counted for estimate, count in zip(estimated[key], counted[key])
+    ]
     assert all(error <= 0.15 * count + 3 for error, count in errors)
     assert sum(error <= 0.05 * count + 2 for error, count in errors) >= 0.99 * len(errors)
 
@@ -51,7 +53,9 @@ def test_scores_rise_with_their_measure_and_split_near_the_quintiles(spark, fold
     assert {row[:4] for row in scored} == {row[:4] for row in exact(folder, equivalent_sql("rfm_scores"))}
     assert {row[4:] for row in scored} <= set(exact(folder, equivalent_sql("segment_grid")))
     for measure in (1, 2, 3):
-        placed = sorted((float("-inf") if row[measure] is None else float(row[measure]), row[measure + 3]) for row in scored)
+        placed = sorted(
+            (float("-inf") if row[measure] is None else float(row[measure]), row[measure + 3]) for row in scored
+        )
         values, bins = [value for value, _ in placed], [6 - score if measure == 1 else score for _, score in placed]
         assert bins == sorted(bins) and len(set(placed)) == len(set(values))
         for i in range(1, 5):
@@ -72,7 +76,9 @@ def test_order_value_quantiles(spark, folder):
         values = orders.pop((month, country))
         assert n == len(values) and quantiles == sorted(quantiles)
         for q, value in zip((0.5, 0.9, 0.99), quantiles):
-            assert bisect_left(values, value) <= (q + 0.005) * n + 1 and bisect_right(values, value) >= (q - 0.005) * n - 1
+            assert bisect_left(
+                values, value
+            ) <= (q + 0.005) * n + 1 and bisect_right(values, value) >= (q - 0.005) * n - 1
     assert not orders
 
 

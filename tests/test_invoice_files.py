@@ -2,13 +2,14 @@
 
 import csv
 from collections import Counter
+from datetime import date
 
 import duckdb
 import pytest
 
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, duckdb_over, tuples
 from tillroll.plans import incremental
-from tillroll.plans.load import MALFORMED_RECORDS
+from tillroll.plans.load import MALFORMED_RECORDS, load_files
 from tillroll.queries import loading, quality, streams
 from tillroll.queries.catalog import equivalent_sql
 from tillroll.schemas import INPUT_TABLES, LINE_FIELDS
@@ -16,7 +17,7 @@ from tillroll.session import session_settings
 from tillroll.sources.deliveries import deliver_files
 from tillroll.sources.invoice_csv import MISSING_VALUES, read_lines, to_records, well_formed
 from tillroll.sources.tables import read_table
-from tillroll.sources.warehouse import Change
+from tillroll.sources.warehouse import Change, Warehouse
 from tillroll.streaming.files import FILE_QUARANTINE
 
 
@@ -25,7 +26,9 @@ class Delivered:
 
     def __init__(self, folder):
         self.folder = folder
-        self.files = duckdb_over(folder).sql("SELECT file_id, file_name, content FROM invoice_files ORDER BY 1").fetchall()
+        self.files = duckdb_over(folder).sql(
+            "SELECT file_id, file_name, content FROM invoice_files ORDER BY 1"
+        ).fetchall()
         self.records, self.malformed = [], []
         for file_id, _, content in self.files:
             lines = (line.removesuffix("\r") for line in content.decode("latin-1").split("\n"))
@@ -74,7 +77,9 @@ def test_files_split_over_many_tasks_keep_their_order(spread, awkward_dir, tmp_p
 
 def test_the_audit_accounts_for_every_record(spark, delivered):
     readable, malformed = (Counter(row[0] for row in rows) for rows in (delivered.records, delivered.malformed))
-    clean, cancelled = (Counter(delivered.per_file(figure)) for figure in ("count(*)", "count(*) FILTER (is_cancelled)"))
+    clean, cancelled = (
+        Counter(delivered.per_file(figure)) for figure in ("count(*)", "count(*) FILTER (is_cancelled)")
+    )
     expected = [
         (i, name, readable[i] + malformed[i], malformed[i], readable[i] - clean[i], clean[i], cancelled[i])
         for i, name, _ in delivered.files
@@ -86,7 +91,8 @@ def test_the_full_load_stores_and_scores_every_customer(spark, delivered):
     delivered.duck.sql("CREATE OR REPLACE VIEW fact_sales AS FROM clean")
     expected = f"""
         SELECT customer_code, customer_key, customers.country, first_order_date,
-               coalesce(rfm_segment, 'Unknown') AS segment, count(*) AS n_lines, sum(quantity * unit_price) AS net_amount
+               coalesce(rfm_segment, 'Unknown') AS segment, count(*) AS n_lines,
+               sum(quantity * unit_price) AS net_amount
         FROM ({equivalent_sql("build_dim_customer")}) customers
         LEFT JOIN ({equivalent_sql("rfm_scores")}) USING (customer_code)
         JOIN clean ON customer_id = customer_code GROUP BY ALL
@@ -99,7 +105,9 @@ def test_the_ledger_marks_resent_files(spark, delivered):
     originals, expected = {}, []
     for i, _, content in delivered.files:
         first = originals.setdefault(content, i)
-        expected.append((i, "loaded", None, lines.get(i, 0), amounts.get(i)) if first == i else (i, "duplicate", first, 0, None))
+        expected.append(
+            (i, "loaded", None, lines.get(i, 0), amounts.get(i)) if first == i else (i, "duplicate", first, 0, None)
+        )
     assert_same_rows(loading.append_new_files(spark, delivered.folder), expected)
 
 
@@ -109,14 +117,18 @@ def test_the_stream_stores_or_quarantines_every_record(spark, delivered, warehou
                count(DISTINCT file_id) AS n_files, sum(quantity * unit_price) FILTER (NOT is_cancelled) AS revenue
         FROM clean GROUP BY ALL
     """
-    assert_matches_sql(streams.stream_invoice_files(spark, delivered.folder, warehouse.root.uri), delivered.duck, expected)
+    assert_matches_sql(
+        streams.stream_invoice_files(spark, delivered.folder, warehouse.root.uri), delivered.duck, expected
+    )
     unusable = len(delivered.records) + len(delivered.malformed) - sum(delivered.per_file("count(*)").values())
     assert warehouse.read(FILE_QUARANTINE).count() == unusable
 
 
 def test_appending_survives_a_stop_and_never_rereads(warehouse, tmp_path, monkeypatch):
     def deliver(name, quantity):
-        (tmp_path / name).write_text(f"InvoiceNo,StockCode,Quantity,InvoiceDate,UnitPrice\n1,100,{quantity},1/2/2024,1\n")
+        (tmp_path / name).write_text(
+            f"InvoiceNo,StockCode,Quantity,InvoiceDate,UnitPrice\n1,100,{quantity},1/2/2024,1\n"
+        )
 
     def stop_at_the_ledger(change, table, part, rows, put_part=Change.put_part):
         if table == incremental.FILE_LEDGER:
@@ -135,3 +147,13 @@ def test_appending_survives_a_stop_and_never_rereads(warehouse, tmp_path, monkey
     assert incremental.append_new_files(warehouse, str(tmp_path)) == 0
     assert warehouse.snapshot().version == version
     assert_same_rows(warehouse.read(incremental.INVOICE_LINES).select("quantity"), [(1,), (2,)])
+
+
+def test_files_appended_to_the_star_get_the_keys_of_a_full_load(spark, warehouse, awkward_dir, tmp_path):
+    originals = read_table(spark, awkward_dir, "invoice_files").where("file_id <= 101")
+    folder = deliver_files(originals, str(tmp_path / "inbox"))
+    incremental.append_new_files(warehouse, folder, to_star=True, files_per_batch=4)
+    at_once = Warehouse(spark, str(tmp_path / "at_once"))
+    load_files(at_once, folder, date(2025, 1, 1))
+    appended, loaded = (stored.read("fact_sales").orderBy("sale_id") for stored in (warehouse, at_once))
+    assert tuples(appended.drop("sale_id", "created_at")) == tuples(loaded.drop("sale_id", "created_at"))

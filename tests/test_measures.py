@@ -55,8 +55,8 @@ def year_before(days):
 
 
 def brute_force(duck, selection):
-    calendar = f"SELECT date_id FROM ({equivalent_sql('calendar_days')}) SEMI JOIN ({equivalent_sql('sales_calendar')}) USING (date_id)"
-    days = {day for (day,) in duck.sql(f"{calendar} WHERE {selection.days or 'true'}").fetchall()}
+    calendar = f"({equivalent_sql('calendar_days')}) SEMI JOIN ({equivalent_sql('sales_calendar')}) USING (date_id)"
+    days = {day for (day,) in duck.sql(f"SELECT date_id FROM {calendar}").filter(selection.days or "true").fetchall()}
     customers = f"IN (SELECT customer_code FROM dim_customer WHERE {selection.customers})"
     filters = [
         selection.countries,
@@ -64,7 +64,9 @@ def brute_force(duck, selection):
         selection.customers and f"customer_id {customers}",
     ]
     sales = duck.sql(equivalent_sql("valid_sales")).filter(" AND ".join(condition or "true" for condition in filters))
-    scores = duck.sql(equivalent_sql("rfm_scores")).filter(f"customer_code {customers}" if selection.customers else "true")
+    scores = duck.sql(equivalent_sql("rfm_scores")).filter(
+        f"customer_code {customers}" if selection.customers else "true"
+    )
 
     def over(span, figure="sum(amount)"):
         return sales.filter(f"date_id IN {[str(day) for day in span]}::DATE[]").aggregate(figure).fetchall()[0][0]

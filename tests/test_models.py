@@ -23,12 +23,16 @@ def area_under_curve(scores, outcomes):
 
 def test_clusters_are_tighter_than_octants(spark, data_dir):
     found = predictions.cluster_customers(spark, data_dir).toPandas()
-    points = np.c_[found.recency_days, np.log1p(found.frequency), np.log1p(found.monetary.astype(float).fillna(0).clip(0))]
+    points = np.c_[
+        found.recency_days, np.log1p(found.frequency), np.log1p(found.monetary.astype(float).fillna(0).clip(0))
+    ]
     points = (points - points.mean(axis=0)) / points.std(axis=0)
 
     def distances(labels):
         names, own = np.unique(labels, return_inverse=True)
-        squares = np.stack([((points - points[labels == name].mean(axis=0)) ** 2).sum(axis=1) for name in names], axis=1)
+        squares = np.stack(
+            [((points - points[labels == name].mean(axis=0)) ** 2).sum(axis=1) for name in names], axis=1
+        )
         return squares[np.arange(len(points)), own], squares.min(axis=1)
 
     own, nearest = distances(found.cluster.to_numpy())
@@ -47,14 +51,17 @@ def test_churn_beats_recency_and_the_base_rate(spark, data_dir, duck):
     assert_matches_sql(rows.drop("churn_probability"), duck, facts)
     found = rows.toPandas()
     assert found.churn_probability.between(0, 1).all()
-    assert area_under_curve(found.churn_probability, found.churned) > area_under_curve(found.recency_days, found.churned)
+    assert area_under_curve(found.churn_probability, found.churned) > area_under_curve(
+        found.recency_days, found.churned
+    )
     assert ((found.churn_probability - found.churned) ** 2).mean() < 0.7 * found.churned.var(ddof=0)
 
 
 def test_predicted_value_beats_repeating_the_past(spark, data_dir, duck):
     rows = predictions.predict_customer_value(spark, data_dir)
     facts = f"""
-        SELECT customer_id, coalesce(sum(amount) FILTER (DATE '2024-12-20' - date_id BETWEEN 1 AND 180), 0) AS past_revenue,
+        SELECT customer_id,
+               coalesce(sum(amount) FILTER (DATE '2024-12-20' - date_id BETWEEN 1 AND 180), 0) AS past_revenue,
                coalesce(sum(amount) FILTER (date_id BETWEEN '2024-12-20' AND '2025-06-17'), 0) AS actual_revenue
         FROM {SALES} WHERE customer_id IS NOT NULL GROUP BY 1 HAVING min(date_id) < '2024-12-20'
     """
@@ -102,7 +109,9 @@ def test_recommendations_beat_the_best_sellers(spark, data_dir):
     later = bought(data_dir, "date_id >= '2025-01-01'")
     buyers = Counter(product for own in owned.values() for product in own)
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
-    baseline = sum(len(later[customer] & set([p for p in popular if p not in own][:10])) for customer, own in owned.items())
+    baseline = sum(
+        len(later[customer] & set([p for p in popular if p not in own][:10])) for customer, own in owned.items()
+    )
     assert sum(len(later[customer] & set(lists[customer])) for customer in owned) > 1.2 * baseline
 
 
@@ -153,4 +162,6 @@ def test_one_customer_with_one_sale_is_enough(spark):
 )
 def test_later_sales_do_not_change_a_prediction(spark, small_dir, predict):
     fact, products, cutoff = read_fact(spark, small_dir), read_products(spark, small_dir), date(2025, 1, 1)
-    assert_same_rows(predict(fact.where(F.col("date_id") < cutoff).repartition(3), products, cutoff), predict(fact, products, cutoff))
+    assert_same_rows(
+        predict(fact.where(F.col("date_id") < cutoff).repartition(3), products, cutoff), predict(fact, products, cutoff)
+    )

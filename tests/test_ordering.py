@@ -13,11 +13,21 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, tuples
 from tillroll.functions.segments import rfm_segment
-from tillroll.operators.ordering import RANGE, into_ranges, top_with_ties, value_ranks, with_position, with_running_total
+from tillroll.operators.ordering import (
+    RANGE,
+    into_ranges,
+    top_per_group,
+    value_ranks,
+    with_position,
+    with_running_total,
+)
 from tillroll.operators.quantiles import exact_median, quantile_bins, rank_bins, tile_bins, with_bins
 
 _rng = random.Random(1)
-ROWS = [(i, _rng.choice(["hot", "hot", None, f"k{i % 40}"]), Decimal(_rng.choice([5, 5, _rng.randint(-30, 30)])) / 10_000) for i in range(700)]
+ROWS = [
+    (i, _rng.choice(["hot", "hot", None, f"k{i % 40}"]), Decimal(_rng.choice([5, 5, _rng.randint(-30, 30)])) / 10_000)
+    for i in range(700)
+]
 
 
 @pytest.fixture(scope="module")
@@ -35,28 +45,41 @@ def test_positions_totals_and_ranks_equal_those_of_a_window(rows, within):
     order = [F.desc("value"), "id"]
     group = Window.partitionBy(*within)
     ordered = group.orderBy(*order)
-    assert_same_rows(with_position(rows, order, within), rows.select("*", F.row_number().over(ordered), F.count("*").over(group)))
-    assert_same_rows(with_running_total(rows, order, "value", within), rows.select("*", F.sum("value").over(ordered), F.sum("value").over(group)))
+    assert_same_rows(
+        with_position(rows, order, within), rows.select("*", F.row_number().over(ordered), F.count("*").over(group))
+    )
+    assert_same_rows(
+        with_running_total(rows, order, "value", within),
+        rows.select("*", F.sum("value").over(ordered), F.sum("value").over(group)),
+    )
     ranks = rows.select(*within, "value", F.rank().over(group.orderBy(F.desc("value")))).distinct()
     assert_same_rows(value_ranks(rows, "value", within), ranks)
 
 
 @pytest.mark.parametrize("k", [3, 5000])
 def test_top_lists_keep_ties(rows, k):
-    ranked = [(i, key, value, 1 + sum(other[1] == key and other[2] > value for other in ROWS)) for i, key, value in ROWS]
-    assert_same_rows(top_with_ties(rows, "value", k, ["key"]), [row for row in ranked if row[3] <= k])
+    ranked = [
+        (i, key, value, 1 + sum(other[1] == key and other[2] > value for other in ROWS)) for i, key, value in ROWS
+    ]
+    assert_same_rows(top_per_group(rows, "value", k, ["key"]), [row for row in ranked if row[3] <= k])
 
 
 def test_medians_are_exact(rows):
     def median(key):
-        return statistics.median(value for _, other, value in ROWS if other == key).quantize(Decimal("0.0001"), ROUND_HALF_UP)
+        return statistics.median(value for _, other, value in ROWS if other == key).quantize(
+            Decimal("0.0001"), ROUND_HALF_UP
+        )
 
     assert dict(tuples(exact_median(rows, "key", "value"))) == {key: median(key) for _, key, _ in ROWS}
 
 
 def binned(spark, groups):
     """For each list of values, its bins under the three binnings."""
-    values = frame(spark, "n int, id int, value int", [(n, i, value) for n, group in enumerate(groups) for i, value in enumerate(group)])
+    values = frame(
+        spark,
+        "n int, id int, value int",
+        [(n, i, value) for n, group in enumerate(groups) for i, value in enumerate(group)],
+    )
     binnings = {kind.__name__: kind(F.col("value")) for kind in (quantile_bins, rank_bins, tile_bins)}
     result = with_bins(values.withColumn("day", F.date_from_unix_date("n")), binnings, "id", "day")
     return [group for _, group in result.orderBy("n", "id").toPandas().groupby("n")]

@@ -39,12 +39,24 @@ def test_a_rerun_replaces_the_export_with_every_report_in_order(spark, spread, s
     for report in REPORTS:
         expected = report.in_order(report.build(star, TODAY), report.export_rows)
         rows, header = expected.collect(), ",".join(expected.columns)
-        assert read_by_hand(folder / report.export) == ({header}, [["" if value is None else str(value) for value in row] for row in rows])
+        assert read_by_hand(folder / report.export) == (
+            {header},
+            [["" if value is None else str(value) for value in row] for row in rows],
+        )
         assert manifest[report.export] == (len(rows), header, sum(row[report.control] or 0 for row in rows))
 
 
 def test_awkward_text_survives_csv(spark, tmp_path):
-    texts = [None, " padded ", 'say "when", twice', "back\\slash", "Crème ▲", "two\nlines", "carriage\r\nreturn", "#hash"]
+    texts = [
+        None,
+        " padded ",
+        'say "when", twice',
+        "back\\slash",
+        "Crème ▲",
+        "two\nlines",
+        "carriage\r\nreturn",
+        "#hash",
+    ]
     report = frame(spark, "text string, n string", [(text, "1") for text in texts])
     write_report(report, str(tmp_path / "report"))
     read_back = read_report(spark, str(tmp_path / "report"))
@@ -76,7 +88,10 @@ def test_rows_doubled_by_a_rerun_task_are_copied_again(spark, monkeypatch):
 def test_connection_settings_come_from_the_session_and_are_never_shown(spark):
     assert configured_database(spark) is None
     # The address and password are made up for the test.
-    settings = {"spark.tillroll.jdbc.url": "jdbc:postgresql://db.example/shop", "spark.tillroll.jdbc.password": "made-up"}
+    settings = {
+        "spark.tillroll.jdbc.url": "jdbc:postgresql://db.example/shop",
+        "spark.tillroll.jdbc.password": "made-up",
+    }
     with session_settings(spark, settings):
         database = configured_database(spark)
     assert (database.url, database.options) == ("jdbc:postgresql://db.example/shop", {"password": "made-up"})

@@ -17,7 +17,7 @@ from tillroll.reports.quality import constraint_violations
 from tillroll.schemas import RFM_SCORES, WAREHOUSE_TABLES
 from tillroll.session import session_settings
 from tillroll.sources import warehouse as store
-from tillroll.sources.scratch import materialize, shared_folder
+from tillroll.sources.scratch import materialize, scratch_scope, shared_folder
 from tillroll.sources.tables import read_fact, read_raw_lines, read_star
 from tillroll.star import Star
 
@@ -70,6 +70,13 @@ def test_scratch_tables_go_to_the_configured_folder(spark, tmp_path):
         assert all(str(tmp_path) in file for file in materialize(session.range(3)).inputFiles())
 
 
+def test_a_scratch_scope_frees_only_its_own_tables(spark):
+    lasting = materialize(spark.range(3))
+    with scratch_scope(spark):
+        passing = materialize(spark.range(3)).inputFiles()
+    assert lasting.count() == 3 and not any(Path(file.removeprefix("file:")).exists() for file in passing)
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -130,7 +137,11 @@ def test_a_refresh_writes_only_the_touched_days(spark, warehouse):
     late = [sale(day, invoice="2", created_at=datetime(2025, 2, 1)) for day in ("2025-01-02", "2025-01-03")]
     incremental.refresh_daily_revenue(warehouse, fact_of(spark, old))
     refreshed = incremental.refresh_daily_revenue(warehouse, fact_of(spark, old + late)).orderBy("date_id")
-    assert tuples(refreshed.drop("date_id")) == [(10, 1, 1, 10, "kept"), (20, 1, 1, 10, "updated"), (10, 1, 1, None, "inserted")]
+    assert tuples(refreshed.drop("date_id")) == [
+        (10, 1, 1, 10, "kept"),
+        (20, 1, 1, 10, "updated"),
+        (10, 1, 1, None, "inserted"),
+    ]
     assert warehouse.read(incremental.DAILY_REVENUE, ["1"]).count() == 2
 
 
@@ -147,7 +158,9 @@ def test_a_backfill_goes_on_with_missing_dates_and_redoes_only_those_asked_for(s
 
 def test_conforming_gives_defaults_and_is_idempotent(spark, awkward_dir):
     noon = datetime(2025, 1, 1, 12)
-    bare = conform(fact_of(spark, [sale("2025-01-01", quantity=3)]).drop("is_cancelled", "created_at"), "fact_sales", noon)
+    bare = conform(
+        fact_of(spark, [sale("2025-01-01", quantity=3)]).drop("is_cancelled", "created_at"), "fact_sales", noon
+    )
     assert tuples(bare, "is_cancelled", "created_at", "total_amount", "customer_key") == [(False, noon, 30, None)]
     once = conform_star(read_star(spark, awkward_dir), noon)
     assert_same_rows(conform_star(once, datetime(2030, 1, 1)).fact, once.fact)
@@ -157,7 +170,9 @@ def test_planted_violations_are_reported(spark, awkward_dir):
     star = read_star(spark, awkward_dir)
     broken = Star(star.products.union(star.products.where("product_id = 1")), star.customers, star.fact)
     scores = frame(spark, RFM_SCORES, [{"customer_code": "1", "r_score": score, "f_score": 5} for score in (0, 3, 6)])
-    found = {row[:3]: row[3] for row in tuples(constraint_violations(broken, days_between(spark, date(2022, 1, 1)), scores))}
+    found = {
+        row[:3]: row[3] for row in tuples(constraint_violations(broken, days_between(spark, date(2022, 1, 1)), scores))
+    }
     assert found["dim_product", "product_id", "unique"] == found["dim_product", "stock_code", "unique"] == 1
     assert found["fact_sales", "date_id", "foreign_key"] == 1
     assert (found["rfm_scores", "r_score", "range"], found["rfm_scores", "f_score", "range"]) == (2, 0)

@@ -42,7 +42,7 @@ def _load(warehouse: Warehouse, args) -> None:
 
 def _append(warehouse: Warehouse, args) -> None:
     """Append the lines of the invoice CSV files that are new since the last run."""
-    _print_counts({"new files": incremental.append_new_files(warehouse, args.input)})
+    _print_counts({"new files": incremental.append_new_files(warehouse, args.input, args.to_star)})
 
 
 def _restate(warehouse: Warehouse, _) -> None:
@@ -114,6 +114,17 @@ def _stream(warehouse: Warehouse, args) -> None:
     job.start(warehouse, args.every).awaitTermination()
 
 
+def _release(warehouse: Warehouse, _) -> None:
+    """Load the streamed lines that were held back and whose product is known by now."""
+    feed.release_pending(warehouse)
+    _print_counts({"still pending": warehouse.read(feed.PENDING_SALES).count()})
+
+
+def _unused(warehouse: Warehouse, _) -> None:
+    """List the folders that only earlier versions of the warehouse read."""
+    print(*warehouse.unused_folders(), sep="\n")
+
+
 def _query(spark: SparkSession, args) -> None:
     """Run a query by name on a folder of Parquet tables."""
     rows = all_queries()[args.name](spark, args.data)
@@ -153,7 +164,8 @@ def _parser() -> argparse.ArgumentParser:
     full_load.add_argument("--enrich-months", type=int, default=Augmentation.months, help="months that they cover")
     full_load.add_argument("--seed", type=int, default=Augmentation.seed, help="seed of their random draws")
     full_load.add_argument("--load-id", help="go on with the stopped load that logged this id")
-    command("append", _append, "--warehouse", "--input")
+    append = command("append", _append, "--warehouse", "--input")
+    append.add_argument("--to-star", action="store_true", help="merge the lines into the star as well")
     command("restate", _restate, "--warehouse")
     command("score", _score, "--warehouse", "--as-of")
     backfill = command("backfill", _backfill, "--warehouse", "--as-of")
@@ -167,6 +179,8 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, "--warehouse", "--input")
     stream.add_argument("job", choices=["files", "load-fact", *FEED_JOBS])
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; by default only catch up")
+    command("release", _release, "--warehouse")
+    command("unused", _unused, "--warehouse")
     query = command("query", _query, "--rows")
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the command 'queries'")
     query.add_argument("--data", required=True, help="folder of the input tables")

@@ -25,7 +25,8 @@ def classify_products(products: DataFrame, trained_before: datetime) -> DataFram
     early = F.col("created_at") < wall_clock(trained_before)
     split = F.when(F.isnull("category"), "unlabelled").when(early, "train").otherwise("test")
     words = F.regexp_extract_all(F.upper(F.coalesce("description", F.lit(""))), F.lit(r"([\p{L}\p{N}]+)"))
-    examples = products.select("product_id", split.alias("split"), "category", F.array_union(words, F.lit([_ANY_PRODUCT])).alias("words"))
+    distinct_words = F.array_union(words, F.lit([_ANY_PRODUCT]))
+    examples = products.select("product_id", split.alias("split"), "category", distinct_words.alias("words"))
     train = examples.where(F.col("split") == "train")
     if train.isEmpty():
         return examples.drop("words").withColumn("predicted_category", F.lit(None).cast("string"))

@@ -33,6 +33,7 @@ def cluster_customers(fact: DataFrame, as_of: date, k: int = 8, seed: int = 42)
         f"coordinate_{i}": (value - mean) / deviation if deviation else F.lit(0.0)
         for i, (value, (mean, deviation)) in enumerate(zip(coordinates, moments))
     }
-    points = VectorAssembler(inputCols=list(standardized), outputCol="features").transform(customers.withColumns(standardized))
+    assembler = VectorAssembler(inputCols=list(standardized), outputCol="features")
+    points = assembler.transform(customers.withColumns(standardized))
     model = KMeans(k=k, seed=seed, tol=_CENTRE_TOLERANCE, maxIter=_MAX_ITERATIONS, predictionCol="cluster").fit(points)
     return model.transform(points).select(*customers.columns, "cluster")

@@ -51,8 +51,8 @@ def predict_value(fact: DataFrame, cutoff: date, horizon_days: int = 180) -> Dat
     scales = known.groupBy("cutoff").agg(ratio(F.sum("actual_revenue"), F.sum(estimate)).alias("scale"))
     earliest = scales.where(F.col("scale") > 0).orderBy("cutoff").first()
     scale = round(earliest.scale, _COEFFICIENT_PLACES) if earliest else horizon_days
-    current = history.where(F.col("cutoff") == cutoff)
-    return current.select("customer_id", "past_revenue", "actual_revenue", (estimate * scale).alias("predicted_revenue"))
+    current = history.where(F.col("cutoff") == cutoff).withColumn("predicted_revenue", estimate * scale)
+    return current.select("customer_id", "past_revenue", "actual_revenue", "predicted_revenue")
 
 
 def _training_cutoffs(cutoff: date, horizon_days: int) -> set[date]:
@@ -91,12 +91,13 @@ def _history(days: DataFrame, cutoffs: Sequence[date], horizon_days: int) -> Dat
 
 
 def _trading_days(days: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
-    """How many ordinary days of the shop's trade lie between each `first_day` and each cutoff. A peak day counts as several."""
-    shop = days.groupBy(F.col("date_id").alias("first_day")).agg(F.greatest(total("revenue"), F.lit(0)).alias("revenue"))
+    """The ordinary days of trade from each `first_day` to each cutoff, where a peak day counts as several."""
+    shop = days.groupBy("date_id").agg(F.greatest(total("revenue"), F.lit(0))).toDF("first_day", "revenue")
     earlier = shop.withColumn("cutoff", F.explode(F.lit(list(cutoffs)))).where(F.col("first_day") < F.col("cutoff"))
     known = Window.partitionBy("cutoff")
     since = ratio(F.sum("revenue").over(known.orderBy(F.desc("first_day"))), F.median("revenue").over(known))
-    return earlier.select("cutoff", "first_day", F.coalesce(since, F.datediff("cutoff", "first_day")).alias("trading_days"))
+    calendar_days = F.datediff("cutoff", "first_day")
+    return earlier.select("cutoff", "first_day", F.coalesce(since, calendar_days).alias("trading_days"))
 
 
 def _fit_churn(known: DataFrame) -> Column:
@@ -113,4 +114,5 @@ def _fit_churn(known: DataFrame) -> Column:
     examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
     model = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE_PENALTY, tol=1e-4).fit(examples)
     intercept, *weights = (round(float(value), _COEFFICIENT_PLACES) for value in (model.intercept, *model.coefficients))
-    return 1 / (1 + F.exp(-sum((weight * value for weight, value in zip(weights, features.values())), F.lit(intercept))))
+    log_odds = intercept + sum(weight * value for weight, value in zip(weights, features.values()))
+    return 1 / (1 + F.exp(-log_odds))

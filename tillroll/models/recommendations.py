@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import whole_quotient
 from tillroll.operators.baskets import Baskets, frequent_pairs
+from tillroll.operators.graph import both_ways
 from tillroll.operators.ordering import with_position
 from tillroll.operators.sales import purchases
 from tillroll.sources.scratch import materialize
@@ -50,15 +51,11 @@ def _first_per(rows: DataFrame, key: str, order: list[Column], n: int) -> DataFr
 
 def _companions(history: DataFrame, n: int) -> DataFrame:
     baskets = Baskets.of(history)
-    a, b = F.col("product_a"), F.col("product_b")
-    directed = (
-        frequent_pairs(baskets, _MIN_SHARED_BASKETS)
-        .withColumn("product_id", F.explode(F.array(a, b)))
-        .select("product_id", F.when(F.col("product_id") == a, b).otherwise(a).alias("companion"), "n_both")
-    )
-    nearest = _first_per(directed, "product_id", [F.desc("n_both"), F.col("companion")], n)
+    directed = both_ways(frequent_pairs(baskets, _MIN_SHARED_BASKETS).toDF("a", "b", "n_both"))
+    nearest = _first_per(directed, "node", [F.desc("n_both"), F.col("neighbour")], n)
     confidence = whole_quotient(F.col("n_both") * _CONFIDENCE_UNITS, F.col("n_baskets") + _PRIOR_BASKETS)
-    return nearest.join(baskets.products, "product_id").select("product_id", "companion", confidence.alias("confidence"))
+    weighed = nearest.join(baskets.products, F.col("node") == F.col("product_id"))
+    return weighed.select("product_id", F.col("neighbour").alias("companion"), confidence.alias("confidence"))
 
 
 def _popular_fillers(owned: DataFrame, related: DataFrame, n_products: int) -> DataFrame:
@@ -68,7 +65,8 @@ def _popular_fillers(owned: DataFrame, related: DataFrame, n_products: int) -> D
     """
     buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
     popularity = with_position(buyers, [F.desc("buyers"), "product_id"]).select("product_id", "position")
-    short = owned.groupBy("customer_id").count().join(related.where(F.col("position") == n_products), "customer_id", "left_anti")
+    complete = related.where(F.col("position") == n_products)
+    short = owned.groupBy("customer_id").count().join(complete, "customer_id", "left_anti")
     return (
         short.select("customer_id", F.explode(F.sequence(F.lit(1), F.col("count") + n_products)).alias("position"))
         .join(popularity, "position")

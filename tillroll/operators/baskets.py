@@ -111,8 +111,8 @@ def frequent_itemsets(baskets: Baskets, min_baskets: int, max_size: int) -> Data
         if size < max_size:
             sets = materialize(sets)
         counted = sets.withColumn("last", F.explode("rest")).groupBy("members", "last").count()
-        frequent = counted.where(F.col("count") >= min_baskets).select(F.array_append("members", F.col("last")), "count")
-        levels.append(materialize(frequent.toDF("members", "n_baskets")))
+        extended = counted.select(F.array_append("members", F.col("last")), "count").toDF("members", "n_baskets")
+        levels.append(materialize(extended.where(F.col("n_baskets") >= min_baskets)))
     return reduce(DataFrame.union, levels).select(F.sort_array("members").alias("product_ids"), "n_baskets")
 
 

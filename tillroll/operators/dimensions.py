@@ -45,7 +45,8 @@ def products_of(lines: DataFrame) -> DataFrame:
 def customers_of(lines: DataFrame) -> DataFrame:
     """Per known customer: the `row_id` and country of their first line, and their earliest day, cancelled or not."""
     known = lines.where(F.col("customer_id").isNotNull()).withColumnRenamed("customer_id", "customer_code")
-    first = first_row_per_key(known, ["customer_code"], ["country"], first_order_date=F.min("invoice_date").cast("date"))
+    earliest_day = F.min("invoice_date").cast("date")
+    first = first_row_per_key(known, ["customer_code"], ["country"], first_order_date=earliest_day)
     return first.withColumns({"segment": F.lit(NOT_SCORED), "is_active": F.lit(True)})
 
 
@@ -69,6 +70,7 @@ def with_dimension_keys(lines: DataFrame, products: DataFrame, customers: DataFr
     """Add `date_id`, `product_id` and `customer_key` to every line, with null where a dimension has no match."""
     return (
         lines.withColumn("date_id", F.col("invoice_date").cast("date"))
+        .drop("product_id")
         .join(products.select("stock_code", "product_id"), "stock_code", "left")
         .transform(with_customer_key, customers)
     )

@@ -12,9 +12,11 @@ MAX_LINKS_PER_PIECE = 100_000
 _STEPS_PER_CHECK = 3
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    ends = F.array(*(F.struct(F.col(one).alias("node"), F.col(other).alias("neighbour")) for one, other in ("ab", "ba")))
-    return links.select("*", F.inline(ends)).drop("a", "b")
+def both_ways(links: DataFrame) -> DataFrame:
+    """Each link as two rows, from either `node` to its `neighbour`."""
+    a, b = F.col("a"), F.col("b")
+    ends = links.withColumn("node", F.explode(F.array(a, b)))
+    return ends.withColumn("neighbour", F.when(F.col("node") == a, b).otherwise(a)).drop("a", "b")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -27,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges = []
     while not merges or not links.isEmpty():
         own, others = (ticket(name, len(merges), "contraction") for name in ("node", "neighbour"))
-        best = _both_ways(links).groupBy("node").agg(F.min_by("neighbour", others).alias("neighbour"))
+        best = both_ways(links).groupBy("node").agg(F.min_by("neighbour", others).alias("neighbour"))
         leader = F.when(own < others, F.col("node")).otherwise(F.col("neighbour"))
         merges.append(materialize(best.select("node", leader.alias("leader"))))
         links = materialize(_contract(links, merges[-1]))
@@ -44,7 +46,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
     merged = links.join(leaders.toDF("a", "leader_a"), "a").join(leaders.toDF("b", "leader_b"), "b")
     apart = merged.where(F.col("leader_a") != F.col("leader_b"))
-    return apart.select(F.least("leader_a", "leader_b").alias("a"), F.greatest("leader_a", "leader_b").alias("b")).distinct()
+    ends = F.least("leader_a", "leader_b"), F.greatest("leader_a", "leader_b")
+    return apart.select(*ends).toDF("a", "b").distinct()
 
 
 def page_rank(
@@ -56,7 +59,7 @@ def page_rank(
     """
     if not 0 <= damping < 1 or tolerance < 1e-9:
         raise ValueError("damping must lie from 0 up to 1, and tolerance must be at least 1e-9")
-    directed = _both_ways(materialize(links.select("a", "b", "weight")))
+    directed = both_ways(materialize(links.select("a", "b", "weight")))
     nodes = directed.groupBy("node").agg(F.count("*").alias("n_links"), F.sum("weight").alias("strength"))
     nodes = materialize(nodes.withColumn("pieces", F.ceil(F.col("n_links") / max_links_per_piece)))
     n_nodes, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
@@ -79,7 +82,7 @@ def page_rank(
 
     def step(scores: DataFrame) -> DataFrame:
         """Advance both `score` and `previous`, which thereby stays one step behind."""
-        sent = scores.select("node", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"), "score", "previous")
+        sent = scores.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
         received = edges.join(sent.hint("shuffle_hash"), ["node", "piece"]).groupBy(F.col("neighbour").alias("node"))
         sums = ((restart + F.sum(F.col("share") * F.col(name))).alias(name) for name in ("score", "previous"))
         return received.agg(*sums).join(nodes, "node")

@@ -23,7 +23,8 @@ def totals_by_level(
 ) -> DataFrame:
     """Per slice of `by` and cell of each level, the `revenue` and the number of distinct values of each count."""
     cells = sales.groupBy(*by, cell.alias("_finest")).agg(F.sum("amount").alias("revenue"))
-    revenue = cells.select(*by, F.explode(F.array(*(level(F.col("_finest")) for level in levels))).alias("_cell"), "revenue")
+    at_each_level = F.explode(F.array(*(level(F.col("_finest")) for level in levels)))
+    revenue = cells.select(*by, at_each_level.alias("_cell"), "revenue")
     members = [_members_per_cell(sales, cell, levels, by, member, name) for name, member in counts.items()]
     return (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), members, revenue)
@@ -32,7 +33,9 @@ def totals_by_level(
     )
 
 
-def totals_by_grain(sales: DataFrame, grains: Sequence[str], counts: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
+def totals_by_grain(
+    sales: DataFrame, grains: Sequence[str], counts: Mapping[str, Column], by: Sequence[str] = ()
+) -> DataFrame:
     """The same figures per `grain`, `period_start` and slice, for the periods that have sales."""
     if len(grains) == 1:
         keys = F.lit(grains[0]).alias("grain"), period_start("date_id", grains[0]).alias("period_start")
@@ -48,9 +51,14 @@ def totals_by_grain(sales: DataFrame, grains: Sequence[str], counts: Mapping[str
 def _members_per_cell(
     sales: DataFrame, cell: Column, levels: Sequence[Level], by: Sequence[str], member: Column, name: str
 ) -> DataFrame:
-    visited = sales.where(member.isNotNull()).groupBy(*by, member).agg(F.sort_array(F.collect_set(cell)).alias("_cells"))
+    own_cells = F.sort_array(F.collect_set(cell))
+    visited = sales.where(member.isNotNull()).groupBy(*by, member).agg(own_cells.alias("_cells"))
     alike = visited.groupBy(*by, "_cells").agg(F.count("*").alias(name))
-    per_level = F.array(*(F.sort_array(F.transform("_cells", level)) for level in levels))
+
+    def sorted_at(level: Level) -> Column:
+        return F.sort_array(F.transform("_cells", lambda finest: level(finest)))
+
+    per_level = F.array(*map(sorted_at, levels))
     # Repeats are dropped from the sorted array by hand, because array_distinct is quadratic on structs.
     once = F.filter("_coarse", lambda coarse, i: ~coarse.eqNullSafe(F.get("_coarse", i - 1)))
-    return alike.select(*by, name, F.explode(per_level).alias("_coarse")).select(*by, F.explode(once).alias("_cell"), name)
+    return alike.withColumn("_coarse", F.explode(per_level)).select(*by, F.explode(once).alias("_cell"), name)

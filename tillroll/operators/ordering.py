@@ -76,8 +76,14 @@ def value_ranks(rows: DataFrame, value: str, within: Sequence[str] = ()) -> Data
     return counted.select(*within, value, (F.col("running_total") - F.col("_ties") + 1).alias("rank"))
 
 
-def top_with_ties(rows: DataFrame, value: str, k: int, within: Sequence[str] = ()) -> DataFrame:
-    """The rows whose `rank` by descending `value` is at most `k`.
+def top_with_ties(rows: DataFrame, value: str, k: int) -> DataFrame:
+    """The rows whose `rank` by descending `value` is at most `k`. `rows` is read twice, so pass a stored table."""
+    highest = rows.select(value).orderBy(F.desc(value)).limit(k).agg(F.sort_array(F.collect_list(value), asc=False))
+    return rows.withColumn("rank", F.array_position(highest.scalar(), F.col(value))).where(F.col("rank") > 0)
+
+
+def top_per_group(rows: DataFrame, value: str, k: int, within: Sequence[str]) -> DataFrame:
+    """The rows whose `rank` by descending `value` is at most `k` in their group.
 
     For a small `k`, Spark drops the other rows in every task before it shuffles, so the window sees few of them.
     """

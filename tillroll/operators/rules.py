@@ -21,7 +21,7 @@ def categorize_by_rules(lines: DataFrame, rules: DataFrame, max_inline_rules: in
         F.upper("keyword").alias("keyword"),
         F.struct(F.isnull("priority").alias("unranked"), "priority", "rule_id", "category").alias("rule"),
     )
-    descriptions = lines.groupBy("description").agg(F.count("*").alias("n_lines")).withColumn("text", F.upper("description"))
+    descriptions = lines.groupBy("description").agg(F.count("*").alias("n_lines"), F.upper("description").alias("text"))
     leading = usable.orderBy("rule").take(max_inline_rules + 1)
     if 0 < len(leading) <= max_inline_rules:
         matched = _match_inline(descriptions, leading)

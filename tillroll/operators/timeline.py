@@ -20,7 +20,9 @@ def fill_periods(totals: DataFrame, period: str, grain: str, by: Sequence[str] =
     return join_null_safe(slices.select(F.explode(periods).alias(period), *by), totals, [period, *by], "left")
 
 
-def look_up(series: DataFrame, source: DataFrame, period: str, by: Sequence[str], at: Column, **columns: str) -> DataFrame:
+def look_up(
+    series: DataFrame, source: DataFrame, period: str, by: Sequence[str], at: Column, **columns: str
+) -> DataFrame:
     """Add, under new names, the `columns` that `source` has for the same slice in the period `at`."""
     wanted = source.select(F.col(period).alias("_at"), *by, *(F.col(old).alias(new) for new, old in columns.items()))
     return join_null_safe(series.withColumn("_at", at), wanted, ["_at", *by], "left").drop("_at")

@@ -49,7 +49,8 @@ def manifest(spark: SparkSession, output_folder: str) -> DataFrame:
     def describe(report: Report) -> DataFrame:
         rows = read_report(spark, f"{folder}/{report.export}")
         n_rows, control_total = report.control_figures()
-        return rows.agg(F.lit(report.export).alias("report"), n_rows, F.lit(",".join(rows.columns)).alias("header"), control_total)
+        header = F.lit(",".join(rows.columns)).alias("header")
+        return rows.agg(F.lit(report.export).alias("report"), n_rows, header, control_total)
 
     return reduce(DataFrame.union, run_together(spark, [partial(describe, report) for report in REPORTS]))
 

@@ -2,64 +2,97 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tillroll import schemas
 from tillroll.functions.dates import wall_clock
 from tillroll.functions.money import line_amount, total
 from tillroll.operators import merge
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.conform import conform, load_time
+from tillroll.operators.dimensions import build_fact
 from tillroll.operators.sales import valid_sales
+from tillroll.plans.setup import add_calendar_days
 from tillroll.reports.revenue import day_figures
 from tillroll.sources.invoice_csv import delivery_order, list_files, read_lines, to_records, well_formed
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, scratch_scope
 from tillroll.sources.warehouse import Change, Warehouse
+from tillroll.star import STAR_TABLES
 
 INVOICE_LINES = "invoice_lines"
 FILE_LEDGER = "file_ledger"
 DAILY_REVENUE = "daily_revenue"
 
-_LEDGER_COLUMNS = "file_name string, digest string, status string, duplicate_of string, n_lines long, net_amount decimal(24,4)"
 
+def append_new_files(warehouse: Warehouse, folder: str, to_star: bool = False, files_per_batch: int = 10_000) -> int:
+    """Append the clean lines of the files that are not in the ledger yet, and return the number of those files.
 
-def append_new_files(warehouse: Warehouse, folder: str, files_per_batch: int = 10_000) -> int:
-    """Append the clean lines of the files that are not in the ledger yet, and return how many files that were.
-
-    A file with the same bytes as an earlier one is entered as its duplicate and adds no lines. Lines and ledger
-    are committed together, batch by batch, so a stop between the two neither loses nor doubles anything.
+    The lines go to `invoice_lines`, and with `to_star` on into the star. A file with the same bytes as an earlier
+    one is entered as its duplicate and adds no lines. Lines and ledger are committed together, batch by batch, so a
+    stop between the two neither loses nor doubles anything.
     """
     delivered = list_files(warehouse.spark, folder).select("file_name")
     entered = 0
     while True:
-        with warehouse.change() as change:
-            change.create_if_absent(FILE_LEDGER, StructType.fromDDL(_LEDGER_COLUMNS))
+        with scratch_scope(warehouse.spark), warehouse.change() as change:
+            change.create_if_absent(FILE_LEDGER, schemas.FILE_LEDGER)
             waiting = delivered.join(change.read(FILE_LEDGER), "file_name", "left_anti")
             names = [row.file_name for row in waiting.orderBy(*delivery_order()).take(files_per_batch)]
             if names:
-                _append_batch(change, folder, names)
+                _append_batch(change, folder, names, to_star)
         entered += len(names)
         if len(names) < files_per_batch:
             return entered
 
 
-def _append_batch(change: Change, folder: str, names: list[str]) -> None:
-    spark, batch = change.warehouse.spark, f"batch-{change.version}"
-    files = materialize(list_files(spark, folder, names).select("file_name", F.sha2("content", 256).alias("digest")))
-    loaded = change.read(FILE_LEDGER).where(F.col("status") == "loaded").select(*files.columns, F.lit(False).alias("is_new"))
+def _append_batch(change: Change, folder: str, names: list[str], to_star: bool) -> None:
+    spark, batch = change.warehouse.spark, f"files-{change.version}"
+    files = _with_duplicate_of(list_files(spark, folder, names), change.read(FILE_LEDGER))
+    is_original = F.isnull("duplicate_of")
+    text = read_lines(spark, folder, names).join(files.where(is_original), "file_name", "left_semi")
+    change.put_part(INVOICE_LINES, batch, clean_lines(well_formed(to_records(text, with_row_id=to_star))))
+    lines = change.read(INVOICE_LINES, [batch])
+    if to_star:
+        append_sales(change, lines, batch)
+
+    stored = lines.groupBy("file_name").agg(F.count("*").alias("n_lines"), total(line_amount()).alias("net_amount"))
+    status = F.when(is_original, "loaded").otherwise("duplicate")
+    entries = files.join(stored, "file_name", "left").withColumn("status", status).fillna(0, ["n_lines"])
+    change.put_part(FILE_LEDGER, batch, entries.select(*schemas.FILE_LEDGER.names))
+
+
+def _with_duplicate_of(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Each new file's `digest`, and the name of the earliest other file that has it, if any."""
+    files = materialize(files.select("file_name", F.sha2("content", 256).alias("digest")))
+    loaded = ledger.where(F.isnull("duplicate_of")).select(*files.columns, F.lit(False).alias("is_new"))
     originals = (
         loaded.unionByName(files.withColumn("is_new", F.lit(True)))
         .groupBy("digest")
         .agg(F.min_by("file_name", F.struct("is_new", *delivery_order())).alias("original"))
     )
     duplicate_of = F.nullif(F.col("original"), F.col("file_name")).alias("duplicate_of")
-    entries = materialize(files.join(originals, "digest").select(*files.columns, duplicate_of))
+    return materialize(files.join(originals, "digest").select(*files.columns, duplicate_of))
+
 
-    lines = read_lines(spark, folder, names).join(entries.where(F.isnull("duplicate_of")), "file_name", "left_semi")
-    change.put_part(INVOICE_LINES, batch, clean_lines(well_formed(to_records(lines))))
-    stored = change.read(INVOICE_LINES, [batch]).groupBy("file_name").agg(F.count("*").alias("n_lines"), total(line_amount()).alias("net_amount"))
-    status = F.when(F.isnull("duplicate_of"), "loaded").otherwise("duplicate")
-    ledger = entries.join(stored, "file_name", "left").withColumn("status", status).fillna(0, ["n_lines"])
-    change.put_part(FILE_LEDGER, batch, ledger.select(*change.read(FILE_LEDGER).columns))
+def append_sales(change: Change, lines: DataFrame, batch: str) -> None:
+    """Add clean lines to the star without rebuilding it: merge both dimensions, then append to the fact.
+
+    The sales become the fact's part `batch`, with ids after all stored ones. If that part exists, nothing is done.
+    `lines` is read several times, so pass a stored table.
+    """
+    for table in STAR_TABLES:
+        change.create_if_absent(table, schemas.WAREHOUSE_TABLES[table])
+    if batch in change.parts("fact_sales"):
+        return
+    star, now = change.star(), load_time()
+    change.replace("dim_product", conform(merge.merge_products(star.products, lines, now), "dim_product", now))
+    customers = merge.merge_customers(star.customers, lines, star.fact, now)
+    change.replace("dim_customer", conform(customers, "dim_customer", now))
+
+    id_shift = star.fact.agg(F.zeroifnull(F.max("sale_id"))).scalar() - lines.agg(F.min("row_id")).scalar() + 1
+    sales = build_fact(lines, change.read("dim_product"), change.read("dim_customer"))
+    sales = conform(sales.withColumn("sale_id", F.col("sale_id") + id_shift), "fact_sales", now)
+    change.put_part("fact_sales", batch, sales)
+    add_calendar_days(change, change.read("fact_sales", [batch]))
 
 
 def refresh_daily_revenue(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
@@ -69,21 +102,29 @@ def refresh_daily_revenue(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
     all their lines, since distinct counts cannot be added up.
     """
     sales = valid_sales(fact)
-    figures = [*day_figures(), F.max("created_at").alias("loaded_through")]
     with warehouse.change() as change:
-        before = change.read(DAILY_REVENUE) if DAILY_REVENUE in change else sales.limit(0).groupBy("date_id").agg(*figures)
+        is_first_run = DAILY_REVENUE not in change
+        before = _daily_figures(sales.limit(0)) if is_first_run else change.read(DAILY_REVENUE)
         covered = before.agg(F.max("loaded_through")).first()[0]
         if covered is not None:
             touched = sales.where(F.col("created_at") > wall_clock(covered)).select("date_id").distinct()
             # A list of days, which the calendar bounds, lets the scan skip the files of all other days.
             sales = sales.where(F.col("date_id").isin([row.date_id for row in touched.collect()]))
-        if DAILY_REVENUE not in change or not sales.isEmpty():
-            change.upsert(DAILY_REVENUE, ["date_id"], sales.groupBy("date_id").agg(*figures))
-
-    previous = before.select("date_id", F.col("ca_day").alias("previous_ca_day"), F.col("loaded_through").alias("covered"))
-    action = F.when(F.isnull("covered"), merge.INSERTED).when(F.col("loaded_through") > F.col("covered"), merge.UPDATED)
+        if is_first_run or not sales.isEmpty():
+            change.upsert(DAILY_REVENUE, ["date_id"], _daily_figures(sales))
+
+    previous = before.select("date_id", "ca_day", "loaded_through").toDF("date_id", "previous_ca_day", "covered")
+    action = (
+        F.when(F.isnull("covered"), merge.INSERTED)
+        .when(F.col("loaded_through") > F.col("covered"), merge.UPDATED)
+        .otherwise(merge.KEPT)
+    )
     refreshed = change.read(DAILY_REVENUE).join(previous, "date_id", "left")
-    return refreshed.withColumn("action", action.otherwise(merge.KEPT)).drop("loaded_through", "covered")
+    return refreshed.withColumn("action", action).drop("loaded_through", "covered")
+
+
+def _daily_figures(sales: DataFrame) -> DataFrame:
+    return sales.groupBy("date_id").agg(*day_figures(), F.max("created_at").alias("loaded_through"))
 
 
 def merge_products(warehouse: Warehouse, lines: DataFrame) -> DataFrame:

@@ -56,14 +56,23 @@ def quarantine_rejects(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
 
 
 def load_files(
-    warehouse: Warehouse, folder: str, analysis_date: date, augmentation: Augmentation | None = None, load_id: str | None = None
+    warehouse: Warehouse,
+    folder: str,
+    analysis_date: date,
+    augmentation: Augmentation | None = None,
+    load_id: str | None = None,
 ) -> LoadReport:
     """Run `load_lines` on a folder of invoice CSV files."""
-    return load_lines(warehouse, ingest_files(warehouse, folder, with_row_id=True), analysis_date, augmentation, load_id)
+    raw = ingest_files(warehouse, folder, with_row_id=True)
+    return load_lines(warehouse, raw, analysis_date, augmentation, load_id)
 
 
 def load_lines(
-    warehouse: Warehouse, raw: DataFrame, analysis_date: date, augmentation: Augmentation | None = None, load_id: str | None = None
+    warehouse: Warehouse,
+    raw: DataFrame,
+    analysis_date: date,
+    augmentation: Augmentation | None = None,
+    load_id: str | None = None,
 ) -> LoadReport:
     """Replace the star with one built from raw lines, and score its customers. Readers see all of it or none.
 
@@ -85,6 +94,13 @@ def load_lines(
     stored = change.star().tables() | {"rfm_scores": change.read("rfm_scores", [analysis_date.isoformat()])}
     counted = [raw, clean, lines, *stored.values()]
     n_read, n_clean, n_loaded, *n_stored = run_together(warehouse.spark, [rows.count for rows in counted])
-    stages = {"read": n_read, "rejected": n_read - n_clean, "clean": n_clean, "synthetic": n_loaded - n_clean, "augmented": n_loaded}
-    log.info("cleaning dropped %d of %d lines", stages["rejected"], n_read)
-    return LoadReport(stages | dict(zip(stored, n_stored)), segments)
+    row_counts = {
+        "read": n_read,
+        "rejected": n_read - n_clean,
+        "clean": n_clean,
+        "synthetic": n_loaded - n_clean,
+        "augmented": n_loaded,
+        **dict(zip(stored, n_stored)),
+    }
+    log.info("rows per stage and table: %s", row_counts)
+    return LoadReport(row_counts, segments)

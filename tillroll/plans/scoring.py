@@ -1,5 +1,6 @@
 """Storing dated snapshots of customer scores."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -10,6 +11,8 @@ from tillroll.reports import rfm
 from tillroll.reports.segments import apply_segments, segment_sizes
 from tillroll.sources.warehouse import Change, Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def score_customers(change: Change, fact: DataFrame, analysis_date: date) -> dict[str, int]:
     """Replace that date's scores, update the stored customers' segments, and count the customers per segment."""
@@ -17,7 +20,9 @@ def score_customers(change: Change, fact: DataFrame, analysis_date: date) -> dic
     change.put_part("rfm_scores", part, rfm.scores(fact, analysis_date))
     scores = change.read("rfm_scores", [part])
     change.replace("dim_customer", apply_segments(change.read("dim_customer"), scores))
-    return dict(segment_sizes(scores).collect())
+    sizes = dict(segment_sizes(scores).collect())
+    log.info("customers per segment on %s: %s", analysis_date, sizes)
+    return sizes
 
 
 def backfill_scores(

@@ -107,7 +107,10 @@ REPORTS_BY_VIEW = {report.view: report for report in REPORTS}
 
 
 def publish_views(star: Star, as_of: date, views: Iterable[str] = tuple(REPORTS_BY_VIEW)) -> None:
-    """Make the reports available to `spark.sql` in the star's session, in place of any published before."""
+    """Make the reports available to `spark.sql` in the star's session, in place of any published before.
+
+    The views show this star as it is now. Publish them again after a load.
+    """
 
     def publish(view: str) -> None:
         REPORTS_BY_VIEW[view].build(star, as_of).createOrReplaceTempView(view)
@@ -117,8 +120,11 @@ def publish_views(star: Star, as_of: date, views: Iterable[str] = tuple(REPORTS_
 
 def verify_views(spark: SparkSession) -> DataFrame:
     """Query each published view by name for its row count and control total."""
-    checks = (spark.table(report.view).agg(F.lit(report.view).alias("view_name"), *report.control_figures()) for report in REPORTS)
-    return reduce(DataFrame.union, checks)
+
+    def verify(report: Report) -> DataFrame:
+        return spark.table(report.view).agg(F.lit(report.view).alias("view_name"), *report.control_figures())
+
+    return reduce(DataFrame.union, map(verify, REPORTS))
 
 
 def preview(spark: SparkSession, view: str, n_rows: int) -> DataFrame:

@@ -17,7 +17,7 @@ from tillroll.plans.setup import import_star, set_up
 from tillroll.queries.common import AS_OF, open_warehouse
 from tillroll.sources.deliveries import deliver_files
 from tillroll.sources.invoice_csv import file_id
-from tillroll.sources.scratch import scratch_path
+from tillroll.sources.scratch import materialize, scratch_path
 from tillroll.sources.tables import read_customers, read_fact, read_products, read_raw_lines, read_star, read_table
 from tillroll.sources.warehouse import Snapshot
 from tillroll.streaming.replay import deliver_in_waves
@@ -44,13 +44,16 @@ def quarantine_rejected_lines(spark: SparkSession, data_dir: str, location: str
     return rejected.select("row_id", "reason", *raw.drop("row_id").columns)
 
 
-def load_warehouse_from_csv(spark: SparkSession, data_dir: str, location: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def load_warehouse_from_csv(
+    spark: SparkSession, data_dir: str, location: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Run the full load on the delivered files, and return each stored customer with the total of their lines."""
     warehouse = open_warehouse(spark, location)
     folder = deliver_files(read_table(spark, data_dir, "invoice_files"), scratch_path(spark, "inbox"))
     load.load_files(warehouse, folder, as_of)
     star = warehouse.snapshot().star()
-    lines = star.fact.groupBy("customer_key").agg(F.count("*").alias("n_lines"), total("total_amount").alias("net_amount"))
+    figures = F.count("*").alias("n_lines"), total("total_amount").alias("net_amount")
+    lines = star.fact.groupBy("customer_key").agg(*figures)
     return star.customers.join(lines, "customer_key").select(
         "customer_code", "customer_key", "country", "first_order_date", "segment", "n_lines", "net_amount"
     )
@@ -65,8 +68,8 @@ def load_warehouse_augmented(
 ) -> DataFrame:
     """Run the full load on the export with synthetic recent sales added, and return its row counts per stage."""
     report = load.load_lines(open_warehouse(spark, location), read_raw_lines(spark, data_dir), as_of, augmentation)
-    stages = [F.struct(F.lit(stage).alias("stage"), F.lit(n).cast("long").alias("n_rows")) for stage, n in report.row_counts.items()]
-    return spark.tvf.inline(F.array(*stages))
+    stages, counts = F.lit(list(report.row_counts)), F.lit(list(report.row_counts.values())).cast("array<long>")
+    return spark.tvf.inline(F.arrays_zip(stages, counts)).toDF("stage", "n_rows")
 
 
 def refresh_star(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -127,6 +130,16 @@ def merge_dim_customer(spark: SparkSession, data_dir: str, location: str | None
     return merged.drop("city", "is_active", "created_at")
 
 
+def append_export_to_star(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Add the export to the stored star without rebuilding it, and return the sales that were appended."""
+    warehouse = open_warehouse(spark, location)
+    if "fact_sales" not in warehouse.snapshot():
+        import_star(warehouse, read_star(spark, data_dir))
+    with warehouse.change() as change:
+        incremental.append_sales(change, materialize(clean_lines(read_raw_lines(spark, data_dir))), "export")
+    return warehouse.read("fact_sales", ["export"]).drop("created_at")
+
+
 def append_new_files(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Deliver the files over two runs of the incremental load, and return its ledger."""
     warehouse = open_warehouse(spark, location)
@@ -141,7 +154,9 @@ def append_new_files(spark: SparkSession, data_dir: str, location: str | None =
     )
 
 
-def restate_late_days(spark: SparkSession, data_dir: str, location: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def restate_late_days(
+    spark: SparkSession, data_dir: str, location: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Build the daily revenue table from the sales loaded before this month, then refresh it with the rest."""
     warehouse, fact = open_warehouse(spark, location), read_fact(spark, data_dir)
     month_start = wall_clock(datetime(as_of.year, as_of.month, 1))

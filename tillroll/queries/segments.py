@@ -67,12 +67,16 @@ def rfm_scoring(spark: SparkSession, data_dir: str, location: str | None = None,
     return _score_and_store(spark, data_dir, location, as_of).read("rfm_scores", [as_of.isoformat()])
 
 
-def apply_customer_segments(spark: SparkSession, data_dir: str, location: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def apply_customer_segments(
+    spark: SparkSession, data_dir: str, location: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Score the customers, and return the stored dimension with its fresh segments."""
     return _score_and_store(spark, data_dir, location, as_of).read("dim_customer")
 
 
-def rfm_snapshot_backfill(spark: SparkSession, data_dir: str, location: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def rfm_snapshot_backfill(
+    spark: SparkSession, data_dir: str, location: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Store the scores of the last twelve month ends, and return the Champions of each."""
     warehouse, dates = open_warehouse(spark, location), month_ends_before(as_of, 12)
     backfill_scores(warehouse, read_fact(spark, data_dir), dates)

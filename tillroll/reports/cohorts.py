@@ -65,7 +65,8 @@ def retention(fact: DataFrame) -> DataFrame:
 
 def retention_matrix(fact: DataFrame, months: int = 48) -> DataFrame:
     """Retention with a row per cohort and the columns `m0`, `m1`, ... for the months elapsed."""
-    cells = (F.max(F.when(F.col("month_number") == age, F.col("retention_rate"))).alias(f"m{age}") for age in range(months))
+    rates = (F.when(F.col("month_number") == age, F.col("retention_rate")) for age in range(months))
+    cells = (F.max(rate).alias(f"m{age}") for age, rate in enumerate(rates))
     return retention(fact).groupBy("cohort_month", "cohort_size").agg(*cells).orderBy("cohort_month")
 
 
@@ -84,7 +85,9 @@ def lifetime_value(fact: DataFrame, per_order: bool = False) -> DataFrame:
         .agg(F.count_distinct("invoice_no").alias("orders"))
     )
     cohorts = members.groupBy("cohort_month").agg(
-        F.count("*").alias("nb_customers"), total("revenue").alias("total_revenue"), F.sum("priced_lines").alias("lines")
+        F.count("*").alias("nb_customers"),
+        total("revenue").alias("total_revenue"),
+        F.sum("priced_lines").alias("lines"),
     )
     quotient = rounded_ratio if per_order else whole_quotient
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_of, period_start
 from tillroll.functions.money import total
-from tillroll.functions.segments import SCORES, TOP_SCORE, rfm_segment
+from tillroll.functions.segments import TOP_SCORE, rfm_segment
 from tillroll.operators.sales import purchases, valid_sales
 from tillroll.operators.timeline import fill_periods
 from tillroll.reports import rfm
@@ -17,11 +17,13 @@ from tillroll.sources.scratch import materialize
 
 # 2**13 HyperLogLog registers take at most 8 KB and give a standard error of about 1.2%.
 SKETCH_BITS = 13
-# Quantiles are off by at most this fraction's inverse of the rows.
+# A quantile is off by at most one in this many rows.
 QUANTILE_ACCURACY = 2_000
 # Tracking this many products keeps a line count within 0.04% of all lines.
 TRACKED_PRODUCTS = 10_000
 
+_MERGE_BRANCHES = 512
+
 
 def _sketch(column: str) -> Column:
     # Sketches skip empty text, which is a value here, so they are fed its hash.
@@ -37,9 +39,15 @@ def daily_sketches(fact: DataFrame) -> DataFrame:
 def distinct_rollup(sketches: DataFrame, grains: Sequence[str] = ("month", "year")) -> DataFrame:
     """Distinct customers and orders per country, at each grain and over `all` time, from `daily_sketches` alone."""
     starts = {grain: period_start("date_id", grain) for grain in grains} | {"all": F.lit(None).cast("date")}
-    periods = F.array(*(F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()))
-    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in ("customers", "orders"))
-    return sketches.select("*", F.inline(periods)).groupBy("grain", "period_start", "country").agg(*estimates)
+    periods = F.map_from_arrays(F.lit(list(starts)), F.array(*starts.values()))
+    return (
+        sketches.select("*", F.explode(periods).alias("grain", "period_start"))
+        .groupBy("grain", "period_start", "country")
+        .agg(
+            F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
+            F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("approx_orders"),
+        )
+    )
 
 
 def rolling_active(sales: DataFrame, by: Sequence[str], days: int = ACTIVE_DAYS) -> DataFrame:
@@ -69,11 +77,16 @@ def rfm_scores(fact: DataFrame, as_of: date) -> DataFrame:
     values = [F.coalesce(F.col(name).cast("double"), F.lit(float("-inf"))) for name in rfm.MEASURES]
     fractions = [i / TOP_SCORE for i in range(1, TOP_SCORE)]
     limits = measured.agg(*(F.percentile_approx(value, fractions, QUANTILE_ACCURACY) for value in values)).first()
-    staleness, frequency, monetary = (
-        sum(((value > limit).cast("int") for limit in own_limits or ()), F.lit(1)) for value, own_limits in zip(values, limits)
+
+    def quintile(value: Column, own_limits: list[float] | None) -> Column:
+        return sum(((value > limit).cast("int") for limit in own_limits or ()), F.lit(1))
+
+    staleness, frequency, monetary = map(quintile, values, limits)
+    return (
+        measured.select(F.col("customer_id").alias("customer_code"), *rfm.MEASURES)
+        .withColumns({"r_score": TOP_SCORE + 1 - staleness, "f_score": frequency, "m_score": monetary})
+        .withColumn("rfm_segment", rfm_segment())
     )
-    scored = measured.withColumns(dict(zip(SCORES, (TOP_SCORE + 1 - staleness, frequency, monetary))))
-    return scored.select(F.col("customer_id").alias("customer_code"), *rfm.MEASURES, *SCORES, rfm_segment().alias("rfm_segment"))
 
 
 def order_value_quantiles(fact: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
@@ -93,11 +106,18 @@ def order_value_quantiles(fact: DataFrame, percents: Sequence[int] = (50, 90, 99
 
 def best_sellers(fact: DataFrame, min_share: float = 0.0015) -> DataFrame:
     """Each year's products with about `min_share` of its lines or more, from a frequent-items sketch."""
-    most_frequent = F.call_function("approx_top_k", "product_id", F.lit(int(1 / min_share) * 2), F.lit(TRACKED_PRODUCTS))
+    tracked = F.lit(TRACKED_PRODUCTS)
+    sketch = F.call_function("approx_top_k_accumulate", "product_id", tracked)
+    merged = F.call_function("approx_top_k_combine", "sketch", tracked)
     return (
         purchases(fact)
-        .groupBy(F.year("date_id").alias("year"))
-        .agg(most_frequent.alias("products"), F.count("*").alias("year_lines"))
+        # The sketches of all scan tasks are merged in two steps, so that no single task has to read a year's worth.
+        .withColumn("branch", F.spark_partition_id() % _MERGE_BRANCHES)
+        .groupBy(F.year("date_id").alias("year"), "branch")
+        .agg(sketch.alias("sketch"), F.count("*").alias("lines"))
+        .groupBy("year")
+        .agg(merged.alias("sketch"), F.sum("lines").alias("year_lines"))
+        .withColumn("products", F.call_function("approx_top_k_estimate", "sketch", tracked))
         .select("year", F.inline("products").alias("product_id", "approx_lines"), "year_lines")
         .where(F.col("approx_lines") >= F.col("year_lines") * min_share)
     )

@@ -6,6 +6,7 @@ their input, or the comparisons lose the history that they look back on.
 
 from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
+from functools import partial
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import GRAINS, MONTHS_IN, month_of, period_start
 from tillroll.functions.money import growth, ratio
-from tillroll.operators.levels import Level, totals_by_grain, totals_by_level
+from tillroll.operators.levels import totals_by_grain, totals_by_level
 from tillroll.operators.timeline import fill_periods, look_up
 from tillroll.reports.customers import ACTIVE_DAYS
 from tillroll.schemas import AMOUNT
@@ -85,7 +86,9 @@ def _with_inputs(measures: Iterable[str]) -> set[str]:
     return needed
 
 
-def period_measures(sales: DataFrame, measures: Sequence[str], grain: str = "month", by: Sequence[str] = ()) -> DataFrame:
+def period_measures(
+    sales: DataFrame, measures: Sequence[str], grain: str = "month", by: Sequence[str] = ()
+) -> DataFrame:
     """The named measures for every slice of `by` in every calendar period, those without sales included.
 
     Besides `revenue`, the distinct counts and the `FORMULAS`, there are these comparisons:
@@ -96,35 +99,42 @@ def period_measures(sales: DataFrame, measures: Sequence[str], grain: str = "mon
     - `revenue_prev_year`: the same period a year earlier, where 29 February looks at the 28th.
     """
     needed = _with_inputs(measures)
-    of_previous_month = {name: name.removesuffix("_prev_month") for name in needed & {"revenue_prev_month", "order_count_prev_month"}}
-    counts = counted(sorted(needed | set(of_previous_month.values())))
-    spans_months = MONTHS_IN.get(grain, 0) > 1
-    needs_months = of_previous_month or (spans_months and needed & {"revenue_mtd", "revenue_prev_mtd"})
-    totals = materialize(totals_by_grain(sales, sorted({grain, "month"} if needs_months else {grain}), counts, by))
+    counts = counted(sorted(name.removesuffix("_prev_month") for name in needed))
+    looks_at_months = any(name.endswith("_prev_month") or (name.endswith("_mtd") and grain != "day") for name in needed)
+    grains = sorted({grain, "month"}) if looks_at_months else [grain]
+    totals = materialize(totals_by_grain(sales, grains, counts, by))
     periods, months = (totals.where(F.col("grain") == wanted).drop("grain") for wanted in (grain, "month"))
 
     series = fill_periods(periods, _PERIOD, grain, by).fillna(0, list(counts))
     series = series.withColumn("revenue_ytd", _to_date("year", by))
-    if spans_months:
-        last_month = F.add_months(_PERIOD, MONTHS_IN[grain] - 1)
-        look_ups = [
-            (months, last_month, {"revenue_mtd": "revenue"}),
-            (months, F.add_months(last_month, -1), {"revenue_prev_mtd": "revenue"}),
-        ]
-    else:
+    if grain in ("day", "month"):
         series = series.withColumn("revenue_mtd", _to_date("month", by) if grain == "day" else F.col("revenue"))
-        look_ups = [(series, F.add_months(_PERIOD, -1), {"revenue_prev_mtd": "revenue_mtd"})]
-    look_ups += [
-        (months, F.add_months(month_of(_PERIOD), -1), of_previous_month),
-        (periods, F.add_months(_PERIOD, -12), {"revenue_prev_year": "revenue"}),
-        (series, F.add_months(_PERIOD, -12), {"revenue_prev_ytd": "revenue_ytd"}),
-    ]
-    for source, at, columns in look_ups:
-        if needed.intersection(columns):
-            series = look_up(series, source, _PERIOD, by, at, **columns)
+    for source, at, columns in _comparisons(series, periods, months, grain):
+        if wanted := {name: column for name, column in columns.items() if name in needed}:
+            series = look_up(series, source, _PERIOD, by, at, **wanted)
     return with_formulas(series, measures).select(_PERIOD, *by, *measures)
 
 
+def _comparisons(
+    series: DataFrame, periods: DataFrame, months: DataFrame, grain: str
+) -> list[tuple[DataFrame, Column, dict[str, str]]]:
+    """Where the figures of other periods are found: the table, the period in it, and each measure's column there."""
+    month_before, year_before = F.add_months(_PERIOD, -1), F.add_months(_PERIOD, -12)
+    comparisons = [
+        (months, month_of(month_before), {"revenue_prev_month": "revenue", "order_count_prev_month": "order_count"}),
+        (periods, year_before, {"revenue_prev_year": "revenue"}),
+        (series, year_before, {"revenue_prev_ytd": "revenue_ytd"}),
+    ]
+    if "revenue_mtd" in series.columns:
+        return [*comparisons, (series, month_before, {"revenue_prev_mtd": "revenue_mtd"})]
+    last_month = F.add_months(_PERIOD, MONTHS_IN[grain] - 1)
+    return [
+        *comparisons,
+        (months, last_month, {"revenue_mtd": "revenue"}),
+        (months, F.add_months(last_month, -1), {"revenue_prev_mtd": "revenue"}),
+    ]
+
+
 def _to_date(span: str, by: Sequence[str]) -> Column:
     return F.sum("revenue").over(Window.partitionBy(*by, period_start(_PERIOD, span)).orderBy(_PERIOD)).cast(AMOUNT)
 
@@ -140,14 +150,15 @@ def cube(sales: DataFrame, **attributes: str) -> DataFrame:
 
     Each keyword names the flag that marks an attribute as totalled over, as in `all_countries="country"`.
     """
+    columns = list(attributes.values())
 
-    def level(totalled: Sequence[bool]) -> Level:
-        flags = [F.lit(is_totalled).alias(flag) for flag, is_totalled in zip(attributes, totalled)]
-        kept = {name: not is_totalled for name, is_totalled in zip(attributes.values(), totalled)}
-        return lambda cell: F.struct(*flags, *(F.when(F.lit(keep), cell[name]).alias(name) for name, keep in kept.items()))
+    def roll_up(totalled: Sequence[bool], cell: Column) -> Column:
+        flags = (F.lit(hidden).alias(flag) for flag, hidden in zip(attributes, totalled))
+        values = (F.when(F.lit(not hidden), cell[name]).alias(name) for name, hidden in zip(columns, totalled))
+        return F.struct(*flags, *values)
 
-    levels = [level(totalled) for totalled in product((False, True), repeat=len(attributes))]
-    totals = totals_by_level(sales, F.struct(*attributes.values()), levels, counted(["order_count", "unique_customers"]))
+    levels = [partial(roll_up, totalled) for totalled in product((False, True), repeat=len(columns))]
+    totals = totals_by_level(sales, F.struct(*columns), levels, counted(["order_count", "unique_customers"]))
     return with_formulas(totals, ["avg_basket"])
 
 
@@ -162,7 +173,8 @@ def active_customers(sales: DataFrame, as_of: date, by: Sequence[str] = (), days
     `active_customers` counts all guests together as one more customer; `known_customers` leaves them out.
     """
     recent = is_recent(as_of, days)
-    buyers = sales.select(*by, F.when(recent, F.col("customer_id")).alias("known"), (recent & F.isnull("customer_id")).alias("guest"))
+    known, guest = F.when(recent, F.col("customer_id")), recent & F.isnull("customer_id")
+    buyers = sales.withColumns({"known": known, "guest": guest})
     figures = [
         (F.count_distinct("known") + F.least(F.count_if("guest"), F.lit(1))).alias("active_customers"),
         F.count_distinct("known").alias("known_customers"),

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_of
 from tillroll.functions.money import ratio, total
-from tillroll.operators.joins import join_null_safe
-from tillroll.operators.ordering import top_with_ties, value_ranks, with_position, with_running_total
+from tillroll.operators.ordering import top_per_group, top_with_ties, value_ranks, with_position, with_running_total
 from tillroll.operators.quantiles import exact_median
 from tillroll.operators.sales import purchases
 from tillroll.operators.timeline import look_up
@@ -47,7 +46,7 @@ def top_products(fact: DataFrame, products: DataFrame, k: int = 10) -> DataFrame
     Counting every product's orders would shuffle nearly every line, so a second scan counts only the winners'.
     """
     revenues = _described(purchases(fact).groupBy("product_id").agg(_revenue()), products)
-    winners = materialize(top_with_ties(revenues, "revenue", k))
+    winners = materialize(top_with_ties(materialize(revenues), "revenue", k))
     details = purchases(fact).join(winners, "product_id", "left_semi").groupBy("product_id").agg(*_units_and_orders())
     return _best_first(winners.join(details, "product_id"))
 
@@ -64,7 +63,7 @@ def top_products_per_market(fact: DataFrame, products: DataFrame, k: int = 10) -
     ranks = value_ranks(totals, "revenue", within=market).withColumnRenamed("revenue", "prev_revenue")
     month_before = F.add_months("month", -1)
     return (
-        top_with_ties(totals, "revenue", k, within=market)
+        top_per_group(totals, "revenue", k, within=market)
         .withColumnRenamed("rank", "revenue_rank")
         .transform(look_up, totals, "month", ["country", "product_id"], month_before, prev_revenue="revenue")
         .transform(look_up, ranks, "month", ["country", "prev_revenue"], month_before, prev_rank="rank")

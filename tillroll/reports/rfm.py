@@ -117,5 +117,6 @@ def current_segments(fact: DataFrame, customers: DataFrame, as_of: date, best_hi
     return (
         tile_scores(metrics(fact, as_of), best_high)
         .join(homes, F.col("customer_id") == F.col("customer_code"))
-        .select(*homes.columns, "customer_id", "last_order_date", *MEASURES, *SCORES, rfm_segment().alias("rfm_segment"))
+        .select(*homes.columns, "customer_id", "last_order_date", *MEASURES, *SCORES)
+        .withColumn("rfm_segment", rfm_segment())
     )

@@ -121,18 +121,20 @@ def _day_spans(calendar: DataFrame, conditions: Sequence[str | None]) -> DataFra
     day, selected = F.col("date_id"), F.col("selected")
     holds = F.array(*(F.expr(condition or "true") for condition in conditions))
     first, last = (extreme(F.when(selected, day)).over(Window.partitionBy("bit")) for extreme in (F.min, F.max))
+    selected_in_month = F.count_if(selected).over(Window.partitionBy("bit", month_of(day)))
     days = calendar.select(day, F.posexplode(holds).alias("bit", "selected")).withColumns(
         {
             "month_to_date": day.between(month_of(last), last),
             "year_to_date": day.between(F.trunc(last, "year"), last),
             "previous_month": month_of(day) == F.add_months(month_of(first), -1),
-            "whole_month": F.count_if(selected).over(Window.partitionBy("bit", month_of(day))) == F.day(F.last_day(day)),
+            "whole_month": selected_in_month == F.day(F.last_day(day)),
         }
     )
     # A whole February is compared with the whole February before, leap day included.
     year_before = F.add_months(day, -12)
-    counterparts = F.array_compact(F.array(year_before, F.when(F.col("whole_month"), F.last_day(year_before))))
-    shifted = days.where(selected).select("bit", F.explode(counterparts).alias("date_id"), selected.alias("previous_year"))
+    month_end = F.when(F.col("whole_month"), F.last_day(year_before))
+    counterparts = F.explode(F.array_compact(F.array(year_before, month_end)))
+    shifted = days.where(selected).select("bit", counterparts.alias("date_id"), selected.alias("previous_year"))
     own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit"))
     masks = (F.bit_or(F.when(F.col(span), own_bit).otherwise(0)).alias(span) for span in _REVENUE_SPANS.values())
     return days.unionByName(shifted, allowMissingColumns=True).groupBy("date_id").agg(*masks)
@@ -172,6 +174,6 @@ def _members_per_mask(sales: DataFrame, members: dict[str, tuple[Column, Column]
 
 
 def _champions_per_mask(scores: DataFrame) -> DataFrame:
-    mask = F.col("mask")
-    entries = _entry("scored_customers", mask), _entry("champion_count", F.when(F.col("rfm_segment") == CHAMPIONS, mask))
+    if_champion = F.when(F.col("rfm_segment") == CHAMPIONS, F.col("mask"))
+    entries = _entry("scored_customers", F.col("mask")), _entry("champion_count", if_champion)
     return scores.select(F.inline(F.array(*entries))).groupBy("measure", "mask").count()

@@ -99,6 +99,8 @@ WAREHOUSE_TABLES = {
     "rfm_scores": RFM_SCORES,
 }
 
+FILE_LEDGER = _table(file_name=TEXT, digest=TEXT, status=TEXT, duplicate_of=TEXT, n_lines=LONG, net_amount=AMOUNT)
+
 INVOICE_FEED = _table(
     line_id=LONG,
     invoice_no=TEXT,

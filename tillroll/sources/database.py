@@ -60,10 +60,10 @@ class Database:
     def _read(
         self, spark: SparkSession, relation: str, split_on: str | None = None, bounds: tuple[int, int] | None = None
     ) -> DataFrame:
-        reader = spark.read.options(fetchsize=BATCH_ROWS, preferTimestampNTZ=True)
+        reader = spark.read.options(fetchsize=BATCH_ROWS, numPartitions=self.connections, preferTimestampNTZ=True)
         if split_on:
             low, high = bounds
-            reader = reader.options(partitionColumn=split_on, lowerBound=low, upperBound=high, numPartitions=self.connections)
+            reader = reader.options(partitionColumn=split_on, lowerBound=low, upperBound=high)
         return reader.jdbc(self.url, relation, properties=dict(self.options))
 
 

@@ -119,7 +119,9 @@ def _decode(text: DataFrame) -> DataFrame:
 def _split_layout(lines: DataFrame, with_row_id: bool) -> DataFrame:
     """Per split of a file: where its header puts each field, and what turns serials into record and row numbers."""
     splits = lines.groupBy("file_name", "split").agg(
-        F.count("*").alias("n_lines"), F.min("serial").alias("first_serial"), F.min_by("line", "serial").alias("first_line")
+        F.count("*").alias("n_lines"),
+        F.min("serial").alias("first_serial"),
+        F.min_by("line", "serial").alias("first_line"),
     )
     past_last = F.col("first_serial") + F.col("n_lines")
     if with_row_id:
@@ -130,7 +132,8 @@ def _split_layout(lines: DataFrame, with_row_id: bool) -> DataFrame:
         return F.translate(F.lower(F.btrim(_unquote(field), F.lit(" \t"))), " ", "_")
 
     def index(name: str) -> Column:
-        return (F.array_position(F.transform("header", lambda found: found.isin(name, name.replace("_", ""))), True) - 1).cast("int")
+        matches = F.transform("header", lambda found: found.isin(name, name.replace("_", "")))
+        return (F.array_position(matches, True) - 1).cast("int")
 
     in_file = Window.partitionBy("file_name").orderBy("split")
     return (

@@ -36,13 +36,6 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def make_temporary_folder(self, prefix: str) -> Location:
-        """Create a folder with a new name inside this one. It is removed when the application ends."""
-        folder = self / f"{prefix}-{uuid4().hex}"
-        folder.make_folder()
-        self._files.deleteOnExit(folder._path)
-        return folder
-
     def move_to(self, target: Location) -> None:
         """Rename this path. An existing target is never replaced."""
         if target.exists() or not self._files.rename(self._path, target._path):
@@ -64,3 +57,16 @@ class Location:
         finally:
             stream.close()
         draft.move_to(self)
+
+
+class TemporaryFolder(Location):
+    """A newly made folder inside `parent`, which is removed on request or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/tillroll-{uuid4().hex}")
+        self.make_folder()
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

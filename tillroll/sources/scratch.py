@@ -1,15 +1,20 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.sources.location import Location
+from tillroll.sources.location import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session is in local mode, where tasks share this machine's disk and memory."""
@@ -27,13 +32,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _application_folder(spark: SparkSession, parent: str) -> str:
-    return Location(spark, parent).make_temporary_folder("tillroll").uri
+def _application_folder(spark: SparkSession, parent: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, parent)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing uses yet. What is written there lasts until the application ends."""
-    return f"{_application_folder(spark, shared_folder(spark))}/{purpose}-{uuid4().hex}"
+    """A path that nothing uses yet. It lasts until the application ends, or the `scratch_scope` around the call."""
+    folder = _scope_folder.get() or _application_folder(spark, shared_folder(spark))
+    return f"{folder.uri}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that this thread takes inside the block, as applications that run for long must."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

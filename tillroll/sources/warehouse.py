@@ -101,6 +101,12 @@ class Change(Snapshot):
         written = {name.partition("=")[2]: f"{folder}/{name}" for name in (self.warehouse.root / folder).names()}
         self._tables[table] = _Table(rows.schema.jsonValue(), {**self._folders(table), **written})
 
+    def merge_parts(self, table: str, parts: Sequence[str], merged: str) -> None:
+        """Rewrite several parts as one."""
+        rows = self.read(table, parts)
+        others = {part: folder for part, folder in self._folders(table).items() if part not in parts}
+        self._tables[table] = _Table(rows.schema.jsonValue(), {**others, merged: self._write(table, rows)})
+
     def upsert(self, table: str, key: Sequence[str], rows: DataFrame) -> None:
         """Let `rows` take the place of all stored rows with the same key, writing only what changed."""
         if table in self and self._tables[table].upsert_key != list(key):

@@ -2,19 +2,27 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.session import session_settings
+from tillroll.sources.scratch import scratch_scope
 from tillroll.sources.warehouse import Change, Warehouse
 
 # Bounds each batch, and with it the rows that one busy key can send to a task.
 MAX_BATCH_BYTES = 4 * 2**30
 
+# This many appended batches are rewritten as one part, so that a table does not dissolve into small files.
+BATCHES_PER_MERGE = 100
+_BATCH_PREFIX = "batch-"
+
 # A copy or a late line may arrive at any time, so state never expires. It is kept on disk and saved as changes.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
@@ -33,36 +41,44 @@ class StreamJob:
     sink: Sink
     output_mode: str = "append"
 
-    def start(self, warehouse: Warehouse, every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    def start(
+        self, warehouse: Warehouse, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
         """Go on from the job's checkpoint in the warehouse.
 
         With an interval such as "1 minute" in `every` it keeps running; without, it stops once it has caught up.
         `state_partitions` is fixed by the first run, and defaults to the session's shuffle partitions.
         """
-
-        def store(batch: DataFrame, batch_id: int) -> None:
-            with warehouse.change() as change:
-                self.sink(change, batch, f"{self.name}-{batch_id}")
-
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(store).trigger(**trigger)
+        writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(partial(self._store, warehouse))
         partitions = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
         with session_settings(self.rows.sparkSession, _STATE_SETTINGS | partitions):
-            return writer.option("checkpointLocation", f"{warehouse.root.uri}/streams/{self.name}").start()
+            return writer.trigger(**trigger).start(checkpointLocation=f"{warehouse.root.uri}/streams/{self.name}")
 
     def create_tables(self, warehouse: Warehouse) -> None:
         """Store an empty batch, so that the job's tables can be read before anything has arrived."""
-        with warehouse.change() as change:
-            self.sink(change, warehouse.spark.createDataFrame([], self.rows.schema).limit(0), f"{self.name}-empty")
+        self._store(warehouse, warehouse.spark.createDataFrame([], self.rows.schema).limit(0), "empty")
+
+    def _store(self, warehouse: Warehouse, batch: DataFrame, batch_id: int | str) -> None:
+        with scratch_scope(warehouse.spark), warehouse.change() as change:
+            self.sink(change, batch, f"{_BATCH_PREFIX}{batch_id}")
 
 
-def append_to(route: Callable[[DataFrame], Mapping[str, DataFrame]]) -> Sink:
-    """Append to each table the rows that `route` derives for it from the batch. A repeated batch replaces its rows."""
+def append_to(route: Callable[[DataFrame], Mapping[str, DataFrame]], cache: bool = True) -> Sink:
+    """Append to each table the rows that `route` derives for it from the batch, unless they are stored already.
+
+    `cache` can be turned off for a route that reads the batch only once.
+    """
 
     def sink(change: Change, batch: DataFrame, part: str) -> None:
-        batch.persist()
         try:
-            for table, rows in route(batch).items():
+            tables = route(batch.persist() if cache else batch)
+            if any(part in change.parts(table) for table in tables):
+                # The stream's state moves on only when the batch is read.
+                batch.write.format("noop").mode("append").save()
+                return
+            for table, rows in tables.items():
+                _merge_small_batches(change, table, f"before-{part}")
                 change.put_part(table, part, rows)
         finally:
             batch.unpersist()
@@ -71,5 +87,11 @@ def append_to(route: Callable[[DataFrame], Mapping[str, DataFrame]]) -> Sink:
 
 
 def upsert_into(table: str, key: Sequence[str]) -> Sink:
-    """Store the batch's rows in place of those with the same key."""
+    """Store the batch's rows in place of those with the same key, which is harmless to repeat."""
     return lambda change, batch, _: change.upsert(table, key, batch)
+
+
+def _merge_small_batches(change: Change, table: str, merged: str) -> None:
+    batches = [part for part in change.parts(table) if part.startswith(_BATCH_PREFIX)]
+    if len(batches) >= BATCHES_PER_MERGE:
+        change.merge_parts(table, batches, merged)
