@@ -56,7 +56,7 @@ def year_before(days):
 
 def brute_force(duck, selection):
     calendar = f"({equivalent_sql('calendar_days')}) SEMI JOIN ({equivalent_sql('sales_calendar')}) USING (date_id)"
-    days = {day for (day,) in duck.sql(f"SELECT date_id FROM {calendar}").filter(selection.days or "true").fetchall()}
+    days = {row[0] for row in duck.sql(f"FROM {calendar}").filter(selection.days or "true").fetchall()}
     customers = f"IN (SELECT customer_code FROM dim_customer WHERE {selection.customers})"
     filters = [
         selection.countries,

@@ -142,9 +142,11 @@ def test_awkward_rows_still_get_a_prediction(spread, awkward_dir, query):
     assert predicted and all(isinstance(value, str) or 0 <= value < float("inf") for value in predicted)
 
 
-def test_one_customer_with_one_sale_is_enough(spark):
+def test_a_handful_of_sales_is_enough(spark):
     fact, today = fact_of(spark, [sale("2025-01-01")]), date(2025, 2, 1)
     assert tuples(clusters.cluster_customers(fact, today), "cluster") == [(0,)]
+    two = fact_of(spark, [sale("2025-01-01"), sale("2025-01-09", customer="12"), sale("2025-01-09", customer="13")])
+    assert len(set(tuples(clusters.cluster_customers(two, today), "cluster"))) == 2
     assert tuples(customers.predict_churn(fact, today), "churn_probability") == [(0.5,)]
     assert tuples(customers.predict_value(fact, today), "predicted_revenue")[0][0] > 0
     assert tuples(recommendations.recommend(fact, today)) == []

@@ -9,6 +9,7 @@ from tillroll.sources.scratch import materialize
 # A node with more links than this has them split over several tasks.
 MAX_LINKS_PER_PIECE = 100_000
 
+_EDGES_PER_PARTITION = 4_000_000
 _STEPS_PER_CHECK = 3
 
 
@@ -62,11 +63,12 @@ def page_rank(
     directed = both_ways(materialize(links.select("a", "b", "weight")))
     nodes = directed.groupBy("node").agg(F.count("*").alias("n_links"), F.sum("weight").alias("strength"))
     nodes = materialize(nodes.withColumn("pieces", F.ceil(F.col("n_links") / max_links_per_piece)))
-    n_nodes, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
+    n_nodes, n_edges, total_strength = nodes.agg(F.count("*"), F.sum("n_links"), F.sum("strength")).first()
     if n_nodes == 0:
         return nodes.select("node", "n_links", F.lit(0.0).alias("score"))
 
     # The links are shuffled once and stay in place. Each step moves only the scores.
+    partitions = max(links.sparkSession.sparkContext.defaultParallelism, n_edges // _EDGES_PER_PARTITION)
     edges = (
         directed.join(nodes, "node")
         .select(
@@ -75,7 +77,7 @@ def page_rank(
             "neighbour",
             (damping * F.col("weight") / F.col("strength")).alias("share"),
         )
-        .repartition("node", "piece")
+        .repartition(partitions, "node", "piece")
         .persist()
     )
     restart = (1 - damping) / n_nodes

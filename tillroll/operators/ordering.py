@@ -33,6 +33,7 @@ def _with_offsets(ranged: DataFrame, within: Sequence[str], size: Column, start:
 
     `size` and `start` aggregate a group's rows in one range: what they add, and where their own count begins.
     """
+    # Without groups the table is one group. The window below still sees only one row per range.
     group = list(within) or ["_everything"]
     ranged = materialize(ranged.withColumn("_everything", F.lit(True)))
     pieces = ranged.groupBy(*group, RANGE).agg(size.alias("_size"), start.alias("_start"))

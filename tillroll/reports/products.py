@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_of
 from tillroll.functions.money import ratio, total
+from tillroll.operators.joins import join_null_safe
 from tillroll.operators.ordering import top_per_group, top_with_ties, value_ranks, with_position, with_running_total
 from tillroll.operators.quantiles import exact_median
 from tillroll.operators.sales import purchases
@@ -60,13 +61,12 @@ def top_products_per_market(fact: DataFrame, products: DataFrame, k: int = 10) -
         .agg(_revenue(), F.sum("quantity").alias("units_sold"))
         .join(products, "product_id", "left_semi")
     )
-    ranks = value_ranks(totals, "revenue", within=market).withColumnRenamed("revenue", "prev_revenue")
+    winners = materialize(top_per_group(totals, "revenue", k, within=market).withColumnRenamed("rank", "revenue_rank"))
     month_before = F.add_months("month", -1)
+    earlier = join_null_safe(totals, winners.withColumn("month", month_before), [*market, "product_id"], "left_semi")
+    earlier = join_null_safe(earlier, value_ranks(totals, "revenue", within=market), [*market, "revenue"])
     return (
-        top_per_group(totals, "revenue", k, within=market)
-        .withColumnRenamed("rank", "revenue_rank")
-        .transform(look_up, totals, "month", ["country", "product_id"], month_before, prev_revenue="revenue")
-        .transform(look_up, ranks, "month", ["country", "prev_revenue"], month_before, prev_rank="rank")
+        look_up(winners, earlier, "month", ["country", "product_id"], month_before, prev_rank="rank")
         .join(products, "product_id")
         .select(*market, "stock_code", "revenue", "units_sold", "revenue_rank", "prev_rank")
     )

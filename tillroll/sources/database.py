@@ -15,11 +15,12 @@ SETTINGS_PREFIX = "spark.tillroll.jdbc."
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC `url`, further options such as credentials, and the most `connections` to open at a time."""
+    """A JDBC `url`, further options such as credentials, and the most connections that read or write at once."""
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
+    readers: int = 8
+    writers: int = 8
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add `rows` to the table, which is created if it is missing."""
@@ -54,13 +55,13 @@ class Database:
         return self._read(spark, f"({query}) query_result", split_on, bounds)
 
     def _write(self, table: str, rows: DataFrame, mode: str) -> None:
-        writer = rows.write.options(batchsize=BATCH_ROWS, numPartitions=self.connections, truncate=True)
+        writer = rows.write.options(batchsize=BATCH_ROWS, numPartitions=self.writers, truncate=True)
         writer.jdbc(self.url, table, mode, dict(self.options))
 
     def _read(
         self, spark: SparkSession, relation: str, split_on: str | None = None, bounds: tuple[int, int] | None = None
     ) -> DataFrame:
-        reader = spark.read.options(fetchsize=BATCH_ROWS, numPartitions=self.connections, preferTimestampNTZ=True)
+        reader = spark.read.options(fetchsize=BATCH_ROWS, numPartitions=self.readers, preferTimestampNTZ=True)
         if split_on:
             low, high = bounds
             reader = reader.options(partitionColumn=split_on, lowerBound=low, upperBound=high)
@@ -81,5 +82,5 @@ def embedded_database(spark: SparkSession) -> Database:
         raise RuntimeError(f"set {SETTINGS_PREFIX}url: executors cannot reach a database embedded in another process")
     folder = folder.removeprefix("file:")
     spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}.log")
-    # Derby's writers block each other, so further connections would only slow it down.
-    return Database(f"jdbc:derby:{folder};create=true", connections=2)
+    # A lone writer locks the table. Several would hold a lock per row in memory, and be no faster.
+    return Database(f"jdbc:derby:{folder};create=true", writers=1)
