@@ -146,6 +146,9 @@ def test_appending_survives_a_stop_and_never_rereads(warehouse, tmp_path, monkey
     version = warehouse.snapshot().version
     assert incremental.append_new_files(warehouse, str(tmp_path)) == 0
     assert warehouse.snapshot().version == version
+
+    deliver("b resent.csv", 2)
+    assert incremental.append_new_files(warehouse, str(tmp_path)) == 1
     assert_same_rows(warehouse.read(incremental.INVOICE_LINES).select("quantity"), [(1,), (2,)])
 
 
@@ -157,3 +160,11 @@ def test_files_appended_to_the_star_get_the_keys_of_a_full_load(spark, warehouse
     load_files(at_once, folder, date(2025, 1, 1))
     appended, loaded = (stored.read("fact_sales").orderBy("sale_id") for stored in (warehouse, at_once))
     assert tuples(appended.drop("sale_id", "created_at")) == tuples(loaded.drop("sale_id", "created_at"))
+
+
+def test_files_of_the_same_name_in_partition_folders_keep_their_own_headers(spark, tmp_path):
+    for day, text in (("1", "Country,Quantity\nSpain,2\n"), ("2", "Quantity,Country\n3,Peru\n")):
+        (tmp_path / f"day={day}").mkdir()
+        (tmp_path / f"day={day}" / "sales.csv").write_text(text)
+    records = to_records(read_lines(spark, str(tmp_path)), with_row_id=True).orderBy("row_id")
+    assert tuples(records, "record_no", "country", "quantity") == [(1, "Spain", "2"), (1, "Peru", "3")]

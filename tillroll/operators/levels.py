@@ -53,6 +53,7 @@ def _members_per_cell(
 ) -> DataFrame:
     own_cells = F.sort_array(F.collect_set(cell))
     visited = sales.where(member.isNotNull()).groupBy(*by, member).agg(own_cells.alias("_cells"))
+    # Most invoices fall in the same few cells, so members with equal sets are expanded together.
     alike = visited.groupBy(*by, "_cells").agg(F.count("*").alias(name))
 
     def sorted_at(level: Level) -> Column:

@@ -48,7 +48,7 @@ def _append_batch(change: Change, folder: str, names: list[str], to_star: bool)
     spark, batch = change.warehouse.spark, f"files-{change.version}"
     files = _with_duplicate_of(list_files(spark, folder, names), change.read(FILE_LEDGER))
     is_original = F.isnull("duplicate_of")
-    text = read_lines(spark, folder, names).join(files.where(is_original), "file_name", "left_semi")
+    text = read_lines(spark, folder, [row.file_name for row in files.where(is_original).take(len(names))])
     change.put_part(INVOICE_LINES, batch, clean_lines(well_formed(to_records(text, with_row_id=to_star))))
     lines = change.read(INVOICE_LINES, [batch])
     if to_star:

@@ -4,7 +4,7 @@ Spark's CSV source applies one header to all files and cannot number records. So
 text, which lets a large one be split over many tasks, and each line is then matched to its own file's header.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -66,9 +66,9 @@ def read_lines(spark: SparkSession, folder: str, names: Collection[str] | None =
     return _decode(_only(spark.read.options(**_TEXT_OPTIONS).text(_existing(spark, folder)), names))
 
 
-def stream_lines(spark: SparkSession, folder: str, max_batch_bytes: int) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str, options: Mapping[str, str]) -> DataFrame:
     """The same lines as a stream. Each batch holds whole files."""
-    return _decode(spark.readStream.options(**_TEXT_OPTIONS, maxBytesPerTrigger=max_batch_bytes).text(folder))
+    return _decode(spark.readStream.options(**_TEXT_OPTIONS, **options).text(folder))
 
 
 def to_records(lines: DataFrame, with_row_id: bool = False) -> DataFrame:
@@ -79,7 +79,7 @@ def to_records(lines: DataFrame, with_row_id: bool = False) -> DataFrame:
     """
     # Stored once, so that every later step sees the same splits and serial numbers.
     lines = materialize(lines.withColumn("serial", F.monotonically_increasing_id()))
-    placed = lines.join(materialize(_split_layout(lines, with_row_id)), ["file_name", "split"])
+    placed = lines.join(materialize(_split_layout(lines, with_row_id)), ["file_path", "split"])
     numbers = {"record_no": "record_offset"} | ({"row_id": "row_offset"} if with_row_id else {})
     return (
         placed.withColumns({name: F.col("serial") + F.col(offset) for name, offset in numbers.items()})
@@ -112,20 +112,21 @@ def _decode(text: DataFrame) -> DataFrame:
     line = F.decode(F.col("value").cast("binary"), ENCODING)
     without_return = F.when(F.col("value").endswith("\r"), F.left(line, F.octet_length("value") - 1)).otherwise(line)
     return text.where(~F.col("value").isin("", "\r")).select(
-        "_metadata.file_name", F.col("_metadata.file_block_start").alias("split"), without_return.alias("line")
+        "_metadata.file_path", F.col("_metadata.file_block_start").alias("split"), without_return.alias("line")
     )
 
 
 def _split_layout(lines: DataFrame, with_row_id: bool) -> DataFrame:
     """Per split of a file: where its header puts each field, and what turns serials into record and row numbers."""
-    splits = lines.groupBy("file_name", "split").agg(
+    splits = lines.groupBy("file_path", "split").agg(
+        F.substring_index("file_path", "/", -1).alias("file_name"),
         F.count("*").alias("n_lines"),
         F.min("serial").alias("first_serial"),
         F.min_by("line", "serial").alias("first_line"),
     )
     past_last = F.col("first_serial") + F.col("n_lines")
     if with_row_id:
-        splits = with_running_total(splits, [*delivery_order(), "split"], "n_lines")
+        splits = with_running_total(splits, [*delivery_order(), "file_path", "split"], "n_lines")
         splits = splits.withColumn("row_offset", F.col("running_total") - past_last)
 
     def spelled(field: Column) -> Column:
@@ -135,7 +136,7 @@ def _split_layout(lines: DataFrame, with_row_id: bool) -> DataFrame:
         matches = F.transform("header", lambda found: found.isin(name, name.replace("_", "")))
         return (F.array_position(matches, True) - 1).cast("int")
 
-    in_file = Window.partitionBy("file_name").orderBy("split")
+    in_file = Window.partitionBy("file_path").orderBy("split")
     return (
         splits.withColumn("record_offset", F.sum("n_lines").over(in_file) - past_last)
         .withColumn("first_line", F.first("first_line").over(in_file))

@@ -7,20 +7,23 @@ from tillroll.functions.money import line_amount, total
 from tillroll.operators.cleaning import clean_lines
 from tillroll.plans.load import unusable_records
 from tillroll.sources.invoice_csv import stream_lines, to_records, well_formed
-from tillroll.streaming.job import MAX_BATCH_BYTES, StreamJob, append_to
+from tillroll.streaming.job import FOLDER_OPTIONS, StreamJob, append_to
 
 FILE_LINES = "file_lines"
 FILE_QUARANTINE = "file_quarantine"
 
 
-def load_landing_files(spark: SparkSession, folder: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> StreamJob:
-    """Append each new file's clean lines to `file_lines`, and its other records to `file_quarantine`."""
+def load_landing_files(spark: SparkSession, folder: str, **options: str) -> StreamJob:
+    """Append each new file's clean lines to `file_lines`, and its other records to `file_quarantine`.
+
+    `options` go to Spark's file source.
+    """
 
     def route(lines: DataFrame) -> dict[str, DataFrame]:
         records = to_records(lines)
         return {FILE_LINES: clean_lines(well_formed(records)), FILE_QUARANTINE: unusable_records(records)}
 
-    return StreamJob(FILE_LINES, stream_lines(spark, folder, max_batch_bytes), append_to(route, cache=False))
+    return StreamJob(FILE_LINES, stream_lines(spark, folder, FOLDER_OPTIONS | options), append_to(route, cache=False))
 
 
 def daily_intake(file_lines: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from tillroll.session import session_settings
 from tillroll.sources.scratch import scratch_scope
 from tillroll.sources.warehouse import Change, Warehouse
 
-# Bounds each batch, and with it the rows that one busy key can send to a task.
-MAX_BATCH_BYTES = 4 * 2**30
+# A backlog is taken in batches of bounded size, and a file is picked up however old its modification time is.
+FOLDER_OPTIONS = {"maxBytesPerTrigger": str(4 * 2**30), "maxFileAge": "36500d"}
 
 # This many appended batches are rewritten as one part, so that a table does not dissolve into small files.
 BATCHES_PER_MERGE = 100
@@ -60,7 +60,9 @@ class StreamJob:
         self._store(warehouse, warehouse.spark.createDataFrame([], self.rows.schema).limit(0), "empty")
 
     def _store(self, warehouse: Warehouse, batch: DataFrame, batch_id: int | str) -> None:
-        with scratch_scope(warehouse.spark), warehouse.change() as change:
+        # Spark turns adaptive execution off in a stateful stream's session, but the sink's joins need it for hot keys.
+        adaptive = session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"})
+        with adaptive, scratch_scope(warehouse.spark), warehouse.change() as change:
             self.sink(change, batch, f"{_BATCH_PREFIX}{batch_id}")
 
 
