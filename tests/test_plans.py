@@ -21,7 +21,7 @@ def test_a_report_reads_only_its_columns_and_filters_in_the_scan(spark, small_di
 
 def test_cleaning_parses_each_date_once_and_shuffles_nothing(spark, small_dir):
     plan = physical_plan(preparation.clean_invoice_lines(spark, small_dir))
-    assert plan.count("regexp_replace") == 1 and "Exchange" not in plan
+    assert plan.count("overlay(") == 1 and "Exchange" not in plan
 
 
 def test_sampling_is_a_filter(spark, small_dir):

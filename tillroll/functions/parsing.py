@@ -14,9 +14,9 @@ _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _EXPONENT = r"[eE][+-]?[0-9]++"
 _YEAR = r"(?!0000)[0-9]{4}"
 _SHORT = r"[0-9]{1,2}"
-_MONTH_FIRST = rf"({_SHORT})/({_SHORT})/({_YEAR})"
+_MONTH_FIRST = rf"{_SHORT}/{_SHORT}/{_YEAR}"
 _YEAR_FIRST = rf"{_YEAR}-{_SHORT}-{_SHORT}"
-_TIME_OF_DAY = rf" {_SHORT}:{_SHORT}(?::{_SHORT})?"
+_OPTIONAL_TIME = rf"(?: {_SHORT}:{_SHORT}(?::{_SHORT})?)?"
 
 
 def _is(text: Column, pattern: str) -> Column:
@@ -50,5 +50,11 @@ def parse_customer_id(text: Column) -> Column:
 def parse_timestamp(text: Column) -> Column:
     """`month/day/year` or `year-month-day`, optionally followed by `hour:minute[:second]`."""
     text = F.trim(text)
-    well_formed = _is(text, rf"(?:{_MONTH_FIRST}|{_YEAR_FIRST})(?:{_TIME_OF_DAY})?")
-    return F.when(well_formed, F.regexp_replace(text, rf"\A{_MONTH_FIRST}", "$3-$1-$2")).try_cast(TIME)
+    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    year_and_time = F.substring_index(text, "/", -1)
+    reordered = F.overlay(year_and_time, F.concat(F.lit("-"), month_and_day), len("yyyy") + 1, 0)
+    return (
+        F.when(_is(text, _MONTH_FIRST + _OPTIONAL_TIME), reordered)
+        .when(_is(text, _YEAR_FIRST + _OPTIONAL_TIME), text)
+        .try_cast(TIME)
+    )

@@ -34,10 +34,11 @@ def median_prices(lines: DataFrame, weight: str | None = None) -> DataFrame:
 def products_of(lines: DataFrame) -> DataFrame:
     """Per stock code: the `row_id`, description and category of its first line, and its median price."""
     described = ["description", "category"]
-    per_price = materialize(first_row_per_key(lines, ["stock_code", "unit_price"], described, n_lines=F.count("*")))
+    variants = lines.groupBy("stock_code", "unit_price", *described)
+    variants = materialize(variants.agg(F.min("row_id").alias("row_id"), F.count("*").alias("n_lines")))
     return (
-        first_row_per_key(per_price, ["stock_code"], described)
-        .join(median_prices(per_price, weight="n_lines"), "stock_code")
+        first_row_per_key(variants, ["stock_code"], described)
+        .join(median_prices(variants, weight="n_lines"), "stock_code")
         .withColumn("is_active", F.lit(True))
     )
 
