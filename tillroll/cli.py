@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import os
 import sys
 from collections.abc import Sequence
 from datetime import date
@@ -12,7 +13,7 @@ from tillroll.operators.augment import Augmentation
 from tillroll.plans import database, export, incremental, load, scoring, setup, views
 from tillroll.queries.catalog import all_queries
 from tillroll.reports.quality import constraint_violations
-from tillroll.session import create_session
+from tillroll.session import create_session, single_machine_settings
 from tillroll.sources.database import SETTINGS_PREFIX, configured_database
 from tillroll.sources.warehouse import MissingTable, Warehouse
 from tillroll.streaming import feed, files, kpis
@@ -141,7 +142,9 @@ def _print_counts(counts: dict[str, int]) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillroll", description=__doc__)
-    parser.add_argument("--master", help="Spark master; by default that of spark-submit, or else local")
+    where = parser.add_mutually_exclusive_group()
+    where.add_argument("--master", help="Spark master; by default that of spark-submit, or else local")
+    where.add_argument("--local", metavar="MEMORY", help="run on this machine with this much memory, such as 8g")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True)
     shared = {
@@ -189,6 +192,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _session(args) -> SparkSession:
+    settings = dict(setting.split("=", 1) for setting in args.conf)
+    if args.local:
+        return create_session("local[*]", single_machine_settings(os.cpu_count(), args.local) | settings)
+    return create_session(args.master, settings)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     if args.command == "queries":
@@ -197,7 +207,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    spark = create_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
+    spark = _session(args)
     try:
         args.run(Warehouse(spark, args.warehouse) if "warehouse" in args else spark, args)
     except (FileNotFoundError, MissingTable) as problem:

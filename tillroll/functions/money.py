@@ -1,13 +1,18 @@
-"""Exact arithmetic on amounts. Money is summed as decimals; only unrounded ratios are doubles."""
+"""Exact arithmetic on amounts. Only unrounded ratios are doubles."""
+
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tillroll.schemas import AMOUNT
+from tillroll.schemas import AMOUNT, PRICE
 
 CENTS = DecimalType(24, 2)
 
+# Prices are whole numbers of ten-thousandths.
+_FRACTIONS_PER_UNIT = 10**PRICE.scale
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -23,6 +28,21 @@ def total(amount: Column | str) -> Column:
     return F.sum(amount).cast(AMOUNT)
 
 
+def line_total(where: Column | None = None) -> Column:
+    """The `total` of the `line_amount` of all lines, or of those that meet `where`.
+
+    Spark adds up wide decimals as Java objects, which would be most of the cost of a revenue report. Whole units and
+    fractions are therefore added up apart as 64-bit integers. That is just as exact, for totals below 9 * 10**18.
+    """
+    quantity, price = F.col("quantity").cast("long"), F.col("unit_price")
+    if where is not None:
+        quantity = F.when(where, quantity)
+    fractions = quantity * ((price * _FRACTIONS_PER_UNIT).cast("long") % _FRACTIONS_PER_UNIT)
+    units = quantity * price.cast("long") + whole_quotient(fractions, F.lit(_FRACTIONS_PER_UNIT))
+    one_fraction = Decimal(1) / _FRACTIONS_PER_UNIT
+    return (F.sum(units) + F.sum(fractions % _FRACTIONS_PER_UNIT) * one_fraction).cast(AMOUNT)
+
+
 def or_zero(amount: Column | str) -> Column:
     """The amount, with zero in place of null."""
     return F.coalesce(amount, F.lit(0)).cast(AMOUNT)

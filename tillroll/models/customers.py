@@ -12,7 +12,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import or_zero, ratio, total
+from tillroll.functions.money import line_total, or_zero, ratio, total
 from tillroll.operators.sales import customer_sales
 from tillroll.sources.scratch import materialize
 
@@ -61,7 +61,7 @@ def _training_cutoffs(cutoff: date, horizon_days: int) -> set[date]:
 
 
 def _customer_days(fact: DataFrame) -> DataFrame:
-    return customer_sales(fact).groupBy("customer_id", "date_id").agg(or_zero(total("amount")).alias("revenue"))
+    return customer_sales(fact).groupBy("customer_id", "date_id").agg(or_zero(line_total()).alias("revenue"))
 
 
 def _history(days: DataFrame, cutoffs: Sequence[date], horizon_days: int) -> DataFrame:

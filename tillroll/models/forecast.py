@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import periods_between
-from tillroll.functions.money import or_zero, ratio, total
+from tillroll.functions.money import line_total, or_zero, ratio
 from tillroll.operators.joins import join_null_safe
 from tillroll.operators.sales import valid_sales, with_category
 from tillroll.sources.scratch import materialize
@@ -27,7 +27,7 @@ def forecast_revenue(fact: DataFrame, products: DataFrame, start: date, days: in
     """
     end = start + timedelta(days=days - 1)
     sales = with_category(valid_sales(fact).where(F.col("date_id") <= end), products)
-    totals = materialize(sales.groupBy("category", "date_id").agg(total("amount").alias("revenue")))
+    totals = materialize(sales.groupBy("category", "date_id").agg(line_total().alias("revenue")))
     first_day = F.greatest(F.min("date_id"), F.lit(start - timedelta(days=_YEAR + _LEVEL_DAYS))).alias("first_day")
     calendar = (
         totals.where(F.col("date_id") < start)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import whole_quotient
@@ -18,18 +18,22 @@ _PRIOR_BASKETS = 10
 # Confidence is kept in whole millionths, so that its sums do not depend on the order of the rows.
 _CONFIDENCE_UNITS = 1_000_000
 
+# A customer who owns most of the range is offered it in blocks of this many products, spread over tasks.
+_PRODUCTS_PER_BLOCK = 10_000
+
 _OFFER = ["customer_id", "product_id"]
 
 
-def recommend(fact: DataFrame, cutoff: date, n_products: int = 10, companions: int = 10) -> DataFrame:
+def recommend(fact: DataFrame, cutoff: date, n_products: int = 10, min_confidence: float = 0.1) -> DataFrame:
     """For each customer known before `cutoff`, the best `n_products` that they had not bought, by `position`.
 
-    The model is each product's `companions` nearest neighbours: those most often found in its baskets. Everything
-    that a customer bought votes for its neighbours. Where that gives too few, the most widely bought products follow.
+    The model is a set of association rules: a product's companions are all those found in at least `min_confidence`
+    of its baskets. Everything that a customer bought votes for its companions. Where that gives too few, the most
+    widely bought products follow.
     """
     history = purchases(fact).where(F.col("customer_id").isNotNull() & (F.col("date_id") < cutoff))
     owned = materialize(history.select(*_OFFER).distinct())
-    votes = owned.join(materialize(_companions(history, companions)), "product_id")
+    votes = owned.join(materialize(_companions(history, min_confidence)), "product_id")
     # An owned product joins the votes as a row without confidence, which rules it out in the same shuffle.
     candidates = (
         votes.select("customer_id", F.col("companion").alias("product_id"), "confidence")
@@ -37,25 +41,26 @@ def recommend(fact: DataFrame, cutoff: date, n_products: int = 10, companions: i
         .groupBy(*_OFFER)
         .agg(F.sum("confidence").alias("score"), F.bool_and(F.isnotnull("confidence")).alias("is_new"))
     )
-    best_first = [F.desc("score"), F.col("product_id")]
-    related = materialize(_first_per(candidates.where("is_new").drop("is_new"), "customer_id", best_first, n_products))
+    related = materialize(_best_offers(candidates.where("is_new").drop("is_new"), n_products))
     offers = related.drop("position").unionByName(_popular_fillers(owned, related, n_products))
-    return _first_per(offers, "customer_id", best_first, n_products).select("customer_id", "position", "product_id")
+    return _best_offers(offers, n_products).select("customer_id", "position", "product_id")
 
 
-def _first_per(rows: DataFrame, key: str, order: list[Column], n: int) -> DataFrame:
-    # Spark keeps only the first n per key in each task before it shuffles.
-    numbered = rows.withColumn("position", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
-    return numbered.where(F.col("position") <= n)
+def _best_offers(offers: DataFrame, n: int) -> DataFrame:
+    # Spark keeps only the first n per customer in each task before it shuffles.
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    return offers.withColumn("position", F.row_number().over(best_first)).where(F.col("position") <= n)
 
 
-def _companions(history: DataFrame, n: int) -> DataFrame:
+def _companions(history: DataFrame, min_confidence: float) -> DataFrame:
     baskets = Baskets.of(history)
     directed = both_ways(frequent_pairs(baskets, _MIN_SHARED_BASKETS).toDF("a", "b", "n_both"))
-    nearest = _first_per(directed, "node", [F.desc("n_both"), F.col("neighbour")], n)
     confidence = whole_quotient(F.col("n_both") * _CONFIDENCE_UNITS, F.col("n_baskets") + _PRIOR_BASKETS)
-    weighed = nearest.join(baskets.products, F.col("node") == F.col("product_id"))
-    return weighed.select("product_id", F.col("neighbour").alias("companion"), confidence.alias("confidence"))
+    return (
+        directed.join(baskets.products, F.col("node") == F.col("product_id"))
+        .select("product_id", F.col("neighbour").alias("companion"), confidence.alias("confidence"))
+        .where(F.col("confidence") >= round(min_confidence * _CONFIDENCE_UNITS))
+    )
 
 
 def _popular_fillers(owned: DataFrame, related: DataFrame, n_products: int) -> DataFrame:
@@ -66,9 +71,13 @@ def _popular_fillers(owned: DataFrame, related: DataFrame, n_products: int) -> D
     buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
     popularity = with_position(buyers, [F.desc("buyers"), "product_id"]).select("product_id", "position")
     complete = related.where(F.col("position") == n_products)
-    short = owned.groupBy("customer_id").count().join(complete, "customer_id", "left_anti")
+    wanted = owned.groupBy("customer_id").agg((F.count("*") + n_products).alias("last"))
+    start, last = F.col("start"), F.col("last")
     return (
-        short.select("customer_id", F.explode(F.sequence(F.lit(1), F.col("count") + n_products)).alias("position"))
+        wanted.join(complete, "customer_id", "left_anti")
+        .withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(_PRODUCTS_PER_BLOCK))))
+        .repartition("customer_id", "start")
+        .withColumn("position", F.explode(F.sequence(start, F.least(start + _PRODUCTS_PER_BLOCK - 1, last))))
         .join(popularity, "position")
         .join(owned.union(related.select(*_OFFER)), _OFFER, "left_anti")
         .select(*_OFFER, (-F.col("position")).alias("score"))

@@ -10,8 +10,8 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,7 +75,7 @@ class Baskets:
 
 def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
     """The pairs `product_a` < `product_b` that share `n_both` >= `min_baskets` baskets."""
-    pairs = _ordinary_pairs(baskets, max(min_baskets - baskets.n_bulk, 1))
+    pairs = _ordinary_pairs(baskets, min_baskets)
     if baskets.n_bulk:
         pairs = _add_bulk_baskets(baskets, pairs, min_baskets)
     return pairs.where(F.col("n_both") >= min_baskets)
@@ -117,53 +117,64 @@ def frequent_itemsets(baskets: Baskets, min_baskets: int, max_size: int) -> Data
 
 
 def _ordinary_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
-    """The pairs that share at least `min_baskets` ordinary baskets."""
+    """The number of ordinary baskets of the pairs that reach `min_baskets`, or could with the help of bulk baskets.
+
+    Some of the other pairs are listed as well.
+    """
     best_sellers = baskets.products.orderBy(F.desc("n_baskets"), "product_id").limit(_BEST_SELLERS)
     pieces = best_sellers.select("product_id", F.ceil(F.col("n_baskets") / BASKETS_PER_PIECE))
     later_products = F.slice("products", F.col("index") + 2, F.size("products"))
-    return (
+    partners = (
         baskets.ordinary.select("*", F.posexplode("products").alias("index", "product_a"))
         .where(F.col("index") + 1 < F.size("products"))
         .join(F.broadcast(pieces.toDF("product_a", "pieces")), "product_a", "left")
         .select(
             "product_a",
-            F.pmod(F.xxhash64("invoice_no"), "pieces").alias("piece"),
+            F.zeroifnull(F.pmod(F.xxhash64("invoice_no"), "pieces")).alias("piece"),
             later_products.alias("partners"),
             F.when(F.col("pieces") > 1, 1).otherwise(min_baskets).alias("needed"),
         )
+    )
+    # A product needs one ordinary basket fewer for each bulk basket that it is in. A row without partners says so.
+    allowances = baskets.products.where(F.col("n_bulk") > 0).select(
+        F.col("product_id").alias("product_a"),
+        F.lit(0).alias("piece"),
+        F.array().cast("array<long>").alias("partners"),
+        (min_baskets - F.col("n_bulk")).alias("needed"),
+    )
+    return (
+        partners.unionByName(allowances)
         .repartition("product_a", "piece")
         .sortWithinPartitions("product_a")
         .mapInArrow(_partner_tally(), "product_a long, product_b long, n_both long")
         .groupBy(*_PAIR)
         .agg(F.sum("n_both").alias("n_both"))
-        .where(F.col("n_both") >= min_baskets)
+        .where(F.col("n_both") >= min_baskets - baskets.n_bulk)
     )
 
 
 def _partner_tally() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Count the `partners` of rows sorted by `product_a`, and keep those seen as often as `needed`.
+    """Count the `partners` of rows sorted by `product_a`, and keep those seen as often as its lowest `needed`.
 
-    Only the counts of one unfinished product are held between batches. It is a closure so that Spark ships it
-    whole, and executors need no copy of this package.
+    The first and last product of a batch may go on in another, so all their counts are kept to be added up.
+    It is a closure so that Spark ships it whole, and executors need no copy of this package.
     """
-    key = ["product_a", "product_b", "needed"]
-
-    def kept(counts: pa.Table) -> list[pa.RecordBatch]:
-        return counts.filter(pc.greater_equal(counts["n_both"], counts["needed"])).drop_columns("needed").to_batches()
 
     def tally(batches):
-        unfinished = []
         for batch in filter(len, batches):
-            owners = batch.select(["product_a", "needed"]).take(pc.list_parent_indices(batch["partners"]))
-            columns = [owners["product_a"], batch["partners"].flatten(), owners["needed"], pa.repeat(1, len(owners))]
-            seen = pa.concat_tables([*unfinished, pa.table(columns, names=[*key, "n_both"])])
-            counts = seen.group_by(key, use_threads=False).aggregate([("n_both", "sum")])
-            counts = counts.rename_columns({"n_both_sum": "n_both"})
-            is_last = pc.equal(counts["product_a"], batch["product_a"][-1])
-            unfinished = [counts.filter(is_last)]
-            yield from kept(counts.filter(pc.invert(is_last)))
-        for counts in unfinished:
-            yield from kept(counts)
+            products, first_rows, owner_of_row = np.unique(batch["product_a"], return_index=True, return_inverse=True)
+            needed = np.minimum.reduceat(batch["needed"].to_numpy(), first_rows)
+            needed[[0, -1]] = 1
+
+            partners = batch["partners"].flatten().dictionary_encode()
+            n_partners = len(partners.dictionary)
+            owners = np.repeat(owner_of_row, batch["partners"].value_lengths())
+            pairs, counts = np.unique(owners * n_partners + partners.indices.to_numpy(), return_counts=True)
+
+            owner, partner = np.divmod(pairs, n_partners)
+            kept = counts >= needed[owner]
+            columns = [products[owner[kept]], partners.dictionary.take(partner[kept]), counts[kept]]
+            yield pa.record_batch(columns, names=[*_PAIR, "n_both"])
 
     return tally
 

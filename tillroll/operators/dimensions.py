@@ -46,8 +46,12 @@ def products_of(lines: DataFrame) -> DataFrame:
 def customers_of(lines: DataFrame) -> DataFrame:
     """Per known customer: the `row_id` and country of their first line, and their earliest day, cancelled or not."""
     known = lines.where(F.col("customer_id").isNotNull()).withColumnRenamed("customer_id", "customer_code")
+    # Picking a whole row makes Spark sort its input, so the lines are first reduced to one per customer and country.
+    variants = known.groupBy("customer_code", "country").agg(
+        F.min("row_id").alias("row_id"), F.min("invoice_date").alias("invoice_date")
+    )
     earliest_day = F.min("invoice_date").cast("date")
-    first = first_row_per_key(known, ["customer_code"], ["country"], first_order_date=earliest_day)
+    first = first_row_per_key(variants, ["customer_code"], ["country"], first_order_date=earliest_day)
     return first.withColumns({"segment": F.lit(NOT_SCORED), "is_active": F.lit(True)})
 
 
@@ -67,10 +71,15 @@ def with_customer_key(lines: DataFrame, customers: DataFrame) -> DataFrame:
     return lines.drop("customer_key").join(keys, "customer_id", "left")
 
 
+def with_sale_day(lines: DataFrame) -> DataFrame:
+    """Add `date_id`, the day of the invoice."""
+    return lines.withColumn("date_id", F.col("invoice_date").cast("date"))
+
+
 def with_dimension_keys(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Add `date_id`, `product_id` and `customer_key` to every line, with null where a dimension has no match."""
     return (
-        lines.withColumn("date_id", F.col("invoice_date").cast("date"))
+        with_sale_day(lines)
         .drop("product_id")
         .join(products.select("stock_code", "product_id"), "stock_code", "left")
         .transform(with_customer_key, customers)

@@ -1,6 +1,8 @@
 """Connected components and PageRank on an undirected graph given as links between nodes `a` and `b`."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.draws import ticket
@@ -10,7 +12,7 @@ from tillroll.sources.scratch import materialize
 MAX_LINKS_PER_PIECE = 100_000
 
 _EDGES_PER_PARTITION = 4_000_000
-_STEPS_PER_CHECK = 3
+_STEPS_PER_CHECK = 4
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -61,53 +63,89 @@ def page_rank(
     if not 0 <= damping < 1 or tolerance < 1e-9:
         raise ValueError("damping must lie from 0 up to 1, and tolerance must be at least 1e-9")
     directed = both_ways(materialize(links.select("a", "b", "weight")))
-    nodes = directed.groupBy("node").agg(F.count("*").alias("n_links"), F.sum("weight").alias("strength"))
-    nodes = materialize(nodes.withColumn("pieces", F.ceil(F.col("n_links") / max_links_per_piece)))
+    nodes = materialize(directed.groupBy("node").agg(*_degrees()))
     n_nodes, n_edges, total_strength = nodes.agg(F.count("*"), F.sum("n_links"), F.sum("strength")).first()
     if n_nodes == 0:
         return nodes.select("node", "n_links", F.lit(0.0).alias("score"))
 
-    # The links are shuffled once and stay in place. Each step moves only the scores.
-    partitions = max(links.sparkSession.sparkContext.defaultParallelism, n_edges // _EDGES_PER_PARTITION)
-    edges = (
-        directed.join(nodes, "node")
-        .select(
-            "node",
-            F.pmod(F.xxhash64("neighbour"), "pieces").alias("piece"),
-            "neighbour",
-            (damping * F.col("weight") / F.col("strength")).alias("share"),
-        )
-        .repartition(partitions, "node", "piece")
-        .persist()
-    )
+    # Without restarts the scores would be proportional to strength, which makes that a close first guess.
     restart = (1 - damping) / n_nodes
+    first_guess = restart + damping * F.col("strength") / total_strength
+    scores = nodes.withColumns({"guess": first_guess, "previous": first_guess})
 
-    def step(scores: DataFrame) -> DataFrame:
-        """Advance both `score` and `previous`, which thereby stays one step behind."""
-        sent = scores.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-        received = edges.join(sent.hint("shuffle_hash"), ["node", "piece"]).groupBy(F.col("neighbour").alias("node"))
-        sums = ((restart + F.sum(F.col("share") * F.col(name))).alias(name) for name in ("score", "previous"))
-        return received.agg(*sums).join(nodes, "node")
-
+    # The links are shuffled once and stay in place. Each step moves only the scores.
+    n_pieces = F.ceil(F.col("n_links") / max_links_per_piece)
+    partitions = max(links.sparkSession.sparkContext.defaultParallelism, n_edges // _EDGES_PER_PARTITION)
+    edges = _in_pieces(directed, nodes, n_pieces).repartition(partitions, "node", "piece").persist()
     try:
-        # Without restarts the scores would be proportional to strength, which makes that a close first guess.
-        guess = restart + damping * F.col("strength") / total_strength
-        scores = step(nodes.withColumns({"score": guess, "previous": guess})).withColumn("previous", guess)
-        while True:
+        error, momentum = math.inf, 0.0
+        while error > tolerance / (1 + tolerance):
             for _ in range(_STEPS_PER_CHECK):
-                scores = step(scores)
+                scores = _step(edges, scores.withColumn("pieces", n_pieces), damping, restart, momentum)
             scores = materialize(scores)
-            if _error_bound(scores, damping) <= tolerance / (1 + tolerance):
-                return scores.select("node", "n_links", "score")
+            earlier_error, error = error, _error_bound(scores, damping, restart)
+            momentum = momentum or _momentum_if_slow(error / earlier_error, damping)
+        return scores.select("node", "n_links", "score")
     finally:
         edges.unpersist()
 
 
-def _error_bound(scores: DataFrame, damping: float) -> float:
-    """The most by which any score can be off, as a fraction of itself.
+def _degrees() -> list[Column]:
+    return [F.count("weight").alias("n_links"), F.sum("weight").alias("strength")]
+
+
+def _in_pieces(directed: DataFrame, nodes: DataFrame, n_pieces: Column) -> DataFrame:
+    """The edges, each in one `piece` of its node, and a weightless loop per node that hands on its own guesses."""
+    hubs = materialize(nodes.where(n_pieces > 1).select("node", n_pieces.alias("pieces")))
+    loops = nodes.select("node", F.col("node").alias("neighbour"))
+    edges = directed.unionByName(loops, allowMissingColumns=True).join(hubs, "node", "left")
+    return edges.withColumn("piece", F.zeroifnull(F.pmod(F.xxhash64("neighbour"), "pieces"))).drop("pieces")
+
+
+def _step(edges: DataFrame, scores: DataFrame, damping: float, restart: float, momentum: float) -> DataFrame:
+    """Pass each node's `guess` along its links, which gives the `score` and a new guess. The old one is `previous`.
+
+    Links run both ways, so a node's degrees can be counted again on arrival, which saves looking them up.
+    """
+    sent = scores.select(
+        "node",
+        F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"),
+        (damping * F.col("guess") / F.col("strength")).alias("per_weight"),
+        "guess",
+        "previous",
+    )
+    own = F.isnull("weight")
+    score = restart + F.sum(F.col("weight") * F.col("per_weight"))
+    return (
+        edges.join(sent.hint("shuffle_hash"), ["node", "piece"])
+        .groupBy(F.col("neighbour").alias("node"))
+        .agg(
+            *_degrees(),
+            score.alias("score"),
+            F.max(F.when(own, F.col("guess"))).alias("previous"),
+            (score + momentum * (score - F.max(F.when(own, F.col("previous"))))).alias("guess"),
+        )
+    )
+
+
+def _momentum_if_slow(error_left: float, damping: float) -> float:
+    """The best momentum if it beats plain steps that left this share of the error since the last check, else 0.
+
+    Plain steps are fastest on a well-connected graph, but one small separate cluster slows them to the damping factor
+    per step. With momentum (Golub and Varga, 1961), the error shrinks by its square root per step on any such graph.
+    """
+    root = math.sqrt(1 - damping**2)
+    momentum = (1 - root) / (1 + root)
+    return momentum if error_left > math.sqrt(momentum) ** _STEPS_PER_CHECK else 0.0
+
+
+def _error_bound(scores: DataFrame, damping: float, restart: float) -> float:
+    """The most by which any score can be off, as a fraction of itself: the lower of two bounds.
 
-    On an undirected graph, every step shrinks the largest error per unit of strength by the damping factor.
+    The last changes spread through the graph just as the restarts do, so their ratio bounds the error. And on an
+    undirected graph, every step shrinks the largest error per unit of strength by the damping factor.
     """
-    largest_change = F.max(F.abs(F.col("score") - F.col("previous")) / F.col("strength"))
-    smallest_score = F.min(F.col("score") / F.col("strength"))
-    return scores.agg(largest_change / smallest_score).first()[0] * damping / (1 - damping)
+    change, strength = F.abs(F.col("score") - F.col("previous")), F.col("strength")
+    by_restart = F.max(change) / restart
+    by_strength = F.try_divide(F.max(change / strength), F.min(F.abs("score") / strength)) * damping / (1 - damping)
+    return scores.agg(F.least(by_restart, by_strength)).first()[0]

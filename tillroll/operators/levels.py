@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import period_start
-from tillroll.functions.money import total
+from tillroll.functions.money import line_total, total
 
 # Maps a finest cell to the struct of report columns that it falls under at one level.
 Level = Callable[[Column], Column]
@@ -22,7 +22,7 @@ def totals_by_level(
     sales: DataFrame, cell: Column, levels: Sequence[Level], counts: Mapping[str, Column], by: Sequence[str] = ()
 ) -> DataFrame:
     """Per slice of `by` and cell of each level, the `revenue` and the number of distinct values of each count."""
-    cells = sales.groupBy(*by, cell.alias("_finest")).agg(F.sum("amount").alias("revenue"))
+    cells = sales.groupBy(*by, cell.alias("_finest")).agg(line_total().alias("revenue"))
     at_each_level = F.explode(F.array(*(level(F.col("_finest")) for level in levels)))
     revenue = cells.select(*by, at_each_level.alias("_cell"), "revenue")
     members = [_members_per_cell(sales, cell, levels, by, member, name) for name, member in counts.items()]
@@ -40,7 +40,7 @@ def totals_by_grain(
     if len(grains) == 1:
         keys = F.lit(grains[0]).alias("grain"), period_start("date_id", grains[0]).alias("period_start")
         distinct = (F.count_distinct(member).alias(name) for name, member in counts.items())
-        return sales.groupBy(*keys, *by).agg(total("amount").alias("revenue"), *distinct)
+        return sales.groupBy(*keys, *by).agg(line_total().alias("revenue"), *distinct)
 
     def level(grain: str) -> Level:
         return lambda day: F.struct(F.lit(grain).alias("grain"), period_start(day, grain).alias("period_start"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.functions.dates import wall_clock
-from tillroll.functions.money import line_amount, total
+from tillroll.functions.money import line_total
 from tillroll.operators import merge
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.conform import conform, load_time
@@ -54,7 +54,7 @@ def _append_batch(change: Change, folder: str, names: list[str], to_star: bool)
     if to_star:
         append_sales(change, lines, batch)
 
-    stored = lines.groupBy("file_name").agg(F.count("*").alias("n_lines"), total(line_amount()).alias("net_amount"))
+    stored = lines.groupBy("file_name").agg(F.count("*").alias("n_lines"), line_total().alias("net_amount"))
     status = F.when(is_original, "loaded").otherwise("duplicate")
     entries = files.join(stored, "file_name", "left").withColumn("status", status).fillna(0, ["n_lines"])
     change.put_part(FILE_LEDGER, batch, entries.select(*schemas.FILE_LEDGER.names))

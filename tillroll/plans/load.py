@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.augment import Augmentation, synthetic_copies
 from tillroll.operators.cleaning import clean_lines, parse_lines, rejected_lines, rejection_reason
+from tillroll.operators.dimensions import with_sale_day
 from tillroll.plans.reload import StarReload
-from tillroll.plans.scoring import score_customers
+from tillroll.plans.scoring import store_scores
+from tillroll.reports import rfm
 from tillroll.session import run_together
 from tillroll.sources.invoice_csv import read_lines, to_records, well_formed
+from tillroll.sources.scratch import materialize, scratch_scope
 from tillroll.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -63,8 +66,9 @@ def load_files(
     load_id: str | None = None,
 ) -> LoadReport:
     """Run `load_lines` on a folder of invoice CSV files."""
-    raw = ingest_files(warehouse, folder, with_row_id=True)
-    return load_lines(warehouse, raw, analysis_date, augmentation, load_id)
+    with scratch_scope(warehouse.spark):
+        raw = ingest_files(warehouse, folder, with_row_id=True)
+        return load_lines(warehouse, raw, analysis_date, augmentation, load_id)
 
 
 def load_lines(
@@ -85,16 +89,31 @@ def load_lines(
     if augmentation:
         copies = synthetic_copies(clean, analysis_date, augmentation).drop("source_row_id")
         lines = clean.unionByName(reload.stage_input("synthetic", copies))
-    reload.stage_dimensions(lines)
-    reload.stage_fact(lines)
-    with warehouse.change() as change:
-        reload.publish(change)
-        segments = score_customers(change, change.read("fact_sales"), analysis_date)
+
+    def stage_star() -> None:
+        reload.stage_dimensions(lines)
+        reload.stage_fact(lines)
+
+    def score() -> DataFrame:
+        return materialize(rfm.scores(with_sale_day(lines), analysis_date))
+
+    with scratch_scope(warehouse.spark):
+        # Scores need no dimension keys, so they are worked out from the lines while the star is being built.
+        _, scores = run_together(warehouse.spark, [stage_star, score])
+        with warehouse.change() as change:
+            reload.publish(change)
+            segments = store_scores(change, scores, analysis_date)
 
     stored = change.star().tables() | {"rfm_scores": change.read("rfm_scores", [analysis_date.isoformat()])}
-    counted = [raw, clean, lines, *stored.values()]
-    n_read, n_clean, n_loaded, *n_stored = run_together(warehouse.spark, [rows.count for rows in counted])
-    row_counts = {
+    row_counts = _count_rows(raw, clean, lines, stored)
+    log.info("rows per stage and table: %s", row_counts)
+    return LoadReport(row_counts, segments)
+
+
+def _count_rows(raw: DataFrame, clean: DataFrame, loaded: DataFrame, stored: dict[str, DataFrame]) -> dict[str, int]:
+    counted = [raw, clean, loaded, *stored.values()]
+    n_read, n_clean, n_loaded, *n_stored = run_together(raw.sparkSession, [rows.count for rows in counted])
+    return {
         "read": n_read,
         "rejected": n_read - n_clean,
         "clean": n_clean,
@@ -102,5 +121,3 @@ def load_lines(
         "augmented": n_loaded,
         **dict(zip(stored, n_stored)),
     }
-    log.info("rows per stage and table: %s", row_counts)
-    return LoadReport(row_counts, segments)

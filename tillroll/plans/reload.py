@@ -10,6 +10,7 @@ from tillroll.operators.conform import conform, load_time
 from tillroll.operators.dimensions import build_customers, build_fact, build_products
 from tillroll.plans.setup import add_calendar_days, store_fact
 from tillroll.session import run_together
+from tillroll.sources.scratch import scratch_scope
 from tillroll.sources.warehouse import Change, Warehouse
 from tillroll.star import STAR_TABLES
 
@@ -28,11 +29,12 @@ class StarReload:
 
     def run(self, lines: DataFrame) -> None:
         """Do all the remaining steps for these clean lines."""
-        lines = self.stage_input("lines", lines)
-        self.stage_dimensions(lines)
-        self.stage_fact(lines)
-        with self.warehouse.change() as change:
-            self.publish(change)
+        with scratch_scope(self.warehouse.spark):
+            lines = self.stage_input("lines", lines)
+            self.stage_dimensions(lines)
+            self.stage_fact(lines)
+            with self.warehouse.change() as change:
+                self.publish(change)
 
     def stage_input(self, name: str, rows: DataFrame) -> DataFrame:
         """Store `rows` for the length of the reload, so that a restart works on the very same ones."""

@@ -15,9 +15,14 @@ log = logging.getLogger(__name__)
 
 
 def score_customers(change: Change, fact: DataFrame, analysis_date: date) -> dict[str, int]:
+    """Score the customers of `fact` and `store_scores`."""
+    return store_scores(change, rfm.scores(fact, analysis_date), analysis_date)
+
+
+def store_scores(change: Change, scores: DataFrame, analysis_date: date) -> dict[str, int]:
     """Replace that date's scores, update the stored customers' segments, and count the customers per segment."""
     part = analysis_date.isoformat()
-    change.put_part("rfm_scores", part, rfm.scores(fact, analysis_date))
+    change.put_part("rfm_scores", part, scores)
     scores = change.read("rfm_scores", [part])
     change.replace("dim_customer", apply_segments(change.read("dim_customer"), scores))
     sizes = dict(segment_sizes(scores).collect())

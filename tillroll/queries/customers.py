@@ -54,6 +54,11 @@ def purchase_intervals(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     return customers.purchase_intervals(read_fact(spark, data_dir), as_of)
 
 
+def repeat_purchase_curve(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """How soon each cohort's customers buy a second time, allowing for those who may yet do so."""
+    return customers.repeat_purchase_curve(read_fact(spark, data_dir), as_of)
+
+
 def customer_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's dated history of countries, of which the dimension keeps only the first."""
     return customers.country_history(read_fact(spark, data_dir))

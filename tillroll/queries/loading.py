@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import wall_clock
-from tillroll.functions.money import total
+from tillroll.functions.money import line_total
 from tillroll.operators.augment import Augmentation
 from tillroll.operators.calendar import describe_days
 from tillroll.operators.cleaning import clean_lines
@@ -52,7 +52,7 @@ def load_warehouse_from_csv(
     folder = deliver_files(read_table(spark, data_dir, "invoice_files"), scratch_path(spark, "inbox"))
     load.load_files(warehouse, folder, as_of)
     star = warehouse.snapshot().star()
-    figures = F.count("*").alias("n_lines"), total("total_amount").alias("net_amount")
+    figures = F.count("*").alias("n_lines"), line_total().alias("net_amount")
     lines = star.fact.groupBy("customer_key").agg(*figures)
     return star.customers.join(lines, "customer_key").select(
         "customer_code", "customer_key", "country", "first_order_date", "segment", "n_lines", "net_amount"

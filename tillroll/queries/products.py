@@ -31,6 +31,11 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.abc_classes(read_fact(spark, data_dir))
 
 
+def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each product is cancelled, against what is usual in its category."""
+    return products.return_rates(read_fact(spark, data_dir), read_products(spark, data_dir))
+
+
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that share at least five baskets, with confidence and lift."""
     return affinity.cross_selling_pairs(read_fact(spark, data_dir))

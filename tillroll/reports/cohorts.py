@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillroll.functions.dates import month_of, months_apart
-from tillroll.functions.money import or_zero, rounded_ratio, total, whole_quotient
+from tillroll.functions.money import line_total, or_zero, rounded_ratio, total, whole_quotient
 from tillroll.operators.sales import customer_sales
 from tillroll.operators.timeline import fill_periods
 from tillroll.sources.scratch import materialize
@@ -23,7 +23,7 @@ def _members(fact: DataFrame) -> DataFrame:
         .groupBy("customer_id")
         .agg(
             month_of(F.min("date_id")).alias("cohort_month"),
-            total("amount").alias("revenue"),
+            line_total().alias("revenue"),
             F.count("quantity").alias("priced_lines"),
         )
     )
@@ -34,7 +34,7 @@ def _activity(fact: DataFrame) -> DataFrame:
     return (
         customer_sales(fact)
         .groupBy("customer_id", month_of("date_id").alias("activity_month"))
-        .agg(F.sum("amount").alias("revenue"))
+        .agg(line_total().alias("revenue"))
         .withColumn("cohort_month", F.min("activity_month").over(Window.partitionBy("customer_id")))
         .groupBy("cohort_month", "activity_month")
         .agg(F.count("*").alias("active_customers"), total("revenue").alias("revenue"))
@@ -80,6 +80,8 @@ def lifetime_value(fact: DataFrame, per_order: bool = False) -> DataFrame:
     members = materialize(_members(fact))
     orders = (
         customer_sales(fact)
+        .select("customer_id", "invoice_no")
+        .distinct()
         .join(members.select("customer_id", "cohort_month"), "customer_id")
         .groupBy("cohort_month")
         .agg(F.count_distinct("invoice_no").alias("orders"))

@@ -100,6 +100,30 @@ def purchase_intervals(fact: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def repeat_purchase_curve(fact: DataFrame, as_of: date) -> DataFrame:
+    """Per monthly cohort, the `repeat_share` that has bought a second time within each number of `days`.
+
+    This is the Kaplan-Meier estimate: customers who have not come back by `as_of` count only for as long as they have
+    been watched, so young cohorts do not look worse than old ones. Only days on which someone came back have a row.
+    """
+    customers = (
+        _purchase_days(fact.where(F.col("date_id") <= as_of))
+        .groupBy("customer_id")
+        .agg(F.min("date_id").alias("first_day"), F.min_by("gap", "date_id").alias("first_gap"))
+    )
+    watched = F.coalesce("first_gap", F.datediff(F.lit(as_of), "first_day")).alias("days")
+    cohort = Window.partitionBy("cohort_month")
+    staying_away = 1 - ratio("n_returned", "n_waiting")
+    return (
+        customers.groupBy(month_of("first_day").alias("cohort_month"), watched)
+        .agg(F.count("*").alias("n_customers"), F.count("first_gap").alias("n_returned"))
+        .withColumn("n_waiting", F.sum("n_customers").over(cohort.orderBy(F.desc("days"))))
+        .where(F.col("n_returned") > 0)
+        .withColumn("repeat_share", 1 - F.product(staying_away).over(cohort.orderBy("days")))
+        .select("cohort_month", "days", "n_waiting", "n_returned", "repeat_share")
+    )
+
+
 def country_history(fact: DataFrame) -> DataFrame:
     """One dated version per unbroken run of a customer's lines from the same country."""
     stretches = materialize(_country_stretches(fact))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_of, period_start
-from tillroll.functions.money import total
+from tillroll.functions.money import line_total
 from tillroll.functions.segments import TOP_SCORE, rfm_segment
 from tillroll.operators.sales import purchases, valid_sales
 from tillroll.operators.timeline import fill_periods
@@ -95,7 +95,7 @@ def order_value_quantiles(fact: DataFrame, percents: Sequence[int] = (50, 90, 99
         valid_sales(fact)
         .where(F.col("quantity").isNotNull())
         .groupBy(month_of("date_id").alias("month"), "country", "invoice_no")
-        .agg(total("amount").alias("value"))
+        .agg(line_total().alias("value"))
     )
     quantiles = F.percentile_approx("value", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     # The summary holds doubles, whose rounding could otherwise land just outside the true values.

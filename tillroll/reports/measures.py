@@ -1,7 +1,7 @@
 """The dashboard's measures, for any calendar grain and any slicing columns.
 
-Functions here take sales lines with an `amount`, such as `valid_sales(fact)`. Filter their result by date, not
-their input, or the comparisons lose the history that they look back on.
+Functions here take lines of the fact, such as `valid_sales(fact)`. Filter their result by date, not their input,
+or the comparisons lose the history that they look back on.
 """
 
 from collections.abc import Iterable, Sequence

@@ -1,14 +1,14 @@
-"""Which products earn the most, overall and per market, and which lines are priced oddly."""
+"""Which products earn the most, overall and per market, which come back, and which lines are priced oddly."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_of
-from tillroll.functions.money import ratio, total
+from tillroll.functions.money import line_total, or_zero, ratio
 from tillroll.operators.joins import join_null_safe
 from tillroll.operators.ordering import top_per_group, top_with_ties, value_ranks, with_position, with_running_total
 from tillroll.operators.quantiles import exact_median
-from tillroll.operators.sales import purchases
+from tillroll.operators.sales import purchases, with_category
 from tillroll.operators.timeline import look_up
 from tillroll.sources.scratch import materialize
 
@@ -18,7 +18,7 @@ CLASS_B_PERCENT = 95
 
 
 def _revenue() -> Column:
-    return total("amount").alias("revenue")
+    return line_total().alias("revenue")
 
 
 def _units_and_orders() -> list[Column]:
@@ -87,6 +87,26 @@ def abc_classes(fact: DataFrame) -> DataFrame:
     )
 
 
+def return_rates(fact: DataFrame, products: DataFrame, prior_lines: int = 50) -> DataFrame:
+    """Each sold product's cancelled lines per purchased line, beside the same rate for its whole category.
+
+    One cancellation gives a rarely sold product a startling `return_rate`. The `adjusted_rate` therefore adds
+    `prior_lines` purchases at the category's rate, and is the one to rank by.
+    """
+    cancelled = F.col("is_cancelled")
+    counts = fact.groupBy("product_id").agg(
+        F.count_if(~cancelled & (F.col("quantity") > 0)).alias("n_purchased"),
+        F.count_if(cancelled).alias("n_cancelled"),
+        or_zero(line_total(where=cancelled)).alias("cancelled_amount"),
+    )
+    sold = materialize(with_category(counts.where(F.col("n_purchased") > 0), products))
+    usual = sold.groupBy("category").agg(ratio(F.sum("n_cancelled"), F.sum("n_purchased")).alias("category_rate"))
+    adjusted = ratio(F.col("n_cancelled") + prior_lines * F.col("category_rate"), F.col("n_purchased") + prior_lines)
+    return join_null_safe(sold, materialize(usual), ["category"]).withColumns(
+        {"return_rate": ratio("n_cancelled", "n_purchased"), "adjusted_rate": adjusted}
+    )
+
+
 def price_outliers(fact: DataFrame, factor: int = 5) -> DataFrame:
     """Lines whose price is off by more than `factor` from their product's median, which are likely keying errors."""
     medians = exact_median(fact, "product_id", "unit_price").withColumnRenamed("median", "median_price")

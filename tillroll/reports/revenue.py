@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_labels, month_name, month_of
-from tillroll.functions.money import or_zero, rounded_ratio, total
+from tillroll.functions.money import line_total, or_zero, rounded_ratio, total
 from tillroll.operators.sales import all_lines, purchases, valid_sales, with_category
 from tillroll.operators.timeline import fill_periods
 from tillroll.schemas import AMOUNT
@@ -16,7 +16,7 @@ from tillroll.sources.scratch import materialize
 def day_figures() -> list[Column]:
     """The aggregates of one day's sales: revenue, orders and known customers."""
     return [
-        total("amount").alias("ca_day"),
+        line_total().alias("ca_day"),
         F.count_distinct("invoice_no").alias("nb_orders"),
         F.count_distinct("customer_id").alias("nb_customers"),
     ]
@@ -41,7 +41,7 @@ def monthly_revenue(fact: DataFrame, strict_year: bool = False) -> DataFrame:
 
     With `strict_year`, only the year directly before will do.
     """
-    months = valid_sales(fact).groupBy(month_of("date_id").alias("month")).agg(total("amount").alias("ca_month"))
+    months = valid_sales(fact).groupBy(month_of("date_id").alias("month")).agg(line_total().alias("ca_month"))
     same_month = Window.partitionBy("month_number").orderBy("year")
     earlier = F.lag("ca_month").over(same_month)
     if strict_year:
@@ -58,8 +58,8 @@ def monthly_revenue(fact: DataFrame, strict_year: bool = False) -> DataFrame:
 def summary(fact: DataFrame, as_of: date) -> DataFrame:
     """One row for the whole history. The current month has no end, so it includes advance orders."""
     totals = valid_sales(fact).agg(
-        total("amount").alias("total_revenue"),
-        total(F.when(F.col("date_id") >= as_of.replace(day=1), F.col("amount"))).alias("revenue_current_month"),
+        line_total().alias("total_revenue"),
+        line_total(where=F.col("date_id") >= as_of.replace(day=1)).alias("revenue_current_month"),
         F.count_distinct("invoice_no").alias("total_orders"),
         F.count_distinct("customer_id").alias("total_customers"),
         F.count_distinct("product_id").alias("distinct_products"),
@@ -88,7 +88,7 @@ def reconciliation(fact: DataFrame, products: DataFrame) -> DataFrame:
             (F.col("quantity") > 0).alias("sold"),
             F.isnotnull("listed").alias("known"),
         )
-        .agg(F.sum("amount").alias("amount"))
+        .agg(line_total().alias("amount"))
     )
     valid, guest, sold, known = (F.col(name) for name in ("valid", "guest", "sold", "known"))
     shares = {
@@ -110,7 +110,7 @@ def bridge(fact: DataFrame) -> DataFrame:
     sold = (
         purchases(fact)
         .groupBy("product_id", month_of("date_id").alias("sold_in"))
-        .agg(F.sum("quantity").alias("units"), total("amount").alias("amount"))
+        .agg(F.sum("quantity").alias("units"), line_total().alias("amount"))
     )
     # A product's month counts twice: as itself, and as the base of the same month a year on.
     roles = F.array(F.add_months("sold_in", 12), F.col("sold_in"))
@@ -147,7 +147,7 @@ def bridge(fact: DataFrame) -> DataFrame:
 def anomalies(fact: DataFrame, products: DataFrame, weeks: int = 8, factor: int = 2) -> DataFrame:
     """Days on which a category is off by more than `factor` from its median on that weekday in the last `weeks`."""
     sales = with_category(valid_sales(fact), products)
-    days = materialize(sales.groupBy("date_id", "category").agg(total("amount").alias("revenue")))
+    days = materialize(sales.groupBy("date_id", "category").agg(line_total().alias("revenue")))
     earlier_weeks = Window.partitionBy("category", F.weekday("date_id")).orderBy("date_id").rowsBetween(-weeks, -1)
     revenue, usual, baseline = F.col("revenue"), F.col("usual"), F.col("baseline")
     return (

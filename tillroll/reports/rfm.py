@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import total
+from tillroll.functions.money import line_total, total
 from tillroll.functions.segments import SCORES, TOP_SCORE, rfm_segment
 from tillroll.operators.quantiles import quantile_bins, rank_bins, tile_bins, with_bins
 from tillroll.operators.sales import customer_sales
@@ -36,7 +36,7 @@ def metrics(fact: DataFrame, as_of: date) -> DataFrame:
         .agg(
             F.max("date_id").alias("last_order_date"),
             F.count_distinct("invoice_no").alias("frequency"),
-            total("amount").alias("monetary"),
+            line_total().alias("monetary"),
         )
     )
     return _with_recency(customers.withColumn("analysis_date", F.lit(as_of)))
@@ -53,7 +53,7 @@ def past_metrics(fact: DataFrame, dates: Sequence[date]) -> DataFrame:
         customer_sales(fact)
         .where(F.col("date_id") <= dates[-1])
         .groupBy("customer_id", "invoice_no", next_date)
-        .agg(F.max("date_id").alias("last_order_date"), total("amount").alias("monetary"))
+        .agg(F.max("date_id").alias("last_order_date"), line_total().alias("monetary"))
         .withColumn("first_seen", first_seen)
         .groupBy("customer_id", "next_date")
         .agg(F.count_if("first_seen").alias("frequency"), *latest_and_total)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import or_zero, ratio, total
+from tillroll.functions.money import line_total, or_zero, ratio, total
 from tillroll.functions.segments import CHAMPIONS
 from tillroll.operators.sales import valid_sales, with_category
 from tillroll.reports.rfm import past_scores
@@ -83,7 +83,7 @@ def category_revenue(fact: DataFrame, products: DataFrame, scores: DataFrame) ->
         .join(segments, "customer_id", "left")
         .groupBy(F.coalesce("rfm_segment", F.lit(GUESTS)).alias("rfm_segment"), "category")
         .agg(
-            total("amount").alias("revenue"),
+            line_total().alias("revenue"),
             F.count_distinct("invoice_no").alias("order_count"),
             F.count_distinct("customer_id").alias("unique_customers"),
         )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_of
-from tillroll.functions.money import ratio, total
+from tillroll.functions.money import line_total, ratio, total
 from tillroll.functions.segments import CHAMPIONS
 from tillroll.operators.sales import valid_sales
 from tillroll.reports.measures import DASHBOARD_MEASURES, counted, is_recent, with_formulas
@@ -157,7 +157,7 @@ def _entry(measure: str, mask: Column, *more: Column) -> Column:
 
 def _revenue_per_mask(sales: DataFrame) -> DataFrame:
     entries = (_entry(measure, F.col(span)) for measure, span in _REVENUE_SPANS.items())
-    totals = sales.groupBy(*_REVENUE_SPANS.values()).agg(F.sum("amount").alias("amount"))
+    totals = sales.groupBy(*_REVENUE_SPANS.values()).agg(line_total().alias("amount"))
     return totals.select(F.inline(F.array(*entries)), "amount")
 
 

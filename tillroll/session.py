@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -59,5 +60,5 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def run_together(spark: SparkSession, steps: Iterable[Callable]) -> list:
     """Run independent steps side by side, so that the tail of one does not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -22,6 +22,10 @@ class Database:
     readers: int = 8
     writers: int = 8
 
+    def with_options(self, **options: str) -> "Database":
+        """The same database, with further options of Spark's JDBC source."""
+        return Database(self.url, {**self.options, **options}, self.readers, self.writers)
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Add `rows` to the table, which is created if it is missing."""
         self._write(table, rows, "append")

@@ -44,7 +44,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch space that this thread takes inside the block, as applications that run for long must."""
+    """Free the scratch space that is taken inside the block, as applications that run for long must."""
     folder = TemporaryFolder(spark, shared_folder(spark))
     outer = _scope_folder.set(folder)
     try:

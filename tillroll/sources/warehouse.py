@@ -95,9 +95,10 @@ class Change(Snapshot):
         """Add `rows` as a named part. Using a name again replaces that part, so a retry doubles nothing."""
         self._tables[table] = _Table(rows.schema.jsonValue(), {**self._folders(table), part: self._write(table, rows)})
 
-    def put_parts(self, table: str, part: Column, rows: DataFrame) -> None:
+    def put_parts(self, table: str, part: Column, rows: DataFrame, sort_by: Sequence[str] = ()) -> None:
         """Split `rows` by the value of `part` in one write, and add or replace each part that occurs."""
-        folder = self._write(table, rows.withColumn(_PART, part).hint("rebalance", _PART), partition_by=[_PART])
+        arranged = rows.withColumn(_PART, part).hint("rebalance", _PART).sortWithinPartitions(_PART, *sort_by)
+        folder = self._write(table, arranged, partition_by=[_PART])
         written = {name.partition("=")[2]: f"{folder}/{name}" for name in (self.warehouse.root / folder).names()}
         self._tables[table] = _Table(rows.schema.jsonValue(), {**self._folders(table), **written})
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import line_amount, total
+from tillroll.functions.money import line_total
 from tillroll.operators.cleaning import clean_lines
 from tillroll.plans.load import unusable_records
 from tillroll.sources.invoice_csv import stream_lines, to_records, well_formed
@@ -32,5 +32,5 @@ def daily_intake(file_lines: DataFrame) -> DataFrame:
         F.count("*").alias("n_lines"),
         F.count_if("is_cancelled").alias("n_cancelled"),
         F.count_distinct("file_name").alias("n_files"),
-        total(F.when(~F.col("is_cancelled"), line_amount())).alias("revenue"),
+        line_total(where=~F.col("is_cancelled")).alias("revenue"),
     )
