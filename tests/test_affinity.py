@@ -3,11 +3,13 @@
 import random
 from collections import Counter
 from itertools import combinations, pairwise
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, fact_of, frame, sale, tuples
+from tillroll.operators import graph
 from tillroll.operators.baskets import Baskets, frequent_itemsets, frequent_pairs
 from tillroll.operators.graph import connected_components, page_rank
 from tillroll.reports import affinity
@@ -45,6 +47,12 @@ def test_pair_counts_are_exact_when_products_span_pieces_and_batches(spread, mon
         assert_same_rows(frequent_pairs(Baskets.of(sales_of(spread, BASKETS)), 5), expected)
 
 
+def test_bulk_baskets_count_for_products_that_span_pieces(spread, monkeypatch):
+    monkeypatch.setattr("tillroll.operators.baskets.BASKETS_PER_PIECE", 15)
+    expected = [(*pair, count) for pair, count in brute_force(2, 7).items()]
+    assert_same_rows(frequent_pairs(Baskets.of(sales_of(spread, BASKETS), max_ordinary_lines=10), 7), expected)
+
+
 def test_itemset_counts_are_exact(spread):
     expected = [(list(subset), count) for size in (2, 3, 4) for subset, count in brute_force(size, 4).items()]
     assert any(len(subset) == 4 for subset, _ in expected)
@@ -92,3 +100,11 @@ def test_page_rank_converges_on_a_split_hub_with_a_tail(spark):
     ] + [(50, 51, 1000)]
     found = page_rank(frame(spark, "a long, b long, weight long", links), max_links_per_piece=4)
     assert sorted(tuples(found)) == exact_page_rank(links)
+
+
+def test_a_small_separate_cluster_does_not_hold_page_rank_up(spark, monkeypatch):
+    """The scores of a chain of three swing back and forth, and plain steps would take over forty to settle them."""
+    links = [(a, b, 50 + a) for a, b in combinations(range(8), 2)] + [(20, 21, 2), (21, 22, 2)]
+    monkeypatch.setattr(graph, "_step", step := Mock(wraps=graph._step))
+    assert sorted(tuples(page_rank(frame(spark, "a long, b long, weight long", links)))) == exact_page_rank(links)
+    assert step.call_count <= 24

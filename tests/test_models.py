@@ -119,6 +119,14 @@ def test_lists_are_short_only_when_no_products_remain(spread, awkward_dir):
     checked_recommendations(spread, awkward_dir)
 
 
+def test_a_customer_who_owns_the_popular_products_is_offered_the_rest(spread, monkeypatch):
+    monkeypatch.setattr(recommendations, "_PRODUCTS_PER_BLOCK", 4)
+    reseller = [sale("2024-01-01", customer="7001", product=product) for product in range(25)]
+    collector = [sale("2024-01-01", customer="12", product=product) for product in range(40)]
+    offers = recommendations.recommend(fact_of(spread, reseller + collector), date(2025, 1, 1))
+    assert sorted(tuples(offers)) == [("7001", position, 24 + position) for position in range(1, 11)]
+
+
 def test_categories_are_learned_from_descriptions(spark, data_dir):
     found = predictions.classify_product_category(spark, data_dir).toPandas()
     train, test = found[found.split == "train"], found[found.split == "test"]

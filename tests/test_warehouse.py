@@ -4,6 +4,7 @@ from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from tillroll.plans import incremental, reload, scoring, setup
 from tillroll.queries import loading, segments
 from tillroll.reports.quality import constraint_violations
 from tillroll.schemas import RFM_SCORES, WAREHOUSE_TABLES
-from tillroll.session import session_settings
+from tillroll.session import run_together, session_settings
 from tillroll.sources import warehouse as store
 from tillroll.sources.scratch import materialize, scratch_scope, shared_folder
 from tillroll.sources.tables import read_fact, read_raw_lines, read_star
@@ -77,6 +78,12 @@ def test_a_scratch_scope_frees_only_its_own_tables(spark):
     assert lasting.count() == 3 and not any(Path(file.removeprefix("file:")).exists() for file in passing)
 
 
+def test_a_scratch_scope_covers_the_steps_that_run_side_by_side(spark):
+    with scratch_scope(spark):
+        (files,) = run_together(spark, [lambda: materialize(spark.range(3)).inputFiles()])
+    assert files and not any(Path(file.removeprefix("file:")).exists() for file in files)
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -93,6 +100,13 @@ def test_setting_up_again_changes_nothing(warehouse):
     assert warehouse.snapshot().version == first.version
 
 
+def test_each_file_of_the_fact_holds_one_month_in_order_of_day(spark, warehouse, awkward_dir):
+    setup.import_star(warehouse, read_star(spark, awkward_dir))
+    for file in warehouse.read("fact_sales").inputFiles():
+        days = pq.ParquetFile(file.removeprefix("file://")).read(["date_id"])["date_id"].to_pylist()
+        assert days == sorted(days) and days[0].replace(day=1) == days[-1].replace(day=1)
+
+
 def test_a_reload_that_fails_in_the_fact_goes_on_from_its_dimensions(spark, warehouse, awkward_dir, monkeypatch):
     setup.set_up(warehouse, date(2020, 1, 1), date(2020, 1, 2))
     lines = clean_lines(read_raw_lines(spark, awkward_dir))

@@ -16,6 +16,7 @@ from tillroll.operators.joins import join_null_safe
 from tillroll.sources.scratch import materialize
 
 RANGE = "_range"
+_EVERYTHING = "_everything"
 
 Order = Sequence[Column | str]
 
@@ -28,45 +29,53 @@ def into_ranges(rows: DataFrame, order: Order) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id())
 
 
-def _with_offsets(ranged: DataFrame, within: Sequence[str], size: Column, start: Column) -> DataFrame:
-    """Add the `_offset` that makes a count within a range a count within the group, and the group's `_total`.
-
-    `size` and `start` aggregate a group's rows in one range: what they add, and where their own count begins.
-    """
+def _pieces(ranged: DataFrame, within: Sequence[str], size: Column, *more: Column) -> DataFrame:
+    """A row per group and range: the `size` of its ranges `_before`, its `_total`, its `_n_ranges` and `more`."""
     # Without groups the table is one group. The window below still sees only one row per range.
-    group = list(within) or ["_everything"]
-    ranged = materialize(ranged.withColumn("_everything", F.lit(True)))
-    pieces = ranged.groupBy(*group, RANGE).agg(size.alias("_size"), start.alias("_start"))
+    group = list(within) or [_EVERYTHING]
     whole = Window.partitionBy(*group)
-    offsets = pieces.select(
-        *within,
-        RANGE,
-        (F.sum("_size").over(whole.orderBy(RANGE)) - F.col("_size") - F.col("_start")).alias("_offset"),
-        F.sum("_size").over(whole).alias("_total"),
+    return (
+        ranged.groupBy(*group, RANGE)
+        .agg(size.alias("_size"), *more)
+        .withColumn("_before", F.sum("_size").over(whole.orderBy(RANGE)) - F.col("_size"))
+        .withColumns({"_total": F.sum("_size").over(whole), "_n_ranges": F.count("*").over(whole)})
+        .drop(_EVERYTHING)
     )
-    if not within:
-        # One row per shuffle partition, however large the table is.
-        offsets = F.broadcast(offsets)
-    return join_null_safe(ranged, offsets, [*within, RANGE])
 
 
-def with_position(rows: DataFrame, order: Order, within: Sequence[str] = ()) -> DataFrame:
-    """Add each row's `position` from 1, and the `group_size`, in the table or in its group of `within`."""
+def _stored(ranged: DataFrame) -> DataFrame:
+    return materialize(ranged.withColumn(_EVERYTHING, F.lit(True)))
+
+
+def with_position(rows: DataFrame, order: Order, within: Sequence[str] = (), few_groups: bool = False) -> DataFrame:
+    """Add each row's `position` from 1, and the `group_size`, in the table or in its group of `within`.
+
+    `few_groups` vouches that the number of groups does not grow with the table, which saves a shuffle.
+    """
     keys = [*within, *order]
-    ranged = into_ranges(rows, keys).sortWithinPartitions(*keys).withColumn("_serial", F.monotonically_increasing_id())
-    return _with_offsets(ranged, within, size=F.count("*"), start=F.min("_serial") - 1).select(
-        *rows.columns, (F.col("_serial") + F.col("_offset")).alias("position"), F.col("_total").alias("group_size")
-    )
+    in_order = into_ranges(rows, keys).sortWithinPartitions(*keys)
+    ranged = _stored(in_order.withColumn("_serial", F.monotonically_increasing_id()))
+    pieces = _pieces(ranged, within, F.count("*"), F.min("_serial").alias("_first_serial"))
+    if few_groups or not within:
+        # At most one row per group plus one per shuffle partition.
+        pieces = F.broadcast(pieces)
+    position = F.col("_before") + F.col("_serial") - F.col("_first_serial") + 1
+    placed = join_null_safe(ranged, pieces, [*within, RANGE])
+    return placed.select(*rows.columns, position.alias("position"), F.col("_total").alias("group_size"))
 
 
 def with_running_total(rows: DataFrame, order: Order, weight: str, within: Sequence[str] = ()) -> DataFrame:
     """Add the `running_total` of `weight` through each row, and the `group_total`."""
-    so_far = Window.partitionBy(RANGE, *within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    ranged = into_ranges(rows, [*within, *order]).withColumn("_so_far", F.sum(weight).over(so_far))
-    return _with_offsets(ranged, within, size=F.sum(weight), start=F.lit(0)).select(
+    piece = Window.partitionBy(RANGE, *within)
+    so_far = piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    own_sums = {"_so_far": F.sum(weight).over(so_far), "_piece_total": F.sum(weight).over(piece)}
+    ranged = _stored(into_ranges(rows, [*within, *order]).withColumns(own_sums))
+    # Only the groups that a cut runs through need correcting. They have at most two rows per shuffle partition.
+    cut = F.broadcast(_pieces(ranged, within, F.sum(weight)).where(F.col("_n_ranges") > 1))
+    return join_null_safe(ranged, cut, [*within, RANGE], "left").select(
         *rows.columns,
-        (F.col("_so_far") + F.col("_offset")).alias("running_total"),
-        F.col("_total").alias("group_total"),
+        (F.col("_so_far") + F.zeroifnull("_before")).alias("running_total"),
+        F.coalesce("_total", "_piece_total").alias("group_total"),
     )
 
 

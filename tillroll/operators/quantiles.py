@@ -69,7 +69,7 @@ def with_bins(rows: DataFrame, binnings: Mapping[str, Binning], tiebreak: str, d
     """
     values = F.array(*(binning.value for binning in binnings.values()))
     stacked = rows.select(day, tiebreak, F.posexplode(values).alias("_binning", "_value"))
-    placed = with_position(stacked, ["_value", tiebreak], within=[day, "_binning"])
+    placed = with_position(stacked, ["_value", tiebreak], within=[day, "_binning"], few_groups=True)
 
     def of_binning(index: int, value: Column) -> Column:
         return F.when(F.col("_binning") == index, value)

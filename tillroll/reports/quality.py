@@ -1,5 +1,6 @@
 """Data quality reports. They count what is wrong and never fail because of it."""
 
+from collections import defaultdict
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -41,33 +42,46 @@ MAX_LENGTHS = {
 def constraint_violations(star: Star, calendar: DataFrame, scores: DataFrame | None = None) -> DataFrame:
     """The number of `violations` of each declared constraint, and of those on `scores` if they are given.
 
-    Each check reads a single column, and foreign keys are counted per value before they are looked up.
+    The rules on single values share one scan of their table. The others each read only their own columns.
     """
     tables = star.tables() | {"dim_date": calendar, "rfm_scores": scores}
-    checks = []
-
-    def check(table: str, column: str, rule: str, violations: Column, rows: DataFrame | None = None) -> None:
-        labels = F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(rule).alias("rule")
-        checks.append((tables[table] if rows is None else rows).agg(*labels, violations.alias("violations")))
-
-    for table, column in UNIQUE:
-        check(table, column, "unique", F.count(column) - F.count_distinct(column))
-    for table, column in NOT_NULL:
-        check(table, column, "not_null", F.count_if(F.isnull(column)))
+    on_values = [(table, column, "not_null", F.isnull(column)) for table, column in NOT_NULL]
+    on_values += [(table, column, "max_length", F.length(column) > n) for (table, column), n in MAX_LENGTHS.items()]
+    checks = [_repeats(table, tables[table].dropna(subset=column), column) for table, column in UNIQUE]
     for (table, column), (parent, key) in FOREIGN_KEYS.items():
-        uses = tables[table].where(F.isnotnull(column)).groupBy(column).count()
-        orphans = uses.join(tables[parent].select(F.col(key).alias(column)), column, "left_anti")
-        check(table, column, "foreign_key", F.zeroifnull(F.sum("count")), orphans)
-    for (table, column), limit in MAX_LENGTHS.items():
-        check(table, column, "max_length", F.count_if(F.length(column) > limit))
+        checks.append(_orphans(table, tables[table], column, tables[parent].select(key)))
     if scores is not None:
-        for score in SCORES:
-            check("rfm_scores", score, "range", F.count_if(~F.col(score).between(1, TOP_SCORE)))
-        key = ["customer_code", "analysis_date"]
-        check("rfm_scores", ",".join(key), "unique", F.count("*") - F.count_distinct(F.struct(*key)))
+        on_values += [("rfm_scores", score, "range", ~F.col(score).between(1, TOP_SCORE)) for score in SCORES]
+        checks.append(_repeats("rfm_scores", scores, "customer_code", "analysis_date"))
+
+    findings = defaultdict(list)
+    for table, column, rule, is_violated in on_values:
+        findings[table].append(_finding(table, column, rule, F.count_if(is_violated)))
+    checks += [_as_rows(tables[table], *found) for table, found in findings.items()]
     return reduce(DataFrame.union, checks)
 
 
+def _finding(table: str, column: str, rule: str, violations: Column) -> Column:
+    labels = F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(rule).alias("rule")
+    return F.struct(*labels, violations.alias("violations"))
+
+
+def _as_rows(rows: DataFrame, *findings: Column) -> DataFrame:
+    return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+
+
+def _repeats(table: str, rows: DataFrame, *key: str) -> DataFrame:
+    """The rows beyond the first of each key."""
+    return _as_rows(rows, _finding(table, ",".join(key), "unique", F.count("*") - F.count_distinct(F.struct(*key))))
+
+
+def _orphans(table: str, rows: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
+    """The rows whose value is no parent's key. They are counted per value before the values are looked up."""
+    uses = rows.dropna(subset=column).groupBy(column).count()
+    unmatched = uses.join(parent_keys.toDF(column), column, "left_anti")
+    return _as_rows(unmatched, _finding(table, column, "foreign_key", F.zeroifnull(F.sum("count"))))
+
+
 def duplicate_lines(fact: DataFrame) -> DataFrame:
     """Groups of lines that are equal in all but their id and load time, with the amount that the extra copies add."""
     content = [name for name in fact.columns if name not in ("sale_id", "created_at")]

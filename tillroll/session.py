@@ -17,8 +17,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Equal stages, such as the steps of an iteration, then share one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
+# A small young generation reuses its memory, where a large one spends a short run claiming new pages.
+_SINGLE_MACHINE_JVM = "-XX:+UseParallelGC -XX:MaxNewSize=1g -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=1g"
+
 
 def single_machine_settings(cores: int, memory: str) -> dict[str, str]:
     """Settings for a local session on small files, where starting up costs more than the data does."""
@@ -27,9 +32,11 @@ def single_machine_settings(cores: int, memory: str) -> dict[str, str]:
         "spark.sql.files.openCostInBytes": str(256 * 2**10),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.buffer.pageSize": "2m",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=1g",
+        "spark.driver.extraJavaOptions": _SINGLE_MACHINE_JVM,
     }
 
 
