@@ -129,6 +129,18 @@ def test_a_reload_that_fails_in_the_fact_goes_on_from_its_dimensions(spark, ware
     assert warehouse.read("dim_date").count() == 2 + warehouse.read("fact_sales").select("date_id").distinct().count()
 
 
+def test_a_reload_leaves_no_days_of_the_old_fact_and_no_abandoned_tables(spark, warehouse, awkward_dir):
+    incremental.refresh_daily_revenue(warehouse, fact_of(spark, [sale("1999-01-01")]))
+    lines = clean_lines(read_raw_lines(spark, awkward_dir))
+    reload.StarReload(warehouse, "given up").stage_input("lines", lines)
+    reload.StarReload(warehouse).run(lines)
+    assert warehouse.snapshot().staged_tables() == []
+
+    fact = warehouse.read("fact_sales")
+    days = incremental.refresh_daily_revenue(warehouse, fact).select("date_id")
+    assert_same_rows(days, fact.where("NOT is_cancelled").select("date_id").distinct())
+
+
 @pytest.mark.parametrize(
     "job, table",
     [

@@ -34,7 +34,7 @@ def line_total(where: Column | None = None) -> Column:
     Spark adds up wide decimals as Java objects, which would be most of the cost of a revenue report. Whole units and
     fractions are therefore added up apart as 64-bit integers. That is just as exact, for totals below 9 * 10**18.
     """
-    quantity, price = F.col("quantity").cast("long"), F.col("unit_price")
+    quantity, price = F.col("quantity").cast("long"), F.col("unit_price").cast(PRICE)
     if where is not None:
         quantity = F.when(where, quantity)
     fractions = quantity * ((price * _FRACTIONS_PER_UNIT).cast("long") % _FRACTIONS_PER_UNIT)

@@ -11,7 +11,7 @@ from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.conform import conform, load_time
 from tillroll.operators.dimensions import build_fact
 from tillroll.operators.sales import valid_sales
-from tillroll.plans.setup import add_calendar_days
+from tillroll.plans.setup import DAILY_REVENUE, add_calendar_days
 from tillroll.reports.revenue import day_figures
 from tillroll.sources.invoice_csv import delivery_order, list_files, read_lines, to_records, well_formed
 from tillroll.sources.scratch import materialize, scratch_scope
@@ -20,7 +20,6 @@ from tillroll.star import STAR_TABLES
 
 INVOICE_LINES = "invoice_lines"
 FILE_LEDGER = "file_ledger"
-DAILY_REVENUE = "daily_revenue"
 
 
 def append_new_files(warehouse: Warehouse, folder: str, to_star: bool = False, files_per_batch: int = 10_000) -> int:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tillroll.operators.conform import conform, load_time
 from tillroll.operators.dimensions import build_customers, build_fact, build_products
-from tillroll.plans.setup import add_calendar_days, store_fact
+from tillroll.plans.setup import DAILY_REVENUE, add_calendar_days, store_fact
 from tillroll.session import run_together
 from tillroll.sources.scratch import scratch_scope
 from tillroll.sources.warehouse import Change, Warehouse
@@ -25,7 +25,6 @@ class StarReload:
         self.warehouse = warehouse
         self.load_id = load_id or uuid4().hex
         self.loaded_at = loaded_at or load_time()
-        self._inputs: list[str] = []
 
     def run(self, lines: DataFrame) -> None:
         """Do all the remaining steps for these clean lines."""
@@ -39,7 +38,6 @@ class StarReload:
     def stage_input(self, name: str, rows: DataFrame) -> DataFrame:
         """Store `rows` for the length of the reload, so that a restart works on the very same ones."""
         staged = self._staged(name)
-        self._inputs.append(staged)
         with self.warehouse.change() as change:
             if staged not in change:
                 change.replace(staged, rows)
@@ -62,11 +60,14 @@ class StarReload:
                 store_fact(change, conform(sales, "fact_sales", self.loaded_at), fact)
 
     def publish(self, change: Change) -> None:
-        """Put the staged star in place of the current one, and add the days that it needs to the calendar."""
+        """Put the staged star in place of the current one, and add the days that it needs to the calendar.
+
+        The daily revenue of the old fact is dropped, and so is whatever earlier reloads left unfinished.
+        """
         for table in STAR_TABLES:
             change.rename(self._staged(table), table)
-        for staged in self._inputs:
-            change.drop(staged)
+        for outdated in (DAILY_REVENUE, *change.staged_tables()):
+            change.drop(outdated)
         add_calendar_days(change, change.read("fact_sales"))
 
     def _staged(self, table: str) -> str:

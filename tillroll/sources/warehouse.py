@@ -57,9 +57,13 @@ class Snapshot:
         return table in self._tables
 
     def tables(self) -> list[str]:
-        """The published tables. Those under a `<namespace>/` prefix belong to unfinished jobs."""
+        """The published tables."""
         return sorted(table for table in self._tables if "/" not in table)
 
+    def staged_tables(self) -> list[str]:
+        """The tables of unfinished jobs, which are named `<job>/<table>`."""
+        return sorted(table for table in self._tables if "/" in table)
+
     def parts(self, table: str) -> list[str]:
         """The names of the table's separately replaceable parts, such as months or batches."""
         return sorted(self._folders(table))
