@@ -6,10 +6,11 @@ import io
 from datetime import date
 from pathlib import Path
 
-from tests.support import assert_same_rows, frame, tuples
-from tillroll.plans.database import publish_star
+from tests.support import assert_matches_sql, assert_same_rows, duckdb_over, frame, tuples
+from tillroll.plans.database import measure_reports, publish_reports, publish_star
 from tillroll.plans.export import current_export, export_reports
 from tillroll.plans.views import REPORTS
+from tillroll.queries.catalog import equivalent_sql
 from tillroll.session import session_settings
 from tillroll.sources.database import Database, configured_database, embedded_database
 from tillroll.sources.report_csv import read_report, write_report
@@ -74,6 +75,16 @@ def test_publishing_twice_leaves_one_exact_copy_and_writing_appends(spark, awkwa
     assert tuples(database.read_query(spark, "SELECT COUNT(*) AS n FROM dim_product")) == [(2 * star.products.count(),)]
 
 
+def test_reports_arrive_in_the_database_under_their_view_names(spark, empty_dir, awkward_dir):
+    database, star = embedded_database(spark), read_star(spark, awkward_dir)
+    publish_reports(database, read_star(spark, empty_dir), TODAY)
+    publish_reports(database, star, TODAY)
+    for report in REPORTS:
+        assert_same_rows(database.read_table(spark, report.view), report.build(star, TODAY))
+    figures = measure_reports(spark, database)
+    assert_matches_sql(figures, duckdb_over(awkward_dir), equivalent_sql("publish_report_views"))
+
+
 def test_rows_doubled_by_a_rerun_task_are_copied_again(spark, monkeypatch):
     database, copies = embedded_database(spark), [1, 2]
 

@@ -14,7 +14,7 @@ from tillroll.plans import database, export, incremental, load, scoring, setup,
 from tillroll.queries.catalog import all_queries
 from tillroll.reports.quality import constraint_violations
 from tillroll.session import create_session, single_machine_settings
-from tillroll.sources.database import SETTINGS_PREFIX, configured_database
+from tillroll.sources.database import SETTINGS_PREFIX, Database, configured_database
 from tillroll.sources.warehouse import MissingTable, Warehouse
 from tillroll.streaming import feed, files, kpis
 
@@ -96,14 +96,26 @@ def _export(warehouse: Warehouse, args) -> None:
 
 
 def _publish(warehouse: Warehouse, _) -> None:
-    """Copy the star to the database that the spark.tillroll.jdbc.* settings name."""
-    target = configured_database(warehouse.spark)
-    if target is None:
-        sys.exit(f"error: set {SETTINGS_PREFIX}url")
-    database.publish_star(target, warehouse.snapshot().star())
+    """Copy the star, the calendar and the scores to the database that the spark.tillroll.jdbc.* settings name."""
+    target, stored = _database(warehouse.spark), warehouse.snapshot()
+    for table in ("dim_date", "rfm_scores"):
+        if table in stored:
+            target.replace(table, stored.read(table))
+    database.publish_star(target, stored.star())
     database.measure_copies(warehouse.spark, target).show(truncate=False)
 
 
+def _publish_reports(warehouse: Warehouse, args) -> None:
+    """Store the eight reports in the database that the spark.tillroll.jdbc.* settings name."""
+    target = _database(warehouse.spark)
+    database.publish_reports(target, warehouse.snapshot().star(), args.as_of)
+    database.measure_reports(warehouse.spark, target).show(truncate=False)
+
+
+def _database(spark: SparkSession) -> Database:
+    return configured_database(spark) or sys.exit(f"error: set {SETTINGS_PREFIX}url")
+
+
 def _stream(warehouse: Warehouse, args) -> None:
     """Run a streaming job on a folder of invoice CSV files or of the feed's Parquet files."""
     if args.job == "files":
@@ -179,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     command("preview", _preview, "--warehouse", "--as-of", "--rows").add_argument("view", choices=views.REPORTS_BY_VIEW)
     command("export", _export, "--warehouse", "--as-of").add_argument("--output", required=True, help="output folder")
     command("publish", _publish, "--warehouse")
+    command("publish-reports", _publish_reports, "--warehouse", "--as-of")
     stream = command("stream", _stream, "--warehouse", "--input")
     stream.add_argument("job", choices=["files", "load-fact", *FEED_JOBS])
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; by default only catch up")
