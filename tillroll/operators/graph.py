@@ -58,7 +58,8 @@ def page_rank(
 ) -> DataFrame:
     """Each linked `node` with its `n_links` and its PageRank `score` under the links' positive `weight`s.
 
-    Iterates until every score is proven to lie within the fraction `tolerance` of the exact one.
+    A node's strength is the total weight of its links. Iterates until every score is proven to lie within the fraction
+    `tolerance` of the exact one.
     """
     if not 0 <= damping < 1 or tolerance < 1e-9:
         raise ValueError("damping must lie from 0 up to 1, and tolerance must be at least 1e-9")
@@ -129,10 +130,11 @@ def _step(edges: DataFrame, scores: DataFrame, damping: float, restart: float, m
 
 
 def _momentum_if_slow(error_left: float, damping: float) -> float:
-    """The best momentum if it beats plain steps that left this share of the error since the last check, else 0.
+    """The momentum to go on with, given the share of the error that plain steps left since the last check.
 
-    Plain steps are fastest on a well-connected graph, but one small separate cluster slows them to the damping factor
-    per step. With momentum (Golub and Varga, 1961), the error shrinks by its square root per step on any such graph.
+    Plain steps are fastest on a well-connected graph, but one small separate cluster slows them to a factor of
+    `damping` per step. The best momentum (Golub and Varga, 1961) gives a factor of its own square root on any
+    undirected graph: 0.56 in place of 0.85.
     """
     root = math.sqrt(1 - damping**2)
     momentum = (1 - root) / (1 + root)

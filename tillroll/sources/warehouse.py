@@ -75,7 +75,8 @@ class Snapshot:
         stored = self._tables[table]
         folders = stored.folders.values() if parts is None else [stored.folders[part] for part in parts]
         paths = [f"{self.warehouse.root.uri}/{folder}" for folder in folders]
-        rows = self.warehouse.spark.read.schema(StructType.fromJson(stored.schema)).parquet(*paths)
+        spark, schema = self.warehouse.spark, StructType.fromJson(stored.schema)
+        rows = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema).limit(0)
         if stored.upsert_key and len(paths) > 1:
             newest_first = Window.partitionBy(*stored.upsert_key).orderBy(F.desc(_LAYER))
             rows = rows.withColumn(_LAYER, F.rank().over(newest_first)).where(F.col(_LAYER) == 1)
