@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.draws import ticket
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, release, stored_result
 
 # A node with more links than this has them split over several tasks.
 MAX_LINKS_PER_PIECE = 100_000
@@ -22,30 +22,43 @@ def both_ways(links: DataFrame) -> DataFrame:
     return ends.withColumn("neighbour", F.when(F.col("node") == a, b).otherwise(a)).drop("a", "b")
 
 
+@stored_result
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked `node` with its `component`, named after its smallest node, and the component's `size`.
 
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into whichever of itself and
-    its neighbours drew the lowest ticket. That takes a logarithmic number of passes, even on one long chain.
+    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into a node nearby that drew a
+    low ticket. That takes a logarithmic number of passes, even on one long chain.
     """
     links = materialize(links.select("a", "b"))
     merges = []
     while not merges or not links.isEmpty():
-        own, others = (ticket(name, len(merges), "contraction") for name in ("node", "neighbour"))
-        best = both_ways(links).groupBy("node").agg(F.min_by("neighbour", others).alias("neighbour"))
-        leader = F.when(own < others, F.col("node")).otherwise(F.col("neighbour"))
-        merges.append(materialize(best.select("node", leader.alias("leader"))))
-        links = materialize(_contract(links, merges[-1]))
+        merges.append(materialize(_leaders(links, seed=len(merges))))
+        links, earlier = materialize(_contract(links, merges[-1])), links
+        release(earlier)
 
     roots = merges.pop()
     for merge in reversed(merges):
         followed = merge.join(roots.toDF("leader", "root"), "leader", "left")
         roots = followed.select("node", F.coalesce("root", "leader").alias("leader"))
-    roots = materialize(roots)
+    roots = materialize(roots) if merges else roots
     components = materialize(roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size")))
     return roots.join(components, "leader").drop("leader")
 
 
+def _leaders(links: DataFrame, seed: int) -> DataFrame:
+    """Each node's `leader`: its neighbour with the lowest ticket, or that one's own such neighbour if lower still.
+
+    Looking two links ahead collapses a star in one pass, where looking one ahead would only halve it.
+    """
+
+    def drawn(node: str) -> Column:
+        return ticket(node, seed, "contraction")
+
+    best = materialize(both_ways(links).groupBy("node").agg(F.min_by("neighbour", drawn("neighbour")).alias("near")))
+    leader = F.when(drawn("near") < drawn("far"), F.col("near")).otherwise(F.col("far"))
+    return best.join(best.toDF("near", "far"), "near").select("node", leader.alias("leader"))
+
+
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
     merged = links.join(leaders.toDF("a", "leader_a"), "a").join(leaders.toDF("b", "leader_b"), "b")
     apart = merged.where(F.col("leader_a") != F.col("leader_b"))
@@ -53,6 +66,7 @@ def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
     return apart.select(*ends).toDF("a", "b").distinct()
 
 
+@stored_result
 def page_rank(
     links: DataFrame, damping: float = 0.85, tolerance: float = 0.001, max_links_per_piece: int = MAX_LINKS_PER_PIECE
 ) -> DataFrame:
@@ -79,11 +93,13 @@ def page_rank(
     partitions = max(links.sparkSession.sparkContext.defaultParallelism, n_edges // _EDGES_PER_PARTITION)
     edges = _in_pieces(directed, nodes, n_pieces).repartition(partitions, "node", "piece").persist()
     try:
-        error, momentum = math.inf, 0.0
+        error, momentum, outdated = math.inf, 0.0, []
         while error > tolerance / (1 + tolerance):
             for _ in range(_STEPS_PER_CHECK):
                 scores = _step(edges, scores.withColumn("pieces", n_pieces), damping, restart, momentum)
             scores = materialize(scores)
+            release(*outdated)
+            outdated = [scores]
             earlier_error, error = error, _error_bound(scores, damping, restart)
             momentum = momentum or _momentum_if_slow(error / earlier_error, damping)
         return scores.select("node", "n_links", "score")

@@ -1,19 +1,24 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, wraps
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.session import session_settings
 from tillroll.sources.location import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -36,10 +41,13 @@ def _application_folder(spark: SparkSession, parent: str) -> TemporaryFolder:
     return TemporaryFolder(spark, parent)
 
 
+def _current_folder(spark: SparkSession) -> str:
+    return (_scope_folder.get() or _application_folder(spark, shared_folder(spark))).uri
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet. It lasts until the application ends, or the `scratch_scope` around the call."""
-    folder = _scope_folder.get() or _application_folder(spark, shared_folder(spark))
-    return f"{folder.uri}/{purpose}-{uuid4().hex}"
+    return f"{_current_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 @contextmanager
@@ -60,6 +68,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     The lineage is cut, lost executors lose nothing, and the planner learns the true size, on which it bases
     the choice between a broadcast and a shuffle join.
     """
-    path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, _current_folder(rows.sparkSession))
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that `materialize` returned and that nothing will read again."""
+    for table in tables:
+        _table_folders.pop(table).remove()
+
+
+def stored_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator materialize its result, and free the tables and shuffle files that it used on the way."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        spark = rows.sparkSession
+        outside = _current_folder(spark)
+        with scratch_scope(spark), session_settings(spark, _FREE_SHUFFLE_FILES):
+            return _store(operator(rows, *arguments, **options), outside)
+
+    return run
+
+
+def _store(rows: DataFrame, parent: str) -> DataFrame:
+    folder = TemporaryFolder(rows.sparkSession, parent)
+    rows.write.parquet(f"{folder.uri}/table")
+    table = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.uri}/table")
+    _table_folders[table] = folder
+    return table
