@@ -1,6 +1,7 @@
 """Connected components and PageRank on an undirected graph given as links between nodes `a` and `b`."""
 
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tillroll.sources.scratch import materialize, release, stored_result
 MAX_LINKS_PER_PIECE = 100_000
 
 _EDGES_PER_PARTITION = 4_000_000
+_LINKS_PER_TASK = 50_000
 _STEPS_PER_CHECK = 4
 
 
@@ -30,33 +32,30 @@ def connected_components(links: DataFrame) -> DataFrame:
     low ticket. That takes a logarithmic number of passes, even on one long chain.
     """
     links = materialize(links.select("a", "b"))
-    merges = []
-    while not merges or not links.isEmpty():
-        merges.append(materialize(_leaders(links, seed=len(merges))))
-        links, earlier = materialize(_contract(links, merges[-1])), links
-        release(earlier)
+    n_links, merges = links.count(), []
+    # A small graph is not worth a task and a file per shuffle partition in each of its many steps.
+    n_tasks = 1 + n_links // _LINKS_PER_TASK
+
+    def store(rows: DataFrame) -> DataFrame:
+        return materialize(rows.coalesce(n_tasks))
+
+    while n_links or not merges:
+        drawn = partial(ticket, seed=len(merges), purpose="contraction")
+        best = store(both_ways(links).groupBy("node").agg(F.min_by("neighbour", drawn("neighbour")).alias("near")))
+        # Looking two links ahead collapses a star in one pass, where looking one ahead would only halve it.
+        leader = F.when(drawn("near") < drawn("far"), F.col("near")).otherwise(F.col("far"))
+        merges.append(store(best.join(best.toDF("near", "far"), "near").select("node", leader.alias("leader"))))
+        links, earlier = store(_contract(links, merges[-1])), links
+        release(earlier, best)
+        n_links = links.count()
 
     roots = merges.pop()
     for merge in reversed(merges):
         followed = merge.join(roots.toDF("leader", "root"), "leader", "left")
         roots = followed.select("node", F.coalesce("root", "leader").alias("leader"))
-    roots = materialize(roots) if merges else roots
-    components = materialize(roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size")))
-    return roots.join(components, "leader").drop("leader")
-
-
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """Each node's `leader`: its neighbour with the lowest ticket, or that one's own such neighbour if lower still.
-
-    Looking two links ahead collapses a star in one pass, where looking one ahead would only halve it.
-    """
-
-    def drawn(node: str) -> Column:
-        return ticket(node, seed, "contraction")
-
-    best = materialize(both_ways(links).groupBy("node").agg(F.min_by("neighbour", drawn("neighbour")).alias("near")))
-    leader = F.when(drawn("near") < drawn("far"), F.col("near")).otherwise(F.col("far"))
-    return best.join(best.toDF("near", "far"), "near").select("node", leader.alias("leader"))
+    roots = store(roots) if merges else roots
+    components = store(roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size")))
+    return roots.join(components, "leader").drop("leader").coalesce(n_tasks)
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
