@@ -28,8 +28,8 @@ _CLASSES = 127
 def edit_distances(matches: Iterable, length) -> Iterator:
     """After each character of a text, the fewest edits that turn a pattern into some substring that ends there.
 
-    `matches` has for each character the bits of the pattern's places that equal it. The same steps serve for one pattern
-    of any `length` in Python's integers, and for many patterns at once in arrays of unsigned 64-bit integers.
+    `matches` has for each character the bits of the pattern's places that equal it. The same steps serve for one
+    pattern of any `length` in Python's integers, and for many patterns at once in arrays of unsigned 64-bit integers.
     """
     top, score = length - 1, length
     every_place = ((1 << top) - 1) << 1 | 1

@@ -81,7 +81,7 @@ def link_similar(
     by_set = sketches.where(F.col("n_shingles") > 0).groupBy("digest")
     classes = materialize(by_set.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
 
-    suspects = materialize(_suspects(sketches.join(classes, "doc_id", "semi"), settings))
+    suspects = materialize(_suspects(sketches.join(classes, "doc_id", "semi"), settings)).hint("shuffle_hash")
     sets = materialize(_shingled(texts.join(suspects, "doc_id", "semi"), width, lambda size: size))
     members = materialize(_blocks(sets, settings).join(classes.drop("digest"), "doc_id"))
     found = (_search_all if count_links else _search_until_connected)(members, sets, settings)

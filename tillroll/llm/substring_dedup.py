@@ -58,7 +58,7 @@ def remove_repeats(
             yield as_batch([(key, len(text), *_without(text, spans or ())) for key, text, spans in rows], result)
 
     by_document = spans.groupBy("doc_id").agg(F.collect_list(F.array("start", "length")).alias("spans"))
-    return texts.join(by_document, "doc_id", "left").mapInArrow(cut_out, _RESULT)
+    return texts.join(by_document.hint("shuffle_hash"), "doc_id", "left").mapInArrow(cut_out, _RESULT)
 
 
 @stored_result
@@ -176,7 +176,7 @@ def _with_content(passages: DataFrame, texts: DataFrame) -> DataFrame:
 
     by_document = passages.groupBy("doc_id").agg(F.collect_list(F.struct(*passages.columns)).alias("wanted"))
     schema = passages.withColumn("content", F.lit(None).cast("binary")).schema
-    return texts.join(by_document, "doc_id").mapInArrow(fetch, schema)
+    return texts.join(by_document.hint("shuffle_hash"), "doc_id").mapInArrow(fetch, schema)
 
 
 def _repeats_in_shard(batches: Iterable[pa.RecordBatch], min_bytes: int, space: SpillSpace) -> Iterator[pa.RecordBatch]:

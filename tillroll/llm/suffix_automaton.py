@@ -26,7 +26,7 @@ class SuffixAutomaton:
                 state = self.link[state]
 
     def matching_statistics(self, words: Iterable[Hashable], at_least: int = 1) -> Iterator[tuple[int, int, int]]:
-        """Wherever an accepted run of `at_least` words ends: the offset, and the longest such run's length and state."""
+        """Wherever an accepted run of `at_least` words ends: the offset, and the longest run's length and state."""
         following, link, longest, known = self._next, self.link, self.longest, self._next[0]
         state = length = 0
         for end, word in enumerate(words, 1):
