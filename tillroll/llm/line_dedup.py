@@ -16,6 +16,7 @@ WORD = r"[\p{javaLetterOrDigit}\p{M}]+"
 # A line is named by its place, which also orders it: struct<doc_id, line_no>.
 _IDENTITY = ["simhash", "digest"]
 _MEMBERS_PER_TASK = 1000
+_BOTH_HALVES = 2**32 + 1
 
 
 def remove_similar_lines(
@@ -70,11 +71,14 @@ def fingerprint_lines(texts: DataFrame, min_chars: int) -> DataFrame:
         "doc_id", "line_no", F.size("words").alias("n_words"), F.xxhash64("words").alias("digest"), "words"
     )
     hashed = described.withColumn("word", F.explode(F.array_distinct("words"))).withColumn("hash", F.xxhash64("word"))
-    sums = (F.expr(f"sum(shiftrightunsigned(hash, {bit}) & {2**32 + 1}L) AS ones_{bit}") for bit in range(32))
+    sums = (F.expr(f"sum(shiftrightunsigned(hash, {bit}) & {_BOTH_HALVES}) AS ones_{bit}") for bit in range(32))
     counted = hashed.groupBy("doc_id", "line_no", "n_words", "digest").agg(F.count("*").alias("n"), *sums)
-    ones = [f"(ones_{bit} & {2**32 - 1}L)" for bit in range(32)] + [f"shiftright(ones_{bit}, 32)" for bit in range(32)]
-    simhash = F.expr(" | ".join(f"shiftleft(bigint(2 * {count} > n), {bit})" for bit, count in enumerate(ones)))
-    return counted.select(F.struct("doc_id", "line_no").alias("line"), "n_words", "digest", simhash.alias("simhash"))
+    # With this added, a count reaches bit 30 just if it is a majority. Comparing all 64 counts one by one would make
+    # the generated method too long for the JVM to compile.
+    biased = counted.withColumn("bias", F.expr(f"({2**30 - 1} - n div 2) * {_BOTH_HALVES}"))
+    majorities = (f"shiftleft(shiftright(ones_{bit} + bias, 30) & {_BOTH_HALVES}, {bit})" for bit in range(32))
+    simhash = F.expr(" | ".join(majorities)).alias("simhash")
+    return biased.select(F.struct("doc_id", "line_no").alias("line"), "n_words", "digest", simhash)
 
 
 @stored_result
