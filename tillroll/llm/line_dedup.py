@@ -16,6 +16,7 @@ WORD = r"[\p{javaLetterOrDigit}\p{M}]+"
 # A line is named by its place, which also orders it: struct<doc_id, line_no>.
 _IDENTITY = ["simhash", "digest"]
 _MEMBERS_PER_TASK = 1000
+_SIGHTINGS_OF_A_CROWD = 4
 _BOTH_HALVES = 2**32 + 1
 
 
@@ -26,7 +27,7 @@ def remove_similar_lines(
     n_blocks: int = 5,
     sure_distance: int = 3,
     max_distance: int = 8,
-    crowd_size: int = 8,
+    crowd_size: int = 32,
 ) -> DataFrame:
     """Of each connected group of similar lines, keep only the first, by `doc_id` and then by position.
 
@@ -38,8 +39,8 @@ def remove_similar_lines(
 
     The 64-bit SimHash is cut into `n_blocks`. Lines meet if they agree in all but `sure_distance` of them, as they must
     if no more bits than that differ, and are then compared if at most `max_distance` bits differ. More blocks keep
-    more unrelated lines apart: take 6 beyond a billion lines. A bucket with more than `crowd_size` lines is not paired
-    up, which does not change the result.
+    more unrelated lines apart: take 6 beyond a billion lines. A bucket with more than about `crowd_size` lines is not
+    paired up, which does not change the result.
 
     Lines whose normal form has under `min_chars` characters, blank ones among them, always stay. A null text is
     empty, and so is a text that loses all its lines. Rows without an id are left out, and rows that share one are one
@@ -103,11 +104,14 @@ class _Linker:
     def components(self, lines: DataFrame) -> DataFrame:
         """Small buckets are paired up. A crowded one is first compared with its commonest line only, which connects
         most of a flood of near copies; what is then outside its largest component is compared with all of it."""
-        members = self._in_buckets(lines)
-        few, crowd = (members.where((F.col("size") > self._crowd_size) == crowded) for crowded in (False, True))
+        keyed, crowded = self._in_buckets(lines), materialize(self._crowded_buckets(lines))
+        crowd = materialize(keyed.join(crowded, "bucket"))
         commonest = F.max(F.struct("copies", "line", "simhash", "n_words")).alias("leader")
         leaders = materialize(crowd.groupBy("bucket").agg(commonest).select("bucket", "leader.*"))
-        links = self._verified(self._near(few, few, ["bucket"]).unionByName(self._near(crowd, leaders, ["bucket"])))
+        # Under another key the pairing has its own shuffle, which leaves Spark free to split the crowds before it.
+        few = keyed.join(crowded, "bucket", "anti").withColumn("bucket", F.bitwise_not("bucket"))
+        paired = self._near(few, few, ["bucket"], F.col("a.line") < F.col("b.line"))
+        links = self._verified(paired.unionByName(self._near(crowd, leaders, ["bucket"])))
         components = connected_components(links)
         if leaders.isEmpty():
             return components
@@ -121,11 +125,15 @@ class _Linker:
         return components if more.isEmpty() else connected_components(links.unionByName(more))
 
     def _in_buckets(self, lines: DataFrame) -> DataFrame:
-        """Each line once for each `bucket` that it shares with another, with the bucket's `size`."""
+        """Each line once for each choice of blocks, whose values are its `bucket`."""
         keys = (F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in self._masks)
-        keyed = lines.select("line", "simhash", "n_words", "copies", F.explode(F.array(*keys)).alias("bucket"))
-        sizes = materialize(keyed.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1))
-        return materialize(keyed.join(sizes, "bucket"))
+        return lines.select("line", "simhash", "n_words", "copies", F.explode(F.array(*keys)).alias("bucket"))
+
+    def _crowded_buckets(self, lines: DataFrame) -> DataFrame:
+        """Those whose estimated `size` is over the limit. The estimate picks a bucket's plan, and never its links."""
+        one_in = max(1, self._crowd_size // _SIGHTINGS_OF_A_CROWD)
+        sighted = self._in_buckets(lines.where(F.pmod("digest", F.lit(one_in)) == 0)).groupBy("bucket")
+        return sighted.agg((F.count("*") * one_in).alias("size")).where(F.col("size") > self._crowd_size)
 
     def _near(self, left: DataFrame, right: DataFrame, keys: list[str], *conditions: Column) -> DataFrame:
         """The pairs `a` < `b` with equal keys whose SimHashes and lengths are close enough."""
