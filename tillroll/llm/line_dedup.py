@@ -56,8 +56,8 @@ def remove_similar_lines(
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "surplus")
     text = F.coalesce(F.array_join(F.transform(staying, lambda line_no: lines[line_no]), "\n"), "text")
     counts = {"n_lines": F.size(lines).cast("long"), "n_removed": F.zeroifnull(F.array_size("surplus")).cast("long")}
-    rebuilt = with_columns_once(_with_lines(texts.join(surplus, "doc_id", "left")), {"text": text, **counts})
-    return rebuilt.select("doc_id", "text", *counts)
+    marked = _with_lines(texts.join(surplus.hint("shuffle_hash"), "doc_id", "left"))
+    return with_columns_once(marked, {"text": text, **counts}).select("doc_id", "text", *counts)
 
 
 def fingerprint_lines(texts: DataFrame, min_chars: int) -> DataFrame:
@@ -111,7 +111,9 @@ class _Linker:
         # Under another key the pairing has its own shuffle, which leaves Spark free to split the crowds before it.
         few = keyed.join(crowded, "bucket", "anti").withColumn("bucket", F.bitwise_not("bucket"))
         paired = self._near(few, few, ["bucket"], F.col("a.line") < F.col("b.line"))
-        links = self._verified(paired.unionByName(self._near(crowd, leaders, ["bucket"])))
+        pairs = materialize(paired.unionByName(self._near(crowd, leaders, ["bucket"])).distinct())
+        spelled = materialize(self._spelled(crowd.select("line").union(pairs.select(F.explode(F.array("a", "b"))))))
+        links = self._verified(pairs, spelled)
         components = connected_components(links)
         if leaders.isEmpty():
             return components
@@ -121,7 +123,7 @@ class _Linker:
         outsiders = crowd.where(~F.col("settled")).withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         everyone = crowd.withColumn("salt", F.pmod(F.xxhash64("line"), n_salts))
         apart = (F.col("a.component") < F.col("b.component")) | F.col("b.settled")
-        more = self._verified(self._near(outsiders, everyone, ["bucket", "salt"], apart))
+        more = self._verified(self._near(outsiders, everyone, ["bucket", "salt"], apart).distinct(), spelled)
         return components if more.isEmpty() else connected_components(links.unionByName(more))
 
     def _in_buckets(self, lines: DataFrame) -> DataFrame:
@@ -144,16 +146,16 @@ class _Linker:
         pairs = left.alias("a").join(right.alias("b"), [*same_keys, close, alike, different, *conditions])
         return pairs.select(F.least("a.line", "b.line").alias("a"), F.greatest("a.line", "b.line").alias("b"))
 
-    def _verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs whose edit similarity is high enough. Only their lines are fetched from the documents."""
-        pairs = materialize(pairs.distinct())
-        if pairs.isEmpty():
-            return pairs
-        places = pairs.select(F.inline(F.array("a", "b")))
-        wanted = places.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
-        fetched = _with_lines(self._texts.join(wanted, "doc_id")).withColumn("line_no", F.explode("wanted"))
+    def _spelled(self, lines: DataFrame) -> DataFrame:
+        """The `spelling` of each distinct `line`. The documents stream past the wanted lines, and are not sorted."""
+        wanted = lines.select("line.*").groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
+        found = self._texts.join(wanted.hint("shuffle_hash"), "doc_id")
         spelling = _one_character_per_word(_words(F.col("lines")[F.col("line_no")]))
-        spelled = materialize(fetched.select(F.struct("doc_id", "line_no").alias("line"), spelling.alias("spelling")))
+        each = _with_lines(found).withColumn("line_no", F.explode("wanted"))
+        return each.select(F.struct("doc_id", "line_no").alias("line"), spelling.alias("spelling"))
+
+    def _verified(self, pairs: DataFrame, spelled: DataFrame) -> DataFrame:
+        """The pairs whose edit similarity is high enough."""
         both = pairs.join(spelled.toDF("a", "one"), "a").join(spelled.toDF("b", "other"), "b")
         budget = f"int(bigint(greatest(length(one), length(other))) * {100 - self._min_percent} div 100)"
         return materialize(both.where(f"levenshtein(one, other, {budget}) >= 0").select("a", "b"))
