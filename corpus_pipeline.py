@@ -17,13 +17,14 @@ from tillroll.llm.quality_rules import judge_quality
 from tillroll.llm.queries import VOCABULARY
 from tillroll.llm.tables import one_per_id, read_corpus_table
 from tillroll.llm.tokenizing import tokenizer_file
-from tillroll.sources.scratch import release, stored_result
+from tillroll.sources.scratch import materialize, release, stored_result
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the base rules and are ordinary for their language and source."""
     docs = one_per_id(docs, "doc_id", "text")
-    return _without(docs, judge_quality(docs).where(~F.col("kept")))
+    # Too many documents are rejected for a broadcast. The texts stream past their ids, and are not sorted.
+    return _without(docs, judge_quality(docs).where(~F.col("kept")).hint("shuffle_hash"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the first document of each group that is linked by sharing 80% of their five-word shingles."""
     docs = one_per_id(docs, "doc_id", "text")
     groups = link_similar(docs, width=5, min_percent=80, count_links=False)
-    return _without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+    return _without(docs, materialize(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
