@@ -119,6 +119,8 @@ class _Run:
         count = ahead[:, 0].searchsorted(reach, "right")
         self._taken += count
         self.head = int(ahead[count, 0]) if count < len(ahead) else None
+        if self.head is None and isinstance(self.rows, _StoredRows):
+            self.rows.discard()
         return ahead[:count]
 
 
@@ -133,3 +135,6 @@ class _StoredRows:
         with self._store.open_input_file(self._path) as file:
             content = file.read_at((end - start) * 8 * self._width, start * 8 * self._width)
         return np.frombuffer(content, np.int64).reshape(-1, self._width)
+
+    def discard(self) -> None:
+        self._store.delete_file(self._path)

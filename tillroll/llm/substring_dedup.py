@@ -10,6 +10,8 @@ An anchor that still has very many passages is split: they are cut again under l
 
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +29,17 @@ from tillroll.sources.scratch import materialize, release, scratch_path, stored_
 _SPAN = "doc_id long, start long, length long"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, length: long>>, kept binary"
 _PORTION_BYTES = 2**22
+_BYTES_WORTH_A_TASK = 2**18
 _WINDOWS_AT_ONCE = 2**17
 _HASH_BASE = 0x9E3779B97F4A7C15
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 400, memory_bytes: int = 2**25, max_passages_per_anchor: int = 2000
+    docs: DataFrame,
+    min_bytes: int = 400,
+    shard_bytes: int = 2**21,
+    memory_bytes: int = 2**24,
+    max_passages_per_anchor: int = 2000,
 ) -> DataFrame:
     """Remove each byte of a `text` that lies in a string of `min_bytes` bytes which also starts anywhere else.
 
@@ -40,16 +47,17 @@ def remove_repeats(
     also overlapping ones and those within one document. No string runs from one document into another. Cuts fall
     between bytes, so `kept` need not be valid UTF-8.
 
-    `memory_bytes` is what each of a task's few queues may hold before it spills to the shared folder, and an anchor
-    with more than `max_passages_per_anchor` is split. Neither changes the result.
+    A task sorts shards of about `shard_bytes` one after another. Their tuples take 24 times that, of which each queue
+    holds `memory_bytes` and spills the rest to the shared folder. An anchor with more than `max_passages_per_anchor`
+    is split. None of these changes the result.
 
     A null text is empty, and a text shorter than `min_bytes` stays whole. Rows without an id are left out, and rows
     that share one are one document (see `texts_by_id`). Other columns are ignored.
     """
-    if min_bytes < 1 or max_passages_per_anchor < 1:
-        raise ValueError("min_bytes and max_passages_per_anchor must be positive")
+    if min(min_bytes, shard_bytes, memory_bytes, max_passages_per_anchor) < 1:
+        raise ValueError("all sizes must be positive")
     texts = texts_by_id(docs).select("doc_id", F.col("text").cast("binary").alias("content"))
-    spans = _repeated_spans(texts, min_bytes, memory_bytes, max_passages_per_anchor)
+    spans = _repeated_spans(texts, min_bytes, shard_bytes, memory_bytes, max_passages_per_anchor)
     result = arrow_schema(_RESULT)
 
     def cut_out(batches):
@@ -62,13 +70,17 @@ def remove_repeats(
 
 
 @stored_result
-def _repeated_spans(texts: DataFrame, min_bytes: int, memory_bytes: int, max_passages: int) -> DataFrame:
+def _repeated_spans(
+    texts: DataFrame, min_bytes: int, shard_bytes: int, memory_bytes: int, max_passages: int
+) -> DataFrame:
     """Spans, which may overlap, that together cover all repeated windows."""
     folder = scratch_path(texts.sparkSession, "spill")
+    most_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def sort_shard(batches):
-        with SpillSpace(folder, memory_bytes) as space:
-            yield from _repeats_in_shard(batches, min_bytes, space)
+    def sort_shards(batches):
+        for _, shard in groupby(_with_shard_numbers(batches, shard_bytes), itemgetter(0)):
+            with SpillSpace(folder, memory_bytes) as space:
+                yield from _repeats_in_shard(map(itemgetter(1), shard), min_bytes, space)
 
     # A window has `choices` substrings to take its anchor from. With a single one, only equal windows share an anchor.
     pieces, choices, found = texts.withColumn("start", F.lit(0).cast("long")), max(1, min_bytes * 16 // 25), []
@@ -84,11 +96,14 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, memory_bytes: int, max_pas
         undecided = materialize(anchors.where(F.col("fewest") == 1).select("anchor", crowded.alias("crowded")))
         wanted = distinct.join(undecided, "anchor").select("first.*", "anchor", "crowded")
         fetched = materialize(_with_content(wanted, texts))
-        found.append(fetched.where(~F.col("crowded")).repartition("anchor").mapInArrow(sort_shard, _SPAN))
-
-        pieces, choices = fetched.where("crowded"), max(1, choices // 16)
-        if undecided.where("crowded").isEmpty():
+        size, n_crowded = fetched.agg(F.zeroifnull(F.sum("length")), F.count_if("crowded")).first()
+        # Sorting costs far more per byte than adaptive execution assumes when it merges partitions.
+        n_tasks = min(1 + size // _BYTES_WORTH_A_TASK, most_tasks)
+        sharded = fetched.where(~F.col("crowded")).repartition(n_tasks, "anchor")
+        found.append(sharded.sortWithinPartitions("anchor").mapInArrow(sort_shards, _SPAN))
+        if not n_crowded:
             return reduce(DataFrame.unionByName, found)
+        pieces, choices = fetched.where("crowded"), max(1, choices // 16)
 
 
 def _passages_that_share_anchors(pieces: DataFrame, min_bytes: int, choices: int) -> DataFrame:
@@ -179,6 +194,19 @@ def _with_content(passages: DataFrame, texts: DataFrame) -> DataFrame:
     return texts.join(by_document.hint("shuffle_hash"), "doc_id").mapInArrow(fetch, schema)
 
 
+def _with_shard_numbers(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Number passages that are sorted by anchor. A full shard ends where its last anchor does."""
+    number, size, last_anchor = 0, 0, None
+    for batch in in_portions(batches, "content", 1 + shard_bytes // 16):
+        anchors = batch["anchor"].to_numpy()
+        if size >= shard_bytes and anchors[-1] != last_anchor:
+            border = anchors.searchsorted(last_anchor, "right")
+            yield number, batch[:border]
+            number, size, batch = number + 1, 0, batch[border:]
+        yield number, batch
+        size, last_anchor = size + pc.sum(batch["length"]).as_py(), anchors[-1]
+
+
 def _repeats_in_shard(batches: Iterable[pa.RecordBatch], min_bytes: int, space: SpillSpace) -> Iterator[pa.RecordBatch]:
     """Sort the suffixes of all passages, each closed by a symbol that no byte has, and report the repeated windows."""
     places = [np.empty((0, 3), np.int64)]
