@@ -1,18 +1,32 @@
 """Builders of small tables, and comparison of results."""
 
 import math
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillroll.schemas import INPUT_TABLES
 
+# The query whose rows each report view has.
+VIEW_QUERIES = {
+    "v_kpis_summary": "kpi_summary",
+    "v_ca_monthly": "revenue_monthly_yoy",
+    "v_ca_daily": "revenue_daily",
+    "v_top_products": "product_ranking",
+    "v_rfm_current": "rfm_current",
+    "v_cohort_retention": "cohort_retention",
+    "v_ltv_cohort": "cohort_ltv",
+    "v_customer_type_monthly": "customer_type_monthly",
+}
+
 
 def duckdb_over(data_dir):
     connection = duckdb.connect()
@@ -75,6 +89,19 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans(check=None):
+    """List the physical plan of everything that is written inside the block, or else pass each one to `check`."""
+    plans = []
+
+    def recording(writer, rows, set_up=DataFrameWriter.__init__):
+        (check or plans.append)(physical_plan(rows))
+        set_up(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", recording):
+        yield plans
+
+
 def assert_same_rows(actual, expected):
     """Equal in any order. Doubles may differ in their last digits; everything else must match exactly."""
 
