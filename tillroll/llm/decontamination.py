@@ -45,6 +45,15 @@ def find_leaks(
     return reduce(DataFrame.unionByName, found).groupBy("doc_id", "item_id").agg(F.min("distance").alias("distance"))
 
 
+def with_single_lines(items: DataFrame, min_chars: int = 50) -> DataFrame:
+    """The items, and each of their lines that has `min_chars` as one more item under the same id.
+
+    This finds what is left of an item in a corpus from which repeated lines have been removed.
+    """
+    lines = items.select("item_id", F.explode(F.split("text", "\n")).alias("text"))
+    return items.select("item_id", "text").union(lines.where(F.length("text") >= min_chars))
+
+
 def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """Per row of `docs`: `doc_id`, whether it is `contaminated`, the sorted `item_ids` and the `min_distance`."""
     by_document = leaks.groupBy(F.col("doc_id").alias("leaking")).agg(
