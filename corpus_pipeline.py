@@ -9,7 +9,7 @@ table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.decontamination import find_leaks
+from tillroll.llm.decontamination import find_leaks, with_single_lines
 from tillroll.llm.jaccard_join import link_similar
 from tillroll.llm.line_dedup import remove_similar_lines
 from tillroll.llm.packing import pack_along_curve
@@ -45,9 +45,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold no item of the benchmark."""
+    """Keep the documents that hold no item of the benchmark, nor a long line of one."""
     docs = one_per_id(docs, "doc_id", "text")
-    return _without(docs, find_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark")))
+    return _without(docs, find_leaks(docs, with_single_lines(read_corpus_table(spark, sf_dir, "benchmark"))))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
