@@ -1,14 +1,14 @@
 """Each model must beat a plain baseline on the period that it never saw, and must not depend on that period."""
 
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, duckdb_over, fact_of, sale, tuples
-from tillroll.models import clusters, customers, forecast, recommendations
+from tillroll.models import categories, clusters, customers, forecast, recommendations
 from tillroll.queries import predictions
 from tillroll.queries.catalog import equivalent_sql
 from tillroll.sources.tables import read_fact, read_products
@@ -127,8 +127,43 @@ def test_a_customer_who_owns_the_popular_products_is_offered_the_rest(spread, mo
     assert sorted(tuples(offers)) == [("7001", position, 24 + position) for position in range(1, 11)]
 
 
-def test_categories_are_learned_from_descriptions(spark, data_dir):
-    found = predictions.classify_product_category(spark, data_dir).toPandas()
+def test_the_confidence_threshold_is_the_one_that_foretells_earlier_purchases(spark):
+    """One basket in fifteen with product 1 also has product 2, which those who own product 1 go on to buy."""
+    lines = [sale("2024-01-01", customer=str(n), product=1, invoice=str(n)) for n in range(50)]
+    lines += [sale("2024-01-01", customer=str(n), product=2, invoice=str(n)) for n in range(4)]
+    lines += [sale("2024-01-01", customer=f"other {n}", product=3) for n in range(9)]
+    lines += [sale("2024-12-01", customer=str(n), product=2) for n in range(10, 20)]
+    lines += [sale("2025-01-01", customer=str(n), product=3) for n in range(50)]
+    assert recommendations.choose_confidence(fact_of(spark, lines), date(2025, 1, 1), n_products=1) == 0.05
+
+
+def test_the_season_is_learned_from_all_earlier_years(spark, small_dir):
+    """The shop takes three times as much around each June, except in the latest year."""
+    days = [date(2020, 1, 1) + timedelta(offset) for offset in range(1978)]
+    in_season = {day for day in days if day.year < 2024 and (5, 20) < (day.month, day.day) < (7, 10)}
+    fact = fact_of(spark, [sale(day, quantity=3 if day in in_season else 1) for day in days])
+    expected = forecast.forecast_revenue(fact, read_products(spark, small_dir), date(2025, 6, 1))
+    assert [revenue for revenue, in tuples(expected, "forecast_revenue")] == pytest.approx([30] * 28)
+
+
+def test_every_one_of_a_hundred_thousand_words_tells_in_any_case(spark):
+    number, is_train = F.col("id") % 100_000, F.col("id") < 100_000
+    products = spark.range(200_000).select(
+        F.col("id").alias("product_id"),
+        F.concat(F.when(is_train, "gift word").otherwise("GIFT Word"), number).alias("description"),
+        (number % 7).cast("string").alias("category"),
+        F.when(is_train, "2023-12-31 23:59:59").otherwise("2024-01-01").cast("timestamp_ntz").alias("created_at"),
+    )
+    found = categories.classify_products(products, datetime(2024, 1, 1))
+    right = found.where("predicted_category = category").groupBy("split").count()
+    assert_same_rows(right, [("test", 100_000), ("train", 100_000)])
+
+
+def test_categories_are_learned_from_descriptions(spark, data_dir, duck):
+    rows = predictions.classify_product_category(spark, data_dir)
+    early = "SELECT product_id FROM dim_product WHERE category IS NOT NULL AND created_at < '2024-01-01'"
+    assert_matches_sql(rows.where("split = 'train'").select("product_id"), duck, early)
+    found = rows.toPandas()
     train, test = found[found.split == "train"], found[found.split == "test"]
     assert set(found.predicted_category) <= set(train.category)
     assert ((found.split == "unlabelled") == found.category.isna()).all()

@@ -1,39 +1,60 @@
-"""Learning product categories from the words of descriptions that staff have labelled."""
+"""Learning product categories from the words of descriptions that staff have labelled.
+
+The model is a table of counts per word and category, and products are scored by joining their words to it. So it
+knows every word, however many there are, and is never held on one machine.
+"""
 
 from datetime import datetime
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import wall_clock
+from tillroll.sources.scratch import materialize, stored_result
 
-# The model holds one weight per category and word, so this bounds its size.
-MAX_WORDS = 2**16
-
-# Present in every product, so that the vocabulary is never empty. It cannot be a word of a description.
-_ANY_PRODUCT = "*"
+# Logarithms are kept in whole millionths, so that their sums do not depend on the order of the rows.
+_LOG_UNITS = 1_000_000
 
 
+@stored_result
 def classify_products(products: DataFrame, trained_before: datetime) -> DataFrame:
     """Each product's `predicted_category` by naive Bayes, and its `split`.
 
+    The choice is among the categories in which some word of the description has been seen. Without such a word, it is
+    the commonest category.
+
     Labelled products stored before `trained_before` are `train`. The other labelled ones are `test`, and show how
     well the model does on new products. The rest are `unlabelled`.
     """
     early = F.col("created_at") < wall_clock(trained_before)
     split = F.when(F.isnull("category"), "unlabelled").when(early, "train").otherwise("test")
-    words = F.regexp_extract_all(F.upper(F.coalesce("description", F.lit(""))), F.lit(r"([\p{L}\p{N}]+)"))
-    distinct_words = F.array_union(words, F.lit([_ANY_PRODUCT]))
-    examples = products.select("product_id", split.alias("split"), "category", distinct_words.alias("words"))
-    train = examples.where(F.col("split") == "train")
-    if train.isEmpty():
-        return examples.drop("words").withColumn("predicted_category", F.lit(None).cast("string"))
-
-    labels = StringIndexer(inputCol="category", outputCol="label").fit(train)
-    vocabulary = CountVectorizer(inputCol="words", outputCol="features", vocabSize=MAX_WORDS).fit(train)
-    model = NaiveBayes().fit(vocabulary.transform(labels.transform(train)))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels)
-    predicted = names.transform(model.transform(vocabulary.transform(examples)))
-    return predicted.select("product_id", "split", "category", "predicted_category")
+    words = F.array_distinct(F.regexp_extract_all(F.upper("description"), F.lit(r"([\p{L}\p{N}]+)")))
+    word = F.explode(words).alias("word")
+
+    train = products.where(split == "train")
+    counts = materialize(train.select("category", word).groupBy("word", "category").count())
+    sizes = F.count("*").alias("n_products"), F.sum(F.array_size(words)).alias("n_words")
+    categories = materialize(train.groupBy("category").agg(*sizes))
+    vocabulary = materialize(counts.select("word").distinct())
+
+    known = materialize(products.select("product_id", word).join(vocabulary, "word", "semi"))
+    evidence = known.join(counts, "word").groupBy("product_id", "category")
+    scored = (
+        evidence.agg(F.sum(_log(F.col("count") + 1)).alias("evidence"))
+        .join(known.groupBy("product_id").agg(F.count("*").alias("n_known")), "product_id")
+        .join(categories, "category")
+    )
+    per_word = _log(F.col("n_words") + vocabulary.count())
+    score = _log(F.col("n_products")) + F.col("evidence") - F.col("n_known") * per_word
+    chosen = scored.groupBy("product_id").agg(_category_with_most(score).alias("likeliest"))
+    predicted = F.coalesce("likeliest", categories.agg(_category_with_most(F.col("n_products"))).scalar())
+    labelled = products.join(chosen, "product_id", "left")
+    return labelled.select("product_id", split.alias("split"), "category", predicted.alias("predicted_category"))
+
+
+def _log(count: Column) -> Column:
+    return F.floor(F.log(count) * _LOG_UNITS)
+
+
+def _category_with_most(value: Column) -> Column:
+    return F.min_by("category", F.struct(-value, "category"))

@@ -1,4 +1,4 @@
-"""Forecasting daily revenue per category from its weekday pattern, the shop's current level and last year's season.
+"""Forecasting daily revenue per category from its weekday pattern, the shop's current level and the season.
 
 All parts are medians, since one wholesale order or sales event would drag a mean far off.
 """
@@ -16,50 +16,61 @@ from tillroll.sources.scratch import materialize
 
 # Whole weeks, so that weekdays line up.
 _WEEK = 7
-_YEAR = 52 * _WEEK
 _LEVEL_DAYS = 8 * _WEEK
+_DAYS_PER_YEAR = 365.2425
 
 
 def forecast_revenue(fact: DataFrame, products: DataFrame, start: date, days: int = 28) -> DataFrame:
-    """Per category and day from `start`, the `forecast_revenue`, which is learned from earlier sales only.
+    """Per category and day from `start`, the `forecast_revenue`, which is learned from all earlier sales.
 
     For judging it, `actual_revenue` is what followed and `naive_revenue` repeats the last week before `start`.
     """
     end = start + timedelta(days=days - 1)
     sales = with_category(valid_sales(fact).where(F.col("date_id") <= end), products)
     totals = materialize(sales.groupBy("category", "date_id").agg(line_total().alias("revenue")))
-    first_day = F.greatest(F.min("date_id"), F.lit(start - timedelta(days=_YEAR + _LEVEL_DAYS))).alias("first_day")
     calendar = (
         totals.where(F.col("date_id") < start)
         .groupBy("category")
-        .agg(first_day)
+        .agg(F.min("date_id").alias("first_day"))
         .select("category", F.explode(periods_between(F.col("first_day"), F.lit(end), "day")).alias("date_id"))
     )
     series = join_null_safe(calendar, totals, ["category", "date_id"], "left").withColumns(
         {"revenue": or_zero("revenue"), "day": F.datediff("date_id", F.lit(start)), "weekday": F.weekday("date_id")}
     )
+    day, revenue = F.col("day"), F.col("revenue")
+    levels = materialize(_shop_levels(series.where(day < 0)))
 
-    def during(first: int, last: int):
-        return F.when(F.col("day").between(first, last), F.col("revenue"))
-
+    # Dividing by the shop's level at the time makes the days of all years comparable.
     same_weekday = Window.partitionBy("category", "weekday")
-    usual = F.greatest(F.median(during(-_YEAR, -1)).over(same_weekday), F.lit(0.0))
-    return series.select(
+    usual = F.greatest(F.median(ratio(revenue, "level_then")).over(same_weekday), F.lit(0.0))
+    forecast = series.join(levels, "day", "left").select(
         "category",
         "date_id",
-        F.col("revenue").alias("actual_revenue"),
-        or_zero(F.max(during(-_WEEK, -1)).over(same_weekday)).alias("naive_revenue"),
-        (usual * _expected_level(series, days)).alias("forecast_revenue"),
-    ).where(F.col("date_id") >= start)
+        revenue.alias("actual_revenue"),
+        or_zero(F.max(F.when(day.between(-_WEEK, -1), revenue)).over(same_weekday)).alias("naive_revenue"),
+        (usual * _expected_level(levels, days)).alias("forecast_revenue"),
+    )
+    return forecast.where(F.col("date_id") >= start)
+
 
+def _shop_levels(past: DataFrame) -> DataFrame:
+    """Per `day`, the whole shop's revenue as a `level` against that weekday's usual, and that of the weeks around."""
+    shop = past.groupBy("day", "weekday").agg(F.sum("revenue").alias("revenue"))
+    level = ratio("revenue", F.median("revenue").over(Window.partitionBy("weekday")))
+    weeks_around = Window.partitionBy(F.floor(F.col("day") / _LEVEL_DAYS))
+    return shop.select("day", level.alias("level")).withColumn("level_then", F.median("level").over(weeks_around))
 
-def _expected_level(series: DataFrame, days: int) -> float:
-    """How busy the coming days should be against usual ones: the recent level, changed as it changed a year before."""
-    day = F.col("day")
-    shop = series.where(day < 0).groupBy("day", "weekday").agg(F.sum("revenue").alias("revenue"))
-    usual = F.median(F.when(day >= -_YEAR, F.col("revenue"))).over(Window.partitionBy("weekday"))
-    spans = ((-_LEVEL_DAYS, 0), (-_YEAR - _LEVEL_DAYS, -_YEAR), (-_YEAR - _WEEK, -_YEAR + days + _WEEK))
-    medians = (F.median(F.when((day >= first) & (day < end), F.col("level"))) for first, end in spans)
-    recent, before_last_year, during_last_year = shop.withColumn("level", ratio("revenue", usual)).agg(*medians).first()
-    season = during_last_year / before_last_year if during_last_year and before_last_year else 1.0
-    return max((recent or 1.0) * season, 0.0)
+
+def _expected_level(levels: DataFrame, days: int) -> float:
+    """How busy the coming days should be: the recent level, changed as it changed at this time in earlier years."""
+    year = F.explode(F.sequence(F.lit(0), F.ceil(-F.col("day") / _DAYS_PER_YEAR))).alias("years_back")
+    offset = F.col("day") + _WEEK * F.round(F.col("years_back") * _DAYS_PER_YEAR / _WEEK)
+    years = levels.select("*", year).groupBy("years_back").agg(
+        F.median(F.when(offset.between(-_LEVEL_DAYS, -1), F.col("level"))).alias("before"),
+        F.median(F.when(offset.between(-_WEEK, days + _WEEK - 1), F.col("level"))).alias("during"),
+    )
+    now, was_open = F.col("years_back") == 0, (F.col("before") > 0) & (F.col("during") > 0)
+    recent, season = years.agg(
+        F.max(F.when(now, F.col("before"))), F.median(F.when(~now & was_open, ratio("during", "before")))
+    ).first()
+    return max((recent or 1.0) * (season or 1.0), 0.0)

@@ -1,8 +1,9 @@
 """Recommending products from what goes into baskets together, without scoring every product for every customer."""
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import whole_quotient
@@ -10,7 +11,7 @@ from tillroll.operators.baskets import Baskets, frequent_pairs
 from tillroll.operators.graph import both_ways
 from tillroll.operators.ordering import with_position
 from tillroll.operators.sales import purchases
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, stored_result
 
 _MIN_SHARED_BASKETS = 2
 # Counting this many extra baskets per product damps the confidence in rarely sold ones.
@@ -18,52 +19,79 @@ _PRIOR_BASKETS = 10
 # Confidence is kept in whole millionths, so that its sums do not depend on the order of the rows.
 _CONFIDENCE_UNITS = 1_000_000
 
+# The thresholds that are tried, and the days at the end of the history on which they are judged.
+CONFIDENCE_CHOICES = (0.02, 0.05, 0.1, 0.2)
+_TRIAL_DAYS = 180
+
 # A customer who owns most of the range is offered it in blocks of this many products, spread over tasks.
 _PRODUCTS_PER_BLOCK = 10_000
 
 _OFFER = ["customer_id", "product_id"]
+_LIST = ["customer_id", "threshold"]
 
 
-def recommend(fact: DataFrame, cutoff: date, n_products: int = 10, min_confidence: float = 0.1) -> DataFrame:
+@stored_result
+def recommend(fact: DataFrame, cutoff: date, n_products: int = 10, min_confidence: float | None = None) -> DataFrame:
     """For each customer known before `cutoff`, the best `n_products` that they had not bought, by `position`.
 
     The model is a set of association rules: a product's companions are all those found in at least `min_confidence`
-    of its baskets. Everything that a customer bought votes for its companions. Where that gives too few, the most
-    widely bought products follow.
+    of its baskets, by default as `choose_confidence` finds best. Everything that a customer bought votes for its
+    companions. Where that gives too few, the most widely bought products follow.
     """
-    history = purchases(fact).where(F.col("customer_id").isNotNull() & (F.col("date_id") < cutoff))
+    if min_confidence is None:
+        min_confidence = choose_confidence(fact, cutoff, n_products)
+    history = _purchases_before(fact, cutoff)
     owned = materialize(history.select(*_OFFER).distinct())
-    votes = owned.join(materialize(_companions(history, min_confidence)), "product_id")
+    return _offers(history, owned, [min_confidence], n_products).select("customer_id", "position", "product_id")
+
+
+def choose_confidence(fact: DataFrame, cutoff: date, n_products: int = 10) -> float:
+    """The threshold whose lists, learned half a year before `cutoff`, foretell the most purchases up to `cutoff`."""
+    earlier = _purchases_before(fact, cutoff - timedelta(days=_TRIAL_DAYS))
+    offers = _offers(earlier, materialize(earlier.select(*_OFFER).distinct()), CONFIDENCE_CHOICES, n_products)
+    hits = dict(offers.join(_purchases_before(fact, cutoff), _OFFER, "semi").groupBy("threshold").count().collect())
+    return max(CONFIDENCE_CHOICES, key=lambda threshold: (hits.get(threshold, 0), threshold))
+
+
+def _purchases_before(fact: DataFrame, day: date) -> DataFrame:
+    return purchases(fact).where(F.col("customer_id").isNotNull() & (F.col("date_id") < day))
+
+
+def _offers(history: DataFrame, owned: DataFrame, thresholds: Sequence[float], n_products: int) -> DataFrame:
+    """Each customer's list under each `threshold` of confidence."""
+    each_threshold = F.explode(F.lit(list(thresholds)))
+    rules = _companions(history).withColumn("threshold", each_threshold)
+    rules = materialize(rules.where(F.col("confidence") >= F.round(F.col("threshold") * _CONFIDENCE_UNITS)))
     # An owned product joins the votes as a row without confidence, which rules it out in the same shuffle.
     candidates = (
-        votes.select("customer_id", F.col("companion").alias("product_id"), "confidence")
-        .unionByName(owned, allowMissingColumns=True)
-        .groupBy(*_OFFER)
+        owned.join(rules, "product_id")
+        .select(*_LIST, F.col("companion").alias("product_id"), "confidence")
+        .unionByName(owned.withColumn("threshold", each_threshold), allowMissingColumns=True)
+        .groupBy(*_LIST, "product_id")
         .agg(F.sum("confidence").alias("score"), F.bool_and(F.isnotnull("confidence")).alias("is_new"))
     )
     related = materialize(_best_offers(candidates.where("is_new").drop("is_new"), n_products))
-    offers = related.drop("position").unionByName(_popular_fillers(owned, related, n_products))
-    return _best_offers(offers, n_products).select("customer_id", "position", "product_id")
+    fillers = _popular_fillers(owned, related, each_threshold, n_products)
+    return _best_offers(related.drop("position").unionByName(fillers), n_products)
 
 
 def _best_offers(offers: DataFrame, n: int) -> DataFrame:
-    # Spark keeps only the first n per customer in each task before it shuffles.
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    # Spark keeps only the first n per list in each task before it shuffles.
+    best_first = Window.partitionBy(*_LIST).orderBy(F.desc("score"), "product_id")
     return offers.withColumn("position", F.row_number().over(best_first)).where(F.col("position") <= n)
 
 
-def _companions(history: DataFrame, min_confidence: float) -> DataFrame:
+def _companions(history: DataFrame) -> DataFrame:
     baskets = Baskets.of(history)
     directed = both_ways(frequent_pairs(baskets, _MIN_SHARED_BASKETS).toDF("a", "b", "n_both"))
     confidence = whole_quotient(F.col("n_both") * _CONFIDENCE_UNITS, F.col("n_baskets") + _PRIOR_BASKETS)
     return (
         directed.join(baskets.products, F.col("node") == F.col("product_id"))
         .select("product_id", F.col("neighbour").alias("companion"), confidence.alias("confidence"))
-        .where(F.col("confidence") >= round(min_confidence * _CONFIDENCE_UNITS))
     )
 
 
-def _popular_fillers(owned: DataFrame, related: DataFrame, n_products: int) -> DataFrame:
+def _popular_fillers(owned: DataFrame, related: DataFrame, each_threshold: Column, n_products: int) -> DataFrame:
     """Enough popular products to fill every short list, scored below all related ones.
 
     Someone who owns m products is sure to find n others among the m + n most popular.
@@ -74,11 +102,13 @@ def _popular_fillers(owned: DataFrame, related: DataFrame, n_products: int) -> D
     wanted = owned.groupBy("customer_id").agg((F.count("*") + n_products).alias("last"))
     start, last = F.col("start"), F.col("last")
     return (
-        wanted.join(complete, "customer_id", "left_anti")
+        wanted.withColumn("threshold", each_threshold)
+        .join(complete, _LIST, "left_anti")
         .withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(_PRODUCTS_PER_BLOCK))))
         .repartition("customer_id", "start")
         .withColumn("position", F.explode(F.sequence(start, F.least(start + _PRODUCTS_PER_BLOCK - 1, last))))
         .join(popularity, "position")
-        .join(owned.union(related.select(*_OFFER)), _OFFER, "left_anti")
-        .select(*_OFFER, (-F.col("position")).alias("score"))
+        .join(owned, _OFFER, "left_anti")
+        .join(related, [*_LIST, "product_id"], "left_anti")
+        .select(*_LIST, "product_id", (-F.col("position")).alias("score"))
     )
