@@ -8,7 +8,7 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, fact_of, frame, sale, tuples
+from tests.support import assert_same_rows, fact_of, frame, physical_plan, sale, tuples, written_plans
 from tillroll.operators import graph
 from tillroll.operators.baskets import Baskets, frequent_itemsets, frequent_pairs
 from tillroll.operators.graph import connected_components, page_rank
@@ -34,32 +34,43 @@ def brute_force(size, min_baskets):
     return {subset: count + 1 for subset, count in counts.items() if count + 1 >= min_baskets}
 
 
-@pytest.mark.parametrize("min_baskets, max_ordinary_lines", [(2, 100), (5, 20), (2, 4), (5, 4), (5, 1)])
-def test_pair_counts_are_exact_whichever_baskets_count_as_bulk(spread, min_baskets, max_ordinary_lines):
+@pytest.mark.parametrize("min_baskets, lines_per_block", [(2, 100), (5, 20), (2, 4), (5, 4), (5, 1)])
+def test_pair_counts_are_exact_whatever_the_size_of_the_blocks(spread, min_baskets, lines_per_block):
     expected = [(*pair, count) for pair, count in brute_force(2, min_baskets).items()]
-    assert_same_rows(frequent_pairs(Baskets.of(sales_of(spread, BASKETS), max_ordinary_lines), min_baskets), expected)
+    assert_same_rows(frequent_pairs(Baskets.of(sales_of(spread, BASKETS), lines_per_block), min_baskets), expected)
 
 
 def test_pair_counts_are_exact_when_products_span_pieces_and_batches(spread, monkeypatch):
-    monkeypatch.setattr("tillroll.operators.baskets.BASKETS_PER_PIECE", 15)
+    monkeypatch.setattr("tillroll.operators.baskets.PARTNERS_PER_PIECE", 190)
     expected = [(*pair, count) for pair, count in brute_force(2, 5).items()]
     with session_settings(spread, {"spark.sql.execution.arrow.maxBytesPerBatch": "200"}):
         assert_same_rows(frequent_pairs(Baskets.of(sales_of(spread, BASKETS)), 5), expected)
 
 
-def test_bulk_baskets_count_for_products_that_span_pieces(spread, monkeypatch):
-    monkeypatch.setattr("tillroll.operators.baskets.BASKETS_PER_PIECE", 15)
+@pytest.mark.parametrize("probe_cost", [0, 0.15])
+def test_baskets_that_are_passed_over_count_for_products_that_span_pieces(spread, monkeypatch, probe_cost):
+    monkeypatch.setattr("tillroll.operators.baskets.PARTNERS_PER_PIECE", 190)
+    monkeypatch.setattr("tillroll.operators.baskets.PROBE_COST", probe_cost)
     expected = [(*pair, count) for pair, count in brute_force(2, 7).items()]
-    assert_same_rows(frequent_pairs(Baskets.of(sales_of(spread, BASKETS), max_ordinary_lines=10), 7), expected)
+    assert_same_rows(frequent_pairs(Baskets.of(sales_of(spread, BASKETS), lines_per_block=10), 7), expected)
 
 
 def test_itemset_counts_are_exact(spread):
     expected = [(list(subset), count) for size in (2, 3, 4) for subset, count in brute_force(size, 4).items()]
     assert any(len(subset) == 4 for subset, _ in expected)
-    baskets = Baskets.of(sales_of(spread, BASKETS), max_ordinary_lines=10)
+    baskets = Baskets.of(sales_of(spread, BASKETS), lines_per_block=10)
     assert_same_rows(frequent_itemsets(baskets, 4, max_size=4), expected)
 
 
+def test_many_large_baskets_are_tallied_and_none_is_probed(spark):
+    large = [set(_rng.sample(range(100, 400), 130)) for _ in range(40)]
+    with written_plans() as plans:
+        pairs = frequent_pairs(Baskets.of(sales_of(spark, large), lines_per_block=64), 5)
+    counts = Counter(pair for basket in large for pair in combinations(sorted(basket), 2))
+    assert sorted(tuples(pairs)) == sorted((*pair, count) for pair, count in counts.items() if count >= 5)
+    assert not any("LeftSemi" in plan for plan in [*plans, physical_plan(pairs)])
+
+
 def test_outsized_baskets_are_counted_without_being_paired_up(spark):
     """Pairing up these four invoices would give over three billion rows."""
     everything = range(40_000)

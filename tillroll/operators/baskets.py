@@ -1,9 +1,11 @@
 """Exact counts of the products that are ordered together.
 
-A basket's pairs never become rows. Each product is sent the rest of its baskets, and its partners are tallied
-in the task. That still costs the square of a basket's size, and one wholesale invoice can hold the whole range, so
-it is done only for baskets of a bounded size. The larger, "bulk" baskets count in full all the same: they are
-probed for the pairs that can reach the required support.
+A basket's pairs never become rows. Baskets are stored in blocks of bounded size, each product is sent the later
+products of its baskets block by block, and its partners are tallied in the task.
+
+That still costs the square of a basket's size, and one wholesale invoice can hold the whole range. But a pair that
+needs n baskets must also be in one that is not among a product's n - 1 largest. So where those outweigh all its others
+by far, the product passes over them, and they are only probed for the partners that the others gave.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,12 +20,15 @@ from pyspark.sql import functions as F
 from tillroll.operators.sales import purchases
 from tillroll.sources.scratch import materialize
 
-# An invoice with more lines than this is a bulk basket.
-MAX_ORDINARY_LINES = 512
+LINES_PER_BLOCK = 2048
+
+# A product's partners are tallied in pieces of about this many, and the pieces added up afterwards. In a very large
+# shop the pieces grow, so that there is at most the second number of products to split.
+PARTNERS_PER_PIECE = 200_000
+_MAX_SPLIT_PRODUCTS = 200_000
 
-# The baskets of the best sellers are tallied in pieces of about this size, and the pieces added up afterwards.
-BASKETS_PER_PIECE = 5_000
-_BEST_SELLERS = 10_000
+# Probing a basket for one partner costs about as much as tallying this many.
+PROBE_COST = 32
 
 _PAIR = ["product_a", "product_b"]
 
@@ -32,52 +37,56 @@ _PAIR = ["product_a", "product_b"]
 class Baskets:
     """The distinct products purchased on each invoice, as stored tables.
 
-    `ordinary` has one sorted array of `products` per invoice. `bulk` has a row per invoice and `product_id`, with
-    the invoice's `n_lines`. `products` has each product's `n_baskets`, of which `n_bulk` are bulk baskets.
+    `blocks` has a sorted array of `products` for each `block` of an invoice, with the invoice's `n_blocks` and
+    `n_lines`. `products` has each product's `n_baskets`, and as its `load` the lines of all those baskets.
     """
 
-    ordinary: DataFrame
-    bulk: DataFrame
+    blocks: DataFrame
     products: DataFrame
-    n_bulk: int
 
     @classmethod
-    def of(cls, fact: DataFrame, max_ordinary_lines: int = MAX_ORDINARY_LINES) -> "Baskets":
+    def of(cls, fact: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> "Baskets":
         lines = purchases(fact).select("invoice_no", "product_id")
-        sizes = lines.groupBy("invoice_no").agg(F.count("*").alias("n_lines"))
-        large = materialize(sizes.where(F.col("n_lines") > max_ordinary_lines))
-        n_bulk = large.count()
-        bulk = lines.join(large, "invoice_no").distinct()
-        bulk = materialize(bulk) if n_bulk else bulk.limit(0)
-        ordinary = materialize(
-            lines.join(large, "invoice_no", "left_anti")
-            .groupBy("invoice_no")
-            .agg(F.sort_array(F.collect_set("product_id")).alias("products"))
-        )
-        products = materialize(
-            ordinary.select(F.explode("products").alias("product_id"))
-            .unionByName(bulk, allowMissingColumns=True)
-            .groupBy("product_id")
-            .agg(F.count("*").alias("n_baskets"), F.count("n_lines").alias("n_bulk"))
+        sizes = lines.groupBy("invoice_no").agg(F.count("*").alias("size"))
+        n_blocks = F.coalesce(F.ceil(F.col("size") / lines_per_block), F.lit(1))
+        blocks = materialize(
+            lines.join(materialize(sizes.where(n_blocks > 1)), "invoice_no", "left")
+            .withColumns({"n_blocks": n_blocks, "block": F.pmod(F.xxhash64("product_id"), n_blocks)})
+            .groupBy("invoice_no", "size", "n_blocks", "block")
+            .agg(F.sort_array(F.collect_set("product_id")).alias("products"), F.count("*").alias("n_lines"))
+            .withColumn("n_lines", F.coalesce("size", "n_lines"))
+            .drop("size")
         )
-        return cls(ordinary, bulk, products, n_bulk)
+        items = blocks.select(F.explode("products").alias("product_id"), "n_lines")
+        products = items.groupBy("product_id").agg(F.count("*").alias("n_baskets"), F.sum("n_lines").alias("load"))
+        return cls(blocks, materialize(products))
 
     def count(self) -> int:
-        return self.ordinary.count() + self.n_bulk
+        whole = F.col("n_blocks") == 1
+        return self.blocks.agg(F.count_if(whole) + F.count_distinct(F.when(~whole, F.col("invoice_no")))).first()[0]
 
-    def with_counts(self, pairs: DataFrame, count: str = "n_baskets") -> DataFrame:
-        """Add `n_a` and `n_b`, the `count` of either product of a pair."""
+    def with_counts(self, pairs: DataFrame) -> DataFrame:
+        """Add `n_a` and `n_b`, the number of baskets of either product of a pair."""
         for side in "ab":
-            counts = self.products.select("product_id", count).toDF(f"product_{side}", f"n_{side}")
+            counts = self.products.select("product_id", "n_baskets").toDF(f"product_{side}", f"n_{side}")
             pairs = pairs.join(counts, f"product_{side}")
         return pairs
 
 
 def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
     """The pairs `product_a` < `product_b` that share `n_both` >= `min_baskets` baskets."""
-    pairs = _ordinary_pairs(baskets, min_baskets)
-    if baskets.n_bulk:
-        pairs = _add_bulk_baskets(baskets, pairs, min_baskets)
+    passed = materialize(_passed_over(baskets, min_baskets))
+    # At most `min_baskets - 1` invoices each.
+    unseen = passed.groupBy("product_a").agg(F.collect_list("invoice_no").alias("unseen"))
+    pairs = _tally(baskets, passed, unseen, min_baskets)
+    if not passed.isEmpty():
+        within_reach = F.col("n_both") + F.zeroifnull(F.array_size("unseen")) >= min_baskets
+        pairs = materialize(pairs.join(unseen, "product_a", "left").where(within_reach))
+        probed = baskets.blocks.join(passed, "invoice_no", "semi")
+        items = probed.select("invoice_no", F.explode("products").alias("product_b"))
+        found = pairs.withColumn("invoice_no", F.explode("unseen")).join(items, items.columns, "semi")
+        sightings = pairs.select(*_PAIR, "n_both").union(found.select(*_PAIR, F.lit(1)))
+        pairs = sightings.groupBy(*_PAIR).agg(F.sum("n_both").alias("n_both"))
     return pairs.where(F.col("n_both") >= min_baskets)
 
 
@@ -90,22 +99,22 @@ def frequent_itemsets(baskets: Baskets, min_baskets: int, max_size: int) -> Data
     pairs = baskets.with_counts(frequent_pairs(baskets, min_baskets))
     pairs = materialize(pairs.select(*_rarest_first(), F.col("n_both").alias("n_baskets")))
     levels = [pairs.select(F.array("product_id", "successor").alias("members"), "n_baskets")]
-    # Successors are more frequent than the product itself, so best sellers have the shortest lists.
+    # A rare product has few partners, and a best seller few that sell better, so all these lists are short.
     successors = materialize(pairs.groupBy("product_id").agg(F.collect_list("successor").alias("successors")))
 
-    def grow(sets: DataFrame) -> DataFrame:
-        chosen = sets.where(F.size("rest") > 1).withColumn("product_id", F.explode("rest"))
-        return chosen.join(successors, "product_id").select(
-            F.array_append("members", F.col("product_id")).alias("members"),
-            F.array_intersect("successors", "rest").alias("rest"),
-        )
+    def with_rest(chosen: DataFrame) -> DataFrame:
+        return chosen.join(successors, "product_id").withColumn("rest", F.array_intersect("successors", "rest"))
 
-    in_ordinary = grow(baskets.ordinary.select(F.array().cast("array<long>"), "products").toDF("members", "rest"))
-    in_bulk = _bulk_holders(baskets, pairs).groupBy("invoice_no", "product_id")
-    in_bulk = in_bulk.agg(F.collect_list("successor").alias("rest"))
-    sets = in_ordinary.union(in_bulk.select(F.array("product_id"), "rest"))
+    starts = _block_pairs(baskets.blocks).withColumnRenamed("partners", "rest")
+    starts = with_rest(starts.withColumn("product_id", F.explode("products"))).where(F.size("rest") > 0)
+    rejoined = starts.where(F.col("n_blocks") > 1).groupBy("invoice_no", "product_id")
+    rejoined = rejoined.agg(F.flatten(F.collect_list("rest")).alias("rest"))
+    sets = starts.where(F.col("n_blocks") == 1).select(*rejoined.columns).union(rejoined)
+    sets = sets.select(F.array("product_id").alias("members"), "rest")
     for size in range(3, max_size + 1):
-        sets = grow(sets).where(F.size("rest") > 0)
+        sets = with_rest(sets.where(F.size("rest") > 1).withColumn("product_id", F.explode("rest")))
+        longer = F.array_append("members", F.col("product_id")).alias("members")
+        sets = sets.where(F.size("rest") > 0).select(longer, "rest")
         if size > 3:
             sets = sets.join(levels[-1], "members", "left_semi")
         if size < max_size:
@@ -116,43 +125,76 @@ def frequent_itemsets(baskets: Baskets, min_baskets: int, max_size: int) -> Data
     return reduce(DataFrame.union, levels).select(F.sort_array("members").alias("product_ids"), "n_baskets")
 
 
-def _ordinary_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
-    """The number of ordinary baskets of the pairs that reach `min_baskets`, or could with the help of bulk baskets.
+def _passed_over(baskets: Baskets, min_baskets: int) -> DataFrame:
+    """Each `product_a` with its `block` in the baskets that it is cheaper to probe than to tally."""
+    n_lines = F.col("n_lines")
+    large = baskets.blocks.where(n_lines > PROBE_COST).withColumn("product_id", F.explode("products"))
+    own = Window.partitionBy("product_id")
+    largest_first = own.orderBy(n_lines.desc(), "invoice_no")
+    left_to_tally = F.col("load") - F.sum(n_lines).over(largest_first)
+    return (
+        large.select("product_id", "invoice_no", "block", n_lines, F.row_number().over(largest_first).alias("nth"))
+        .where(F.col("nth") < min_baskets)
+        .join(baskets.products, "product_id")
+        .withColumn("pays", n_lines > PROBE_COST * left_to_tally)
+        .withColumn("last", F.max(F.when(F.col("pays"), F.col("nth"))).over(own))
+        .where(F.col("nth") <= F.col("last"))
+        .select("invoice_no", "block", F.col("product_id").alias("product_a"))
+    )
+
+
+def _block_pairs(blocks: DataFrame) -> DataFrame:
+    """Each block with the `partners` of every block of its basket, and whether that is `itself`."""
+    split = blocks.where(F.col("n_blocks") > 1)
+    others = split.select("invoice_no", F.col("block").alias("other"), F.col("products").alias("partners"))
+    sent = split.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    across = sent.where(F.col("other") != F.col("block")).join(others, ["invoice_no", "other"]).drop("other")
+    within = blocks.withColumns({"partners": F.col("products"), "itself": F.lit(True)})
+    return within.unionByName(across.withColumn("itself", F.lit(False)))
 
-    Some of the other pairs are listed as well.
-    """
-    best_sellers = baskets.products.orderBy(F.desc("n_baskets"), "product_id").limit(_BEST_SELLERS)
-    pieces = best_sellers.select("product_id", F.ceil(F.col("n_baskets") / BASKETS_PER_PIECE))
-    later_products = F.slice("products", F.col("index") + 2, F.size("products"))
+
+def _tally(baskets: Baskets, passed: DataFrame, unseen: DataFrame, min_baskets: int) -> DataFrame:
+    """`n_both` over the baskets not passed, of every pair that could reach `min_baskets`, and of some others."""
+    by_block = passed.groupBy("invoice_no", "block").agg(F.collect_list("product_a").alias("passing"))
+    owners = F.coalesce(F.array_except("products", "passing"), "products")
+    blocks = baskets.blocks.join(by_block, ["invoice_no", "block"], "left").withColumn("owners", owners)
+
+    # A product's place among the owners and partners together shows how many of the partners come before it.
+    product, itself = F.col("product_a"), F.col("itself")
+    together = F.when(itself, F.col("partners")).otherwise(F.sort_array(F.concat("owners", "partners")))
+    first_later = F.array_position("together", product) - F.when(itself, -1).otherwise(F.col("index"))
     partners = (
-        baskets.ordinary.select("*", F.posexplode("products").alias("index", "product_a"))
-        .where(F.col("index") + 1 < F.size("products"))
-        .join(F.broadcast(pieces.toDF("product_a", "pieces")), "product_a", "left")
+        _block_pairs(blocks)
+        .withColumn("together", together)
+        .select("*", F.posexplode("owners").alias("index", "product_a"))
+        .where(product < F.element_at("partners", -1))
+        .join(_pieces(baskets.products), "product_a", "left")
         .select(
-            "product_a",
-            F.zeroifnull(F.pmod(F.xxhash64("invoice_no"), "pieces")).alias("piece"),
-            later_products.alias("partners"),
+            product,
+            F.zeroifnull(F.pmod(F.xxhash64("invoice_no", F.col("partners")[0]), "pieces")).alias("piece"),
+            F.slice("partners", first_later.cast("int"), F.size("partners")).alias("partners"),
             F.when(F.col("pieces") > 1, 1).otherwise(min_baskets).alias("needed"),
         )
     )
-    # A product needs one ordinary basket fewer for each bulk basket that it is in. A row without partners says so.
-    allowances = baskets.products.where(F.col("n_bulk") > 0).select(
-        F.col("product_id").alias("product_a"),
-        F.lit(0).alias("piece"),
-        F.array().cast("array<long>").alias("partners"),
-        (min_baskets - F.col("n_bulk")).alias("needed"),
-    )
+    # A product needs one basket fewer for each that it passed over. A row without partners says so.
+    allowances = unseen.select(product, F.lit(0), F.array(), min_baskets - F.size("unseen"))
     return (
-        partners.unionByName(allowances)
+        partners.union(allowances)
         .repartition("product_a", "piece")
         .sortWithinPartitions("product_a")
         .mapInArrow(_partner_tally(), "product_a long, product_b long, n_both long")
         .groupBy(*_PAIR)
         .agg(F.sum("n_both").alias("n_both"))
-        .where(F.col("n_both") >= min_baskets - baskets.n_bulk)
     )
 
 
+def _pieces(products: DataFrame) -> DataFrame:
+    """The number of `pieces` of every `product_a` that needs several, of which there are few enough to broadcast."""
+    piece_size = max(PARTNERS_PER_PIECE, (products.agg(F.sum("load")).first()[0] or 0) / _MAX_SPLIT_PRODUCTS)
+    heavy = products.where(F.col("load") > piece_size).select("product_id", F.ceil(F.col("load") / piece_size))
+    return F.broadcast(heavy.toDF("product_a", "pieces"))
+
+
 def _partner_tally() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Count the `partners` of rows sorted by `product_a`, and keep those seen as often as its lowest `needed`.
 
@@ -183,45 +225,3 @@ def _rarest_first() -> list[Column]:
     """A pair as the `product_id` with the lower count and its `successor`."""
     a, b, in_order = F.col("product_a"), F.col("product_b"), F.col("n_a") <= F.col("n_b")
     return [F.when(in_order, a).otherwise(b).alias("product_id"), F.when(in_order, b).otherwise(a).alias("successor")]
-
-
-def _bulk_holders(baskets: Baskets, pairs: DataFrame) -> DataFrame:
-    """A row for each bulk basket that holds both a pair's `product_id` and its `successor`."""
-    items = baskets.bulk.select("invoice_no", "product_id")
-    probes = items.join(pairs.select("product_id", "successor"), "product_id")
-    return probes.join(items.toDF("invoice_no", "successor"), ["invoice_no", "successor"], "left_semi")
-
-
-def _add_bulk_baskets(baskets: Baskets, pairs: DataFrame, min_baskets: int) -> DataFrame:
-    """Complete the counts of all pairs that could reach `min_baskets` with the help of bulk baskets."""
-    if baskets.n_bulk >= min_baskets:
-        pairs = pairs.unionByName(_bulk_only_candidates(baskets.bulk, min_baskets).withColumn("n_both", F.lit(0)))
-    candidates = materialize(
-        baskets.with_counts(pairs, "n_bulk")
-        .where(F.col("n_both") + F.least("n_a", "n_b") >= min_baskets)
-        .groupBy(*_rarest_first())
-        .agg(F.max("n_both").alias("n_both"))
-    )
-    found = _bulk_holders(baskets, candidates).select("product_id", "successor", F.lit(1))
-    ends = F.least("product_id", "successor"), F.greatest("product_id", "successor")
-    return candidates.union(found).groupBy(*ends).sum("n_both").toDF(*_PAIR, "n_both")
-
-
-def _bulk_only_candidates(bulk: DataFrame, min_baskets: int) -> DataFrame:
-    """The pairs that might be frequent through bulk baskets alone, found by prefix filtering.
-
-    The smallest basket that such a pair shares is followed by `min_baskets - 1` larger ones for both products.
-    Each product can therefore pass over its `min_baskets - 1` largest baskets, which empties the outsized ones.
-    """
-    largest_first = Window.partitionBy("product_id").orderBy(F.desc("n_lines"), "invoice_no")
-    passed_over = bulk.withColumn("nth", F.row_number().over(largest_first)).where(F.col("nth") < min_baskets)
-    prefix = bulk.join(passed_over, ["invoice_no", "product_id"], "left_anti")
-
-    # What remains of a basket is joined block by block, so that it spreads over tasks.
-    blocks = prefix.groupBy("invoice_no").agg(F.ceil(F.count("*") / MAX_ORDINARY_LINES).alias("blocks"))
-    prefix = materialize(prefix.join(materialize(blocks), "invoice_no"))
-    own_block = prefix.select("invoice_no", F.pmod(F.xxhash64("product_id"), "blocks"), "product_id")
-    every_block = prefix.select("invoice_no", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "product_id")
-    block = ["invoice_no", "block"]
-    met = own_block.toDF(*block, "product_a").join(every_block.toDF(*block, "product_b").hint("merge"), block)
-    return met.where(F.col("product_a") < F.col("product_b")).select(*_PAIR)

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import ratio
 from tillroll.operators.baskets import Baskets, frequent_itemsets, frequent_pairs
 from tillroll.operators.graph import connected_components, page_rank
+from tillroll.sources.scratch import stored_result
 
 _AS_LINKS = {"product_a": "a", "product_b": "b", "n_both": "weight"}
 
 
+@stored_result
 def cross_selling_pairs(fact: DataFrame, min_baskets: int = 5) -> DataFrame:
     """Pairs that share at least `min_baskets` baskets, with the confidence each way and the lift."""
     baskets = Baskets.of(fact)
@@ -25,12 +27,14 @@ def cross_selling_pairs(fact: DataFrame, min_baskets: int = 5) -> DataFrame:
     )
 
 
+@stored_result
 def bundle_candidates(fact: DataFrame, min_baskets: int = 20, max_size: int = 4) -> DataFrame:
     """Every set of two to `max_size` products that at least `min_baskets` baskets contain."""
     itemsets = frequent_itemsets(Baskets.of(fact), min_baskets, max_size)
     return itemsets.select("product_ids", F.size("product_ids").alias("n_products"), "n_baskets")
 
 
+@stored_result
 def families(fact: DataFrame, min_baskets: int = 5, min_overlap_percent: int = 8) -> DataFrame:
     """Each product's family: all products reachable through pairs that are regularly bought together.
 
@@ -47,6 +51,7 @@ def families(fact: DataFrame, min_baskets: int = 5, min_overlap_percent: int = 8
     )
 
 
+@stored_result
 def centrality(fact: DataFrame, min_baskets: int = 2) -> DataFrame:
     """Each product's PageRank in the network whose links weigh the number of shared baskets."""
     links = frequent_pairs(Baskets.of(fact), min_baskets).withColumnsRenamed(_AS_LINKS)
