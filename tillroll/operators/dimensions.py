@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.segments import NOT_SCORED
+from tillroll.operators.joins import join_customers
 from tillroll.operators.ordering import with_position
 from tillroll.operators.quantiles import exact_median
 from tillroll.sources.scratch import materialize
@@ -67,8 +68,7 @@ def build_customers(lines: DataFrame) -> DataFrame:
 
 def with_customer_key(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Look up `customer_key`, which is null for guests and unknown customers."""
-    keys = customers.select(F.col("customer_code").alias("customer_id"), "customer_key")
-    return lines.drop("customer_key").join(keys, "customer_id", "left")
+    return join_customers(lines.drop("customer_key"), customers.select("customer_code", "customer_key"))
 
 
 def with_sale_day(lines: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joins on keys for which null is a value like any other."""
+"""Joins on keys that may be null."""
 
 from collections.abc import Sequence
 
@@ -11,3 +11,13 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     renamed = {key: f"_right_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
+def join_customers(lines: DataFrame, by_customer: DataFrame) -> DataFrame:
+    """A left join of `customer_id` to `customer_code` that spreads the guests' lines over tasks, by their invoice.
+
+    Guests match nothing, but in a plain join they would all be shuffled to the one task that holds null.
+    """
+    scattered = F.xxhash64(*sorted({"customer_id", "invoice_no"} & set(lines.columns))).cast("string")
+    known, code = (F.concat(F.lit("="), name) for name in ("customer_id", "customer_code"))
+    return lines.join(by_customer, F.coalesce(known, scattered) == code, "left").drop("customer_code")

@@ -1,12 +1,11 @@
 """Revenue and exact distinct counts at several levels of detail at once.
 
-GROUPING SETS would shuffle every line once per level and count. Here each counted member (an invoice, a customer)
-is shuffled once, with the set of finest cells that it occurs in, and the coarser cells are derived from that set.
-A set cannot outgrow the report itself, however many lines its member has.
+GROUPING SETS would shuffle every line once per level and count. Here the lines are first reduced to the finest cells in
+which each counted member (an invoice, a customer) occurs. With a member's cells in one task, the coarser ones follow
+without a further shuffle. A member cannot have more cells than the report itself, however many lines it has.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,20 +16,27 @@ from tillroll.functions.money import line_total, total
 # Maps a finest cell to the struct of report columns that it falls under at one level.
 Level = Callable[[Column], Column]
 
+_MEMBER = ["_count", "_member"]
+
 
 def totals_by_level(
     sales: DataFrame, cell: Column, levels: Sequence[Level], counts: Mapping[str, Column], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Per slice of `by` and cell of each level, the `revenue` and the number of distinct values of each count."""
+    """Per slice of `by` and cell of each level, the `revenue` and the number of distinct values of each count.
+
+    The sales are read twice: for the revenue, and for all counts together.
+    """
     cells = sales.groupBy(*by, cell.alias("_finest")).agg(line_total().alias("revenue"))
     at_each_level = F.explode(F.array(*(level(F.col("_finest")) for level in levels)))
-    revenue = cells.select(*by, at_each_level.alias("_cell"), "revenue")
-    members = [_members_per_cell(sales, cell, levels, by, member, name) for name, member in counts.items()]
-    return (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), members, revenue)
-        .groupBy(*(F.col("_cell")[field.name].alias(field.name) for field in revenue.schema["_cell"].dataType), *by)
-        .agg(total("revenue").alias("revenue"), *(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
-    )
+    rows = cells.select(*by, at_each_level.alias("_cell"), "revenue")
+    keys = [F.col("_cell")[field.name].alias(field.name) for field in rows.schema["_cell"].dataType]
+    if counts:
+        members = F.posexplode(F.array(*(member.cast("string") for member in counts.values())))
+        finest = sales.select(*by, cell.alias("_finest"), members.alias(*_MEMBER)).dropna(subset=_MEMBER).distinct()
+        visited = finest.repartition(*by, *_MEMBER).select(*by, *_MEMBER, at_each_level.alias("_cell")).distinct()
+        rows = rows.unionByName(visited, allowMissingColumns=True)
+    distinct = (F.count_if(F.col("_count") == number).alias(name) for number, name in enumerate(counts))
+    return rows.groupBy(*keys, *by).agg(total("revenue").alias("revenue"), *distinct)
 
 
 def totals_by_grain(
@@ -46,20 +52,3 @@ def totals_by_grain(
         return lambda day: F.struct(F.lit(grain).alias("grain"), period_start(day, grain).alias("period_start"))
 
     return totals_by_level(sales, F.col("date_id"), [level(grain) for grain in grains], counts, by)
-
-
-def _members_per_cell(
-    sales: DataFrame, cell: Column, levels: Sequence[Level], by: Sequence[str], member: Column, name: str
-) -> DataFrame:
-    own_cells = F.sort_array(F.collect_set(cell))
-    visited = sales.where(member.isNotNull()).groupBy(*by, member).agg(own_cells.alias("_cells"))
-    # Most invoices fall in the same few cells, so members with equal sets are expanded together.
-    alike = visited.groupBy(*by, "_cells").agg(F.count("*").alias(name))
-
-    def sorted_at(level: Level) -> Column:
-        return F.sort_array(F.transform("_cells", lambda finest: level(finest)))
-
-    per_level = F.array(*map(sorted_at, levels))
-    # Repeats are dropped from the sorted array by hand, because array_distinct is quadratic on structs.
-    once = F.filter("_coarse", lambda coarse, i: ~coarse.eqNullSafe(F.get("_coarse", i - 1)))
-    return alike.withColumn("_coarse", F.explode(per_level)).select(*by, F.explode(once).alias("_cell"), name)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import line_total, or_zero, ratio, total
 from tillroll.functions.segments import CHAMPIONS
+from tillroll.operators.joins import join_customers
 from tillroll.operators.sales import valid_sales, with_category
 from tillroll.reports.rfm import past_scores
 from tillroll.sources.scratch import materialize
@@ -77,10 +78,10 @@ def migration(fact: DataFrame, earlier: date, later: date) -> DataFrame:
 def category_revenue(fact: DataFrame, products: DataFrame, scores: DataFrame) -> DataFrame:
     """What each segment buys per product category. Unscored buyers count as guests."""
     # Stored, so that adaptive execution can broadcast the segments or split a busy customer's side of the join.
-    segments = materialize(scores.select(F.col("customer_code").alias("customer_id"), "rfm_segment"))
+    segments = materialize(scores.select("customer_code", "rfm_segment"))
     cells = (
         with_category(valid_sales(fact), products)
-        .join(segments, "customer_id", "left")
+        .transform(join_customers, segments)
         .groupBy(F.coalesce("rfm_segment", F.lit(GUESTS)).alias("rfm_segment"), "category")
         .agg(
             line_total().alias("revenue"),
