@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import whole_quotient
@@ -64,25 +64,43 @@ def tile_bins(value: Column) -> Binning:
 def with_bins(rows: DataFrame, binnings: Mapping[str, Binning], tiebreak: str, day: str, bins: int = 5) -> DataFrame:
     """Add a column of bin numbers from 1 per entry of `binnings`, binning the rows of each date in `day` apart.
 
-    One distributed sort finds the rows that close the bins of all binnings. Every row is then compared with
-    those few. `rows` is read more than once, so pass a stored table.
+    The rows are counted per range of values, and only the ranges that hold a bin's closing row are sorted. Every row
+    is then compared with those few. `rows` is read more than once, so pass a stored table.
     """
     values = F.array(*(binning.value for binning in binnings.values()))
     stacked = rows.select(day, tiebreak, F.posexplode(values).alias("_binning", "_value"))
-    placed = with_position(stacked, ["_value", tiebreak], within=[day, "_binning"], few_groups=True)
+    stacked = stacked.withColumn("_range_of_values", _range_of(F.col("_value")))
+    in_range = [day, "_binning", "_range_of_values"]
 
     def of_binning(index: int, value: Column) -> Column:
         return F.when(F.col("_binning") == index, value)
 
     closing_positions, limits, numbers = [], [], {}
     for index, (name, binning) in enumerate(binnings.items()):
-        closing_positions.append(of_binning(index, binning.last_position(F.col("_bin"), bins, F.col("group_size"))))
+        closing_positions.append(of_binning(index, binning.last_position(F.col("_bin"), bins, F.col("_total"))))
         ties = [tiebreak] if binning.splits_ties else []
         limits.append(F.collect_list(of_binning(index, F.struct("_value", *ties))).alias(name))
         own_key = F.struct(values[index].alias("_value"), *ties)
         numbers[name] = sum(((own_key > F.col(name)[i]).cast("int") for i in range(bins - 1)), F.lit(1))
 
-    closing = placed.withColumn("_bin", F.explode(F.lit(list(range(1, bins)))))
-    limits_per_day = closing.where(F.col("position") == F.coalesce(*closing_positions)).groupBy(day).agg(*limits)
-    # One row per date, so the calendar bounds the broadcast.
+    whole, size = Window.partitionBy(day, "_binning"), F.col("count")
+    sums = {"_before": F.sum(size).over(whole.orderBy("_range_of_values")) - size, "_total": F.sum(size).over(whole)}
+    wanted = (
+        stacked.groupBy(*in_range)
+        .count()
+        .withColumns(sums)
+        .withColumn("_bin", F.explode(F.lit(list(range(1, bins)))))
+        .withColumn("position", F.coalesce(*closing_positions) - F.col("_before"))
+        .where(F.col("position").between(1, size))
+    )
+    # A few rows per date, here and below, so the calendar bounds the broadcasts.
+    wanted = F.broadcast(rows.sparkSession.createDataFrame(wanted.select(*in_range, "position").toArrow()))
+    placed = with_position(stacked.join(wanted, in_range, "semi"), ["_value", tiebreak], in_range, few_groups=True)
+    limits_per_day = placed.join(wanted, [*in_range, "position"]).groupBy(day).agg(*limits)
     return rows.join(F.broadcast(limits_per_day), day).withColumns(numbers).select(*rows.columns, *binnings)
+
+
+def _range_of(value: Column) -> Column:
+    """A number that never falls as the value rises from null, and steps about once for every 2% of its size."""
+    size = F.floor(F.log1p(F.abs(value.cast("double"))) * 50) * F.signum(value)
+    return F.coalesce(size, F.lit(-(2.0**31))).cast("long")
