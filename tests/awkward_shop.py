@@ -76,6 +76,7 @@ def tables():
             (9, 2, "M_G", "Wildcard"),
             (10, 9, " ", "Spaced"),
         ],
+        "saved_selections": [_selection(rng, 5 * number - 20) for number in range(70)],
     }
 
 
@@ -83,6 +84,21 @@ def _mostly(rng, hot, others):
     return hot if rng.random() < 1 / 3 else rng.choice(others)
 
 
+def _selection(rng, selection_id):
+    days = [date(2024, 2, 29), date(2040, 1, 1), *(date(2025, *day) for day in ((2, 1), (2, 28), (3, 20), (9, 9)))]
+    lists = {
+        "days": [None, *days],
+        "stock_codes": STOCK_CODES,
+        "categories": CATEGORIES,
+        "customer_ids": ["7001"] * 9 + [None] * 5 + CUSTOMERS,
+        "segments": [None, "Unknown", "VIP"],
+        "countries": COUNTRIES,
+    }
+    filters = {name: rng.choices(values, k=rng.randint(0, 5)) for name, values in lists.items()}
+    filters |= {"date_from": rng.choice(days), "date_to": rng.choice(days), "is_holiday": rng.random() < 0.5}
+    return {"selection_id": selection_id} | dict(rng.sample(sorted(filters.items()), rng.randint(0, 3)))
+
+
 def _fact(rng):
     calendar = [date(2022, 11, 20) + timedelta(days=offset) for offset in range(960)]
     days = [day for day in calendar if (day.year, day.month) not in {(2023, 8), (2024, 3)}]
@@ -193,7 +209,7 @@ def _files(rng):
     contents += [contents[1], contents[1], contents[0], contents[6]]
     ids = [-3, 2, 9, 10, 11, 100, 101, 102, 103, 104, 105]
     return [
-        (file_id, f"../_odd name {file_id}.gz", datetime(2025, 1, 1), content)
+        (file_id, f"../_odd name {file_id}.gz", datetime(2025, 6, 1) - timedelta(seconds=file_id % 2), content)
         for file_id, content in zip(ids, contents)
     ]
 

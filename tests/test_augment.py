@@ -5,10 +5,13 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, frame, tuples
 from tillroll.operators import sampling
-from tillroll.operators.augment import Augmentation, augment
+from tillroll.operators.augment import Augmentation, augment, jitter
+from tillroll.operators.cleaning import clean_lines
+from tillroll.plans.load import load_lines
 from tillroll.queries import preparation
+from tillroll.sources.tables import read_raw_lines
 
 
 @pytest.mark.parametrize("n, expected", [(0, 0), (5, 0), (15, 2), (25, 2), (26, 3)])
@@ -83,3 +86,19 @@ def test_each_step_changes_only_its_own_columns(spark, awkward_dir, step, change
     assert after.dtypes == before.dtypes
     assert_same_rows(after.drop(*changed), before.drop(*changed))
     assert len(set(tuples(after)) & set(tuples(before))) < 0.1 * before.count()
+
+
+@pytest.mark.parametrize("largest_id", [2**62 + 5, 2**63 - 1])
+def test_the_load_puts_copies_after_row_ids_of_any_size(spark, warehouse, awkward_dir, largest_id):
+    raw = read_raw_lines(spark, awkward_dir)
+    last = clean_lines(raw).agg(F.max("row_id")).first()[0]
+    raw = raw.withColumn("row_id", F.when(F.col("row_id") == last, largest_id).otherwise(F.col("row_id")))
+    counts = load_lines(warehouse, raw, date(2025, 1, 1), Augmentation()).row_counts
+    ids, invoices = zip(*sorted(tuples(warehouse.read("fact_sales"), "sale_id", "invoice_no")))
+    assert len(set(ids)) == counts["augmented"] > counts["clean"]
+    assert [number.startswith("SYN") for number in invoices] == [False] * counts["clean"] + [True] * counts["synthetic"]
+
+
+def test_a_null_price_stays_null(spark):
+    lines = frame(spark, "row_id long, quantity int, unit_price decimal(18,4)", [(1, 1, None)])
+    assert tuples(jitter(lines), "unit_price") == [(None,)]

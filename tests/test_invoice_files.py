@@ -3,19 +3,20 @@
 import csv
 from collections import Counter
 from datetime import date
+from unittest.mock import Mock
 
 import duckdb
 import pytest
 
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, duckdb_over, tuples
-from tillroll.plans import incremental
+from tillroll.plans import incremental, refresh
 from tillroll.plans.load import MALFORMED_RECORDS, load_files
 from tillroll.queries import loading, quality, streams
 from tillroll.queries.catalog import equivalent_sql
 from tillroll.schemas import INPUT_TABLES, LINE_FIELDS
 from tillroll.session import session_settings
 from tillroll.sources.deliveries import deliver_files
-from tillroll.sources.invoice_csv import MISSING_VALUES, read_lines, to_records, well_formed
+from tillroll.sources.invoice_csv import MISSING_VALUES, list_files, read_lines, to_records, well_formed, with_digests
 from tillroll.sources.tables import read_table
 from tillroll.sources.warehouse import Change, Warehouse
 from tillroll.streaming.files import FILE_QUARANTINE
@@ -168,3 +169,83 @@ def test_files_of_the_same_name_in_partition_folders_keep_their_own_headers(spar
         (tmp_path / f"day={day}" / "sales.csv").write_text(text)
     records = to_records(read_lines(spark, str(tmp_path)), with_row_id=True).orderBy("row_id")
     assert tuples(records, "record_no", "country", "quantity") == [(1, "Spain", "2"), (1, "Peru", "3")]
+
+
+HEADER = "InvoiceNo,StockCode,Quantity,InvoiceDate,UnitPrice\n"
+
+
+def test_the_ledger_knows_files_by_their_path_and_lists_empty_ones(warehouse, tmp_path):
+    inbox = tmp_path / "in box"
+    for name, text in (("day=1/sales.csv", "1,100,1"), ("day=2/sales.csv", "1,100,2"), ("a b+c/é 50%.CSV", "1,100,3")):
+        (inbox / name).parent.mkdir(parents=True)
+        (inbox / name).write_text(f"{HEADER}{text},1/2/2024,1\n")
+        assert incremental.append_new_files(warehouse, str(inbox)) == 1
+    for name in ("1.csv", "2.csv"):
+        (inbox / name).touch()
+    assert incremental.append_new_files(warehouse, str(inbox)) == 2
+    assert sorted(tuples(warehouse.read(incremental.FILE_LEDGER), "file_name", "duplicate_of", "net_amount")) == [
+        ("1.csv", None, None),
+        ("2.csv", "1.csv", None),
+        ("a b+c/é 50%.CSV", None, 3),
+        ("day=1/sales.csv", None, 1),
+        ("day=2/sales.csv", None, 2),
+    ]
+
+
+def test_a_digest_tells_every_difference_and_is_the_same_however_a_file_is_split(spark, spread, tmp_path):
+    body = b"".join(b"%d,line\n" % number for number in range(300))
+    contents = [body + end for end in (b"", b"\n", b"a\nb\nb\na\n", b"b\na\na\nb\n", b"b\na\na\nb", b"\xe9", b"\xe8")]
+    contents += [b"\xef\xbb\xbf" + body, b"\n" + body, body.replace(b"\n", b"\r\n"), b"", b"\n"]
+    for number, content in enumerate(contents * 2):
+        (tmp_path / f"{number:02d}.csv").write_bytes(content)
+
+    def digests(session):
+        files = list_files(session, str(tmp_path))
+        found = with_digests(files, str(tmp_path), [path for path, in tuples(files, "file_path")])
+        return tuples(found.orderBy("file_name"), "digest")
+
+    with session_settings(spread, {"spark.sql.files.maxPartitionBytes": "700"}):
+        in_ranges = digests(spread)
+    assert digests(spark) == in_ranges == in_ranges[: len(contents)] * 2 and len(set(in_ranges)) == len(contents)
+
+
+def refreshed_by_hand(delivered):
+    """The log of both runs, from adding each run's lines to the tables in DuckDB."""
+    duck, seen = duckdb_over(delivered.folder), set()
+    arrivals = dict(duck.sql("SELECT file_id, arrived_at < '2025-06-01' FROM invoice_files").fetchall())
+    duck.register("clean", delivered.duck.sql("FROM clean").to_arrow_table())
+    duck.sql("CREATE TABLE sales AS FROM fact_sales; CREATE OR REPLACE VIEW fact_sales AS FROM sales")
+    duck.sql("ALTER TABLE sales ADD stock_code VARCHAR")
+    for run_date, early in ((date(2025, 6, 1), True), (date(2025, 6, 18), False)):
+        files = [(i, content) for i, _, content in delivered.files if arrivals[i] == early]
+        loaded = [i for i, content in files if content not in seen and not seen.add(content)]
+        columns = "invoice_no, date_id, stock_code, customer_id, quantity, unit_price, is_cancelled"
+        lines = f"SELECT {columns} FROM clean WHERE file_id IN {loaded}"
+        duck.sql(f"INSERT INTO sales BY NAME {lines}")
+        codes = "SELECT customer_code FROM dim_customer UNION SELECT customer_id FROM sales WHERE stock_code NOTNULL"
+        figures = f"""
+            SELECT (SELECT count(*) FROM ({lines})), (SELECT count(*) FROM sales),
+                (SELECT count(stock_code) FROM (SELECT stock_code FROM dim_product UNION SELECT stock_code FROM sales)),
+                (SELECT count(customer_code) FROM ({codes})), count(*),
+                count(*) FILTER (rfm_segment = 'Champions' AND customer_code IN ({codes})),
+                (SELECT total_revenue FROM ({equivalent_sql("kpi_summary")}))
+            FROM ({equivalent_sql("rfm_scores")})
+        """
+        yield run_date, len(loaded), len(files) - len(loaded), *duck.sql(figures).fetchall()[0]
+
+
+def test_the_scheduled_refresh_survives_stops_and_can_be_repeated(spark, awkward_dir, warehouse, monkeypatch):
+    for module, step in ((incremental, "append_sales"), (refresh, "export_reports")):
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(module, step, Mock(side_effect=KeyboardInterrupt))
+            loading.scheduled_refresh(spark, awkward_dir, warehouse.root.uri)
+    delivered = Delivered(awkward_dir)
+    for _ in range(2):
+        log = loading.scheduled_refresh(spark, awkward_dir, warehouse.root.uri)
+        assert_same_rows(log, refreshed_by_hand(delivered))
+
+    ledger, quarantine = map(warehouse.read, (incremental.FILE_LEDGER, incremental.RECORD_QUARANTINE))
+    loaded = {int(name.removesuffix(".csv")) for name, in tuples(ledger.where("status = 'loaded'"), "file_name")}
+    n_records = sum(record[0] in loaded for record in delivered.records + delivered.malformed)
+    assert quarantine.count() + sum(n_lines for n_lines, in tuples(ledger, "n_lines")) == n_records
+    assert warehouse.snapshot().parts("rfm_scores") == ["2025-06-01", "2025-06-18"]

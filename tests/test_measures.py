@@ -8,9 +8,10 @@ import pytest
 from tests.support import assert_same_rows, duckdb_over, fact_of, sale, tuples
 from tillroll.operators.sales import valid_sales
 from tillroll.queries.catalog import equivalent_sql
-from tillroll.queries.dashboard import BOOKMARKS, measures_for_any_selection
+from tillroll.queries.dashboard import BOOKMARKS, dashboard_refresh, measures_for_any_selection, measures_for_bookmarks
 from tillroll.reports import measures, revenue
-from tillroll.reports.selections import Selection
+from tillroll.reports.selections import SELECTIONS_PER_PASS, Selection
+from tillroll.sources.tables import read_table
 
 
 def test_a_year_without_sales_is_passed_over_unless_strict(spark):
@@ -44,6 +45,7 @@ SELECTIONS = [
     Selection("a whole February", days="year = 2025 AND month_number = 2"),
     Selection("scattered days", days="date_id IN (DATE '2024-02-29', DATE '2025-03-20')", countries="country IS NULL"),
     Selection("named", products="product_id IN (1, 2)", customers="customer_code IN ('7001', '9')"),
+    Selection("holidays", days="is_holiday"),
     Selection("nothing", days="false", customers="false"),
 ]
 
@@ -54,22 +56,28 @@ def year_before(days):
     return shifted | ({date(2024, 2, 29)} if whole_february else set())
 
 
-def brute_force(duck, selection):
-    calendar = f"({equivalent_sql('calendar_days')}) SEMI JOIN ({equivalent_sql('sales_calendar')}) USING (date_id)"
-    days = {row[0] for row in duck.sql(f"FROM {calendar}").filter(selection.days or "true").fetchall()}
-    customers = f"IN (SELECT customer_code FROM dim_customer WHERE {selection.customers})"
-    filters = [
-        selection.countries,
-        selection.products and f"product_id IN (SELECT product_id FROM dim_product WHERE {selection.products})",
-        selection.customers and f"customer_id {customers}",
-    ]
-    sales = duck.sql(equivalent_sql("valid_sales")).filter(" AND ".join(condition or "true" for condition in filters))
-    scores = duck.sql(equivalent_sql("rfm_scores")).filter(
-        f"customer_code {customers}" if selection.customers else "true"
-    )
+@pytest.fixture(scope="module")
+def shop(awkward_dir):
+    duck = duckdb_over(awkward_dir)
+    duck.sql(f"""
+        CREATE TABLE calendar AS
+        SELECT days.* REPLACE (if(entries.date_id IS NULL, false, entries.is_holiday) AS is_holiday)
+        FROM ({equivalent_sql("calendar_days")}) days LEFT JOIN calendar_entries entries USING (date_id)
+        WHERE year BETWEEN 2009 AND 2026 OR entries.date_id IS NOT NULL;
+        CREATE TABLE sales AS {equivalent_sql("valid_sales")};
+        CREATE TABLE scores AS SELECT customer_code AS customer_id, rfm_segment FROM ({equivalent_sql("rfm_scores")})
+    """)
+    return duck
+
+
+def brute_force(duck, on_days, on_sales, on_customers):
+    days = {row[0] for row in duck.sql("SELECT * FROM calendar").filter(on_days).project("date_id").fetchall()}
+    sales, scores = duck.table("sales").filter(on_sales).filter(on_customers), duck.table("scores").filter(on_customers)
+    sold = {day for day, in duck.sql("SELECT DISTINCT date_id FROM sales").fetchall()}
 
     def over(span, figure="sum(amount)"):
-        return sales.filter(f"date_id IN {[str(day) for day in span]}::DATE[]").aggregate(figure).fetchall()[0][0]
+        chosen = [str(day) for day in span if day in sold]
+        return sales.filter(f"date_id IN {chosen}::DATE[]").aggregate(figure).fetchall()[0][0]
 
     def through(last, start):
         return [last - timedelta(back) for back in range((last - start).days + 1)] if days else []
@@ -92,8 +100,52 @@ def brute_force(duck, selection):
     }
 
 
-def test_selections_equal_filtering_by_hand(spread, awkward_dir):
-    found = {row.selection: row for row in measures_for_any_selection(spread, awkward_dir, SELECTIONS).collect()}
+def test_selections_equal_filtering_by_hand(spread, awkward_dir, shop):
+    def among(key, keys, condition):
+        return f"{key} IN (SELECT {keys} WHERE {condition})" if condition else "true"
+
+    found = {row.selection: row for row in measures_for_bookmarks(spread, awkward_dir, SELECTIONS).collect()}
     for selection in SELECTIONS:
-        expected = brute_force(duckdb_over(awkward_dir), selection)
+        products = among("product_id", "product_id FROM dim_product", selection.products)
+        customers = among("customer_id", "customer_code FROM dim_customer", selection.customers)
+        on_sales = f"{selection.countries or 'true'} AND {products}"
+        expected = brute_force(shop, selection.days or "true", on_sales, customers)
         assert {name: found[selection.name][name] for name in expected} == expected, selection.name
+
+
+def test_saved_selections_equal_filtering_by_hand(spark, awkward_dir, shop):
+    def listed(value, entries):
+        tests = (f"{value} IS NULL" if entry is None else f"{value} = '{entry}'" for entry in entries or ())
+        return f"({' OR '.join(tests) or 'true'})"
+
+    def of_product(column):
+        return f"(SELECT {column} FROM dim_product WHERE dim_product.product_id = sales.product_id)"
+
+    found = {row.selection_id: row for row in measures_for_any_selection(spark, awkward_dir).collect()}
+    selections = read_table(spark, awkward_dir, "saved_selections").collect()
+    assert len(found) == len(selections) > SELECTIONS_PER_PASS
+    for saved in selections:
+        days = [
+            f"date_id BETWEEN '{saved.date_from or date.min}' AND '{saved.date_to or date.max}'",
+            listed("date_id", saved.days),
+            listed("is_holiday", () if saved.is_holiday is None else [saved.is_holiday]),
+        ]
+        sales = [
+            listed(of_product("stock_code"), saved.stock_codes),
+            listed(of_product("category"), saved.categories),
+            listed("country", saved.countries),
+        ]
+        segment = "(SELECT segment FROM dim_customer WHERE customer_code = customer_id)"
+        customers = [listed("customer_id", saved.customer_ids), listed(segment, saved.segments)]
+        expected = brute_force(shop, *map(" AND ".join, (days, sales, customers)))
+        assert {name: found[saved.selection_id][name] for name in expected} == expected, saved
+
+
+def test_every_whole_month_equals_its_row_of_the_dashboard_and_later_months_look_back(spark, small_dir):
+    dashboard = sorted(dashboard_refresh(spark, small_dir).collect())
+    months = [*(row.month for row in dashboard), (dashboard[-1].month + timedelta(31)).replace(day=1)]
+    selections = [Selection(str(month), days=f"trunc(date_id, 'month') = '{month}'") for month in months]
+    *found, later = sorted(measures_for_bookmarks(spark, small_dir, selections).collect())
+    assert_same_rows([row[1 : len(dashboard[0])] for row in found], [row[1:] for row in dashboard])
+    assert (later.revenue, later.revenue_prev_month) == (None, dashboard[-1].revenue)
+    assert (later.revenue_ytd, later.revenue_prev_year) == (dashboard[-1].revenue_ytd, dashboard[-12].revenue)

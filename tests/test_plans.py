@@ -5,9 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import physical_plan
+from tests.support import physical_plan, tuples, written_plans
 from tillroll.operators.dimensions import with_customer_key
-from tillroll.queries import customers, preparation, products, revenue, segments
+from tillroll.queries import customers, dashboard, loading, preparation, products, publishing, revenue, segments
 from tillroll.session import session_settings
 from tillroll.sources.scratch import materialize
 
@@ -65,3 +65,28 @@ def test_a_hot_customer_is_split_when_the_dimension_is_too_large_to_broadcast(sp
         keyed = with_customer_key(lines, dimension)
         assert len(keyed.collect()) == 30_000
     assert "skew=true" in physical_plan(keyed)
+
+
+def test_guests_are_spread_over_tasks_without_adaptive_execution(spread):
+    dimension = spread.range(9).select(F.col("id").cast("string"), "id").toDF("customer_code", "customer_key")
+    guest_or_not = F.when(F.col("id") == 0, "0").alias("customer_id")
+    lines = spread.range(7000).select(guest_or_not, F.col("id").cast("string").alias("invoice_no"))
+    with session_settings(spread, {"spark.sql.adaptive.enabled": "false"}):
+        tasks = tuples(with_customer_key(lines, dimension).groupBy(F.spark_partition_id()).count(), "count")
+    assert max(tasks)[0] < 1200
+
+
+@pytest.mark.parametrize(
+    "query",
+    [publishing.export_report_bundle, publishing.publish_report_views, dashboard.kpi_cube, dashboard.measures_by_grain],
+)
+def test_the_fact_is_read_at_most_twice(spark, small_dir, query):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}), written_plans() as plans:
+        plans.append(physical_plan(query(spark, small_dir)))
+    assert 0 < sum(plan.count("fact_sales.parquet") for plan in plans) <= 2
+
+
+def test_a_full_load_splits_each_line_once(spark, small_dir):
+    with written_plans() as plans:
+        loading.load_warehouse_from_csv(spark, small_dir)
+    assert sum(plan.count("regexp_extract_all(") for plan in plans) == 1

@@ -4,17 +4,21 @@ import codecs
 import csv
 import io
 from datetime import date
-from pathlib import Path
 
-from tests.support import assert_matches_sql, assert_same_rows, duckdb_over, frame, tuples
+from tests.support import VIEW_QUERIES, assert_matches_sql, assert_same_rows, duckdb_over, frame, tuples
+from tillroll.operators.cleaning import clean_lines
+from tillroll.plans import export
 from tillroll.plans.database import measure_reports, publish_reports, publish_star
-from tillroll.plans.export import current_export, export_reports
-from tillroll.plans.views import REPORTS
+from tillroll.plans.export import export_reports
+from tillroll.plans.lasting import publish_lasting, update_published
+from tillroll.plans.reload import StarReload
+from tillroll.plans.setup import import_star
+from tillroll.plans.views import REPORTS, Basis
 from tillroll.queries.catalog import equivalent_sql
 from tillroll.session import session_settings
 from tillroll.sources.database import Database, configured_database, embedded_database
 from tillroll.sources.report_csv import read_report, write_report
-from tillroll.sources.tables import read_star
+from tillroll.sources.tables import read_raw_lines, read_star
 
 TODAY = date(2025, 6, 18)
 
@@ -30,23 +34,46 @@ def read_by_hand(folder):
 
 
 def test_a_rerun_replaces_the_export_with_every_report_in_order(spark, spread, small_dir, awkward_dir, tmp_path):
-    export_reports(read_star(spark, small_dir), str(tmp_path), TODAY)
-    earlier = Path(current_export(spark, str(tmp_path)).removeprefix("file:"))
-    assert [len(read_by_hand(earlier / name)[1]) for name in ("ca_daily", "top_products")] == [365, 50]
-
-    star = read_star(spread, awkward_dir)
-    manifest = {row[0]: row[1:] for row in tuples(export_reports(star, str(tmp_path), TODAY))}
-    folder = Path(current_export(spark, str(tmp_path)).removeprefix("file:"))
+    export_reports(read_star(spread, small_dir), str(tmp_path), TODAY)
+    assert [len(read_by_hand(tmp_path / name)[1]) for name in ("ca_daily", "top_products")] == [365, 50]
+    codes = [record[0] for record in read_by_hand(tmp_path / "rfm_current")[1]]
+    assert codes == sorted(codes) and len(list(tmp_path.glob("rfm_current/*.csv"))) > 1
+    notes = [tmp_path / "notes.txt", tmp_path / "ca_daily" / "notes.txt"]
+    for file in notes:
+        file.write_text("mine")
+    paths = set(tmp_path.rglob("*"))
+
+    star = read_star(spark, awkward_dir)
+    export_reports(star, str(tmp_path), TODAY)
+    assert set(tmp_path.rglob("*")) == paths and all(file.read_text() == "mine" for file in notes)
+    assert {path.name for path in tmp_path.iterdir() if path.is_dir()} == {report.export for report in REPORTS}
+    manifest, basis = {row[0]: row[1:] for row in tuples(export.manifest(spark, str(tmp_path)))}, Basis.of(star)
     for report in REPORTS:
-        expected = report.in_order(report.build(star, TODAY), report.export_rows)
+        expected = report.in_order(report.build(basis, TODAY), report.export_rows)
         rows, header = expected.collect(), ",".join(expected.columns)
-        assert read_by_hand(folder / report.export) == (
+        assert read_by_hand(tmp_path / report.export) == (
             {header},
             [["" if value is None else str(value) for value in row] for row in rows],
         )
         assert manifest[report.export] == (len(rows), header, sum(row[report.control] or 0 for row in rows))
 
 
+def test_lasting_reports_follow_a_reload_and_are_read_without_spark(spark, warehouse, small_dir, awkward_dir, tmp_path):
+    folder, duck = tmp_path / "reports", duckdb_over(awkward_dir)
+    import_star(warehouse, read_star(spark, awkward_dir))
+    publish_lasting(warehouse, str(folder), TODAY)
+    for view, query in VIEW_QUERIES.items():
+        published = duck.sql(f"FROM '{folder}/{view}/*.parquet'").fetchall()
+        assert_same_rows(published, duck.sql(equivalent_sql(query)).fetchall())
+
+    StarReload(warehouse).run(clean_lines(read_raw_lines(spark, small_dir)))
+    revenue = warehouse.read("fact_sales").where("NOT is_cancelled").selectExpr("sum(total_amount)")
+    assert_same_rows(duck.sql(f"SELECT total_revenue FROM '{folder}/v_kpis_summary/*.parquet'").fetchall(), revenue)
+    version = warehouse.snapshot().version
+    update_published(warehouse)
+    assert warehouse.snapshot().version == version
+
+
 def test_awkward_text_survives_csv(spark, tmp_path):
     texts = [
         None,
@@ -79,8 +106,8 @@ def test_reports_arrive_in_the_database_under_their_view_names(spark, empty_dir,
     database, star = embedded_database(spark), read_star(spark, awkward_dir)
     publish_reports(database, read_star(spark, empty_dir), TODAY)
     publish_reports(database, star, TODAY)
-    for report in REPORTS:
-        assert_same_rows(database.read_table(spark, report.view), report.build(star, TODAY))
+    for view, query in VIEW_QUERIES.items():
+        assert_matches_sql(database.read_table(spark, view), duckdb_over(awkward_dir), equivalent_sql(query))
     figures = measure_reports(spark, database)
     assert_matches_sql(figures, duckdb_over(awkward_dir), equivalent_sql("publish_report_views"))
 

@@ -171,6 +171,13 @@ def test_a_refresh_writes_only_the_touched_days(spark, warehouse):
     assert warehouse.read(incremental.DAILY_REVENUE, ["1"]).count() == 2
 
 
+def test_a_refresh_finds_sales_that_share_their_stamp_with_earlier_ones(spark, warehouse):
+    first, second = [sale("2025-01-01")], [sale("2025-01-01"), sale("2025-01-02")]
+    incremental.refresh_daily_revenue(warehouse, fact_of(spark, first))
+    refreshed = incremental.refresh_daily_revenue(warehouse, fact_of(spark, first + second)).orderBy("date_id")
+    assert tuples(refreshed, "ca_day", "action") == [(20, "updated"), (10, "inserted")]
+
+
 def test_a_backfill_goes_on_with_missing_dates_and_redoes_only_those_asked_for(spark, warehouse, awkward_dir):
     fact = read_fact(spark, awkward_dir)
     first, *others = scoring.month_ends_before(date(2024, 4, 15), 3)
@@ -180,6 +187,8 @@ def test_a_backfill_goes_on_with_missing_dates_and_redoes_only_those_asked_for(s
     sizes = dict(tuples(warehouse.read("rfm_scores").groupBy("analysis_date").count()))
     scoring.backfill_scores(warehouse, fact.where("customer_id = '7001'"), [first], redo=True)
     assert dict(tuples(warehouse.read("rfm_scores").groupBy("analysis_date").count())) == sizes | {first: 1}
+    scoring.backfill_scores(warehouse, fact.where("is_cancelled"), others, redo=True)
+    assert tuples(warehouse.read("rfm_scores"), "analysis_date") == [(first,)]
 
 
 def test_conforming_gives_defaults_and_is_idempotent(spark, awkward_dir):

@@ -6,11 +6,12 @@ import os
 import sys
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from tillroll.operators.augment import Augmentation
-from tillroll.plans import database, export, incremental, load, scoring, setup, views
+from tillroll.plans import database, export, incremental, lasting, load, refresh, scoring, setup, views
 from tillroll.queries.catalog import all_queries
 from tillroll.reports.quality import constraint_violations
 from tillroll.session import create_session, single_machine_settings
@@ -46,6 +47,11 @@ def _append(warehouse: Warehouse, args) -> None:
     _print_counts({"new files": incremental.append_new_files(warehouse, args.input, args.to_star)})
 
 
+def _refresh(warehouse: Warehouse, args) -> None:
+    """Add the new invoice CSV files to the star, score the customers, export the reports and log the run."""
+    refresh.run_refresh(warehouse, args.input, args.output, args.as_of).show(vertical=True)
+
+
 def _restate(warehouse: Warehouse, _) -> None:
     """Bring the daily revenue table up to date with newly loaded sales."""
     days = incremental.refresh_daily_revenue(warehouse, warehouse.read("fact_sales"))
@@ -54,7 +60,7 @@ def _restate(warehouse: Warehouse, _) -> None:
 
 def _score(warehouse: Warehouse, args) -> None:
     """Store the customers' scores under the analysis date, and update their segments."""
-    with warehouse.change() as change:
+    with lasting.star_change(warehouse) as change:
         segments = scoring.score_customers(change, change.read("fact_sales"), args.as_of)
     _print_counts(segments)
 
@@ -79,20 +85,26 @@ def _sql(warehouse: Warehouse, args) -> None:
     for table in stored.tables():
         stored.read(table).createOrReplaceTempView(table)
     if mentioned := [view for view in views.REPORTS_BY_VIEW if view in args.statement.lower()]:
-        views.publish_views(stored.star(), args.as_of, mentioned)
+        views.publish_views(lasting.reported_star(stored), args.as_of, mentioned)
     warehouse.spark.sql(args.statement).show(args.rows, truncate=False)
 
 
 def _preview(warehouse: Warehouse, args) -> None:
     """Show the first rows of a report view."""
-    views.publish_views(warehouse.snapshot().star(), args.as_of, [args.view])
+    views.publish_views(lasting.reported_star(warehouse.snapshot()), args.as_of, [args.view])
     views.preview(warehouse.spark, args.view, args.rows).show(args.rows, truncate=False)
 
 
 def _export(warehouse: Warehouse, args) -> None:
     """Export the eight reports as CSV."""
-    export.export_reports(warehouse.snapshot().star(), args.output, args.as_of).drop("header").show(truncate=False)
-    print(export.current_export(warehouse.spark, args.output))
+    export.export_reports(lasting.reported_star(warehouse.snapshot()), args.output, args.as_of)
+    export.manifest(warehouse.spark, args.output).drop("header").show(truncate=False)
+
+
+def _keep_reports(warehouse: Warehouse, args) -> None:
+    """Keep the eight reports as Parquet in a folder, where every later load brings them up to date."""
+    lasting.publish_lasting(warehouse, args.output, args.as_of)
+    views.verify_views(partial(lasting.read_published, warehouse.spark, args.output)).show(truncate=False)
 
 
 def _publish(warehouse: Warehouse, _) -> None:
@@ -108,7 +120,7 @@ def _publish(warehouse: Warehouse, _) -> None:
 def _publish_reports(warehouse: Warehouse, args) -> None:
     """Store the eight reports in the database that the spark.tillroll.jdbc.* settings name."""
     target = _database(warehouse.spark)
-    database.publish_reports(target, warehouse.snapshot().star(), args.as_of)
+    database.publish_reports(target, lasting.reported_star(warehouse.snapshot()), args.as_of)
     database.measure_reports(warehouse.spark, target).show(truncate=False)
 
 
@@ -162,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     shared = {
         "--warehouse": {"required": True, "help": "folder of the warehouse"},
         "--input": {"required": True, "help": "folder of input files"},
+        "--output": {"required": True, "help": "folder of the reports"},
         "--as-of": {"type": date.fromisoformat, "default": date.today(), "help": "analysis date; by default today"},
         "--rows": {"type": int, "default": 20, "help": "number of rows to show"},
     }
@@ -181,6 +194,7 @@ def _parser() -> argparse.ArgumentParser:
     full_load.add_argument("--load-id", help="go on with the stopped load that logged this id")
     append = command("append", _append, "--warehouse", "--input")
     append.add_argument("--to-star", action="store_true", help="merge the lines into the star as well")
+    command("refresh", _refresh, "--warehouse", "--input", "--output", "--as-of")
     command("restate", _restate, "--warehouse")
     command("score", _score, "--warehouse", "--as-of")
     backfill = command("backfill", _backfill, "--warehouse", "--as-of")
@@ -189,7 +203,9 @@ def _parser() -> argparse.ArgumentParser:
     command("check", _check, "--warehouse")
     command("sql", _sql, "--warehouse", "--as-of", "--rows").add_argument("statement")
     command("preview", _preview, "--warehouse", "--as-of", "--rows").add_argument("view", choices=views.REPORTS_BY_VIEW)
-    command("export", _export, "--warehouse", "--as-of").add_argument("--output", required=True, help="output folder")
+    command("export", _export, "--warehouse", "--as-of", "--output")
+    keep = command("keep-reports", _keep_reports, "--warehouse", "--output")
+    keep.add_argument("--as-of", type=date.fromisoformat, help="a fixed analysis date; by default that of each update")
     command("publish", _publish, "--warehouse")
     command("publish-reports", _publish_reports, "--warehouse", "--as-of")
     stream = command("stream", _stream, "--warehouse", "--input")

@@ -29,18 +29,26 @@ def total(amount: Column | str) -> Column:
 
 
 def line_total(where: Column | None = None) -> Column:
-    """The `total` of the `line_amount` of all lines, or of those that meet `where`.
+    """The `total` of the `line_amount` of all lines, or of those that meet `where`."""
+    return total_of_parts(*amount_parts(), where)
 
-    Spark adds up wide decimals as Java objects, which would be most of the cost of a revenue report. Whole units and
-    fractions are therefore added up apart as 64-bit integers. That is just as exact, for totals below 9 * 10**18.
+
+def amount_parts() -> tuple[Column, Column]:
+    """The `line_amount` as whole units and ten-thousandths.
+
+    Spark adds up wide decimals as Java objects, which would be most of the cost of a revenue report. The two parts are
+    therefore added up apart as 64-bit integers. That is just as exact, for totals below 9 * 10**18.
     """
     quantity, price = F.col("quantity").cast("long"), F.col("unit_price").cast(PRICE)
-    if where is not None:
-        quantity = F.when(where, quantity)
     fractions = quantity * ((price * _FRACTIONS_PER_UNIT).cast("long") % _FRACTIONS_PER_UNIT)
     units = quantity * price.cast("long") + whole_quotient(fractions, F.lit(_FRACTIONS_PER_UNIT))
-    one_fraction = Decimal(1) / _FRACTIONS_PER_UNIT
-    return (F.sum(units) + F.sum(fractions % _FRACTIONS_PER_UNIT) * one_fraction).cast(AMOUNT)
+    return units, fractions % _FRACTIONS_PER_UNIT
+
+
+def total_of_parts(units: Column, fractions: Column, where: Column | None = None) -> Column:
+    """The `total` of amounts given in parts, over all rows or those that meet `where`."""
+    units, fractions = (F.sum(part if where is None else F.when(where, part)) for part in (units, fractions))
+    return (units + fractions * (Decimal(1) / _FRACTIONS_PER_UNIT)).cast(AMOUNT)
 
 
 def or_zero(amount: Column | str) -> Column:

@@ -4,10 +4,11 @@ from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.draws import uniform, uniform_integer
+from tillroll.operators.ordering import with_position
 from tillroll.operators.sampling import DEFAULT_SEED, exact_sample
 from tillroll.schemas import INT, PRICE, TIME
 
@@ -20,6 +21,7 @@ DAYS_PER_MONTH = 30
 
 _LARGEST_PRICE = Decimal("99999999999999.9999")
 _LARGEST_QUANTITY = 2**31 - 1
+_LARGEST_ID = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -53,29 +55,38 @@ def jitter(lines: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     quantity = F.floor(F.col("quantity") * uniform("row_id", seed, "quantity", *QUANTITY_FACTORS))
     return lines.withColumns(
         {
-            "unit_price": F.least(price, F.lit(_LARGEST_PRICE)).cast(PRICE),
+            "unit_price": F.when(price > _LARGEST_PRICE, _LARGEST_PRICE).otherwise(price).cast(PRICE),
             "quantity": F.least(F.greatest(quantity, F.lit(1)), F.lit(_LARGEST_QUANTITY)).cast(INT),
         }
     )
 
 
+def with_room_for_copies(lines: DataFrame) -> DataFrame:
+    """The lines as they are, or numbered anew in the same order if too few row ids are left after theirs."""
+    largest, count = lines.agg(F.zeroifnull(F.max("row_id")), F.count("*")).first()
+    return lines if largest + count <= _LARGEST_ID else _numbered_after(F.lit(0), lines)
+
+
 def synthetic_copies(lines: DataFrame, as_of: date, settings: Augmentation = Augmentation()) -> DataFrame:
-    """Altered copies of a sample of the clean lines, each with its `source_row_id` and a row id after all of theirs.
+    """Altered copies of a sample of the clean lines, in the same order under the row ids that follow all of theirs.
 
-    `lines` is read several times, so pass a stored table.
+    `lines` is read several times, so pass a stored table. See also `with_room_for_copies`.
     """
-    id_span = lines.agg(F.max("row_id") - F.min("row_id") + 1).scalar()
-    return (
+    copies = (
         exact_sample(lines.where(~F.col("is_cancelled")), "row_id", settings.fraction, settings.seed)
         .transform(redate, as_of, settings.months, settings.seed)
         .transform(renumber_invoices, settings.seed)
         .transform(jitter, settings.seed)
-        .withColumn("source_row_id", F.col("row_id"))
-        .withColumn("row_id", F.col("row_id") + id_span)
     )
+    return _numbered_after(lines.agg(F.max("row_id")).scalar(), copies)
 
 
 def augment(lines: DataFrame, as_of: date, settings: Augmentation = Augmentation()) -> DataFrame:
-    """The clean lines followed by their `synthetic_copies`, told apart by `is_synthetic`."""
-    originals = lines.withColumns({"source_row_id": F.col("row_id"), "is_synthetic": F.lit(False)})
-    return originals.unionByName(synthetic_copies(lines, as_of, settings).withColumn("is_synthetic", F.lit(True)))
+    """The clean lines followed by their `synthetic_copies`, with each one's `source_row_id` and `is_synthetic`."""
+    marked = lines.withColumns({"source_row_id": F.col("row_id"), "is_synthetic": F.lit(False)})
+    originals = with_room_for_copies(marked)
+    return originals.unionByName(synthetic_copies(originals, as_of, settings).withColumn("is_synthetic", F.lit(True)))
+
+
+def _numbered_after(last_id: Column, lines: DataFrame) -> DataFrame:
+    return with_position(lines, ["row_id"]).withColumn("row_id", last_id + F.col("position")).select(*lines.columns)

@@ -1,63 +1,35 @@
-"""Exporting the standard reports as a bundle of CSV files.
+"""Exporting the standard reports as a bundle of CSV files."""
 
-Each run fills a hidden folder and, once all reports are complete, names it `export-<next number>`. The highest
-number is the current export. A rerun thereby replaces the earlier export in one step, a failed run leaves it
-intact, and nothing in the user's folder is deleted.
-"""
-
-import re
 from datetime import date
 from functools import partial, reduce
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans.views import REPORTS, Report
+from tillroll.plans.views import REPORTS, Basis, Report
 from tillroll.session import run_together
-from tillroll.sources.location import Location
+from tillroll.sources.fixed_paths import write_in_place
 from tillroll.sources.report_csv import read_report, write_report
+from tillroll.sources.scratch import scratch_scope
 from tillroll.star import Star
 
 
-def export_reports(star: Star, output_folder: str, as_of: date) -> DataFrame:
-    """Write every report under its name, and return the `manifest` of the new export."""
+def export_reports(star: Star, output_folder: str, as_of: date) -> None:
+    """Write every report to `<output_folder>/<report>/`, in place of its earlier rows. Other files are left alone."""
     spark = star.fact.sparkSession
-    output = Location(spark, output_folder)
-    draft = output / f"_draft-{uuid4().hex}"
-
-    def export(report: Report) -> None:
-        write_report(report.for_export(star, as_of), f"{draft.uri}/{report.export}")
-
-    run_together(spark, [partial(export, report) for report in REPORTS])
-    draft.move_to(_export_folder(output, _latest_number(output) + 1))
-    return manifest(spark, output_folder)
-
-
-def current_export(spark: SparkSession, output_folder: str) -> str:
-    """The folder that holds the reports of the latest complete export."""
-    output = Location(spark, output_folder)
-    if not (number := _latest_number(output)):
-        raise FileNotFoundError(f"no export in {output_folder}")
-    return _export_folder(output, number).uri
+    with scratch_scope(spark):
+        basis = Basis.of(star)
+        reports = {report.export: partial(report.for_export, basis, as_of) for report in REPORTS}
+        write_in_place(spark, output_folder, reports, write_report, "csv")
 
 
 def manifest(spark: SparkSession, output_folder: str) -> DataFrame:
-    """Each report's row count, header and control total, read from the files of the current export."""
-    folder = current_export(spark, output_folder)
+    """Each report's row count, header and control total, read from the exported files."""
 
     def describe(report: Report) -> DataFrame:
-        rows = read_report(spark, f"{folder}/{report.export}")
+        rows = read_report(spark, f"{output_folder}/{report.export}")
         n_rows, control_total = report.control_figures()
         header = F.lit(",".join(rows.columns)).alias("header")
         return rows.agg(F.lit(report.export).alias("report"), n_rows, header, control_total)
 
     return reduce(DataFrame.union, run_together(spark, [partial(describe, report) for report in REPORTS]))
-
-
-def _latest_number(output: Location) -> int:
-    return max((int(found[1]) for name in output.names() if (found := re.fullmatch(r"export-(\d+)", name))), default=0)
-
-
-def _export_folder(output: Location, number: int) -> Location:
-    return output / f"export-{number:06d}"

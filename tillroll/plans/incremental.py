@@ -1,70 +1,93 @@
 """Jobs that bring a warehouse up to date with what is new since their last run. Each can be repeated safely."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.functions.dates import wall_clock
 from tillroll.functions.money import line_total
 from tillroll.operators import merge
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.conform import conform, load_time
-from tillroll.operators.dimensions import build_fact
-from tillroll.operators.sales import valid_sales
+from tillroll.operators.dimensions import build_fact, with_customer_key
+from tillroll.operators.orders import summable
+from tillroll.plans.lasting import star_change
+from tillroll.plans.load import unusable_records
 from tillroll.plans.setup import DAILY_REVENUE, add_calendar_days
 from tillroll.reports.revenue import day_figures
-from tillroll.sources.invoice_csv import delivery_order, list_files, read_lines, to_records, well_formed
+from tillroll.sources.invoice_csv import delivery_order, list_files, read_lines, to_records, well_formed, with_digests
 from tillroll.sources.scratch import materialize, scratch_scope
 from tillroll.sources.warehouse import Change, Warehouse
 from tillroll.star import STAR_TABLES
 
 INVOICE_LINES = "invoice_lines"
 FILE_LEDGER = "file_ledger"
+RECORD_QUARANTINE = "record_quarantine"
+LOADED, DUPLICATE = "loaded", "duplicate"
+
+_DUE_FOR_STAR = "files_due_for_star"
 
 
-def append_new_files(warehouse: Warehouse, folder: str, to_star: bool = False, files_per_batch: int = 10_000) -> int:
+def append_new_files(
+    warehouse: Warehouse,
+    folder: str,
+    to_star: bool = False,
+    files_per_batch: int = 10_000,
+    run_date: date | None = None,
+) -> int:
     """Append the clean lines of the files that are not in the ledger yet, and return the number of those files.
 
-    The lines go to `invoice_lines`, and with `to_star` on into the star. A file with the same bytes as an earlier
-    one is entered as its duplicate and adds no lines. Lines and ledger are committed together, batch by batch, so a
-    stop between the two neither loses nor doubles anything.
+    The lines go to `invoice_lines`, and the other records to `record_quarantine`. The ledger knows a file by its path
+    from `folder`, and notes the `run_date`, by default today. A file with the same bytes as an earlier one is entered
+    as its duplicate and adds no lines. Lines and ledger are committed together, batch by batch, so a stop between the
+    two neither loses nor doubles anything. With `to_star`, the lines of all batches then go into the star as one
+    export.
     """
-    delivered = list_files(warehouse.spark, folder).select("file_name")
-    entered = 0
+    delivered, entered = list_files(warehouse.spark, folder), 0
     while True:
         with scratch_scope(warehouse.spark), warehouse.change() as change:
             change.create_if_absent(FILE_LEDGER, schemas.FILE_LEDGER)
             waiting = delivered.join(change.read(FILE_LEDGER), "file_name", "left_anti")
-            names = [row.file_name for row in waiting.orderBy(*delivery_order()).take(files_per_batch)]
-            if names:
-                _append_batch(change, folder, names, to_star)
-        entered += len(names)
-        if len(names) < files_per_batch:
-            return entered
-
-
-def _append_batch(change: Change, folder: str, names: list[str], to_star: bool) -> None:
-    spark, batch = change.warehouse.spark, f"files-{change.version}"
-    files = _with_duplicate_of(list_files(spark, folder, names), change.read(FILE_LEDGER))
-    is_original = F.isnull("duplicate_of")
-    text = read_lines(spark, folder, [row.file_name for row in files.where(is_original).take(len(names))])
-    change.put_part(INVOICE_LINES, batch, clean_lines(well_formed(to_records(text, with_row_id=to_star))))
-    lines = change.read(INVOICE_LINES, [batch])
+            files = materialize(waiting.orderBy(*delivery_order()).limit(files_per_batch))
+            if paths := _paths(files):
+                batch = f"files-{change.version}"
+                _append_batch(change, batch, folder, with_digests(files, folder, paths), run_date or date.today())
+                if to_star:
+                    change.put_part(_DUE_FOR_STAR, batch, files)
+        entered += len(paths)
+        if len(paths) < files_per_batch:
+            break
     if to_star:
-        append_sales(change, lines, batch)
+        _merge_into_star(warehouse)
+    return entered
+
+
+def _paths(files: DataFrame) -> list[str]:
+    return [row.file_path for row in files.select("file_path").collect()]
+
+
+def _append_batch(change: Change, batch: str, folder: str, files: DataFrame, run_date: date) -> None:
+    files, is_original = _with_duplicate_of(materialize(files), change.read(FILE_LEDGER)), F.isnull("duplicate_of")
+    records = to_records(read_lines(change.warehouse.spark, folder, _paths(files.where(is_original))), with_row_id=True)
+    if due := change.parts(_DUE_FOR_STAR):
+        last_id = change.read(INVOICE_LINES, due).agg(F.zeroifnull(F.max("row_id"))).first()[0]
+        records = records.withColumn("row_id", F.col("row_id") + last_id)
+    change.put_part(INVOICE_LINES, batch, clean_lines(well_formed(records)))
+    change.put_part(RECORD_QUARANTINE, batch, unusable_records(records))
 
-    stored = lines.groupBy("file_name").agg(F.count("*").alias("n_lines"), line_total().alias("net_amount"))
-    status = F.when(is_original, "loaded").otherwise("duplicate")
-    entries = files.join(stored, "file_name", "left").withColumn("status", status).fillna(0, ["n_lines"])
+    by_file = change.read(INVOICE_LINES, [batch]).groupBy("file_name")
+    stored = by_file.agg(F.count("*").alias("n_lines"), line_total().alias("net_amount"))
+    notes = {"status": F.when(is_original, LOADED).otherwise(DUPLICATE), "run_date": F.lit(run_date)}
+    entries = files.join(stored, "file_name", "left").withColumns(notes).fillna(0, ["n_lines"])
     change.put_part(FILE_LEDGER, batch, entries.select(*schemas.FILE_LEDGER.names))
 
 
 def _with_duplicate_of(files: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Each new file's `digest`, and the name of the earliest other file that has it, if any."""
-    files = materialize(files.select("file_name", F.sha2("content", 256).alias("digest")))
-    loaded = ledger.where(F.isnull("duplicate_of")).select(*files.columns, F.lit(False).alias("is_new"))
+    """Add to each new file the name of the earliest other file that has its digest, if any."""
+    loaded = ledger.where(F.isnull("duplicate_of")).select("file_name", "digest", F.lit(False).alias("is_new"))
     originals = (
-        loaded.unionByName(files.withColumn("is_new", F.lit(True)))
+        loaded.union(files.select("file_name", "digest", F.lit(True)))
         .groupBy("digest")
         .agg(F.min_by("file_name", F.struct("is_new", *delivery_order())).alias("original"))
     )
@@ -72,6 +95,21 @@ def _with_duplicate_of(files: DataFrame, ledger: DataFrame) -> DataFrame:
     return materialize(files.join(originals, "digest").select(*files.columns, duplicate_of))
 
 
+def _merge_into_star(warehouse: Warehouse) -> None:
+    with scratch_scope(warehouse.spark), star_change(warehouse) as change:
+        if due := change.parts(_DUE_FOR_STAR):
+            append_sales(change, change.read(INVOICE_LINES, due), f"files-{change.version}")
+            change.drop(_DUE_FOR_STAR)
+
+
+def append_fact(warehouse: Warehouse, sales: DataFrame, batch: str) -> None:
+    """Add sales that have their ids and product keys already, as the fact's part `batch`."""
+    with star_change(warehouse) as change:
+        keyed = with_customer_key(sales, change.read("dim_customer"))
+        change.put_part("fact_sales", batch, conform(keyed, "fact_sales", load_time()))
+        add_calendar_days(change, change.read("fact_sales", [batch]))
+
+
 def append_sales(change: Change, lines: DataFrame, batch: str) -> None:
     """Add clean lines to the star without rebuilding it: merge both dimensions, then append to the fact.
 
@@ -97,45 +135,46 @@ def append_sales(change: Change, lines: DataFrame, batch: str) -> None:
 def refresh_daily_revenue(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
     """Restate the days that have sales loaded since the last refresh, and leave the others untouched.
 
-    Returns the refreshed table, with each day's `action` and its `previous_ca_day`. Touched days are recounted from
-    all their lines, since distinct counts cannot be added up.
+    Returns the refreshed table, with each day's `action` and its `previous_ca_day`. A day is touched if it has more
+    valid lines than the table has seen, whatever their load stamps say; finding that reads only the day and the
+    cancellation flag. Touched days are recounted from all their lines, since distinct counts cannot be added up.
     """
-    sales = valid_sales(fact)
+    sales = summable(fact)
     with warehouse.change() as change:
         is_first_run = DAILY_REVENUE not in change
         before = _daily_figures(sales.limit(0)) if is_first_run else change.read(DAILY_REVENUE)
-        covered = before.agg(F.max("loaded_through")).first()[0]
-        if covered is not None:
-            touched = sales.where(F.col("created_at") > wall_clock(covered)).select("date_id").distinct()
+        if not is_first_run:
+            sizes = sales.groupBy("date_id").agg(F.count("*").alias("n_lines"))
+            touched = sizes.join(before, ["date_id", "n_lines"], "left_anti")
             # A list of days, which the calendar bounds, lets the scan skip the files of all other days.
             sales = sales.where(F.col("date_id").isin([row.date_id for row in touched.collect()]))
         if is_first_run or not sales.isEmpty():
             change.upsert(DAILY_REVENUE, ["date_id"], _daily_figures(sales))
 
-    previous = before.select("date_id", "ca_day", "loaded_through").toDF("date_id", "previous_ca_day", "covered")
+    previous = before.select("date_id", "ca_day", "n_lines").toDF("date_id", "previous_ca_day", "covered")
     action = (
         F.when(F.isnull("covered"), merge.INSERTED)
-        .when(F.col("loaded_through") > F.col("covered"), merge.UPDATED)
+        .when(F.col("n_lines") != F.col("covered"), merge.UPDATED)
         .otherwise(merge.KEPT)
     )
     refreshed = change.read(DAILY_REVENUE).join(previous, "date_id", "left")
-    return refreshed.withColumn("action", action).drop("loaded_through", "covered")
+    return refreshed.withColumn("action", action).drop("n_lines", "covered")
 
 
 def _daily_figures(sales: DataFrame) -> DataFrame:
-    return sales.groupBy("date_id").agg(*day_figures(), F.max("created_at").alias("loaded_through"))
+    return sales.groupBy("date_id").agg(*day_figures(), F.count("*").alias("n_lines"))
 
 
 def merge_products(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Upsert the products of clean lines into `dim_product`. Returns the stored rows with their `action`."""
-    with warehouse.change() as change:
+    with star_change(warehouse) as change:
         merged = merge.merge_products(change.read("dim_product"), lines, load_time())
         return _store_merged(change, "dim_product", "product_id", merged)
 
 
 def merge_customers(warehouse: Warehouse, lines: DataFrame, fact: DataFrame) -> DataFrame:
     """Upsert the customers of clean lines into `dim_customer`. Returns the stored rows with their `action`."""
-    with warehouse.change() as change:
+    with star_change(warehouse) as change:
         merged = merge.merge_customers(change.read("dim_customer"), lines, fact, load_time())
         return _store_merged(change, "dim_customer", "customer_key", merged)
 

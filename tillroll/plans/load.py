@@ -7,9 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.augment import Augmentation, synthetic_copies
+from tillroll.operators.augment import Augmentation, synthetic_copies, with_room_for_copies
 from tillroll.operators.cleaning import clean_lines, parse_lines, rejected_lines, rejection_reason
 from tillroll.operators.dimensions import with_sale_day
+from tillroll.plans.lasting import star_change
 from tillroll.plans.reload import StarReload
 from tillroll.plans.scoring import store_scores
 from tillroll.reports import rfm
@@ -87,8 +88,8 @@ def load_lines(
     log.info("load id: %s", reload.load_id)
     lines = clean = reload.stage_input("clean", clean_lines(raw))
     if augmentation:
-        copies = synthetic_copies(clean, analysis_date, augmentation).drop("source_row_id")
-        lines = clean.unionByName(reload.stage_input("synthetic", copies))
+        lines = with_room_for_copies(clean)
+        lines = lines.unionByName(reload.stage_input("synthetic", synthetic_copies(lines, analysis_date, augmentation)))
 
     def stage_star() -> None:
         reload.stage_dimensions(lines)
@@ -100,7 +101,7 @@ def load_lines(
     with scratch_scope(warehouse.spark):
         # Scores need no dimension keys, so they are worked out from the lines while the star is being built.
         _, scores = run_together(warehouse.spark, [stage_star, score])
-        with warehouse.change() as change:
+        with star_change(warehouse) as change:
             reload.publish(change)
             segments = store_scores(change, scores, analysis_date)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from tillroll.operators.conform import conform, load_time
 from tillroll.operators.dimensions import build_customers, build_fact, build_products
+from tillroll.plans.lasting import star_change
 from tillroll.plans.setup import DAILY_REVENUE, add_calendar_days, store_fact
 from tillroll.session import run_together
 from tillroll.sources.scratch import scratch_scope
@@ -32,7 +33,7 @@ class StarReload:
             lines = self.stage_input("lines", lines)
             self.stage_dimensions(lines)
             self.stage_fact(lines)
-            with self.warehouse.change() as change:
+            with star_change(self.warehouse) as change:
                 self.publish(change)
 
     def stage_input(self, name: str, rows: DataFrame) -> DataFrame:

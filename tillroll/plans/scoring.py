@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.reports import rfm
 from tillroll.reports.segments import apply_segments, segment_sizes
+from tillroll.sources.scratch import scratch_scope
 from tillroll.sources.warehouse import Change, Warehouse
 
 log = logging.getLogger(__name__)
@@ -41,9 +42,10 @@ def backfill_scores(
     stored = [] if redo else warehouse.snapshot().parts("rfm_scores")
     due = sorted({day for day in dates if day.isoformat() not in stored})
     for start in range(0, len(due), dates_per_pass):
-        scores = rfm.past_scores(fact, due[start : start + dates_per_pass])
-        with warehouse.change() as change:
-            change.put_parts("rfm_scores", F.col("analysis_date"), scores)
+        days = due[start : start + dates_per_pass]
+        with scratch_scope(warehouse.spark), warehouse.change() as change:
+            change.drop_parts("rfm_scores", [day.isoformat() for day in days])
+            change.put_parts("rfm_scores", F.col("analysis_date"), rfm.past_scores(fact, days))
     return due
 
 

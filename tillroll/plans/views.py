@@ -9,27 +9,45 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import total
+from tillroll.operators.orders import order_totals
 from tillroll.reports import cohorts, customers, products, revenue, rfm
 from tillroll.schemas import AMOUNT
 from tillroll.session import run_together
+from tillroll.sources.scratch import materialize
 from tillroll.star import Star
 
 
+@dataclass(frozen=True)
+class Basis:
+    """What all eight reports follow from: the totals per order and per product, and the dimensions."""
+
+    orders: DataFrame
+    by_product: DataFrame
+    products: DataFrame
+    customers: DataFrame
+
+    @classmethod
+    def of(cls, star: Star) -> "Basis":
+        """Reads the fact twice. The reports do not read it again."""
+        steps = (partial(materialize, totals(star.fact)) for totals in (order_totals, products.product_totals))
+        return cls(*run_together(star.fact.sparkSession, steps), star.products, star.customers)
+
+
 @dataclass(frozen=True)
 class Report:
     """A report with its view and export names, the column summed to verify it, and its order (`-` for descending)."""
 
     view: str
     export: str
-    build: Callable[[Star, date], DataFrame]
+    build: Callable[[Basis, date], DataFrame]
     control: str
     order: tuple[str, ...] = ()
     export_rows: int | None = None
-    build_leading: Callable[[Star, int], DataFrame] | None = None
+    build_leading: Callable[[Basis, int], DataFrame] | None = None
 
-    def for_export(self, star: Star, as_of: date) -> DataFrame:
+    def for_export(self, basis: Basis, as_of: date) -> DataFrame:
         """The exported rows in order. `build_leading` finds the first n rows faster than `build` finds all."""
-        rows = self.build_leading(star, self.export_rows) if self.build_leading else self.build(star, as_of)
+        rows = self.build_leading(basis, self.export_rows) if self.build_leading else self.build(basis, as_of)
         return self.in_order(rows, self.export_rows)
 
     def in_order(self, rows: DataFrame, limit: int | None = None) -> DataFrame:
@@ -46,20 +64,20 @@ REPORTS = (
     Report(
         view="v_kpis_summary",
         export="kpis_summary",
-        build=lambda star, as_of: revenue.summary(star.fact, as_of),
+        build=lambda basis, as_of: revenue.summary(basis.orders, as_of, basis.by_product),
         control="total_revenue",
     ),
     Report(
         view="v_ca_monthly",
         export="ca_monthly",
-        build=lambda star, _: revenue.monthly_revenue(star.fact),
+        build=lambda basis, _: revenue.monthly_revenue(basis.orders),
         control="ca_month",
         order=("year", "month_number"),
     ),
     Report(
         view="v_ca_daily",
         export="ca_daily",
-        build=lambda star, _: revenue.daily_revenue(star.fact),
+        build=lambda basis, _: revenue.daily_revenue(basis.orders),
         control="ca_day",
         order=("-date_id",),
         export_rows=365,
@@ -67,37 +85,37 @@ REPORTS = (
     Report(
         view="v_top_products",
         export="top_products",
-        build=lambda star, _: products.ranking(star.fact, star.products),
+        build=lambda basis, _: products.rank_totals(basis.by_product, basis.products),
         control="revenue",
         order=("-revenue", "stock_code"),
         export_rows=50,
-        build_leading=lambda star, n: products.top_products(star.fact, star.products, n),
+        build_leading=lambda basis, n: products.rank_totals(basis.by_product, basis.products, n),
     ),
     Report(
         view="v_rfm_current",
         export="rfm_current",
-        build=lambda star, as_of: rfm.current_segments(star.fact, star.customers, as_of),
+        build=lambda basis, as_of: rfm.current_segments(basis.orders, basis.customers, as_of),
         control="monetary",
         order=("customer_code",),
     ),
     Report(
         view="v_cohort_retention",
         export="cohort_retention",
-        build=lambda star, _: cohorts.retention(star.fact),
+        build=lambda basis, _: cohorts.retention(basis.orders),
         control="active_customers",
         order=("cohort_month", "activity_month"),
     ),
     Report(
         view="v_ltv_cohort",
         export="ltv_cohort",
-        build=lambda star, _: cohorts.lifetime_value(star.fact),
+        build=lambda basis, _: cohorts.lifetime_value(basis.orders),
         control="total_revenue",
         order=("cohort_month",),
     ),
     Report(
         view="v_customer_type_monthly",
         export="customer_type",
-        build=lambda star, _: customers.new_and_returning(star.fact),
+        build=lambda basis, _: customers.new_and_returning(basis.orders),
         control="total_customers",
         order=("year", "month_number"),
     ),
@@ -111,18 +129,19 @@ def publish_views(star: Star, as_of: date, views: Iterable[str] = tuple(REPORTS_
 
     The views show this star as it is now. Publish them again after a load.
     """
+    basis = Basis.of(star)
 
     def publish(view: str) -> None:
-        REPORTS_BY_VIEW[view].build(star, as_of).createOrReplaceTempView(view)
+        REPORTS_BY_VIEW[view].build(basis, as_of).createOrReplaceTempView(view)
 
     run_together(star.fact.sparkSession, [partial(publish, view) for view in views])
 
 
-def verify_views(spark: SparkSession) -> DataFrame:
-    """Query each published view by name for its row count and control total."""
+def verify_views(read: Callable[[str], DataFrame]) -> DataFrame:
+    """Each report's row count and control total, as `read` finds it under its name. `spark.table` reads the views."""
 
     def verify(report: Report) -> DataFrame:
-        return spark.table(report.view).agg(F.lit(report.view).alias("view_name"), *report.control_figures())
+        return read(report.view).agg(F.lit(report.view).alias("view_name"), *report.control_figures())
 
     return reduce(DataFrame.union, map(verify, REPORTS))
 

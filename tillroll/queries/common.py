@@ -4,8 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.plans.setup import import_star
 from tillroll.sources.scratch import scratch_path
 from tillroll.sources.warehouse import Warehouse
+from tillroll.star import Star
 
 # The business date that queries report on unless they are given another.
 AS_OF = date(2025, 6, 18)
@@ -19,3 +21,11 @@ def open_warehouse(spark: SparkSession, location: str | None, **initial_tables:
             if table not in change:
                 change.replace(table, rows)
     return warehouse
+
+
+def warehouse_with(star: Star, location: str | None) -> Warehouse:
+    """The warehouse at `location`, or a new one in scratch space, holding `star` unless it has one of its own."""
+    warehouse = open_warehouse(star.fact.sparkSession, location)
+    if "fact_sales" not in warehouse.snapshot():
+        import_star(warehouse, star)
+    return warehouse

@@ -5,12 +5,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators.calendar import days_spanning, describe_days
+from tillroll.operators.calendar import days_between, days_spanning, describe_days, extend_calendar
 from tillroll.operators.sales import all_lines, valid_sales, with_category
 from tillroll.queries.common import AS_OF
 from tillroll.reports import measures, rfm
-from tillroll.reports.selections import Selection, selection_measures
-from tillroll.sources.tables import read_fact, read_products, read_star
+from tillroll.reports.selections import Selection, saved_selection_measures, selection_measures
+from tillroll.sources.tables import read_fact, read_products, read_star, read_table
 
 Slices = Sequence[str]
 
@@ -92,13 +92,24 @@ def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.cube(sales, all_years="year", all_countries="country", all_categories="category")
 
 
-def measures_for_any_selection(
+def measures_for_any_selection(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """All measures under each selection of days, products, customers and countries that a viewer has saved."""
+    star, saved = read_star(spark, data_dir), read_table(spark, data_dir, "saved_selections")
+    return saved_selection_measures(saved, star, _calendar(spark, data_dir), rfm.scores(star.fact, as_of), as_of)
+
+
+def measures_for_bookmarks(
     spark: SparkSession, data_dir: str, selections: Sequence[Selection] = BOOKMARKS, as_of: date = AS_OF
 ) -> DataFrame:
-    """All measures under each selection of days, products, customers and countries."""
+    """All measures under selections that are given as SQL conditions, by default the dashboard's bookmarks."""
     star = read_star(spark, data_dir)
-    calendar = describe_days(days_spanning(star.fact))
-    return selection_measures(star, calendar, rfm.scores(star.fact, as_of), selections, as_of)
+    return selection_measures(star, _calendar(spark, data_dir), rfm.scores(star.fact, as_of), selections, as_of)
+
+
+def _calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse's calendar: the days entered by hand, those that setting up adds, and the years with sales."""
+    days = days_between(spark).union(days_spanning(read_fact(spark, data_dir), whole_years=True))
+    return extend_calendar(describe_days(read_table(spark, data_dir, "calendar_entries")), days)
 
 
 def revenue_total(spark: SparkSession, data_dir: str, grain: str = "month", by: Slices = ()) -> DataFrame:

@@ -12,9 +12,11 @@ from tillroll.operators.augment import Augmentation
 from tillroll.operators.calendar import describe_days
 from tillroll.operators.cleaning import clean_lines
 from tillroll.plans import incremental, load
+from tillroll.plans.lasting import star_change
+from tillroll.plans.refresh import RUN_LOG, run_refresh
 from tillroll.plans.reload import StarReload
 from tillroll.plans.setup import import_star, set_up
-from tillroll.queries.common import AS_OF, open_warehouse
+from tillroll.queries.common import AS_OF, open_warehouse, warehouse_with
 from tillroll.sources.deliveries import deliver_files
 from tillroll.sources.invoice_csv import file_id
 from tillroll.sources.scratch import materialize, scratch_path
@@ -132,10 +134,8 @@ def merge_dim_customer(spark: SparkSession, data_dir: str, location: str | None
 
 def append_export_to_star(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Add the export to the stored star without rebuilding it, and return the sales that were appended."""
-    warehouse = open_warehouse(spark, location)
-    if "fact_sales" not in warehouse.snapshot():
-        import_star(warehouse, read_star(spark, data_dir))
-    with warehouse.change() as change:
+    warehouse = warehouse_with(read_star(spark, data_dir), location)
+    with star_change(warehouse) as change:
         incremental.append_sales(change, materialize(clean_lines(read_raw_lines(spark, data_dir))), "export")
     return warehouse.read("fact_sales", ["export"]).drop("created_at")
 
@@ -154,6 +154,20 @@ def append_new_files(spark: SparkSession, data_dir: str, location: str | None =
     )
 
 
+def scheduled_refresh(
+    spark: SparkSession, data_dir: str, location: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Run the unattended refresh on the first of the month and today, on the files delivered by then; give its log."""
+    warehouse = warehouse_with(read_star(spark, data_dir), location)
+    files = read_table(spark, data_dir, "invoice_files")
+    inbox, export = (f"{warehouse.root.uri}/{name}" for name in ("inbox/deliveries", "export"))
+    early = F.col("arrived_at") < wall_clock(datetime(as_of.year, as_of.month, 1))
+    for run_date, arrived in ((as_of.replace(day=1), early), (as_of, ~early)):
+        if run_date.isoformat() not in warehouse.snapshot().parts(RUN_LOG) or run_date == as_of:
+            run_refresh(warehouse, deliver_files(files.where(arrived), inbox), export, run_date)
+    return warehouse.read(RUN_LOG)
+
+
 def restate_late_days(
     spark: SparkSession, data_dir: str, location: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillroll.functions.dates import month_of, months_apart
-from tillroll.functions.money import line_total, or_zero, rounded_ratio, total, whole_quotient
-from tillroll.operators.sales import customer_sales
+from tillroll.functions.money import or_zero, rounded_ratio, total, whole_quotient
+from tillroll.operators.orders import of_customers, summed_revenue
 from tillroll.operators.timeline import fill_periods
 from tillroll.sources.scratch import materialize
 
@@ -19,12 +19,12 @@ _PERCENT = DecimalType(4, 1)
 
 def _members(fact: DataFrame) -> DataFrame:
     return (
-        customer_sales(fact)
+        of_customers(fact)
         .groupBy("customer_id")
         .agg(
             month_of(F.min("date_id")).alias("cohort_month"),
-            line_total().alias("revenue"),
-            F.count("quantity").alias("priced_lines"),
+            summed_revenue().alias("revenue"),
+            F.sum("priced_lines").alias("priced_lines"),
         )
     )
 
@@ -32,9 +32,9 @@ def _members(fact: DataFrame) -> DataFrame:
 def _activity(fact: DataFrame) -> DataFrame:
     """The active customers and revenue of each cohort in each month in which it bought."""
     return (
-        customer_sales(fact)
+        of_customers(fact)
         .groupBy("customer_id", month_of("date_id").alias("activity_month"))
-        .agg(line_total().alias("revenue"))
+        .agg(summed_revenue().alias("revenue"))
         .withColumn("cohort_month", F.min("activity_month").over(Window.partitionBy("customer_id")))
         .groupBy("cohort_month", "activity_month")
         .agg(F.count("*").alias("active_customers"), total("revenue").alias("revenue"))
@@ -79,7 +79,7 @@ def lifetime_value(fact: DataFrame, per_order: bool = False) -> DataFrame:
     # Stored, so that adaptive execution can broadcast the members or split a busy customer's side of the join.
     members = materialize(_members(fact))
     orders = (
-        customer_sales(fact)
+        of_customers(fact)
         .select("customer_id", "invoice_no")
         .distinct()
         .join(members.select("customer_id", "cohort_month"), "customer_id")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import month_labels, month_of, months_apart
 from tillroll.functions.money import ratio
 from tillroll.operators.ordering import RANGE, into_ranges
+from tillroll.operators.orders import of_customers
 from tillroll.operators.sales import customer_sales, purchases
 from tillroll.operators.timeline import fill_periods, look_up
 from tillroll.sources.scratch import materialize
@@ -21,7 +22,7 @@ ACTIVE_DAYS = 90
 
 def _purchase_days(fact: DataFrame) -> DataFrame:
     """Each customer's days with their `n_lines`, and the `gap` in days to their next one."""
-    days = customer_sales(fact).groupBy("customer_id", "date_id").agg(F.count("*").alias("n_lines"))
+    days = of_customers(fact).groupBy("customer_id", "date_id").agg(F.sum("n_lines").alias("n_lines"))
     next_day = F.lead("date_id").over(Window.partitionBy("customer_id").orderBy("date_id"))
     return days.withColumn("gap", F.datediff(next_day, "date_id"))
 

@@ -8,7 +8,7 @@ from tillroll.functions.money import line_total, or_zero, ratio
 from tillroll.operators.joins import join_null_safe
 from tillroll.operators.ordering import top_per_group, top_with_ties, value_ranks, with_position, with_running_total
 from tillroll.operators.quantiles import exact_median
-from tillroll.operators.sales import purchases, with_category
+from tillroll.operators.sales import purchases, valid_sales, with_category
 from tillroll.operators.timeline import look_up
 from tillroll.sources.scratch import materialize
 
@@ -34,11 +34,22 @@ def _described(totals: DataFrame, products: DataFrame) -> DataFrame:
     return totals.join(products.select("product_id", "stock_code", "description", "category"), "product_id")
 
 
+def product_totals(fact: DataFrame) -> DataFrame:
+    """Each product of a valid line, with the revenue, units and orders of its purchases; without any, null revenue."""
+    bought = F.col("quantity") > 0
+    lines = valid_sales(fact).withColumns({name: F.when(bought, F.col(name)) for name in ("quantity", "invoice_no")})
+    return lines.groupBy("product_id").agg(_revenue(), *_units_and_orders())
+
+
 def ranking(fact: DataFrame, products: DataFrame) -> DataFrame:
     """All sold products that the dimension knows, by descending revenue. Ties share a rank and leave a gap."""
-    totals = purchases(fact).groupBy("product_id").agg(_revenue(), *_units_and_orders())
-    totals = materialize(_described(totals, products))
-    return _best_first(totals.join(value_ranks(totals, "revenue"), "revenue"))
+    return rank_totals(product_totals(purchases(fact)), products)
+
+
+def rank_totals(totals: DataFrame, products: DataFrame, k: int | None = None) -> DataFrame:
+    """The `ranking` from `product_totals`, or only its rows with a rank of at most `k`."""
+    sold = materialize(_described(totals.where(F.col("revenue").isNotNull()), products))
+    return _best_first(top_with_ties(sold, "revenue", k) if k else sold.join(value_ranks(sold, "revenue"), "revenue"))
 
 
 def top_products(fact: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_labels, month_name, month_of
 from tillroll.functions.money import line_total, or_zero, rounded_ratio, total
+from tillroll.operators.orders import summable, summed_revenue
 from tillroll.operators.sales import all_lines, purchases, valid_sales, with_category
 from tillroll.operators.timeline import fill_periods
 from tillroll.schemas import AMOUNT
@@ -14,9 +15,9 @@ from tillroll.sources.scratch import materialize
 
 
 def day_figures() -> list[Column]:
-    """The aggregates of one day's sales: revenue, orders and known customers."""
+    """The aggregates of one day's `summable` sales: revenue, orders and known customers."""
     return [
-        line_total().alias("ca_day"),
+        summed_revenue().alias("ca_day"),
         F.count_distinct("invoice_no").alias("nb_orders"),
         F.count_distinct("customer_id").alias("nb_customers"),
     ]
@@ -24,7 +25,7 @@ def day_figures() -> list[Column]:
 
 def daily_revenue(fact: DataFrame) -> DataFrame:
     """Revenue, orders, customers and average basket of every day with sales, newest first."""
-    days = valid_sales(fact).groupBy("date_id").agg(*day_figures())
+    days = summable(fact).groupBy("date_id").agg(*day_figures())
     return days.select(
         "date_id",
         month_name("date_id").alias("month_name"),
@@ -41,7 +42,7 @@ def monthly_revenue(fact: DataFrame, strict_year: bool = False) -> DataFrame:
 
     With `strict_year`, only the year directly before will do.
     """
-    months = valid_sales(fact).groupBy(month_of("date_id").alias("month")).agg(line_total().alias("ca_month"))
+    months = summable(fact).groupBy(month_of("date_id").alias("month")).agg(summed_revenue().alias("ca_month"))
     same_month = Window.partitionBy("month_number").orderBy("year")
     earlier = F.lag("ca_month").over(same_month)
     if strict_year:
@@ -55,14 +56,18 @@ def monthly_revenue(fact: DataFrame, strict_year: bool = False) -> DataFrame:
     )
 
 
-def summary(fact: DataFrame, as_of: date) -> DataFrame:
-    """One row for the whole history. The current month has no end, so it includes advance orders."""
-    totals = valid_sales(fact).agg(
-        line_total().alias("total_revenue"),
-        line_total(where=F.col("date_id") >= as_of.replace(day=1)).alias("revenue_current_month"),
+def summary(fact: DataFrame, as_of: date, by_product: DataFrame | None = None) -> DataFrame:
+    """One row for the whole history. The current month has no end, so it includes advance orders.
+
+    Order totals name no products. With them, pass `by_product`, which has a row for each product of a valid line.
+    """
+    n_products = F.count_distinct("product_id") if by_product is None else by_product.groupBy().count().scalar()
+    totals = summable(fact).agg(
+        summed_revenue().alias("total_revenue"),
+        summed_revenue(where=F.col("date_id") >= as_of.replace(day=1)).alias("revenue_current_month"),
         F.count_distinct("invoice_no").alias("total_orders"),
         F.count_distinct("customer_id").alias("total_customers"),
-        F.count_distinct("product_id").alias("distinct_products"),
+        n_products.alias("distinct_products"),
     )
     return totals.select(
         "total_revenue",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import line_total, total
 from tillroll.functions.segments import SCORES, TOP_SCORE, rfm_segment
+from tillroll.operators.orders import of_customers, summed_revenue
 from tillroll.operators.quantiles import quantile_bins, rank_bins, tile_bins, with_bins
 from tillroll.operators.sales import customer_sales
 from tillroll.schemas import RFM_SCORES
@@ -31,12 +32,12 @@ def without_guests(fact: DataFrame) -> DataFrame:
 def metrics(fact: DataFrame, as_of: date) -> DataFrame:
     """Each known customer's three measures over all their valid sales. Advance orders make recency negative."""
     customers = (
-        customer_sales(fact)
+        of_customers(fact)
         .groupBy("customer_id")
         .agg(
             F.max("date_id").alias("last_order_date"),
             F.count_distinct("invoice_no").alias("frequency"),
-            line_total().alias("monetary"),
+            summed_revenue().alias("monetary"),
         )
     )
     return _with_recency(customers.withColumn("analysis_date", F.lit(as_of)))

@@ -5,7 +5,7 @@ that evaluating many selections together costs no more than evaluating one.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import date
 from functools import reduce
 
@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import month_of
 from tillroll.functions.money import line_total, ratio, total
 from tillroll.functions.segments import CHAMPIONS
+from tillroll.operators.joins import join_customers
+from tillroll.operators.ordering import with_position
 from tillroll.operators.sales import valid_sales
 from tillroll.reports.measures import DASHBOARD_MEASURES, counted, is_recent, with_formulas
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, stored_result
 from tillroll.star import Star
 
 SELECTION_MEASURES = (*DASHBOARD_MEASURES, "revenue_mtd", "active_customers", "champion_count", "champion_share")
@@ -31,6 +33,7 @@ _REVENUE_SPANS = {
     "revenue_prev_month": "previous_month",
     "revenue_prev_year": "previous_year",
 }
+_PRODUCT_LISTS = {"stock_codes": "stock_code", "categories": "category"}
 
 
 @dataclass(frozen=True)
@@ -48,37 +51,141 @@ class Selection:
     countries: str | None = None
 
 
+@dataclass(frozen=True)
+class _Filter:
+    """The mask `met` for each `key`, and the masks of a null key and of any key that is not listed."""
+
+    masks: DataFrame
+    if_null: int
+    otherwise: int
+
+    def also(self, other: "_Filter") -> "_Filter":
+        joined = self.masks.join(other.masks.toDF("key", "other"), "key", "full")
+        met = F.coalesce("met", F.lit(self.otherwise)).bitwiseAND(F.coalesce("other", F.lit(other.otherwise)))
+        masks = joined.select("key", met.alias("met"))
+        return _Filter(masks, self.if_null & other.if_null, self.otherwise & other.otherwise)
+
+    def through(self, dimension: DataFrame, key: str, attribute: str) -> "_Filter":
+        """This filter on an attribute, as one on the dimension's key. Keys without an entry have a null attribute."""
+        masks = self.narrow(_unmasked(dimension), attribute).select(key, "mask").toDF("key", "met")
+        return _Filter(masks, self.if_null, self.if_null)
+
+    def narrow(self, rows: DataFrame, on: str) -> DataFrame:
+        """Clear the bits of `mask` for which the row's value of `on` is not selected."""
+        if on == "customer_id":
+            found = join_customers(rows, materialize(self.masks).withColumnRenamed("key", "customer_code"))
+        else:
+            found = rows.join(materialize(self.masks).withColumnRenamed("key", on), on, "left")
+        met = F.coalesce("met", F.when(F.isnull(on), self.if_null).otherwise(self.otherwise))
+        return found.withColumn("mask", F.col("mask").bitwiseAND(met)).drop("met")
+
+
 def selection_measures(
     star: Star, calendar: DataFrame, scores: DataFrame, selections: Sequence[Selection], as_of: date
 ) -> DataFrame:
     """One row of `SELECTION_MEASURES` per selection.
 
     Comparisons replace the selected days and keep the other filters. "To date" ends on the last selected day, the
-    previous month is the one before the first, and the previous year holds each selected day a year earlier.
-    Champions are counted in `scores` and follow only the customer filter.
+    previous month is the one before the first, and the previous year holds each selected day a year earlier. Days are
+    selected from `calendar`, with or without sales. Champions are counted in `scores` and follow only the customer
+    filter.
     """
+
+    def on_dimension(dimension: DataFrame, key: str, conditions: Sequence[str | None]) -> _Filter:
+        left_out = sum(1 << bit for bit, condition in enumerate(conditions) if not condition)
+        return _Filter(dimension.select(key, _mask(conditions)).toDF("key", "met"), left_out, left_out)
+
+    def one_pass(group: Sequence[Selection]) -> DataFrame:
+        names, days, products, customers, countries = zip(*map(astuple, group))
+        return _figures(
+            calendar.sparkSession.tvf.posexplode(F.lit(list(names))).toDF("bit", "selection"),
+            valid_sales(star.fact).withColumn("mask", _mask(countries)),
+            scores,
+            calendar.select("date_id", _mask(days).alias("mask")),
+            on_dimension(star.products, "product_id", products),
+            on_dimension(star.customers, "customer_code", customers),
+            as_of,
+        )
+
     starts = range(0, len(selections), SELECTIONS_PER_PASS)
-    passes = (_figures(star, calendar, scores, selections[i : i + SELECTIONS_PER_PASS], as_of) for i in starts)
-    figures = reduce(DataFrame.union, passes).withColumn("champion_share", ratio("champion_count", "scored_customers"))
-    return with_formulas(figures, SELECTION_MEASURES).select("selection", *SELECTION_MEASURES)
+    return reduce(DataFrame.union, (one_pass(selections[i : i + SELECTIONS_PER_PASS]) for i in starts))
+
+
+@stored_result
+def saved_selection_measures(
+    saved: DataFrame, star: Star, calendar: DataFrame, scores: DataFrame, as_of: date
+) -> DataFrame:
+    """The same measures per `selection_id` of a table of saved filters (see `schemas.SAVED_SELECTIONS`).
+
+    All filters of a selection apply together, and one that is null or an empty list selects everything. A null entry
+    in a list selects the sales that have no such value, such as guests'. The lists are joined, so they may be long.
+    """
+    saved = materialize(with_position(saved, ["selection_id"]))
+    calendar, scores, bit = materialize(calendar), materialize(scores), F.col("bit")
+
+    def one_pass(start: int) -> DataFrame:
+        group = saved.withColumn("bit", (F.col("position") - 1 - start).cast("int"))
+        group = group.where(bit.between(0, SELECTIONS_PER_PASS - 1))
+        lists = _list_filters(group)
+        products = (lists[name].through(star.products, "product_id", column) for name, column in _PRODUCT_LISTS.items())
+        return _figures(
+            group.select(bit, "selection_id"),
+            lists["countries"].narrow(_unmasked(valid_sales(star.fact)), "country"),
+            scores,
+            lists["days"].narrow(_days_in_range(calendar, group), "date_id"),
+            reduce(_Filter.also, products),
+            lists["customer_ids"].also(lists["segments"].through(star.customers, "customer_code", "segment")),
+            as_of,
+        )
+
+    return reduce(DataFrame.union, map(one_pass, range(0, max(saved.count(), 1), SELECTIONS_PER_PASS)))
+
+
+def _list_filters(group: DataFrame) -> dict[str, _Filter]:
+    """A filter on the entries of each list column."""
+
+    def bits(condition: Column) -> Column:
+        return F.zeroifnull(F.bit_or(F.when(condition, _own_bit())))
+
+    names = [name for name, kind in group.dtypes if kind.startswith("array")]
+    defaults = (F.struct(bits(F.zeroifnull(F.array_size(name)) == 0), bits(F.exists(name, F.isnull))) for name in names)
+    filters = {}
+    for name, (left_out, with_null) in zip(names, group.agg(*defaults).first()):
+        entries = group.select("bit", F.explode(F.array_compact(name)).alias("key")).groupBy("key")
+        masks = entries.agg(F.bit_or(_own_bit()).bitwiseOR(left_out).alias("met"))
+        filters[name] = _Filter(masks, left_out | with_null, left_out)
+    return filters
+
+
+def _days_in_range(calendar: DataFrame, group: DataFrame) -> DataFrame:
+    """Each day with the mask of the selections whose range of dates and wish for holidays it meets."""
+
+    def add(mask: Column, wish: Column) -> Column:
+        day = F.col("date_id")
+        fails = (day < wish["date_from"]) | (day > wish["date_to"])
+        differs = wish["is_holiday"].isNotNull() & ~wish["is_holiday"].eqNullSafe(F.col("is_holiday"))
+        return F.when(fails | differs, mask).otherwise(mask + wish["own"])
+
+    wishes = group.agg(F.collect_list(F.struct(_own_bit().alias("own"), "date_from", "date_to", "is_holiday"))).scalar()
+    days = calendar.withColumn("wishes", wishes)
+    return days.select("date_id", F.aggregate("wishes", F.lit(0).cast("long"), add).alias("mask"))
 
 
 def _figures(
-    star: Star, calendar: DataFrame, scores: DataFrame, selections: Sequence[Selection], as_of: date
+    names: DataFrame,
+    sales: DataFrame,
+    scores: DataFrame,
+    days: DataFrame,
+    products: _Filter,
+    customers: _Filter,
+    as_of: date,
 ) -> DataFrame:
-    products, customers = [chosen.products for chosen in selections], [chosen.customers for chosen in selections]
+    """The measures for each `bit` of `names`. The `sales` and the `days` come with a `mask`."""
     # One row per day, so the calendar bounds the broadcast.
-    spans = F.broadcast(materialize(_day_spans(calendar, [chosen.days for chosen in selections])))
-    sales = (
-        valid_sales(star.fact)
-        .withColumn("mask", _mask([chosen.countries for chosen in selections]))
-        .transform(_narrow, "product_id", star.products, "product_id", products)
-        .transform(_narrow, "customer_id", star.customers, "customer_code", customers)
-        .join(spans, "date_id")
-        .withColumns({span: F.col(span).bitwiseAND(F.col("mask")) for span in _REVENUE_SPANS.values()})
-    )
-    scores = scores.withColumn("mask", _mask([None] * len(selections)))
-    scores = _narrow(scores, "customer_code", star.customers, "customer_code", customers)
+    spans = F.broadcast(materialize(_day_spans(days, names.count())))
+    sales = customers.narrow(products.narrow(sales, "product_id"), "customer_id").join(spans, "date_id")
+    sales = sales.withColumns({span: F.col(span).bitwiseAND(F.col("mask")) for span in _REVENUE_SPANS.values()})
+    scores = customers.narrow(_unmasked(scores), "customer_code")
 
     members = _counted_members(as_of)
     tallies = [_revenue_per_mask(sales), _members_per_mask(sales, members), _champions_per_mask(scores)]
@@ -89,7 +196,7 @@ def _figures(
 
     counts = [*members, "champion_count", "scored_customers"]
     per_selection = (
-        tallies.withColumn("bit", F.explode(F.lit(list(range(len(selections))))))
+        tallies.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(SELECTIONS_PER_PASS - 1))))
         .where(F.getbit("mask", "bit") == 1)
         .groupBy("bit")
         .agg(
@@ -97,8 +204,17 @@ def _figures(
             *(F.sum(of(measure, "count")).alias(measure) for measure in counts),
         )
     )
-    names = calendar.sparkSession.tvf.posexplode(F.lit([chosen.name for chosen in selections]))
-    return names.toDF("bit", "selection").join(per_selection, "bit", "left").fillna(0, counts)
+    figures = names.join(per_selection, "bit", "left").fillna(0, counts)
+    figures = figures.withColumn("champion_share", ratio("champion_count", "scored_customers"))
+    return with_formulas(figures, SELECTION_MEASURES).select(*names.drop("bit").columns, *SELECTION_MEASURES)
+
+
+def _own_bit() -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit"))
+
+
+def _unmasked(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("mask", F.lit(2**SELECTIONS_PER_PASS - 1).cast("long"))
 
 
 def _mask(conditions: Sequence[str | None]) -> Column:
@@ -107,19 +223,10 @@ def _mask(conditions: Sequence[str | None]) -> Column:
     return sum(bits, F.lit(0).cast("long"))
 
 
-def _narrow(rows: DataFrame, on: str, dimension: DataFrame, key: str, conditions: Sequence[str | None]) -> DataFrame:
-    """Clear the bits of `mask` whose condition the row's entry in `dimension` does not meet."""
-    if not any(conditions):
-        return rows
-    without_entry = _mask([condition and "false" for condition in conditions])
-    looked_up = rows.join(dimension.select(F.col(key).alias(on), _mask(conditions).alias("_met")), on, "left")
-    return looked_up.withColumn("mask", F.col("mask").bitwiseAND(F.coalesce("_met", without_entry))).drop("_met")
-
-
-def _day_spans(calendar: DataFrame, conditions: Sequence[str | None]) -> DataFrame:
+def _day_spans(calendar: DataFrame, n_selections: int) -> DataFrame:
     """Per day and kind of span, the mask of the selections whose span holds the day."""
     day, selected = F.col("date_id"), F.col("selected")
-    holds = F.array(*(F.expr(condition or "true") for condition in conditions))
+    holds = F.transform(F.sequence(F.lit(0), F.lit(max(n_selections - 1, 0))), lambda bit: F.getbit("mask", bit) == 1)
     first, last = (extreme(F.when(selected, day)).over(Window.partitionBy("bit")) for extreme in (F.min, F.max))
     selected_in_month = F.count_if(selected).over(Window.partitionBy("bit", month_of(day)))
     days = calendar.select(day, F.posexplode(holds).alias("bit", "selected")).withColumns(
@@ -135,8 +242,7 @@ def _day_spans(calendar: DataFrame, conditions: Sequence[str | None]) -> DataFra
     month_end = F.when(F.col("whole_month"), F.last_day(year_before))
     counterparts = F.explode(F.array_compact(F.array(year_before, month_end)))
     shifted = days.where(selected).select("bit", counterparts.alias("date_id"), selected.alias("previous_year"))
-    own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit"))
-    masks = (F.bit_or(F.when(F.col(span), own_bit).otherwise(0)).alias(span) for span in _REVENUE_SPANS.values())
+    masks = (F.bit_or(F.when(F.col(span), _own_bit()).otherwise(0)).alias(span) for span in _REVENUE_SPANS.values())
     return days.unionByName(shifted, allowMissingColumns=True).groupBy("date_id").agg(*masks)
 
 

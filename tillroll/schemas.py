@@ -99,7 +99,18 @@ WAREHOUSE_TABLES = {
     "rfm_scores": RFM_SCORES,
 }
 
-FILE_LEDGER = _table(file_name=TEXT, digest=TEXT, status=TEXT, duplicate_of=TEXT, n_lines=LONG, net_amount=AMOUNT)
+FILE_LEDGER = _table(
+    file_name=TEXT, digest=TEXT, status=TEXT, duplicate_of=TEXT, n_lines=LONG, net_amount=AMOUNT, run_date=DATE
+)
+
+SAVED_SELECTIONS = _table(
+    selection_id=LONG,
+    date_from=DATE,
+    date_to=DATE,
+    days=T.ArrayType(DATE),
+    is_holiday=FLAG,
+    **dict.fromkeys(("stock_codes", "categories", "customer_ids", "segments", "countries"), T.ArrayType(TEXT)),
+)
 
 INVOICE_FEED = _table(
     line_id=LONG,
@@ -123,4 +134,5 @@ INPUT_TABLES = {
     "invoice_feed": INVOICE_FEED,
     "calendar_entries": _table(date_id=DATE, is_holiday=FLAG),
     "category_rules": _table(rule_id=LONG, priority=INT, keyword=TEXT, category=TEXT),
+    "saved_selections": SAVED_SELECTIONS,
 }

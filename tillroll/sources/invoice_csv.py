@@ -4,12 +4,13 @@ Spark's CSV source applies one header to all files and cannot number records. So
 text, which lets a large one be split over many tasks, and each line is then matched to its own file's header.
 """
 
+import re
 from collections.abc import Collection, Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.columns import with_columns_once
 from tillroll.operators.ordering import with_running_total
 from tillroll.schemas import LINE_FIELDS
 from tillroll.sources.location import Location
@@ -41,34 +42,52 @@ MISSING_VALUES = (
     "-1.#QNAN",
 )
 
-_TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": CSV_FILES}
+_TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": CSV_FILES, "recursiveFileLookup": "true"}
 _FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 
 def file_id(file_name: Column | str) -> Column:
     """The delivery number of a file named `<number>.csv`, and null for any other name."""
-    return F.regexp_extract(file_name, r"\A(-?[0-9]+)\.[^.]+\z", 1).try_cast("long")
+    return F.regexp_extract(file_name, r"(?:\A|/)(-?[0-9]+)\.[^./]+\z", 1).try_cast("long")
 
 
 def delivery_order() -> list[Column]:
-    """Files named by a number come in numeric order, after any others in order of name."""
-    return [file_id("file_name"), F.col("file_name")]
+    """Subfolder by subfolder, files named by a number come in numeric order, after any others in order of name."""
+    return [F.regexp_replace("file_name", r"[^/]*\z", ""), file_id("file_name"), F.col("file_name")]
 
 
-def list_files(spark: SparkSession, folder: str, names: Collection[str] | None = None) -> DataFrame:
-    """The `file_name` and `content` of the folder's CSV files. A file is opened only if its content is used."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", CSV_FILES).load(_existing(spark, folder))
-    return _only(files, names).select("_metadata.file_name", "content")
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_path` of every CSV file below the folder, empty or not, and as `file_name` its path from there."""
+    listed = spark.read.options(**_TEXT_OPTIONS).text(_existing(spark, folder)).inputFiles()
+    paths = spark.createDataFrame(pa.table({"file_path": pa.array(listed, pa.string())}))
+    as_in_scans = paths.select(F.regexp_replace("file_path", r"\A([^:]+:)///", "$1/").alias("file_path"))
+    return as_in_scans.withColumn("file_name", _file_name(F.lit(_depth(spark, folder))))
 
 
-def read_lines(spark: SparkSession, folder: str, names: Collection[str] | None = None) -> DataFrame:
-    """The non-empty lines of the folder's CSV files, or of the named ones only, for `to_records`."""
-    return _decode(_only(spark.read.options(**_TEXT_OPTIONS).text(_existing(spark, folder)), names))
+def with_digests(files: DataFrame, folder: str, paths: Collection[str]) -> DataFrame:
+    """Add to the listed `files` at `paths` a `digest`, which is equal for files with the same bytes.
+
+    It combines the file's size with 128 bits from every line and its number. So a file of any size is spread over
+    tasks, and where it is split does not matter.
+    """
+    hashes = (F.xxhash64(F.lit(half), "value").alias(half) for half in ("high", "low"))
+    lines = _text(files.sparkSession, folder, paths).select(*_place(), "_metadata.file_size", *hashes)
+    lines = materialize(lines.withColumn("serial", F.monotonically_increasing_id()))
+    splits = _splits(lines).select("file_path", "split", _line_offset().alias("offset"))
+    halves = (F.hex(F.bit_xor(F.xxhash64(half, F.col("serial") + F.col("offset")))) for half in ("high", "low"))
+    by_file = lines.join(materialize(splits), ["file_path", "split"]).groupBy("file_path")
+    digests = by_file.agg(F.concat_ws("-", F.max("file_size"), *halves).alias("digest"))
+    return files.join(digests, "file_path", "left").fillna("0", ["digest"])
+
+
+def read_lines(spark: SparkSession, folder: str, paths: Collection[str] | None = None) -> DataFrame:
+    """The non-empty lines of the folder's CSV files, or of those at `paths` only, for `to_records`."""
+    return _decode(_text(spark, folder, paths), _depth(spark, folder))
 
 
 def stream_lines(spark: SparkSession, folder: str, options: Mapping[str, str]) -> DataFrame:
     """The same lines as a stream. Each batch holds whole files."""
-    return _decode(spark.readStream.options(**_TEXT_OPTIONS, **options).text(folder))
+    return _decode(spark.readStream.options(**_TEXT_OPTIONS, **options).text(folder), _depth(spark, folder))
 
 
 def to_records(lines: DataFrame, with_row_id: bool = False) -> DataFrame:
@@ -77,18 +96,18 @@ def to_records(lines: DataFrame, with_row_id: bool = False) -> DataFrame:
     Short records are padded with nulls. `is_malformed` marks those with more fields than their header.
     `with_row_id` adds a unique `row_id` that rises through the files in delivery order.
     """
-    # Stored once, so that every later step sees the same splits and serial numbers.
-    lines = materialize(lines.withColumn("serial", F.monotonically_increasing_id()))
-    placed = lines.join(materialize(_split_layout(lines, with_row_id)), ["file_path", "split"])
+    # Split and stored once, so that every later step sees the same fields, splits and serial numbers.
+    fields = lines.withColumn("fields", _split_fields(F.col("line"))).drop("line")
+    stored = materialize(fields.withColumns({"n_fields": F.size("fields"), "serial": F.monotonically_increasing_id()}))
+    placed = stored.join(materialize(_split_layout(stored, with_row_id)), ["file_path", "split"])
     numbers = {"record_no": "record_offset"} | ({"row_id": "row_offset"} if with_row_id else {})
-    return (
-        placed.withColumns({name: F.col("serial") + F.col(offset) for name, offset in numbers.items()})
-        .where(F.col("record_no") > 0)
-        .transform(with_columns_once, {"fields": _split_fields(F.col("line"))})
-        .withColumns({name: F.get("fields", F.col(f"{name}_index")) for name in LINE_FIELDS})
-        .transform(with_columns_once, {name: _known(_unquote(F.col(name))) for name in LINE_FIELDS})
-        .withColumn("is_malformed", F.size("fields") > F.col("width"))
-        .select("file_name", "file_id", *numbers, *LINE_FIELDS, "is_malformed", "line")
+    return placed.where(F.col("serial") + F.col("record_offset") > 0).select(
+        "file_name",
+        "file_id",
+        *((F.col("serial") + F.col(offset)).alias(name) for name, offset in numbers.items()),
+        *(_known(_unquote(F.get("fields", F.col(f"{name}_index")))).alias(name) for name in LINE_FIELDS),
+        (F.col("n_fields") > F.col("width")).alias("is_malformed"),
+        F.array_join("fields", ",").alias("line"),
     )
 
 
@@ -103,31 +122,49 @@ def _existing(spark: SparkSession, folder: str) -> str:
     return folder
 
 
-def _only(files: DataFrame, names: Collection[str] | None) -> DataFrame:
+def _text(spark: SparkSession, folder: str, paths: Collection[str] | None) -> DataFrame:
+    text = spark.read.options(**_TEXT_OPTIONS).text(_existing(spark, folder))
     # Spark applies a filter on file metadata to the listing, so the other files are never opened.
-    return files if names is None else files.where(F.col("_metadata.file_name").isin(*names))
+    return text if paths is None else text.where(F.col("_metadata.file_path").isin(*paths))
+
+
+def _depth(spark: SparkSession, folder: str) -> int:
+    return len(re.findall("[^/]+", Location(spark, folder).uri))
+
 
+def _file_name(folder_depth: Column) -> Column:
+    below = F.regexp_replace("file_path", F.format_string(r"\A([^/]+/+){%d}", folder_depth), "")
+    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
 
-def _decode(text: DataFrame) -> DataFrame:
+
+def _place() -> list[Column]:
+    return [F.col("_metadata.file_path"), F.col("_metadata.file_block_start").alias("split")]
+
+
+def _decode(text: DataFrame, folder_depth: int) -> DataFrame:
     line = F.decode(F.col("value").cast("binary"), ENCODING)
     without_return = F.when(F.col("value").endswith("\r"), F.left(line, F.octet_length("value") - 1)).otherwise(line)
-    return text.where(~F.col("value").isin("", "\r")).select(
-        "_metadata.file_path", F.col("_metadata.file_block_start").alias("split"), without_return.alias("line")
-    )
+    filled = text.where(~F.col("value").isin("", "\r"))
+    return filled.select(*_place(), F.lit(folder_depth).alias("folder_depth"), without_return.alias("line"))
+
+
+def _splits(lines: DataFrame, *more: Column) -> DataFrame:
+    figures = F.count("*").alias("n_lines"), (F.max("serial") + 1).alias("past_last")
+    return lines.groupBy("file_path", "split").agg(*figures, *more)
+
+
+def _line_offset() -> Column:
+    """What turns the serials of a split into the numbers of its lines in the file, from 0."""
+    return F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("split")) - F.col("past_last")
 
 
 def _split_layout(lines: DataFrame, with_row_id: bool) -> DataFrame:
     """Per split of a file: where its header puts each field, and what turns serials into record and row numbers."""
-    splits = lines.groupBy("file_path", "split").agg(
-        F.substring_index("file_path", "/", -1).alias("file_name"),
-        F.count("*").alias("n_lines"),
-        F.min("serial").alias("first_serial"),
-        F.min_by("line", "serial").alias("first_line"),
-    )
-    past_last = F.col("first_serial") + F.col("n_lines")
+    name = _file_name(F.max("folder_depth")).alias("file_name")
+    splits = _splits(lines, name, F.min_by("fields", "serial").alias("top"))
     if with_row_id:
-        splits = with_running_total(splits, [*delivery_order(), "file_path", "split"], "n_lines")
-        splits = splits.withColumn("row_offset", F.col("running_total") - past_last)
+        splits = with_running_total(splits, [*delivery_order(), "split"], "n_lines")
+        splits = splits.withColumn("row_offset", F.col("running_total") - F.col("past_last"))
 
     def spelled(field: Column) -> Column:
         return F.translate(F.lower(F.btrim(_unquote(field), F.lit(" \t"))), " ", "_")
@@ -136,14 +173,13 @@ def _split_layout(lines: DataFrame, with_row_id: bool) -> DataFrame:
         matches = F.transform("header", lambda found: found.isin(name, name.replace("_", "")))
         return (F.array_position(matches, True) - 1).cast("int")
 
-    in_file = Window.partitionBy("file_path").orderBy("split")
+    header = F.first("top").over(Window.partitionBy("file_path").orderBy("split"))
     return (
-        splits.withColumn("record_offset", F.sum("n_lines").over(in_file) - past_last)
-        .withColumn("first_line", F.first("first_line").over(in_file))
-        .withColumn("header", F.transform(_split_fields(F.col("first_line")), spelled))
+        splits.withColumns({"record_offset": _line_offset(), "top": header})
+        .withColumn("header", F.transform("top", spelled))
         .withColumns({"file_id": file_id("file_name"), "width": F.size("header")})
         .withColumns({f"{name}_index": index(name) for name in LINE_FIELDS})
-        .drop("first_line", "header")
+        .drop("top", "header")
     )
 
 

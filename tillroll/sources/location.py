@@ -41,6 +41,19 @@ class Location:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise (FileExistsError if target.exists() else OSError)(f"cannot move {self.uri} to {target.uri}")
 
+    def move_over(self, target: Location) -> None:
+        """Make this file the content of `target`, in one step where the file system can."""
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+        context.rename(self._path, target._path, options)
+
+    def copy_over(self, target: Location) -> None:
+        """Give `target` the content of this small file."""
+        copy = self._spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+        copy(self._files, self._path, target._files, target._path, False, True, self._files.getConf())
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
@@ -62,8 +75,8 @@ class Location:
 class TemporaryFolder(Location):
     """A newly made folder inside `parent`, which is removed on request or else when the application ends."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/tillroll-{uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "tillroll"):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
         self.make_folder()
         self._files.deleteOnExit(self._path)
 

@@ -51,14 +51,23 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch space that is taken inside the block, as applications that run for long must."""
-    folder = TemporaryFolder(spark, shared_folder(spark))
+def scratch_in(folder: TemporaryFolder) -> Iterator[None]:
+    """Take the scratch space inside the block from `folder`, which the caller removes when it is done with."""
     outer = _scope_folder.set(folder)
     try:
         yield
     finally:
         _scope_folder.reset(outer)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that is taken inside the block, as applications that run for long must."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    try:
+        with scratch_in(folder):
+            yield
+    finally:
         folder.remove()
 
 

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from hashlib import sha256
 from threading import Lock
 from uuid import uuid4
 
@@ -85,6 +86,10 @@ class Snapshot:
     def star(self) -> Star:
         return Star(*(self.read(table) for table in STAR_TABLES))
 
+    def fingerprint(self, tables: Iterable[str]) -> str:
+        """A value that differs between two snapshots if one of these tables was written in between."""
+        return sha256(json.dumps([self._folders(table) for table in tables], sort_keys=True).encode()).hexdigest()
+
     def _folders(self, table: str) -> dict[str, str]:
         return self._tables[table].folders if table in self else {}
 
@@ -110,8 +115,8 @@ class Change(Snapshot):
     def merge_parts(self, table: str, parts: Sequence[str], merged: str) -> None:
         """Rewrite several parts as one."""
         rows = self.read(table, parts)
-        others = {part: folder for part, folder in self._folders(table).items() if part not in parts}
-        self._tables[table] = _Table(rows.schema.jsonValue(), {**others, merged: self._write(table, rows)})
+        self.drop_parts(table, parts)
+        self.put_part(table, merged, rows)
 
     def upsert(self, table: str, key: Sequence[str], rows: DataFrame) -> None:
         """Let `rows` take the place of all stored rows with the same key, writing only what changed."""
@@ -137,6 +142,12 @@ class Change(Snapshot):
         """Take a table out of the coming version. Its files stay for readers of earlier ones."""
         self._tables.pop(table, None)
 
+    def drop_parts(self, table: str, parts: Collection[str]) -> None:
+        """Take these parts out of the table, if it has them."""
+        if table in self:
+            others = {part: folder for part, folder in self._folders(table).items() if part not in parts}
+            self._tables[table] = replace(self._tables[table], folders=others)
+
     def _write(self, table: str, rows: DataFrame, partition_by: list[str] | None = None) -> str:
         folder = f"tables/{table.rpartition('/')[2]}-{uuid4().hex}"
         rows.write.parquet(f"{self.warehouse.root.uri}/{folder}", partitionBy=partition_by)

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 # Dimensions come first, which is the order in which they have to be published.
 STAR_TABLES = ("dim_product", "dim_customer", "fact_sales")
 
+# Streamed sales have the columns of the fact and their stock code, in a table of their own.
+LIVE_SALES = "live_sales"
+
 
 @dataclass(frozen=True)
 class Star:
@@ -19,3 +22,12 @@ class Star:
     def tables(self) -> dict[str, DataFrame]:
         """The three tables under their warehouse names."""
         return dict(zip(STAR_TABLES, (self.products, self.customers, self.fact)))
+
+    def with_streamed(self, live_sales: DataFrame) -> "Star":
+        """The star with each streamed line as one further sale.
+
+        A full load numbers the products anew, so theirs are looked up again by stock code.
+        """
+        keys = self.products.select("stock_code", "product_id")
+        streamed = live_sales.drop("product_id").join(keys, "stock_code", "left")
+        return Star(self.products, self.customers, self.fact.unionByName(streamed.select(*self.fact.columns)))

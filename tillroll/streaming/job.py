@@ -34,12 +34,13 @@ Sink = Callable[[Change, DataFrame, str], None]
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A streaming result and the way in which each of its batches is stored."""
+    """A streaming result, the way in which each of its batches is stored, and what is done `after` each."""
 
     name: str
     rows: DataFrame
     sink: Sink
     output_mode: str = "append"
+    after: Sequence[Callable[[Warehouse], None]] = ()
 
     def start(
         self, warehouse: Warehouse, every: str | None = None, state_partitions: int | None = None
@@ -64,6 +65,8 @@ class StreamJob:
         adaptive = session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"})
         with adaptive, scratch_scope(warehouse.spark), warehouse.change() as change:
             self.sink(change, batch, f"{_BATCH_PREFIX}{batch_id}")
+        for step in self.after:
+            step(warehouse)
 
 
 def append_to(route: Callable[[DataFrame], Mapping[str, DataFrame]], cache: bool = True) -> Sink:
