@@ -1,10 +1,11 @@
 """Counts that describe a text, in built-in Spark functions and without a shuffle."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.tables import text_or_empty
-from tillroll.operators.columns import with_columns_once
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]+"
@@ -25,39 +26,55 @@ def text_statistics(docs: DataFrame, *keep: str) -> DataFrame:
         "words": F.regexp_extract_all(text, F.lit(WORD), 0),
         "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
     }
-    split = with_columns_once(docs.select(*keep, text_or_empty().alias("text")), parts)
+    split = docs.select(*keep, text_or_empty().alias("text")).withColumns(parts)
+    covered = F.flatten(F.transform("repeats", lambda start: F.sequence(start, start + WINDOW_WORDS - 1)))
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": _characters(text, SYMBOLS),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _words_in_repeats(F.col("windows")),
+        "n_repeat_words": F.size(F.array_distinct(covered)),
         "n_capitals": _characters(text, CAPITALS),
         "n_lines": F.size(lines),
     }
-    windowed = with_columns_once(split, {"windows": _sorted_windows(words)})
-    return windowed.select(*keep, *(count.cast("long").alias(name) for name, count in counts.items()))
+    return _with_repeats(split).select(*keep, *(count.cast("long").alias(name) for name, count in counts.items()))
 
 
 def _characters(text: Column, pattern: str) -> Column:
     return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
 
 
-def _sorted_windows(words: Column) -> Column:
-    """Each window's `phrase` and `start`, sorted so that equal phrases are neighbours."""
+def _with_repeats(split: DataFrame) -> DataFrame:
+    """Add `repeats`, the starts of the windows that occur more than once.
+
+    Sorting makes equal windows neighbours. Numbers sort far faster than strings, so all windows are first sorted by a
+    hash, and only those that share theirs are then sorted by their words.
+    """
+    words, hashed, spelled = F.col("words"), F.col("hashed"), F.col("spelled")
+
+    def window(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(WINDOW_WORDS)]
+
+    def by_hash(start: Column) -> Column:
+        return F.shiftleft(F.hash(*window(start)).cast("long"), 32).bitwiseOR(start)
+
+    def by_words(key: Column) -> Column:
+        start = key.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("phrase"), start.alias("start"))
 
-    def window(start: Column) -> Column:
-        phrase = F.concat_ws(" ", F.slice(words, start, WINDOW_WORDS))
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    suspects = _like_a_neighbour(hashed, lambda key: F.shiftright(key, 32))
+    return (
+        split.withColumn("hashed", F.sort_array(F.transform(_below(F.size(words) - WINDOW_WORDS + 1), by_hash)))
+        .withColumn("spelled", F.sort_array(F.transform(F.array_distinct(suspects), by_words)))
+        .withColumn("repeats", _like_a_neighbour(spelled, lambda entry: entry["phrase"])["start"])
+    )
 
-    n_windows = F.size(words) - WINDOW_WORDS + 1
-    return F.when(n_windows > 1, F.sort_array(F.transform(F.sequence(F.lit(1), n_windows), window)))
 
+def _like_a_neighbour(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """Both entries of every two neighbours that have the same `key`."""
+    firsts = F.filter(_below(F.size(entries) - 1), lambda at: key(entries[at]) == key(entries[at + 1]))
+    return F.flatten(F.transform(firsts, lambda at: F.array(entries[at], entries[at + 1])))
 
-def _words_in_repeats(windows: Column) -> Column:
-    def covered(index: Column) -> Column:
-        return F.array(*(windows[at]["start"] + step for at in (index - 1, index) for step in range(WINDOW_WORDS)))
 
-    indexes = F.sequence(F.lit(1), F.array_size(windows) - 1)
-    repeats = F.filter(indexes, lambda index: windows[index]["phrase"] == windows[index - 1]["phrase"])
-    return F.zeroifnull(F.array_size(F.array_distinct(F.flatten(F.transform(repeats, covered)))))
+def _below(count: Column) -> Column:
+    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
