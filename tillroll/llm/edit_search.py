@@ -21,6 +21,9 @@ _WORD_BITS = 64
 _PIECES_PER_GROUP = 4
 _HITS_AT_ONCE = 2**14
 
+# Where a passage may start is noted only this exactly, which keeps the notes on a repetitive text small.
+_START_STEP = 32
+
 # The check of a group tells characters apart only by their remainder, which can let more hits through but never fewer.
 _CLASSES = 127
 
@@ -97,13 +100,14 @@ class PassageIndex:
             holds = self._group_distances(group, begin, codes) <= self._groups[group, 3]
             passage, offset = self._groups[group[holds], :2].T
             owner = bounds.searchsorted(hit[holds], "right") - 1
-            for key, start in zip(zip(owner.tolist(), passage.tolist()), (begin[holds] - offset).tolist()):
+            earliest = (begin[holds] - offset) // _START_STEP * _START_STEP
+            for key, start in zip(zip(owner.tolist(), passage.tolist()), earliest.tolist()):
                 starts[key].add(start)
 
         for (owner, number), candidates in starts.items():
             passage, budget = self._passages[number], self._budgets[number]
             places, fewest = _places(passage), budget + 1
-            for start, end in _merged(sorted(candidates), budget, len(passage) + budget):
+            for start, end in _merged(sorted(candidates), budget, _START_STEP + len(passage) + budget):
                 window = text[max(start, bounds[owner]) : min(end, bounds[owner + 1] - 1)]
                 matches = (places.get(character, 0) for character in window)
                 fewest = reduce(min, edit_distances(matches, len(passage)), fewest)
