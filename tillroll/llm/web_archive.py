@@ -96,7 +96,7 @@ def read_archives(files: DataFrame, strict: bool = True) -> DataFrame:
         yield as_batch(rows, schema)
 
     paths = files.select("path").dropna()
-    return paths.repartition(max(1, paths.count())).mapInArrow(read, _RECORD)
+    return paths.repartitionByRange(max(1, paths.count()), "path").mapInArrow(read, _RECORD)
 
 
 def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
