@@ -239,10 +239,12 @@ def test_the_scheduled_refresh_survives_stops_and_can_be_repeated(spark, awkward
         with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
             patch.setattr(module, step, Mock(side_effect=KeyboardInterrupt))
             loading.scheduled_refresh(spark, awkward_dir, warehouse.root.uri)
-    delivered = Delivered(awkward_dir)
-    for _ in range(2):
-        log = loading.scheduled_refresh(spark, awkward_dir, warehouse.root.uri)
-        assert_same_rows(log, refreshed_by_hand(delivered))
+    delivered, root = Delivered(awkward_dir), warehouse.root.uri
+    assert_same_rows(loading.scheduled_refresh(spark, awkward_dir, root), refreshed_by_hand(delivered))
+    version = warehouse.snapshot().version
+    for run_date in (date(2025, 6, 1), date(2025, 6, 18)):
+        refresh.run_refresh(warehouse, f"{root}/inbox/deliveries", f"{root}/export", run_date)
+    assert warehouse.snapshot().version == version
 
     ledger, quarantine = map(warehouse.read, (incremental.FILE_LEDGER, incremental.RECORD_QUARANTINE))
     loaded = {int(name.removesuffix(".csv")) for name, in tuples(ledger.where("status = 'loaded'"), "file_name")}

@@ -23,12 +23,14 @@ def run_refresh(warehouse: Warehouse, input_folder: str, export_folder: str, run
     """Do the run of `run_date`, and return its row of the table `refresh_runs`.
 
     New files in `input_folder` are added to the star, all customers are scored as of that date, and the exported
-    reports are replaced. Every step either skips what is done or replaces its own result, so a run can be repeated, or
-    restarted after a stop.
+    reports are replaced. Every step either skips what is done or replaces its own result, so a run can be restarted
+    after a stop. Repeating a finished run without new files changes nothing.
     """
     if "fact_sales" not in warehouse.snapshot():
         set_up(warehouse)
     append_new_files(warehouse, input_folder, to_star=True, run_date=run_date)
+    if _is_finished(warehouse.snapshot(), run_date):
+        return warehouse.read(RUN_LOG, [run_date.isoformat()])
     with scratch_scope(warehouse.spark), star_change(warehouse) as change:
         score_customers(change, change.read("fact_sales"), run_date)
     export_reports(reported_star(change), export_folder, run_date)
@@ -37,6 +39,18 @@ def run_refresh(warehouse: Warehouse, input_folder: str, export_folder: str, run
     return change.read(RUN_LOG, [run_date.isoformat()])
 
 
+def _is_finished(stored: Snapshot, run_date: date) -> bool:
+    """Whether the log has this run, with all the files that the ledger has for it."""
+    if run_date.isoformat() not in stored.parts(RUN_LOG):
+        return False
+    logged = stored.read(RUN_LOG, [run_date.isoformat()]).first()
+    return logged.files_loaded + logged.files_skipped == _files_of(stored, run_date).count()
+
+
+def _files_of(stored: Snapshot, run_date: date) -> DataFrame:
+    return stored.read(FILE_LEDGER).where(F.col("run_date") == run_date)
+
+
 def _figures(stored: Snapshot, export_folder: str, run_date: date) -> DataFrame:
     """What the run took in, by the ledger, and what is stored and exported after it."""
 
@@ -45,13 +59,13 @@ def _figures(stored: Snapshot, export_folder: str, run_date: date) -> DataFrame:
 
     star, status = stored.star(), F.col("status")
     summary = read_report(stored.warehouse.spark, f"{export_folder}/kpis_summary")
-    files = stored.read(FILE_LEDGER).where(F.col("run_date") == run_date)
-    return files.agg(
+    intake = _files_of(stored, run_date).agg(
         F.lit(run_date).alias("run_date"),
         F.count_if(status == LOADED).alias("files_loaded"),
         F.count_if(status == DUPLICATE).alias("files_skipped"),
         F.zeroifnull(F.sum("n_lines")).alias("lines_appended"),
-    ).withColumns(
+    )
+    return intake.withColumns(
         {
             "n_sales": count(star.fact),
             "n_products": count(star.products),

@@ -163,7 +163,7 @@ def scheduled_refresh(
     inbox, export = (f"{warehouse.root.uri}/{name}" for name in ("inbox/deliveries", "export"))
     early = F.col("arrived_at") < wall_clock(datetime(as_of.year, as_of.month, 1))
     for run_date, arrived in ((as_of.replace(day=1), early), (as_of, ~early)):
-        if run_date.isoformat() not in warehouse.snapshot().parts(RUN_LOG) or run_date == as_of:
+        if run_date.isoformat() not in warehouse.snapshot().parts(RUN_LOG):
             run_refresh(warehouse, deliver_files(files.where(arrived), inbox), export, run_date)
     return warehouse.read(RUN_LOG)
 
