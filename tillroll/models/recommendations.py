@@ -19,8 +19,9 @@ _PRIOR_BASKETS = 10
 # Confidence is kept in whole millionths, so that its sums do not depend on the order of the rows.
 _CONFIDENCE_UNITS = 1_000_000
 
-# The thresholds that are tried, and the days at the end of the history on which they are judged.
-CONFIDENCE_CHOICES = (0.02, 0.05, 0.1, 0.2)
+# The thresholds that are tried, and the days at the end of the history on which they are judged. A product has at
+# most as many companions as its baskets have lines on average, over the threshold, so lower ones cost many more votes.
+CONFIDENCE_CHOICES = (0.05, 0.1, 0.2)
 _TRIAL_DAYS = 180
 
 # A customer who owns most of the range is offered it in blocks of this many products, spread over tasks.
