@@ -38,10 +38,9 @@ class CountTree:
             yield np.column_stack([queries[query], self._members[member]])
 
 
-def count_vectors(tokens: np.ndarray, owners: np.ndarray, n_sets: int, n_groups: int) -> np.ndarray:
-    """A row per set: how many of its hashed `tokens` fall in each group."""
-    counts = np.bincount(owners * n_groups + tokens % n_groups, minlength=n_sets * n_groups)
-    return counts.reshape(n_sets, n_groups).astype(np.min_scalar_type(counts.max()))
+def count_vector(tokens: np.ndarray, n_groups: int) -> np.ndarray:
+    """How many of a set's hashed `tokens` fall in each group."""
+    return np.bincount(tokens % n_groups, minlength=n_groups).astype(np.int32)
 
 
 def _may_reach(points: np.ndarray, low: np.ndarray, high: np.ndarray, min_percent: int) -> np.ndarray:

@@ -2,11 +2,13 @@
 
 1. Documents with equal sets are collapsed into one, which is counted.
 2. The sets are dealt into *blocks* so that two similar ones always meet: by the rarest shingles that each shares with
-   any other (prefix filtering). Common lines and passages therefore make no large block. A first count over a small
-   part of every set proves most sets to have no partner, so only the others are counted in full.
+   any other (prefix filtering). Common lines and passages therefore make no large block.
 3. A large block is split into *tiles* of bounded size. In each tile an R-tree over the sets' count vectors finds the
    pairs whose bound reaches the threshold, and those are verified on the sets themselves.
 4. A tile reports the components that its links form and the number of links of each member, but never the pairs.
+
+Counting all shingles would shuffle several times the corpus. So steps 2 and 3 are first run on *sketches*: a set's
+count vector and its smallest shingles. Only the sets for which the R-trees find a candidate there are made in full.
 """
 
 from collections.abc import Callable
@@ -19,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import in_portions, offsets_of, portions
-from tillroll.llm.count_tree import CountTree, count_vectors
+from tillroll.llm.count_tree import CountTree, count_vector
 from tillroll.llm.crowds import with_settled
 from tillroll.llm.shingles import shingle_sets
 from tillroll.llm.tables import texts_by_id
@@ -28,8 +30,9 @@ from tillroll.sources.scratch import materialize, stored_result
 
 _PORTION_BYTES = 2**21
 _SHINGLES_PER_MEMBER = 500
+_BLOCKS_PER_CHUNK = 4
 
-# The first count looks one shingle in so many beyond the part of a set in which it must meet any partner.
+# A sketch reaches one shingle in so many beyond the part of a set in which it must meet any partner.
 _LOOKAHEAD = 20
 
 Size = TypeVar("Size", int, Column)
@@ -77,13 +80,14 @@ def link_similar(
     if min(width, n_groups, chunk_size) < 1 or not 0 < min_percent <= 100:
         raise ValueError("sizes must be positive, and min_percent must lie from 1 to 100")
     settings, texts = _Settings(width, min_percent, n_groups, chunk_size), texts_by_id(docs)
-    sketches = materialize(_shingled(texts, width, settings.sketch_size))
+    sketches = materialize(_shingled(texts, settings, settings.sketch_size))
     by_set = sketches.where(F.col("n_shingles") > 0).groupBy("digest")
     classes = materialize(by_set.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
 
-    suspects = materialize(_suspects(sketches.join(classes, "doc_id", "semi"), settings)).hint("shuffle_hash")
-    sets = materialize(_shingled(texts.join(suspects, "doc_id", "semi"), width, lambda size: size))
-    members = materialize(_blocks(sets, settings).join(classes.drop("digest"), "doc_id"))
+    suspects = materialize(_suspects(sketches, classes, settings)).hint("shuffle_hash")
+    sets = materialize(_shingled(texts.join(suspects, "doc_id", "semi"), settings, lambda size: size))
+    blocks = _blocks(sets, settings.min_overlap(F.col("n_shingles")), settings)
+    members = materialize(blocks.join(classes.drop("digest"), "doc_id"))
     found = (_search_all if count_links else _search_until_connected)(members, sets, settings)
 
     heads = classes.join(_components(found).select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
@@ -101,51 +105,65 @@ def _divide(value: Size, divisor: int) -> Size:
     return F.call_function("div", value, F.lit(divisor)) if isinstance(value, Column) else value // divisor
 
 
-def _shingled(texts: DataFrame, width: int, kept: Callable[[int], int]) -> DataFrame:
-    """Each set's `n_shingles`, its 128-bit `digest`, and as many of its smallest `shingles` as `kept` says."""
+def _shingled(texts: DataFrame, settings: _Settings, kept: Callable[[int], int]) -> DataFrame:
+    """Each set's `n_shingles`, 128-bit `digest` and `point`, and as many of its smallest `shingles` as `kept` says."""
+
+    def as_lists(arrays: list[np.ndarray]) -> pa.ListArray:
+        return pa.ListArray.from_arrays(offsets_of(list(map(len, arrays))), np.concatenate(arrays))
 
     def shingle(batches):
         for batch in in_portions(batches, "text", _PORTION_BYTES):
-            sets = list(shingle_sets(batch["text"], width))
-            parts = [shingles[: kept(len(shingles))] for shingles in sets]
+            sets = list(shingle_sets(batch["text"], settings.width))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_shingles": [len(shingles) for shingles in sets],
                     "digest": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
-                    "shingles": pa.ListArray.from_arrays(offsets_of(list(map(len, parts))), np.concatenate(parts)),
+                    "point": as_lists([count_vector(shingles, settings.n_groups) for shingles in sets]),
+                    "shingles": as_lists([shingles[: kept(len(shingles))] for shingles in sets]),
                 }
             )
 
-    return texts.mapInArrow(shingle, "doc_id long, n_shingles long, digest binary, shingles array<long>")
+    columns = "doc_id long, n_shingles long, digest binary, point array<int>, shingles array<long>"
+    return texts.mapInArrow(shingle, columns)
 
 
-def _shared_shingles(sets: DataFrame) -> DataFrame:
-    """A row for each shingle of a set that other sets have too, with its number of `holders` and the first of them."""
-    held = sets.select("doc_id", "n_shingles", F.explode("shingles").alias("shingle"))
-    holders = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("block"))
-    return held.join(materialize(holders.where(F.col("holders") > 1)), "shingle")
+def _suspects(sketches: DataFrame, classes: DataFrame, settings: _Settings) -> DataFrame:
+    """The distinct sets that may have a partner. All members of a crowded block may, without being searched."""
 
+    def search(block: pa.Table) -> pa.Table:
+        members, everyone = block.combine_chunks().to_batches()[0], np.arange(len(block))
+        query, member = _candidates(members, everyone, everyone, settings).T
+        return block.select(["doc_id"]).take(np.unique(query[query != member]))
 
-def _suspects(sketches: DataFrame, settings: _Settings) -> DataFrame:
-    """The sets whose sketches share enough with other sketches for a partner to be possible."""
-    shared = _shared_shingles(sketches).groupBy("doc_id", "n_shingles").count()
-    needed = settings.early_overlap(settings.min_overlap(F.col("n_shingles")))
-    return shared.where(F.col("count") >= needed).select("doc_id")
+    shared_with_partner = settings.early_overlap(settings.min_overlap(F.col("n_shingles")))
+    blocks = _blocks(sketches.join(classes, "doc_id", "semi"), shared_with_partner, settings)
+    members = materialize(blocks.select("doc_id", "block"))
+    crowded = materialize(members.groupBy("block").count().where(F.col("count") > 2 * settings.chunk_size))
+    points = members.join(crowded, "block", "anti").join(sketches.select("doc_id", "point"), "doc_id")
+    found = points.groupBy("block").applyInArrow(search, "doc_id long")
+    return found.union(members.join(crowded, "block", "semi").select("doc_id")).distinct()
 
 
-def _blocks(sets: DataFrame, settings: _Settings) -> DataFrame:
+def _blocks(sets: DataFrame, shared_with_partner: Column, settings: _Settings) -> DataFrame:
     """Each `block` that a set belongs to, and its `earlier_blocks`. A pair is the business of its first common block.
 
     The rarest shingle that two partners share is followed, in each of them, by all others that they share. So a set
-    joins the blocks of only those shingles after which enough remain. A block is named for its shingles' first holder,
-    so that near copies meet in a few blocks, and not once for each shingle.
+    joins the blocks of only those shingles from which on `shared_with_partner` remain. A shingle's block is drawn by
+    its first holder, so that near copies meet in a few blocks, and not once for each shingle.
     """
-    kinds = _shared_shingles(sets).groupBy("doc_id", "n_shingles", "holders", "block").count()
-    from_commonest = Window.partitionBy("doc_id").orderBy(F.desc("holders"), F.desc("block"))
+    held = sets.select("doc_id", "n_shingles", F.explode("shingles").alias("shingle"))
+    holders = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("first_holder"))
+    shared = held.join(materialize(holders.where(F.col("holders") > 1)), "shingle")
+    kinds = shared.groupBy("doc_id", "n_shingles", "holders", "first_holder").count()
+    from_commonest = Window.partitionBy("doc_id").orderBy(F.desc("holders"), F.desc("first_holder"))
     ranked = kinds.withColumn("remaining", F.sum("count").over(from_commonest))
-    rare = ranked.where(F.col("remaining") >= settings.min_overlap(F.col("n_shingles")))
-    listed = rare.groupBy("doc_id", "n_shingles").agg(F.sort_array(F.collect_set("block")).alias("blocks"))
+    rare = ranked.where(F.col("remaining") >= shared_with_partner).select("doc_id", "n_shingles", "first_holder")
+    rare = materialize(rare.distinct())
+
+    block = F.pmod(F.xxhash64("first_holder"), F.lit(1 + rare.count() * _BLOCKS_PER_CHUNK // settings.chunk_size))
+    meeting = rare.join(materialize(rare.groupBy("first_holder").count().where("count > 1")), "first_holder", "semi")
+    listed = meeting.groupBy("doc_id", "n_shingles").agg(F.sort_array(F.collect_set(block)).alias("blocks"))
     placed = listed.select("*", F.posexplode("blocks").alias("rank", "block"))
     return placed.select("doc_id", "n_shingles", "block", F.slice("blocks", 1, F.col("rank")).alias("earlier_blocks"))
 
@@ -187,9 +205,9 @@ def _unsettled_partners() -> Column:
 
 def _search_tiles(chunks: DataFrame, partners: Column, sets: DataFrame, settings: _Settings) -> DataFrame:
     """Send each member to the tiles that its chunk forms with the chunks `partners`, and search them."""
-    sent = chunks.join(sets.select("doc_id", "shingles"), "doc_id").withColumn("partner", F.explode(partners))
+    sent = chunks.join(sets.select("doc_id", "point", "shingles"), "doc_id").withColumn("partner", F.explode(partners))
     corners = F.least("chunk", "partner").alias("first"), F.greatest("chunk", "partner").alias("second")
-    tiles = sent.select("block", *corners, "chunk", "doc_id", "copies", "earlier_blocks", "shingles")
+    tiles = sent.select("block", *corners, "chunk", "doc_id", "copies", "earlier_blocks", "point", "shingles")
 
     def search(tile: pa.Table) -> pa.Table:
         return _search_tile(tile.combine_chunks().to_batches()[0], settings)
@@ -204,10 +222,8 @@ def _search_tile(tile: pa.RecordBatch, settings: _Settings) -> pa.Table:
     first, second = tile["first"][0].as_py(), tile["second"][0].as_py()
     indexed, queries = np.flatnonzero(chunk == first), np.flatnonzero(chunk == second)
     shingles, sizes = tile["shingles"], tile["shingles"].value_lengths().to_numpy().astype(np.int64)
-    points = count_vectors(*_flattened(shingles), len(tile), settings.n_groups)
 
-    found = CountTree(points, indexed).search(points, queries, settings.min_percent) if len(indexed) else ()
-    pairs = np.concatenate([np.empty((0, 2), np.int64), *found])
+    pairs = _candidates(tile, indexed, queries, settings)
     pairs = pairs[(pairs[:, 0] < pairs[:, 1]) | (first != second)]
     pairs = pairs[_overlaps(tile["earlier_blocks"], pairs) == 0]
     overlap = _overlaps(shingles, pairs)
@@ -218,14 +234,17 @@ def _search_tile(tile: pa.RecordBatch, settings: _Settings) -> pa.Table:
     return members.filter(n_links > 0)
 
 
-def _flattened(sets: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """All values, and for each the index of its set."""
-    return sets.flatten().to_numpy(), np.repeat(np.arange(len(sets)), sets.value_lengths())
+def _candidates(tile: pa.RecordBatch, indexed: np.ndarray, queries: np.ndarray, settings: _Settings) -> np.ndarray:
+    """The pairs of one of the `queries` and one `indexed` member whose count vectors allow a link."""
+    counts = tile["point"].flatten().to_numpy()
+    points = counts.reshape(len(tile), -1).astype(np.min_scalar_type(counts.max()))
+    found = CountTree(points, indexed).search(points, queries, settings.min_percent) if len(indexed) else ()
+    return np.concatenate([np.empty((0, 2), np.int64), *found])
 
 
 def _overlaps(sets: pa.ListArray, pairs: np.ndarray) -> np.ndarray:
     """The exact size of each pair's intersection, from bit sets over the values that several of the sets have."""
-    values, owners = _flattened(sets)
+    values, owners = sets.flatten().to_numpy(), np.repeat(np.arange(len(sets)), sets.value_lengths())
     if not len(pairs) or not len(values):
         return np.zeros(len(pairs), np.int64)
     _, value, holders = np.unique(values, return_inverse=True, return_counts=True)
