@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,13 +38,21 @@ class LoadReport:
 
 def ingest_files(warehouse: Warehouse, folder: str, with_row_id: bool = False) -> DataFrame:
     """The records of a folder of invoice CSV files as text. Over-long ones go to `malformed_records` instead."""
+    records = _read_records(warehouse, folder, with_row_id)
+    _quarantine_malformed(warehouse, records)
+    return well_formed(records)
+
+
+def _read_records(warehouse: Warehouse, folder: str, with_row_id: bool) -> DataFrame:
     lines = read_lines(warehouse.spark, folder)
     if lines.isEmpty():
         raise FileNotFoundError(f"no invoice CSV file with any content in {folder}")
-    records = to_records(lines, with_row_id)
+    return to_records(lines, with_row_id)
+
+
+def _quarantine_malformed(warehouse: Warehouse, records: DataFrame) -> None:
     with warehouse.change() as change:
         change.replace(MALFORMED_RECORDS, records.where("is_malformed").select(*_RECORD))
-    return well_formed(records)
 
 
 def unusable_records(records: DataFrame) -> DataFrame:
@@ -68,8 +77,9 @@ def load_files(
 ) -> LoadReport:
     """Run `load_lines` on a folder of invoice CSV files."""
     with scratch_scope(warehouse.spark):
-        raw = ingest_files(warehouse, folder, with_row_id=True)
-        return load_lines(warehouse, raw, analysis_date, augmentation, load_id)
+        records = _read_records(warehouse, folder, with_row_id=True)
+        load = partial(load_lines, warehouse, well_formed(records), analysis_date, augmentation, load_id)
+        return run_together(warehouse.spark, [load, partial(_quarantine_malformed, warehouse, records)])[0]
 
 
 def load_lines(
@@ -102,8 +112,7 @@ def load_lines(
         # Scores need no dimension keys, so they are worked out from the lines while the star is being built.
         _, scores = run_together(warehouse.spark, [stage_star, score])
         with star_change(warehouse) as change:
-            reload.publish(change)
-            segments = store_scores(change, scores, analysis_date)
+            (segments,) = reload.publish(change, partial(store_scores, change, scores, analysis_date))
 
     stored = change.star().tables() | {"rfm_scores": change.read("rfm_scores", [analysis_date.isoformat()])}
     row_counts = _count_rows(raw, clean, lines, stored)

@@ -1,5 +1,6 @@
 """Replacing the star from a full export, in steps that survive a stop."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 from uuid import uuid4
@@ -60,16 +61,18 @@ class StarReload:
                 sales = build_fact(lines, change.read(products), change.read(customers))
                 store_fact(change, conform(sales, "fact_sales", self.loaded_at), fact)
 
-    def publish(self, change: Change) -> None:
+    def publish(self, change: Change, *steps: Callable) -> list:
         """Put the staged star in place of the current one, and add the days that it needs to the calendar.
 
-        The daily revenue of the old fact is dropped, and so is whatever earlier reloads left unfinished.
+        The daily revenue of the old fact is dropped, and so is whatever earlier reloads left unfinished. Further
+        `steps` on the new star run beside the calendar's, and their results are returned.
         """
         for table in STAR_TABLES:
             change.rename(self._staged(table), table)
         for outdated in (DAILY_REVENUE, *change.staged_tables()):
             change.drop(outdated)
-        add_calendar_days(change, change.read("fact_sales"))
+        extend_calendar = partial(add_calendar_days, change, change.read("fact_sales"))
+        return run_together(self.warehouse.spark, [extend_calendar, *steps])[1:]
 
     def _staged(self, table: str) -> str:
         return f"reload-{self.load_id}/{table}"

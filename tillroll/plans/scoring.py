@@ -3,12 +3,14 @@
 import logging
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.reports import rfm
 from tillroll.reports.segments import apply_segments, segment_sizes
+from tillroll.session import run_together
 from tillroll.sources.scratch import scratch_scope
 from tillroll.sources.warehouse import Change, Warehouse
 
@@ -25,8 +27,8 @@ def store_scores(change: Change, scores: DataFrame, analysis_date: date) -> dict
     part = analysis_date.isoformat()
     change.put_part("rfm_scores", part, scores)
     scores = change.read("rfm_scores", [part])
-    change.replace("dim_customer", apply_segments(change.read("dim_customer"), scores))
-    sizes = dict(segment_sizes(scores).collect())
+    update = partial(change.replace, "dim_customer", apply_segments(change.read("dim_customer"), scores))
+    sizes = dict(run_together(change.warehouse.spark, [segment_sizes(scores).collect, update])[0])
     log.info("customers per segment on %s: %s", analysis_date, sizes)
     return sizes
 
