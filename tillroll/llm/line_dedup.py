@@ -17,7 +17,11 @@ WORD = r"[\p{javaLetterOrDigit}\p{M}]+"
 _IDENTITY = ["simhash", "digest"]
 _MEMBERS_PER_TASK = 1000
 _SIGHTINGS_OF_A_CROWD = 4
-_BOTH_HALVES = 2**32 + 1
+
+_EVERY_NIBBLE = 0x1111111111111111
+_BOTH_HALVES = 0x0000000100000001
+# One more could carry the count in the highest four bits into the sign.
+_WORDS_AT_A_TIME = 7
 
 
 def remove_similar_lines(
@@ -46,8 +50,10 @@ def remove_similar_lines(
     empty, and so is a text that loses all its lines. Rows without an id are left out, and rows that share one are one
     document (see `texts_by_id`). Other columns are ignored.
     """
-    if not 0 <= sure_distance < n_blocks <= 64 or max_distance < sure_distance or not 0 < min_percent <= 100:
-        raise ValueError("sure_distance must be under n_blocks and at most max_distance, and min_percent from 1 to 100")
+    if not 0 <= sure_distance < n_blocks <= 64 or max_distance < sure_distance:
+        raise ValueError("sure_distance must be under n_blocks and at most max_distance")
+    if not 0 < min_percent <= 100 or min_chars < 1:
+        raise ValueError("min_percent must lie from 1 to 100, and min_chars must be positive")
     texts = texts_by_id(docs)
     linker = _Linker(texts, _block_masks(n_blocks, sure_distance), min_percent, max_distance, crowd_size)
     surplus = _surplus_lines(texts, min_chars, linker).groupBy("doc_id").agg(F.collect_list("line_no").alias("surplus"))
@@ -63,17 +69,27 @@ def remove_similar_lines(
 def fingerprint_lines(texts: DataFrame, min_chars: int) -> DataFrame:
     """Each `line` that is long enough, with its `n_words`, a `digest` of them and the `simhash` of the distinct ones.
 
-    A sum counts two bits of the words' hashes at once, one in each half of a 64-bit number. A line's words are all in
-    one task, so they are summed up before the shuffle.
+    Numbers count many bits of the words' hashes at once: first sixteen, for a few words at a time, and then two, for
+    the whole line. A line's words are all in one task, so they are summed up before the shuffle.
     """
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "content"))
     worded = with_columns_once(lines, {"words": _words(F.col("content"))})
-    described = worded.where(F.length(F.concat_ws(" ", "words")) >= min_chars).select(
-        "doc_id", "line_no", F.size("words").alias("n_words"), F.xxhash64("words").alias("digest"), "words"
+    long_enough = (F.size("words") >= min_chars) | (F.length(F.concat_ws(" ", "words")) >= min_chars)
+    figures = {"n_words": F.size("words"), "digest": F.xxhash64("words"), "words": F.array_distinct("words")}
+    described = worded.where(long_enough).withColumns(figures).withColumn("n", F.size("words"))
+
+    hashes = {f"hash_{k}": F.expr(f"if(at + {k} < n, xxhash64(words[at + {k}]), 0L)") for k in range(_WORDS_AT_A_TIME)}
+    nibbles = {
+        f"nibbles_{bit}": F.expr(" + ".join(f"(shiftright({name}, {bit}) & {_EVERY_NIBBLE})" for name in hashes))
+        for bit in range(4)
+    }
+    strides = described.withColumn("at", F.expr(f"explode(sequence(0, n - 1, {_WORDS_AT_A_TIME}))"))
+    sums = (
+        F.expr(f"sum(shiftright(nibbles_{bit % 4}, {bit - bit % 4}) & {15 * _BOTH_HALVES}) AS ones_{bit}")
+        for bit in range(32)
     )
-    hashed = described.withColumn("word", F.explode(F.array_distinct("words"))).withColumn("hash", F.xxhash64("word"))
-    sums = (F.expr(f"sum(shiftrightunsigned(hash, {bit}) & {_BOTH_HALVES}) AS ones_{bit}") for bit in range(32))
-    counted = hashed.groupBy("doc_id", "line_no", "n_words", "digest").agg(F.count("*").alias("n"), *sums)
+    by_line = strides.withColumns(hashes).withColumns(nibbles).groupBy("doc_id", "line_no", "n_words", "digest", "n")
+    counted = by_line.agg(*sums)
     # With this added, a count reaches bit 30 just if it is a majority. Comparing all 64 counts one by one would make
     # the generated method too long for the JVM to compile.
     biased = counted.withColumn("bias", F.expr(f"({2**30 - 1} - n div 2) * {_BOTH_HALVES}"))
