@@ -77,10 +77,11 @@ def test_case_and_punctuation_do_not_matter_and_short_lines_stay(spread):
 
 def test_very_long_lines_are_compared_whole(spark):
     rng = random.Random(4)
-    line = words(rng, 6000)
+    line, huge = words(rng, 6000), " ".join(words(rng, 150_000))
     texts = {1: " ".join(line), 2: edited(rng, " ".join(line), 3), 3: " ".join(line[:4000] + line[:3999:-1])}
-    found = remove_similar_lines(documents(spark, texts))
-    assert sorted(tuples(found, "doc_id", "n_removed")) == [(1, 0), (2, 1), (3, 0)]
+    texts |= {4: " ".join(line[-500:] + line), 5: huge, 6: edited(rng, f"more {huge}", 3)}
+    removed = remove_similar_lines(documents(spark, texts)).where("n_removed > 0")
+    assert sorted(tuples(removed, "doc_id")) == [(2,), (4,), (6,)]
 
 
 def test_odd_rows_and_an_empty_table(spark):

@@ -17,6 +17,7 @@ WORD = r"[\p{javaLetterOrDigit}\p{M}]+"
 _IDENTITY = ["simhash", "digest"]
 _MEMBERS_PER_TASK = 1000
 _SIGHTINGS_OF_A_CROWD = 4
+_STRETCH_WORDS = 512
 
 _EVERY_NIBBLE = 0x1111111111111111
 _BOTH_HALVES = 0x0000000100000001
@@ -171,10 +172,18 @@ class _Linker:
         return each.select(F.struct("doc_id", "line_no").alias("line"), spelling.alias("spelling"))
 
     def _verified(self, pairs: DataFrame, spelled: DataFrame) -> DataFrame:
-        """The pairs whose edit similarity is high enough."""
+        """The pairs whose edit similarity is high enough.
+
+        The distance takes the square of the length. That between corresponding stretches of two long lines adds up to
+        at least as much, and mostly settles the matter at a fraction of the cost.
+        """
         both = pairs.join(spelled.toDF("a", "one"), "a").join(spelled.toDF("b", "other"), "b")
         budget = f"int(bigint(greatest(length(one), length(other))) * {100 - self._min_percent} div 100)"
-        return materialize(both.where(f"levenshtein(one, other, {budget}) >= 0").select("a", "b"))
+        stretches = (F.regexp_extract_all(side, F.lit(f".{{1,{_STRETCH_WORDS}}}"), 0) for side in ("one", "other"))
+        distances = F.zip_with(*stretches, lambda x, y: F.levenshtein(F.concat_ws("", x), F.concat_ws("", y)))
+        at_most = F.aggregate(distances, F.lit(0), lambda so_far, more: so_far + more)
+        surely = (F.length("one") > 2 * _STRETCH_WORDS) & (at_most <= F.expr(budget))
+        return materialize(both.where(surely | F.expr(f"levenshtein(one, other, {budget}) >= 0")).select("a", "b"))
 
 
 def _block_masks(n_blocks: int, sure_distance: int) -> list[int]:
