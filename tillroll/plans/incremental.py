@@ -1,6 +1,7 @@
 """Jobs that bring a warehouse up to date with what is new since their last run. Each can be repeated safely."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tillroll.plans.lasting import star_change
 from tillroll.plans.load import unusable_records
 from tillroll.plans.setup import DAILY_REVENUE, add_calendar_days
 from tillroll.reports.revenue import day_figures
+from tillroll.session import run_together
 from tillroll.sources.invoice_csv import delivery_order, list_files, read_lines, to_records, well_formed, with_digests
 from tillroll.sources.scratch import materialize, scratch_scope
 from tillroll.sources.warehouse import Change, Warehouse
@@ -73,8 +75,8 @@ def _append_batch(change: Change, batch: str, folder: str, files: DataFrame, run
     if due := change.parts(_DUE_FOR_STAR):
         last_id = change.read(INVOICE_LINES, due).agg(F.zeroifnull(F.max("row_id"))).first()[0]
         records = records.withColumn("row_id", F.col("row_id") + last_id)
-    change.put_part(INVOICE_LINES, batch, clean_lines(well_formed(records)))
-    change.put_part(RECORD_QUARANTINE, batch, unusable_records(records))
+    tables = {INVOICE_LINES: clean_lines(well_formed(records)), RECORD_QUARANTINE: unusable_records(records)}
+    run_together(files.sparkSession, [partial(change.put_part, table, batch, rows) for table, rows in tables.items()])
 
     by_file = change.read(INVOICE_LINES, [batch]).groupBy("file_name")
     stored = by_file.agg(F.count("*").alias("n_lines"), line_total().alias("net_amount"))
@@ -121,10 +123,15 @@ def append_sales(change: Change, lines: DataFrame, batch: str) -> None:
     if batch in change.parts("fact_sales"):
         return
     star, now = change.star(), load_time()
-    change.replace("dim_product", conform(merge.merge_products(star.products, lines, now), "dim_product", now))
-    customers = merge.merge_customers(star.customers, lines, star.fact, now)
-    change.replace("dim_customer", conform(customers, "dim_customer", now))
+    merges = {
+        "dim_product": partial(merge.merge_products, star.products, lines, now),
+        "dim_customer": partial(merge.merge_customers, star.customers, lines, star.fact, now),
+    }
 
+    def store(table: str) -> None:
+        change.replace(table, conform(merges[table](), table, now))
+
+    run_together(lines.sparkSession, [partial(store, table) for table in merges])
     id_shift = star.fact.agg(F.zeroifnull(F.max("sale_id"))).scalar() - lines.agg(F.min("row_id")).scalar() + 1
     sales = build_fact(lines, change.read("dim_product"), change.read("dim_customer"))
     sales = conform(sales.withColumn("sale_id", F.col("sale_id") + id_shift), "fact_sales", now)

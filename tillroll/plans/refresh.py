@@ -1,6 +1,7 @@
 """The unattended refresh, for a scheduler to call: load what was delivered, score, export and log the run."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tillroll.plans.lasting import reported_star, star_change
 from tillroll.plans.scoring import score_customers
 from tillroll.plans.setup import set_up
 from tillroll.schemas import AMOUNT
+from tillroll.session import run_together
 from tillroll.sources.report_csv import read_report
 from tillroll.sources.scratch import scratch_scope
 from tillroll.sources.warehouse import Snapshot, Warehouse
@@ -32,8 +34,9 @@ def run_refresh(warehouse: Warehouse, input_folder: str, export_folder: str, run
     if _is_finished(warehouse.snapshot(), run_date):
         return warehouse.read(RUN_LOG, [run_date.isoformat()])
     with scratch_scope(warehouse.spark), star_change(warehouse) as change:
-        score_customers(change, change.read("fact_sales"), run_date)
-    export_reports(reported_star(change), export_folder, run_date)
+        # No report shows the stored segments, so the export need not wait for them.
+        score = partial(score_customers, change, change.read("fact_sales"), run_date)
+        run_together(warehouse.spark, [score, partial(export_reports, reported_star(change), export_folder, run_date)])
     with warehouse.change() as change:
         change.put_part(RUN_LOG, run_date.isoformat(), _figures(change, export_folder, run_date))
     return change.read(RUN_LOG, [run_date.isoformat()])

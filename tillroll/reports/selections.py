@@ -7,7 +7,7 @@ that evaluating many selections together costs no more than evaluating one.
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from tillroll.operators.joins import join_customers
 from tillroll.operators.ordering import with_position
 from tillroll.operators.sales import valid_sales
 from tillroll.reports.measures import DASHBOARD_MEASURES, counted, is_recent, with_formulas
+from tillroll.session import run_together
 from tillroll.sources.scratch import materialize, stored_result
 from tillroll.star import Star
 
@@ -138,7 +139,8 @@ def saved_selection_measures(
             as_of,
         )
 
-    return reduce(DataFrame.union, map(one_pass, range(0, max(saved.count(), 1), SELECTIONS_PER_PASS)))
+    passes = [partial(one_pass, start) for start in range(0, max(saved.count(), 1), SELECTIONS_PER_PASS)]
+    return reduce(DataFrame.union, run_together(saved.sparkSession, passes))
 
 
 def _list_filters(group: DataFrame) -> dict[str, _Filter]:
