@@ -1,7 +1,7 @@
 """Turning texts into token ids, encoding each distinct word only once."""
 
 import os
-from collections.abc import Iterable
+import string
 from itertools import chain
 
 import numpy as np
@@ -26,27 +26,31 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Gives the ids that the tokenizer in the JSON `definition` gives, without added special tokens.
 
-    A tokenizer that drops white space encodes each word by itself. The ids of up to `max_words` words are then
-    remembered, which is several times faster. Any other tokenizer gets the whole texts.
+    Some tokenizers drop white space and case, and encode words and punctuation apart. With such a one, the ids of up to
+    `max_words` words are remembered, which is several times faster. Any other tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: str, max_words: int = 2_000_000):
+        # A task has one core, on which the tokenizer's own threads would only compete.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.id_type = np.min_scalar_type(self._tokenizer.get_vocab_size())
-        self._by_word = self._encode(pa.array([_PROBE])).flatten() == self._encode(pa.array(_PROBE.split())).flatten()
         self._max_words, self._words = max_words, pa.array([], pa.string())
         self._ids = self._encode(self._words)
+        self._goes_by_word = self._by_word(pa.array([_PROBE])) == self._encode(pa.array([_PROBE]))
 
-    def encode(self, texts: pa.Array) -> Iterable[np.ndarray]:
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
-        if self._by_word:
-            words, first_words = split_words(texts)
-            encoded = self._look_up(words.dictionary.cast(pa.string())).take(words.indices)
-        else:
-            encoded, first_words = self._encode(texts), np.arange(len(texts) + 1)
-        return np.split(encoded.values.to_numpy(), encoded.offsets.to_numpy()[first_words])[1:-1]
+        encoded = self._by_word(texts) if self._goes_by_word else self._encode(texts)
+        return np.split(encoded.values.to_numpy(), encoded.offsets.to_numpy())[1:-1]
+
+    def _by_word(self, texts: pa.Array) -> pa.ListArray:
+        words, first_words = split_words(texts)
+        parts = _stems_and_endings(words.dictionary.cast(pa.string())).dictionary_encode()
+        of_words = _regrouped(self._look_up(parts.dictionary).take(parts.indices), slice(None, None, 2))
+        return _regrouped(of_words.take(words.indices), first_words)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         # Seeking the many remembered words among the few given ones keeps the hash table small.
@@ -68,3 +72,18 @@ class Encoder:
             counts += map(len, lists)
             ids.append(np.fromiter(chain.from_iterable(lists), self.id_type))
         return pa.ListArray.from_arrays(offsets_of(counts), np.concatenate(ids))
+
+
+def _stems_and_endings(words: pa.Array) -> pa.Array:
+    """Two parts per word: its letters in lower case and the punctuation after them, or else the word and nothing."""
+    stems = pc.ascii_rtrim(words, string.punctuation)
+    sizes, stem_sizes = pc.binary_length(words).to_numpy(), pc.binary_length(stems).to_numpy()
+    cuts = np.where(pc.utf8_is_alpha(stems), stem_sizes, sizes)
+    offsets = offsets_of(np.column_stack([cuts, sizes - cuts]).ravel()).astype(np.int32)
+    parts = pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(offsets), words.buffers()[2])
+    return pc.if_else(pc.utf8_is_alpha(parts), pc.ascii_lower(parts), parts)
+
+
+def _regrouped(lists: pa.ListArray, borders: np.ndarray | slice) -> pa.ListArray:
+    """The lists between each two `borders` joined into one."""
+    return pa.ListArray.from_arrays(lists.offsets.to_numpy()[borders], lists.values)
