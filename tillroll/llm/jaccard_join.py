@@ -26,7 +26,7 @@ from tillroll.llm.crowds import with_settled
 from tillroll.llm.shingles import shingle_sets
 from tillroll.llm.tables import texts_by_id
 from tillroll.operators.graph import connected_components
-from tillroll.sources.scratch import materialize, stored_result
+from tillroll.sources.scratch import materialize, release, stored_result
 
 _PORTION_BYTES = 2**21
 _SHINGLES_PER_MEMBER = 500
@@ -84,7 +84,10 @@ def link_similar(
     by_set = sketches.where(F.col("n_shingles") > 0).groupBy("digest")
     classes = materialize(by_set.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
 
-    suspects = materialize(_suspects(sketches, classes, settings)).hint("shuffle_hash")
+    suspects = _suspects(sketches, classes, settings).hint("shuffle_hash")
+    # The sketches go before the texts are shuffled, so that the two never take up the disks together.
+    digests = materialize(sketches.select("doc_id", "n_shingles", "digest"))
+    release(sketches)
     sets = materialize(_shingled(texts.join(suspects, "doc_id", "semi"), settings, lambda size: size))
     blocks = _blocks(sets, settings.min_overlap(F.col("n_shingles")), settings)
     members = materialize(blocks.join(classes.drop("digest"), "doc_id"))
@@ -96,7 +99,7 @@ def link_similar(
         F.coalesce("component", "doc_id").alias("component"),
         (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
     )
-    linked = sketches.join(materialize(heads.where(F.col("n_links") > 0)), "digest", "left")
+    linked = digests.join(materialize(heads.where(F.col("n_links") > 0)), "digest", "left")
     counts = [F.zeroifnull("n_links").alias("n_links")] if count_links else []
     return linked.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"), *counts)
 
@@ -128,6 +131,7 @@ def _shingled(texts: DataFrame, settings: _Settings, kept: Callable[[int], int])
     return texts.mapInArrow(shingle, columns)
 
 
+@stored_result
 def _suspects(sketches: DataFrame, classes: DataFrame, settings: _Settings) -> DataFrame:
     """The distinct sets that may have a partner. All members of a crowded block may, without being searched."""
 
