@@ -1,11 +1,10 @@
 """Fuzzy line removal against comparing every pair of lines."""
 
 import random
-from itertools import combinations, pairwise
+from itertools import combinations
 
 import pytest
 import regex
-import xxhash
 
 from tests.llm.brute_force import components, edit_distance
 from tests.llm.support import documents, edited, odd_documents, odd_texts, words
@@ -14,24 +13,18 @@ from tillroll.llm.line_dedup import remove_similar_lines
 from tillroll.llm.queries import deduplicated_lines
 from tillroll.llm.tables import read_corpus_table
 
-BLOCKS = [2**end - 2**start for start, end in pairwise([0, 12, 25, 38, 51, 64])]
-
-
-def simhash(line):
-    hashes = [xxhash.xxh64_intdigest(word.encode(), seed=42) for word in set(line)]
-    return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
-
 
 def by_hand(texts, min_percent=80):
     lines = {(key, at): line for key, text in texts.items() for at, line in enumerate((text or "").split("\n"))}
     normal = {place: tuple(regex.findall(r"[\p{L}\p{Nd}\p{M}]+", line.lower())) for place, line in lines.items()}
     firsts = {normal[place]: place for place in sorted(lines, reverse=True) if len(" ".join(normal[place])) >= 10}
-    hashes = {line: simhash(line) for line in firsts}
+    vocabulary = {line: set(line) for line in firsts}
 
     def similar(a, b):
-        differing = hashes[a] ^ hashes[b]
-        meet = differing.bit_count() <= 8 and sum(not differing & block for block in BLOCKS) >= 2
-        return meet and 100 * edit_distance(a, b) <= (100 - min_percent) * max(len(a), len(b))
+        """Each word that the other line lacks takes an edit, which spares most pairs the slow distance."""
+        allowed = (100 - min_percent) * max(len(a), len(b)) // 100
+        at_least = max(abs(len(a) - len(b)), len(vocabulary[a] - vocabulary[b]))
+        return at_least <= allowed and edit_distance(a, b) <= allowed
 
     links = [(firsts[a], firsts[b]) for a, b in combinations(firsts, 2) if similar(a, b)]
     keepers = set(components(firsts.values(), links).values())
@@ -50,6 +43,23 @@ def test_the_sample_matches_brute_force_without_python_in_tasks(spark, small_dir
     assert sorted(tuples(cleaned)) == list(by_hand(texts))
 
 
+@pytest.mark.parametrize("min_percent", [80, 55])
+def test_every_pair_at_the_threshold_is_found_and_none_beyond_it(spark, min_percent):
+    """Made-up lines, some of few distinct words, each beside a copy with words exchanged, added or left out."""
+    rng, texts = random.Random(5), {}
+    for key in range(400):
+        length = 4 + key % 50
+        line = words(rng, length) if key % 7 else rng.choices(words(rng, 3), k=length)
+        copy, kinds = list(line), rng.choice([[(1, 1)], [(1, 0)], [(0, 1)], [(1, 1), (1, 0), (0, 1)]])
+        for at in sorted(rng.sample(range(length), length * (100 - min_percent) // 100 + key // 300), reverse=True):
+            taken, put = rng.choice(kinds)
+            copy[at : at + taken] = words(rng, put)
+        texts[key] = f"{' '.join(line)}\n{' '.join(copy)}"
+    expected = list(by_hand(texts, min_percent))
+    assert sorted(tuples(remove_similar_lines(documents(spark, texts), min_percent))) == expected
+    assert 300 <= sum(removed for _, _, _, removed in expected) < 400
+
+
 @pytest.mark.parametrize("crowd_size", [2, 1000])
 def test_floods_of_near_copies_give_the_same_groups_whether_or_not_buckets_are_paired_up(spark, crowd_size):
     """The two originals have the same words and so the same SimHash, but their order keeps them apart."""
@@ -61,7 +71,7 @@ def test_floods_of_near_copies_give_the_same_groups_whether_or_not_buckets_are_p
     expected = list(by_hand(texts, min_percent=92))
     found = remove_similar_lines(documents(spark, texts), min_percent=92, crowd_size=crowd_size)
     assert sorted(tuples(found)) == expected
-    assert len(lines) - len(set(lines)) + 10 < sum(removed for _, _, _, removed in expected) < len(lines) - 2
+    assert len(lines) - len(set(lines)) + 10 < sum(removed for _, _, _, removed in expected) == len(lines) - 2
 
 
 def test_case_and_punctuation_do_not_matter_and_short_lines_stay(spread):

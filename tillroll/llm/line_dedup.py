@@ -1,62 +1,51 @@
 """Removing lines that repeat across a corpus exactly or nearly, in built-in Spark functions."""
 
-from itertools import combinations, pairwise
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.crowds import with_settled
 from tillroll.llm.tables import texts_by_id
 from tillroll.operators.columns import with_columns_once
 from tillroll.operators.graph import connected_components
-from tillroll.sources.scratch import materialize, stored_result
+from tillroll.sources.scratch import materialize, release, stored_result
 
 WORD = r"[\p{javaLetterOrDigit}\p{M}]+"
 
-# A line is named by its place, which also orders it: struct<doc_id, line_no>.
-_IDENTITY = ["simhash", "digest"]
-_MEMBERS_PER_TASK = 1000
-_SIGHTINGS_OF_A_CROWD = 4
+_IDENTITY = ["digest", "second_digest"]
+_WORD_BYTES = 4
+_PIECE_WORDS = 4
+_PIECES_AT_AN_END = 3
 _STRETCH_WORDS = 512
 
-_EVERY_NIBBLE = 0x1111111111111111
-_BOTH_HALVES = 0x0000000100000001
-# One more could carry the count in the highest four bits into the sign.
-_WORDS_AT_A_TIME = 7
+# Lengths are sorted into bands that grow by this factor. The bands are dealt out over several passes, so that only a
+# part of the keys is on disk at a time.
+_BAND_GROWTH = 1.25
+_PASSES = 5
 
 
 def remove_similar_lines(
-    docs: DataFrame,
-    min_percent: int = 80,
-    min_chars: int = 10,
-    n_blocks: int = 5,
-    sure_distance: int = 3,
-    max_distance: int = 8,
-    crowd_size: int = 32,
+    docs: DataFrame, min_percent: int = 80, min_chars: int = 10, crowd_size: int = 32
 ) -> DataFrame:
     """Of each connected group of similar lines, keep only the first, by `doc_id` and then by position.
 
     Returns per document `doc_id`, the remaining `text`, `n_lines` and `n_removed`. No Python runs in tasks.
 
     A line is normalised to its words in lower case, without punctuation. Lines with equal words are similar. Others
-    are if their SimHashes bring them together and their edit similarity in words, 1 less the edit distance over the
-    greater length, is `min_percent` or more.
+    are if their edit similarity in words, 1 less the edit distance over the greater length, is `min_percent` or more.
 
-    The 64-bit SimHash is cut into `n_blocks`. Lines meet if they agree in all but `sure_distance` of them, as they must
-    if no more bits than that differ, and are then compared if at most `max_distance` bits differ. More blocks keep
-    more unrelated lines apart: take 6 beyond a billion lines. A bucket with more than about `crowd_size` lines is not
-    paired up, which does not change the result.
+    No similar pair is missed: a line is cut into more pieces than it may have edits, so one at least stands unchanged
+    in every similar line that is no longer. More than `crowd_size` lines that begin or end alike are first compared
+    with the commonest of them, which saves work and does not change the result.
 
     Lines whose normal form has under `min_chars` characters, blank ones among them, always stay. A null text is
     empty, and so is a text that loses all its lines. Rows without an id are left out, and rows that share one are one
     document (see `texts_by_id`). Other columns are ignored.
     """
-    if not 0 <= sure_distance < n_blocks <= 64 or max_distance < sure_distance:
-        raise ValueError("sure_distance must be under n_blocks and at most max_distance")
     if not 0 < min_percent <= 100 or min_chars < 1:
         raise ValueError("min_percent must lie from 1 to 100, and min_chars must be positive")
     texts = texts_by_id(docs)
-    linker = _Linker(texts, _block_masks(n_blocks, sure_distance), min_percent, max_distance, crowd_size)
+    linker = _Linker(min_percent, crowd_size)
     surplus = _surplus_lines(texts, min_chars, linker).groupBy("doc_id").agg(F.collect_list("line_no").alias("surplus"))
 
     lines = F.col("lines")
@@ -67,129 +56,166 @@ def remove_similar_lines(
     return with_columns_once(marked, {"text": text, **counts}).select("doc_id", "text", *counts)
 
 
-def fingerprint_lines(texts: DataFrame, min_chars: int) -> DataFrame:
-    """Each `line` that is long enough, with its `n_words`, a `digest` of them and the `simhash` of the distinct ones.
-
-    Numbers count many bits of the words' hashes at once: first sixteen, for a few words at a time, and then two, for
-    the whole line. A line's words are all in one task, so they are summed up before the shuffle.
-    """
+def _spelled_lines(texts: DataFrame, min_chars: int) -> DataFrame:
+    """Each line that is long enough: the `place` that orders it, and the digests and the `spelling` of its words."""
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "content"))
-    worded = with_columns_once(lines, {"words": _words(F.col("content"))})
-    long_enough = (F.size("words") >= min_chars) | (F.length(F.concat_ws(" ", "words")) >= min_chars)
-    figures = {"n_words": F.size("words"), "digest": F.xxhash64("words"), "words": F.array_distinct("words")}
-    described = worded.where(long_enough).withColumns(figures).withColumn("n", F.size("words"))
-
-    hashes = {f"hash_{k}": F.expr(f"if(at + {k} < n, xxhash64(words[at + {k}]), 0L)") for k in range(_WORDS_AT_A_TIME)}
-    nibbles = {
-        f"nibbles_{bit}": F.expr(" + ".join(f"(shiftright({name}, {bit}) & {_EVERY_NIBBLE})" for name in hashes))
-        for bit in range(4)
-    }
-    strides = described.withColumn("at", F.expr(f"explode(sequence(0, n - 1, {_WORDS_AT_A_TIME}))"))
-    sums = (
-        F.expr(f"sum(shiftright(nibbles_{bit % 4}, {bit - bit % 4}) & {15 * _BOTH_HALVES}) AS ones_{bit}")
-        for bit in range(32)
+    worded, n_words = with_columns_once(lines, {"words": _words(F.col("content"))}), F.size("words")
+    return worded.where((n_words >= min_chars) | (F.length(F.concat_ws(" ", "words")) >= min_chars)).select(
+        F.struct("doc_id", "line_no").alias("place"),
+        F.xxhash64("words").alias("digest"),
+        F.xxhash64(n_words, "words").alias("second_digest"),
+        n_words.alias("n_words"),
+        ((n_words > _STRETCH_WORDS) | (n_words > 2 * F.size(F.array_distinct("words")))).alias("repetitive"),
+        _one_character_per_word(F.col("words")).alias("spelling"),
     )
-    by_line = strides.withColumns(hashes).withColumns(nibbles).groupBy("doc_id", "line_no", "n_words", "digest", "n")
-    counted = by_line.agg(*sums)
-    # With this added, a count reaches bit 30 just if it is a majority. Comparing all 64 counts one by one would make
-    # the generated method too long for the JVM to compile.
-    biased = counted.withColumn("bias", F.expr(f"({2**30 - 1} - n div 2) * {_BOTH_HALVES}"))
-    majorities = (f"shiftleft(shiftright(ones_{bit} + bias, 30) & {_BOTH_HALVES}, {bit})" for bit in range(32))
-    simhash = F.expr(" | ".join(majorities)).alias("simhash")
-    return biased.select(F.struct("doc_id", "line_no").alias("line"), "n_words", "digest", simhash)
 
 
 @stored_result
 def _surplus_lines(texts: DataFrame, min_chars: int, linker: "_Linker") -> DataFrame:
     """The `doc_id` and `line_no` of every line that is not the first of its group."""
-    lines = materialize(fingerprint_lines(texts, min_chars))
-    by_words = lines.groupBy(*_IDENTITY, "n_words")
-    distinct = materialize(by_words.agg(F.min("line").alias("line"), F.count("*").alias("copies")))
-    firsts = distinct.where(F.col("copies") > 1).select(*_IDENTITY, F.col("line").alias("first"))
-    copies = lines.join(firsts, _IDENTITY).where(F.col("line") != F.col("first"))
-    similar = linker.components(distinct).where(F.col("node") != F.col("component"))
-    return copies.select("line.*").unionByName(similar.select("node.*"))
+    spelled = materialize(_spelled_lines(texts, min_chars))
+    by_words = spelled.groupBy(*_IDENTITY, "n_words", "repetitive", "spelling")
+    counted = by_words.agg(F.min("place").alias("place"), F.count("*").alias("copies"))
+    distinct = materialize(counted.withColumn("line", F.monotonically_increasing_id()))
+    firsts = distinct.where(F.col("copies") > 1).select(*_IDENTITY, F.col("place").alias("first"))
+    copies = materialize(_after_the_first(spelled, firsts, _IDENTITY))
+    release(spelled)
+    lines = linker.with_floods(distinct)
+    release(distinct)
+
+    linked = materialize(lines.join(linker.components(lines), "line").select("component", "place"))
+    firsts = linked.groupBy("component").agg(F.min("place").alias("first"))
+    return copies.unionByName(_after_the_first(linked, materialize(firsts), ["component"]))
+
+
+def _after_the_first(lines: DataFrame, firsts: DataFrame, keys: list[str]) -> DataFrame:
+    return lines.join(firsts, keys).where(F.col("place") != F.col("first")).select("place.*")
 
 
 class _Linker:
-    """Finds the connected groups among distinct lines."""
+    """Finds the connected groups among distinct lines, each of which has a number of its own in `line`."""
 
-    def __init__(self, texts: DataFrame, masks: list[int], min_percent: int, max_distance: int, crowd_size: int):
-        self._texts, self._masks = texts, masks
-        self._min_percent, self._max_distance, self._crowd_size = min_percent, max_distance, crowd_size
+    def __init__(self, min_percent: int, crowd_size: int):
+        self._min_percent, self._crowd_size = min_percent, crowd_size
 
-    def components(self, lines: DataFrame) -> DataFrame:
-        """Small buckets are paired up. A crowded one is first compared with its commonest line only, which connects
-        most of a flood of near copies; what is then outside its largest component is compared with all of it."""
-        keyed, crowded = self._in_buckets(lines), materialize(self._crowded_buckets(lines))
+    def with_floods(self, lines: DataFrame) -> DataFrame:
+        """Add each line's `band` of lengths, and the `flood` of near copies to which it is known to belong, if any.
+
+        Lines that crowd on a piece near one of their ends are compared with the commonest of them only. That connects
+        most of a flood in linear time, and the full search then skips the pairs within it.
+        """
+        n_words = F.col("n_words")
+        width = self._width(n_words)
+        starts = [at for piece in range(_PIECES_AT_AN_END) for at in (piece * width, n_words - (piece + 1) * width)]
+        keys = F.array(*(F.when(at.between(0, n_words - width), F.xxhash64(_words_at(at, width))) for at in starts))
+        keyed = lines.select("line", "copies", F.explode(F.array_distinct(keys)).alias("bucket")).dropna()
+        crowded = materialize(keyed.groupBy("bucket").count().where(F.col("count") > self._crowd_size).select("bucket"))
         crowd = materialize(keyed.join(crowded, "bucket"))
-        commonest = F.max(F.struct("copies", "line", "simhash", "n_words")).alias("leader")
-        leaders = materialize(crowd.groupBy("bucket").agg(commonest).select("bucket", "leader.*"))
-        # Under another key the pairing has its own shuffle, which leaves Spark free to split the crowds before it.
-        few = keyed.join(crowded, "bucket", "anti").withColumn("bucket", F.bitwise_not("bucket"))
-        paired = self._near(few, few, ["bucket"], F.col("a.line") < F.col("b.line"))
-        pairs = materialize(paired.unionByName(self._near(crowd, leaders, ["bucket"])).distinct())
-        spelled = materialize(self._spelled(crowd.select("line").union(pairs.select(F.explode(F.array("a", "b"))))))
-        links = self._verified(pairs, spelled)
-        components = connected_components(links)
-        if leaders.isEmpty():
-            return components
-
-        crowd = with_settled(crowd, components, "bucket", "line")
-        n_salts = F.ceil(F.col("size") / _MEMBERS_PER_TASK)
-        outsiders = crowd.where(~F.col("settled")).withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-        everyone = crowd.withColumn("salt", F.pmod(F.xxhash64("line"), n_salts))
-        apart = (F.col("a.component") < F.col("b.component")) | F.col("b.settled")
-        more = self._verified(self._near(outsiders, everyone, ["bucket", "salt"], apart).distinct(), spelled)
-        return components if more.isEmpty() else connected_components(links.unionByName(more))
-
-    def _in_buckets(self, lines: DataFrame) -> DataFrame:
-        """Each line once for each choice of blocks, whose values are its `bucket`."""
-        keys = (F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in self._masks)
-        return lines.select("line", "simhash", "n_words", "copies", F.explode(F.array(*keys)).alias("bucket"))
-
-    def _crowded_buckets(self, lines: DataFrame) -> DataFrame:
-        """Those whose estimated `size` is over the limit. The estimate picks a bucket's plan, and never its links."""
-        one_in = max(1, self._crowd_size // _SIGHTINGS_OF_A_CROWD)
-        sighted = self._in_buckets(lines.where(F.pmod("digest", F.lit(one_in)) == 0)).groupBy("bucket")
-        return sighted.agg((F.count("*") * one_in).alias("size")).where(F.col("size") > self._crowd_size)
-
-    def _near(self, left: DataFrame, right: DataFrame, keys: list[str], *conditions: Column) -> DataFrame:
-        """The pairs `a` < `b` with equal keys whose SimHashes and lengths are close enough."""
-        same_keys = [F.col(f"a.{key}") == F.col(f"b.{key}") for key in keys]
-        close = F.bit_count(F.col("a.simhash").bitwiseXOR(F.col("b.simhash"))) <= self._max_distance
-        alike = 100 * F.least("a.n_words", "b.n_words") >= self._min_percent * F.greatest("a.n_words", "b.n_words")
-        different = F.col("a.line") != F.col("b.line")
-        pairs = left.alias("a").join(right.alias("b"), [*same_keys, close, alike, different, *conditions])
-        return pairs.select(F.least("a.line", "b.line").alias("a"), F.greatest("a.line", "b.line").alias("b"))
-
-    def _spelled(self, lines: DataFrame) -> DataFrame:
-        """The `spelling` of each distinct `line`. The documents stream past the wanted lines, and are not sorted."""
-        wanted = lines.select("line.*").groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
-        found = self._texts.join(wanted.hint("shuffle_hash"), "doc_id")
-        spelling = _one_character_per_word(_words(F.col("lines")[F.col("line_no")]))
-        each = _with_lines(found).withColumn("line_no", F.explode("wanted"))
-        return each.select(F.struct("doc_id", "line_no").alias("line"), spelling.alias("spelling"))
-
-    def _verified(self, pairs: DataFrame, spelled: DataFrame) -> DataFrame:
+        leaders = materialize(crowd.groupBy("bucket").agg(F.max(F.struct("copies", "line"))["line"].alias("b")))
+        pairs = crowd.join(leaders, "bucket").select(F.col("line").alias("a"), "b").where(F.col("a") != F.col("b"))
+        components = connected_components(self._verified(materialize(pairs.distinct()), lines))
+        floods = components.select(F.col("node").alias("line"), F.col("component").alias("flood"))
+        return materialize(lines.join(floods, "line", "left").withColumn("band", _band(n_words)).drop(*_IDENTITY))
+
+    def components(self, lines: DataFrame) -> DataFrame:
+        """The `component` of each `line` that is similar to another."""
+        pairs = reduce(DataFrame.union, (materialize(self._candidates(lines, turn)) for turn in range(_PASSES)))
+        known = lines.where(F.col("line") != F.col("flood")).select("flood", "line")
+        found = connected_components(self._verified(pairs, lines).union(known))
+        return found.select(F.col("node").alias("line"), "component")
+
+    def _candidates(self, lines: DataFrame, turn: int) -> DataFrame:
+        """The pairs in which `b`, a line of this pass, holds as many pieces of `a` as the allowed edits must spare.
+
+        The lines of a flood look for a piece that they share only once, and only outside the flood.
+        """
+        n_words, shared = F.col("n_words"), ["bucket", "owner", "n_words", "piece"]
+        flooded = self._pieces(lines.where(F.col("flood").isNotNull()), turn)
+        lone = self._pieces(lines.where(F.col("flood").isNull()), turn)
+        sought = lone.select(shared).union(flooded.select(shared).distinct())
+        met = self._windows(lines, turn).join(sought.hint("shuffle_hash"), "bucket").where(self._in_reach())
+        hits = met.select(*shared, F.col("line").alias("b")).join(flooded, shared, "left")
+        counted = hits.groupBy(F.coalesce("line", "owner").alias("a"), "b", "n_words").count()
+        return counted.where(F.col("count") >= self._n_pieces(n_words) - self._edits(n_words)).select("a", "b")
+
+    def _pieces(self, lines: DataFrame, turn: int) -> DataFrame:
+        """Each `piece` of each line, in a `bucket` for each band of this pass in which a shorter partner can lie."""
+        n_words = F.col("n_words")
+        edits, width = self._edits(n_words), self._width(n_words)
+        banded = lines.where(edits > 0).withColumn("band", F.explode(F.sequence(_band(n_words - edits), "band")))
+        numbers = F.sequence(F.lit(0), _div(F.length("spelling"), _WORD_BYTES * width) - 1)
+        pieces = banded.where(F.col("band") % _PASSES == turn).withColumn("piece", F.explode(numbers))
+        bucket = F.xxhash64("band", _words_at(F.col("piece") * width, width)).alias("bucket")
+        return pieces.select(bucket, F.coalesce("flood", "line").alias("owner"), "n_words", "piece", "line")
+
+    def _windows(self, lines: DataFrame, turn: int) -> DataFrame:
+        """The `bucket` of every run of words in this pass's lines that is as wide as the pieces of a longer partner.
+
+        Equal runs of a repetitive line are one row, from the `first` to the `last`, lest each meet every equal piece.
+        """
+        n_words, width, at = F.col("n_words"), F.col("width"), F.col("at")
+        partners = F.sequence(n_words, _div(n_words.cast("long") * 100, F.lit(self._min_percent)))
+        widths = F.array_distinct(F.transform(partners, lambda length: self._width(length)))
+        wide = lines.where(F.col("band") % _PASSES == turn).withColumn("width", F.explode(widths))
+        starts = F.sequence(F.lit(0), _div(F.length("spelling"), F.lit(_WORD_BYTES)) - width)
+        runs = wide.where(width <= n_words).withColumn("at", F.explode(starts))
+        keys = [F.xxhash64("band", _words_at(at, width)).alias("bucket"), "line", "flood", n_words.alias("length")]
+        merged = runs.where("repetitive").groupBy(*keys).agg(F.min(at).alias("first"), F.max(at).alias("last"))
+        return merged.union(runs.where(~F.col("repetitive")).select(*keys, at.alias("first"), at.alias("last")))
+
+    def _in_reach(self) -> Column:
+        """Whether a window lies in a line of fitting length, at a place to which the edits can have moved the piece.
+
+        As in Pass-Join (Li, Deng, Wang and Feng, 2011), enough of the spared pieces have no more edits on either side
+        than they have pieces there.
+        """
+        n_words, piece, other = F.col("n_words"), F.col("piece"), F.coalesce("flood", "line")
+        edits, lost = self._edits(n_words), n_words - F.col("length")
+        later, spare = self._n_pieces(n_words) - 1 - piece, F.shiftright(edits - lost, 1)
+        start = piece * self._width(n_words)
+        return (
+            F.when(lost == 0, F.col("owner") < other).otherwise((F.col("owner") != other) & lost.between(1, edits))
+            & (F.col("last") >= start - F.least(piece, lost + later, lost + spare))
+            & (F.col("first") <= start + F.least(piece, later - lost, spare))
+        )
+
+    def _edits(self, n_words: Column) -> Column:
+        """The most edits between a line of this length and a similar one that is no longer."""
+        return _div(n_words.cast("long") * (100 - self._min_percent), F.lit(100))
+
+    def _width(self, n_words: Column) -> Column:
+        """The words in a piece: few enough that the pieces outnumber the edits."""
+        return F.least(F.lit(_PIECE_WORDS), _div(n_words, self._edits(n_words) + 1))
+
+    def _n_pieces(self, n_words: Column) -> Column:
+        return _div(n_words, self._width(n_words))
+
+    def _verified(self, pairs: DataFrame, lines: DataFrame) -> DataFrame:
         """The pairs whose edit similarity is high enough.
 
         The distance takes the square of the length. That between corresponding stretches of two long lines adds up to
         at least as much, and mostly settles the matter at a fraction of the cost.
         """
+        spelled = lines.select("line", F.col("spelling").cast("string"))
         both = pairs.join(spelled.toDF("a", "one"), "a").join(spelled.toDF("b", "other"), "b")
         budget = f"int(bigint(greatest(length(one), length(other))) * {100 - self._min_percent} div 100)"
         stretches = (F.regexp_extract_all(side, F.lit(f".{{1,{_STRETCH_WORDS}}}"), 0) for side in ("one", "other"))
         distances = F.zip_with(*stretches, lambda x, y: F.levenshtein(F.concat_ws("", x), F.concat_ws("", y)))
         at_most = F.aggregate(distances, F.lit(0), lambda so_far, more: so_far + more)
         surely = (F.length("one") > 2 * _STRETCH_WORDS) & (at_most <= F.expr(budget))
-        return materialize(both.where(surely | F.expr(f"levenshtein(one, other, {budget}) >= 0")).select("a", "b"))
+        return both.where(surely | F.expr(f"levenshtein(one, other, {budget}) >= 0")).select("a", "b")
+
+
+def _band(n_words: Column) -> Column:
+    return F.log(_BAND_GROWTH, n_words).cast("int")
+
+
+def _div(dividend: Column, divisor: Column) -> Column:
+    return F.call_function("div", dividend, divisor).cast("int")
 
 
-def _block_masks(n_blocks: int, sure_distance: int) -> list[int]:
-    """As signed numbers, the bits of every choice of all but `sure_distance` blocks."""
-    blocks = [2**end - 2**start for start, end in pairwise(64 * block // n_blocks for block in range(n_blocks + 1))]
-    return [(sum(chosen) + 2**63) % 2**64 - 2**63 for chosen in combinations(blocks, n_blocks - sure_distance)]
+def _words_at(start: Column, width: Column) -> Column:
+    return F.substring("spelling", _WORD_BYTES * start + 1, _WORD_BYTES * width)
 
 
 def _with_lines(texts: DataFrame) -> DataFrame:
@@ -203,4 +229,4 @@ def _words(line: Column) -> Column:
 def _one_character_per_word(words: Column) -> Column:
     """Lets `levenshtein` count words: 19 bits of each word's hash fill the free bits of a four-byte UTF-8 character."""
     characters = F.transform(words, lambda word: F.hex(F.xxhash64(word).bitwiseAND(0x023F3F3F).bitwiseOR(0xF1808080)))
-    return F.unhex(F.concat_ws("", characters)).cast("string")
+    return F.unhex(F.concat_ws("", characters))
