@@ -46,6 +46,18 @@ def test_each_stage_takes_out_its_planted_cases_and_leaves_the_rest(spark, tmp_p
     assert inputs[-1] == [*rows[:60], rows[62], (103, shortened, "en", "web", len(shortened))]
 
 
+def test_a_near_copy_with_edits_in_several_of_its_lines_is_not_packed(spark, tmp_path):
+    """The copy is made up for the test: it keeps its line breaks, and every third line has two words exchanged."""
+    rng = random.Random(2)
+    clean = {key: prose(rng, 900) for key in range(60)}
+    copy = "\n".join(line if at % 3 else edited(rng, line, 2) for at, line in enumerate(clean[0].split("\n")))
+    rows = [(key, text, "en", "web", len(text)) for key, text in (clean | {100: copy}).items()]
+    docs = frame(spark, DOCUMENTS, rows)
+    folder = write_corpus(spark, tmp_path, docs, [prose(rng, 90)])
+    assert (100,) in tuples(corpus_pipeline.drop_low_quality(spark, docs, folder), "doc_id")
+    assert {key for key, in tuples(corpus_pipeline.run(spark, folder), "doc_id")} == set(clean)
+
+
 @pytest.mark.parametrize(
     "name, gone",
     [
