@@ -84,6 +84,16 @@ def test_the_very_end_of_a_long_text_counts(spark):
     assert scores[1] < 0.5 < scores[0]
 
 
+@pytest.mark.parametrize("bounds, n_examples", [({}, 6), ({"max_examples": 4}, 4), ({"max_bytes": 70_000}, 3)])
+def test_the_sample_is_bounded_by_rows_and_bytes_and_its_texts_are_whole(spark, monkeypatch, bounds, n_examples):
+    rng, fitted = random.Random(3), []
+    texts = {key: rng.randbytes(10_000).hex() for key in range(6)}
+    monkeypatch.setattr(ByteNetwork, "train", lambda self, examples, labels, steps: fitted.extend(examples))
+    train_classifier(documents(spark, texts), frame(spark, LABELS, [(key, key % 2) for key in texts]), **bounds)
+    assert len(fitted) == n_examples
+    assert {chunks.tobytes() for chunks in fitted} <= {chunks_of(text.encode()).tobytes() for text in texts.values()}
+
+
 def test_odd_rows_are_scored_and_partitioning_changes_nothing(spark, spread):
     def scores(session, partitions):
         docs = odd_documents(session).repartition(partitions)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.draws import ticket
 from tillroll.llm.batches import in_portions
-from tillroll.llm.byte_network import CHUNK_BYTES, ByteNetwork, chunks_of
+from tillroll.llm.byte_network import ByteNetwork, chunks_of
 from tillroll.llm.tables import text_or_empty
+from tillroll.sources.scratch import materialize, scratch_scope
 
 _PORTION_BYTES = 2**21
 
@@ -18,35 +19,36 @@ def train_classifier(
     labels: DataFrame,
     label: str = "quality",
     max_examples: int = 4000,
-    chunks_per_example: int = 16,
+    max_bytes: int = 2**25,
     steps: int = 400,
     seed: int = 0,
 ) -> ByteNetwork:
     """A network fitted to the `text` of a repeatable random sample of the documents that `labels` marks 0 or 1.
 
-    The sample has at most `max_examples` documents, and of each at most `chunks_per_example` chunks, spread evenly
-    from its start to its end. Only that is collected: 32 MB with the defaults, whatever the size of the corpus.
+    The sample has at most `max_examples` documents and `max_bytes` of text, and only that is collected, whatever the
+    size of the corpus. Every document in it is fitted whole. One that no longer fits into the bytes is passed over.
 
     Labels that are null or lack a document are left out. A document with several labels gets their mean, and rows
     that share an id are one example. Without examples the network stays untrained.
     """
     marked = labels.where(F.col(label).cast("double").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "semi")
     targets = marked.groupBy("doc_id").agg(F.avg(F.col(label).cast("double")).alias("target"))
-    chosen = targets.orderBy(ticket("doc_id", seed, "examples"), "doc_id").limit(max_examples)
-
-    def thin_out(batches):
-        for batch in in_portions(batches, "content", _PORTION_BYTES):
-            texts = map(chunks_of, batch["content"].to_pylist())
-            spread = (text[np.unique(np.linspace(0, len(text) - 1, chunks_per_example, dtype=int))] for text in texts)
-            yield batch.drop_columns("content").append_column("chunks", pa.array([text.tobytes() for text in spread]))
-
-    sample = _contents(docs).join(F.broadcast(chosen), "doc_id")
-    thinned = sample.mapInArrow(thin_out, "doc_id long, target double, chunks binary")
-    examples = sorted(thinned.groupBy("doc_id", "target").agg(F.max("chunks").alias("chunks")).collect())
+    order = [ticket("doc_id", seed, "examples"), "doc_id"]
+    drawn = _contents(docs).join(F.broadcast(targets.orderBy(*order).limit(max_examples)), "doc_id")
+
+    with scratch_scope(docs.sparkSession):
+        sample = materialize(drawn.groupBy("doc_id", "target").agg(F.max("content").alias("content")))
+        room, passed_over = max_bytes, []
+        for doc_id, size in sample.select("doc_id", F.length("content")).orderBy(*order).collect():
+            if size <= room:
+                room -= size
+            else:
+                passed_over.append(doc_id)
+        examples = sorted(sample.where(~F.col("doc_id").isin(passed_over)).collect())
 
     network = ByteNetwork(seed=seed)
     if examples:
-        texts = [np.frombuffer(example.chunks, np.uint16).reshape(-1, CHUNK_BYTES) for example in examples]
+        texts = [chunks_of(example.content) for example in examples]
         network.train(texts, np.array([example.target for example in examples]), steps)
     return network
 
