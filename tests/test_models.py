@@ -1,5 +1,7 @@
 """Each model must beat a plain baseline on the period that it never saw, and must not depend on that period."""
 
+import random
+import re
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 
@@ -7,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, duckdb_over, fact_of, sale, tuples
+from tests.support import assert_matches_sql, assert_same_rows, duckdb_over, fact_of, sale, tuples, written_plans
 from tillroll.models import categories, clusters, customers, forecast, recommendations
 from tillroll.queries import predictions
 from tillroll.queries.catalog import equivalent_sql
@@ -127,6 +129,35 @@ def test_a_customer_who_owns_the_popular_products_is_offered_the_rest(spread, mo
     assert sorted(tuples(offers)) == [("7001", position, 24 + position) for position in range(1, 11)]
 
 
+@pytest.mark.parametrize("products_per_block", [9, 1000])
+def test_votes_are_added_up_exactly_without_a_shuffle_by_offer(spread, monkeypatch, products_per_block):
+    monkeypatch.setattr(recommendations, "_PRODUCTS_PER_BLOCK", products_per_block)
+    rng, owned = random.Random(2), defaultdict(set)
+    baskets = [(str(rng.randrange(25)), rng.sample(range(-5, 35), rng.randint(1, 7))) for _ in range(70)]
+    for customer, products in baskets:
+        owned[customer].update(products)
+    shared = Counter((a, b) for _, products in baskets for a in products for b in products)
+    buyers = Counter(product for own in owned.values() for product in own)
+
+    def best(own):
+        def rank(product):
+            votes = (shared[a, product] * 10**6 // (shared[a, a] + 10) for a in own if shared[a, product] >= 2)
+            score = sum(vote for vote in votes if vote >= 125_000)
+            return -score, 0 if score else -buyers[product], product
+
+        return sorted(buyers.keys() - own, key=rank)[:6]
+
+    lines = [
+        sale("2024-01-01", customer, product=product, invoice=str(number))
+        for number, (customer, products) in enumerate(baskets)
+        for product in products
+    ]
+    with written_plans() as plans:
+        offers = recommendations.recommend(fact_of(spread, lines), date(2025, 1, 1), 6, min_confidence=0.125)
+    assert_same_rows(offers, [(key, *offer) for key, own in owned.items() for offer in enumerate(best(own), 1)])
+    assert not re.search(r"hashpartitioning\(customer_id#\d+, threshold#\d+, product_id#", "".join(plans))
+
+
 def test_the_confidence_threshold_is_the_one_that_foretells_earlier_purchases(spark):
     """One basket in fifteen with product 1 also has product 2, which those who own product 1 go on to buy."""
     lines = [sale("2024-01-01", customer=str(n), product=1, invoice=str(n)) for n in range(50)]

@@ -1,9 +1,11 @@
 """Recommending products from what goes into baskets together, without scoring every product for every customer."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import whole_quotient
@@ -11,6 +13,7 @@ from tillroll.operators.baskets import Baskets, frequent_pairs
 from tillroll.operators.graph import both_ways
 from tillroll.operators.ordering import with_position
 from tillroll.operators.sales import purchases
+from tillroll.operators.tasks import task_count
 from tillroll.sources.scratch import materialize, stored_result
 
 _MIN_SHARED_BASKETS = 2
@@ -27,6 +30,11 @@ _TRIAL_DAYS = 180
 # A customer who owns most of the range is offered it in blocks of this many products, spread over tasks.
 _PRODUCTS_PER_BLOCK = 10_000
 
+# A task tallies its votes in about this many boxes, one after another.
+_BOXES_PER_TASK = 16
+# The confidence with which a product votes for itself, which rules it out for those who own it.
+_VETO = -1
+
 _OFFER = ["customer_id", "product_id"]
 _LIST = ["customer_id", "threshold"]
 
@@ -41,16 +49,18 @@ def recommend(fact: DataFrame, cutoff: date, n_products: int = 10, min_confidenc
     """
     if min_confidence is None:
         min_confidence = choose_confidence(fact, cutoff, n_products)
-    history = _purchases_before(fact, cutoff)
-    owned = materialize(history.select(*_OFFER).distinct())
-    return _offers(history, owned, [min_confidence], n_products).select("customer_id", "position", "product_id")
+    offers = _offers(_purchases_before(fact, cutoff), [min_confidence], n_products)
+    return offers.select("customer_id", "position", "product_id")
 
 
 def choose_confidence(fact: DataFrame, cutoff: date, n_products: int = 10) -> float:
     """The threshold whose lists, learned half a year before `cutoff`, foretell the most purchases up to `cutoff`."""
-    earlier = _purchases_before(fact, cutoff - timedelta(days=_TRIAL_DAYS))
-    offers = _offers(earlier, materialize(earlier.select(*_OFFER).distinct()), CONFIDENCE_CHOICES, n_products)
-    hits = dict(offers.join(_purchases_before(fact, cutoff), _OFFER, "semi").groupBy("threshold").count().collect())
+    start = cutoff - timedelta(days=_TRIAL_DAYS)
+    later = _purchases_before(fact, cutoff).where(F.col("date_id") >= start)
+    # The list of a customer who bought nothing later has no hits under any threshold.
+    buyers = materialize(later.select("customer_id").distinct())
+    offers = _offers(_purchases_before(fact, start), CONFIDENCE_CHOICES, n_products, buyers)
+    hits = dict(offers.join(later, _OFFER, "semi").groupBy("threshold").count().collect())
     return max(CONFIDENCE_CHOICES, key=lambda threshold: (hits.get(threshold, 0), threshold))
 
 
@@ -58,58 +68,117 @@ def _purchases_before(fact: DataFrame, day: date) -> DataFrame:
     return purchases(fact).where(F.col("customer_id").isNotNull() & (F.col("date_id") < day))
 
 
-def _offers(history: DataFrame, owned: DataFrame, thresholds: Sequence[float], n_products: int) -> DataFrame:
-    """Each customer's list under each `threshold` of confidence."""
-    each_threshold = F.explode(F.lit(list(thresholds)))
-    rules = _companions(history).withColumn("threshold", each_threshold)
-    rules = materialize(rules.where(F.col("confidence") >= F.round(F.col("threshold") * _CONFIDENCE_UNITS)))
-    # An owned product joins the votes as a row without confidence, which rules it out in the same shuffle.
-    candidates = (
-        owned.join(rules, "product_id")
-        .select(*_LIST, F.col("companion").alias("product_id"), "confidence")
-        .unionByName(owned.withColumn("threshold", each_threshold), allowMissingColumns=True)
-        .groupBy(*_LIST, "product_id")
-        .agg(F.sum("confidence").alias("score"), F.bool_and(F.isnotnull("confidence")).alias("is_new"))
+def _offers(
+    history: DataFrame, thresholds: Sequence[float], n_products: int, customers: DataFrame | None = None
+) -> DataFrame:
+    """The list under each `threshold` of confidence, learned from everyone, of `customers` or else of everyone."""
+    n_tasks = task_count(history)
+    owned = materialize(history.select(*_OFFER).repartition(n_tasks, *_OFFER).distinct())
+    buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    popularity = with_position(buyers, [F.desc("buyers"), "product_id"]).select("product_id", "position")
+    if customers is not None:
+        owned = materialize(owned.join(customers, "customer_id", "semi"))
+    sizes = materialize(owned.groupBy("customer_id").agg(F.count("*").alias("n_owned")))
+
+    limits = {float(threshold): int(max(threshold, 0) * _CONFIDENCE_UNITS + 0.5) for threshold in thresholds}
+    ballots = _ballots(owned, sizes, materialize(_votes(history, min(limits.values()))), n_tasks * _BOXES_PER_TASK)
+    related = materialize(
+        ballots.repartition(n_tasks, "box")
+        .groupBy("box")
+        .applyInArrow(_tally(limits, n_products), "customer_id string, threshold double, product_id long, score long")
     )
-    related = materialize(_best_offers(candidates.where("is_new").drop("is_new"), n_products))
-    fillers = _popular_fillers(owned, related, each_threshold, n_products)
-    return _best_offers(related.drop("position").unionByName(fillers), n_products)
+    full_lists = related.groupBy(*_LIST).count().where(F.col("count") >= n_products)
+    served = full_lists.groupBy("customer_id").count().where(F.col("count") == len(limits))
+    fillers = _popular_fillers(owned, sizes.join(served, "customer_id", "left_anti"), popularity, n_products)
+    offers = related.unionByName(fillers.withColumn("threshold", F.explode(F.lit(list(limits)))))
+    once = offers.repartition(n_tasks, "customer_id").groupBy(*_LIST, "product_id").agg(F.max("score").alias("score"))
+    return _best_offers(once, _LIST, n_products)
 
 
-def _best_offers(offers: DataFrame, n: int) -> DataFrame:
+def _best_offers(offers: DataFrame, per: Sequence[str], n: int) -> DataFrame:
     # Spark keeps only the first n per list in each task before it shuffles.
-    best_first = Window.partitionBy(*_LIST).orderBy(F.desc("score"), "product_id")
+    best_first = Window.partitionBy(*per).orderBy(F.desc("score"), "product_id")
     return offers.withColumn("position", F.row_number().over(best_first)).where(F.col("position") <= n)
 
 
-def _companions(history: DataFrame) -> DataFrame:
+def _votes(history: DataFrame, least_confidence: int) -> DataFrame:
+    """One row per product, with the `companions` for which it votes and their `confidences`."""
     baskets = Baskets.of(history)
     directed = both_ways(frequent_pairs(baskets, _MIN_SHARED_BASKETS).toDF("a", "b", "n_both"))
     confidence = whole_quotient(F.col("n_both") * _CONFIDENCE_UNITS, F.col("n_baskets") + _PRIOR_BASKETS)
-    return (
-        directed.join(baskets.products, F.col("node") == F.col("product_id"))
-        .select("product_id", F.col("neighbour").alias("companion"), confidence.alias("confidence"))
+    rules = (
+        directed.withColumnRenamed("node", "product_id")
+        .join(baskets.products, "product_id")
+        .withColumn("confidence", confidence.cast("int"))
+        .where(F.col("confidence") >= least_confidence)
+        .groupBy("product_id")
+        .agg(F.sort_array(F.collect_list(F.struct("confidence", "neighbour"))).alias("rules"))
+    )
+    veto = F.array(F.struct(F.lit(_VETO).alias("confidence"), F.col("product_id").alias("neighbour")))
+    votes = F.coalesce(F.concat(veto, "rules"), veto)
+    return baskets.products.join(rules, "product_id", "left").select(
+        "product_id", votes["neighbour"].alias("companions"), votes["confidence"].alias("confidences")
     )
 
 
-def _popular_fillers(owned: DataFrame, related: DataFrame, each_threshold: Column, n_products: int) -> DataFrame:
-    """Enough popular products to fill every short list, scored below all related ones.
+def _ballots(owned: DataFrame, sizes: DataFrame, votes: DataFrame, n_boxes: int) -> DataFrame:
+    """The votes of each owned product, such that all of a customer's for one companion are in the same `box`.
+
+    A product's votes travel as one row. Only those of a customer who owns over a block of products are dealt out.
+    """
+    large = materialize(sizes.where(F.col("n_owned") > _PRODUCTS_PER_BLOCK))
+    ballots = owned.join(large, "customer_id", "left").join(votes, "product_id")
+    is_large, n_votes = F.isnotnull("n_owned"), F.size("companions")
+    step = F.when(is_large, 1).otherwise(n_votes)
+    cut = ballots.withColumn("start", F.explode(F.sequence(F.lit(1), n_votes, step)))
+    draw = F.xxhash64("customer_id", F.when(is_large, F.element_at("companions", F.col("start"))))
+    pieces = (F.slice(name, F.col("start"), step).alias(name) for name in ("companions", "confidences"))
+    return cut.select(F.pmod(draw, F.lit(n_boxes)).alias("box"), "customer_id", *pieces)
+
+
+def _tally(limits: dict[float, int], n: int) -> Callable[[pa.Table], pa.Table]:
+    """Add up a box's votes that reach each threshold's limit, and keep each customer's best `n` without a veto.
+
+    It is a closure so that Spark ships it whole, and executors need no copy of this package.
+    """
+
+    def tally(box):
+        customers = box["customer_id"].combine_chunks().dictionary_encode()
+        companions = box["companions"].combine_chunks()
+        confidences = box["confidences"].combine_chunks().flatten().to_numpy()
+        products, product_of_vote = np.unique(companions.flatten(), return_inverse=True)
+        voters = np.repeat(customers.indices.to_numpy().astype("int64"), companions.value_lengths())
+        offers, offer_of_vote = np.unique(voters * len(products) + product_of_vote, return_inverse=True)
+        customer, product = np.divmod(offers, len(products))
+
+        lists = []
+        for threshold, limit in limits.items():
+            counted, is_open = confidences >= limit, np.zeros(len(offers), bool)
+            scores = np.bincount(offer_of_vote, confidences * counted).astype("int64")
+            is_open[offer_of_vote[counted]] = True
+            is_open[offer_of_vote[confidences == _VETO]] = False
+            ranked = np.flatnonzero(is_open)
+            ranked = ranked[np.argsort(customer[ranked] * (scores.max() + 1) - scores[ranked], kind="stable")]
+            best = ranked[np.arange(len(ranked)) - np.searchsorted(customer[ranked], customer[ranked]) < n]
+            columns = [customers.dictionary.take(customer[best]), np.full(len(best), threshold)]
+            lists.append(pa.table([*columns, products[product[best]], scores[best]], [*_LIST, "product_id", "score"]))
+        return pa.concat_tables(lists)
+
+    return tally
+
+
+def _popular_fillers(owned: DataFrame, sizes: DataFrame, popularity: DataFrame, n_products: int) -> DataFrame:
+    """For each customer of `sizes`, the most popular products that they do not own, scored below all related ones.
 
     Someone who owns m products is sure to find n others among the m + n most popular.
     """
-    buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    popularity = with_position(buyers, [F.desc("buyers"), "product_id"]).select("product_id", "position")
-    complete = related.where(F.col("position") == n_products)
-    wanted = owned.groupBy("customer_id").agg((F.count("*") + n_products).alias("last"))
-    start, last = F.col("start"), F.col("last")
-    return (
-        wanted.withColumn("threshold", each_threshold)
-        .join(complete, _LIST, "left_anti")
-        .withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(_PRODUCTS_PER_BLOCK))))
+    start, last = F.col("start"), F.col("n_owned") + n_products
+    unowned = (
+        sizes.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(_PRODUCTS_PER_BLOCK))))
         .repartition("customer_id", "start")
         .withColumn("position", F.explode(F.sequence(start, F.least(start + _PRODUCTS_PER_BLOCK - 1, last))))
         .join(popularity, "position")
         .join(owned, _OFFER, "left_anti")
-        .join(related, [*_LIST, "product_id"], "left_anti")
-        .select(*_LIST, "product_id", (-F.col("position")).alias("score"))
+        .select(*_OFFER, (-F.col("position")).alias("score"))
     )
+    return _best_offers(unowned, ["customer_id"], n_products).drop("position")
