@@ -39,3 +39,7 @@ def test_a_hot_key_stays_spread_over_tasks(spark):
     dealt = tasks.in_small_tasks(spark.range(4000, numPartitions=40).withColumn("key", F.lit("hot")), "key")
     sizes = [size for size, in tuples(dealt.groupBy(F.spark_partition_id()).count(), "count")]
     assert sum(sizes) == 4000 and max(sizes) <= 2000
+
+
+def test_the_cube_counts_its_members_in_tasks_of_bounded_size(sized_shuffles):
+    assert sized_shuffles("kpi_cube") == {("_task",), ("_count", "_member")}

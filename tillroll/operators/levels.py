@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import period_start
-from tillroll.functions.money import line_total, total
+from tillroll.functions.money import amount_parts, line_total, total_of_parts
+from tillroll.operators.tasks import TASK, in_small_tasks, spread_by
 
 # Maps a finest cell to the struct of report columns that it falls under at one level.
 Level = Callable[[Column], Column]
 
 _MEMBER = ["_count", "_member"]
+_PARTS = ["_units", "_fractions"]
 
 
 def totals_by_level(
@@ -24,19 +26,31 @@ def totals_by_level(
 ) -> DataFrame:
     """Per slice of `by` and cell of each level, the `revenue` and the number of distinct values of each count.
 
-    The sales are read twice: for the revenue, and for all counts together.
+    The sales are read once. The revenue travels with the members of the first count, the null one included.
     """
-    cells = sales.groupBy(*by, cell.alias("_finest")).agg(line_total().alias("revenue"))
+    members = [member.cast("string") for member in counts.values()]
+    parts = [part.alias(name) for name, part in zip(_PARTS, amount_parts())]
+    sums = [F.sum(name).alias(name) for name in _PARTS]
     at_each_level = F.explode(F.array(*(level(F.col("_finest")) for level in levels)))
-    rows = cells.select(*by, at_each_level.alias("_cell"), "revenue")
-    keys = [F.col("_cell")[field.name].alias(field.name) for field in rows.schema["_cell"].dataType]
+    lines = sales.select(*by, cell.alias("_finest"), F.struct(*members).alias("_members"), *parts)
     if counts:
-        members = F.posexplode(F.array(*(member.cast("string") for member in counts.values())))
-        finest = sales.select(*by, cell.alias("_finest"), members.alias(*_MEMBER)).dropna(subset=_MEMBER).distinct()
-        visited = finest.repartition(*by, *_MEMBER).select(*by, *_MEMBER, at_each_level.alias("_cell")).distinct()
-        rows = rows.unionByName(visited, allowMissingColumns=True)
-    distinct = (F.count_if(F.col("_count") == number).alias(name) for number, name in enumerate(counts))
-    return rows.groupBy(*keys, *by).agg(total("revenue").alias("revenue"), *distinct)
+        members = [F.col("_members")[name] for name in lines.schema["_members"].dataType.names]
+        finest = (
+            in_small_tasks(lines, members[0])
+            .select("*", F.posexplode(F.array(*members)).alias(*_MEMBER))
+            .withColumns({name: F.when(F.col("_count") == 0, F.col(name)) for name in _PARTS})
+            .groupBy(TASK, *by, *_MEMBER, "_finest")
+            .agg(*sums)
+        )
+        # Every level adds to the groups that a task holds.
+        by_member = spread_by(finest.drop(TASK), *by, *_MEMBER, weight=max(1, len(levels) / 2))
+        rows = by_member.withColumn("_cell", at_each_level).groupBy(*by, *_MEMBER, "_cell").agg(*sums)
+    else:
+        rows = lines.groupBy(*by, "_finest").agg(*sums).withColumn("_cell", at_each_level)
+    keys = [F.col("_cell")[field.name].alias(field.name) for field in rows.schema["_cell"].dataType]
+    counted = (F.when(F.col("_count") == number, F.col("_member")) for number in range(len(counts)))
+    distinct = (F.count(member).alias(name) for name, member in zip(counts, counted))
+    return rows.groupBy(*keys, *by).agg(total_of_parts(*map(F.col, _PARTS)).alias("revenue"), *distinct)
 
 
 def totals_by_grain(
