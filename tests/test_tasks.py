@@ -43,3 +43,7 @@ def test_a_hot_key_stays_spread_over_tasks(spark):
 
 def test_the_cube_counts_its_members_in_tasks_of_bounded_size(sized_shuffles):
     assert sized_shuffles("kpi_cube") == {("_task",), ("_count", "_member")}
+
+
+def test_the_drill_down_counts_its_members_in_tasks_of_bounded_size(sized_shuffles):
+    assert sized_shuffles("measures_by_grain") == {("_task",), ("country", "_count", "_member")}
