@@ -119,3 +119,16 @@ def test_a_small_separate_cluster_does_not_hold_page_rank_up(spark, monkeypatch)
     monkeypatch.setattr(graph, "_step", step := Mock(wraps=graph._step))
     assert sorted(tuples(page_rank(frame(spark, "a long, b long, weight long", links)))) == exact_page_rank(links)
     assert step.call_count <= 24
+
+
+def test_a_step_of_page_rank_handles_a_few_rows_however_many_links_there_are(spread, monkeypatch):
+    sizes = set()
+
+    def measured(pieces, scores, *arguments, step=graph._step):
+        sizes.update((pieces.count(), scores.count()))
+        return step(pieces, scores, *arguments)
+
+    monkeypatch.setattr(graph, "_step", measured)
+    links = [(a, b, 1 + a * b % 7) for a, b in combinations(range(60), 2)]
+    assert sorted(tuples(page_rank(frame(spread, "a long, b long, weight long", links)))) == exact_page_rank(links)
+    assert max(sizes) <= 3
