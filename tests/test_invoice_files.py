@@ -192,6 +192,19 @@ def test_the_ledger_knows_files_by_their_path_and_lists_empty_ones(warehouse, tm
     ]
 
 
+def test_a_batch_lists_only_its_own_files_and_packs_them_into_few_tasks(spark, tmp_path):
+    wanted = ["[1].csv", "{1,2}.csv", "*.csv", "?.csv", "it's 5%20.csv", *(f"{n}.csv" for n in range(10, 310))]
+    for name in [*wanted, "1.csv", "2.csv"]:
+        (tmp_path / name).write_text(f"{HEADER}1,100,1,1/2/2024,1\n")
+    listed = dict(tuples(list_files(spark, str(tmp_path)), "file_name", "file_path"))
+    lines = read_lines(spark, str(tmp_path), [listed[name] for name in wanted])
+    assert len(lines.inputFiles()) == len(wanted)
+    records = to_records(lines)
+    assert sorted(name for name, in tuples(records, "file_name")) == sorted(wanted)
+    assert len(records.inputFiles()) <= 6
+    assert read_lines(spark, str(tmp_path), []).isEmpty()
+
+
 def test_a_digest_tells_every_difference_and_is_the_same_however_a_file_is_split(spark, spread, tmp_path):
     body = b"".join(b"%d,line\n" % number for number in range(300))
     contents = [body + end for end in (b"", b"\n", b"a\nb\nb\na\n", b"b\na\na\nb\n", b"b\na\na\nb", b"\xe9", b"\xe8")]

@@ -13,7 +13,7 @@ from tillroll.plans.export import export_reports
 from tillroll.plans.lasting import publish_lasting, update_published
 from tillroll.plans.reload import StarReload
 from tillroll.plans.setup import import_star
-from tillroll.plans.views import REPORTS, Basis
+from tillroll.plans.views import REPORTS, REPORTS_BY_VIEW, Basis
 from tillroll.queries.catalog import equivalent_sql
 from tillroll.session import session_settings
 from tillroll.sources.database import Database, configured_database, embedded_database
@@ -33,6 +33,14 @@ def read_by_hand(folder):
     return headers, records
 
 
+def test_the_basis_for_an_export_counts_the_orders_of_the_exported_products_alone(spark, small_dir):
+    star = read_star(spark, small_dir)
+    whole, lean = Basis.of(star), Basis.for_export(star)
+    assert lean.by_product.dropna(subset="nb_orders").count() == 50 < whole.by_product.count()
+    for report in (REPORTS_BY_VIEW["v_top_products"], REPORTS_BY_VIEW["v_kpis_summary"]):
+        assert tuples(report.for_export(lean, TODAY)) == tuples(report.for_export(whole, TODAY))
+
+
 def test_a_rerun_replaces_the_export_with_every_report_in_order(spark, spread, small_dir, awkward_dir, tmp_path):
     export_reports(read_star(spread, small_dir), str(tmp_path), TODAY)
     assert [len(read_by_hand(tmp_path / name)[1]) for name in ("ca_daily", "top_products")] == [365, 50]

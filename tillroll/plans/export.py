@@ -14,11 +14,14 @@ from tillroll.sources.scratch import scratch_scope
 from tillroll.star import Star
 
 
-def export_reports(star: Star, output_folder: str, as_of: date) -> None:
-    """Write every report to `<output_folder>/<report>/`, in place of its earlier rows. Other files are left alone."""
+def export_reports(star: Star, output_folder: str, as_of: date, basis: Basis | None = None) -> None:
+    """Write every report to `<output_folder>/<report>/`, in place of its earlier rows. Other files are left alone.
+
+    Pass the star's `basis` if it is at hand already.
+    """
     spark = star.fact.sparkSession
     with scratch_scope(spark):
-        basis = Basis.of(star)
+        basis = basis or Basis.of(star)
         reports = {report.export: partial(report.for_export, basis, as_of) for report in REPORTS}
         write_in_place(spark, output_folder, reports, write_report, "csv")
 

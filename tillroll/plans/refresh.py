@@ -12,11 +12,13 @@ from tillroll.plans.incremental import DUPLICATE, FILE_LEDGER, LOADED, append_ne
 from tillroll.plans.lasting import reported_star, star_change
 from tillroll.plans.scoring import score_customers
 from tillroll.plans.setup import set_up
+from tillroll.plans.views import Basis
 from tillroll.schemas import AMOUNT
 from tillroll.session import run_together
 from tillroll.sources.report_csv import read_report
 from tillroll.sources.scratch import scratch_scope
 from tillroll.sources.warehouse import Snapshot, Warehouse
+from tillroll.star import LIVE_SALES
 
 RUN_LOG = "refresh_runs"
 
@@ -34,9 +36,12 @@ def run_refresh(warehouse: Warehouse, input_folder: str, export_folder: str, run
     if _is_finished(warehouse.snapshot(), run_date):
         return warehouse.read(RUN_LOG, [run_date.isoformat()])
     with scratch_scope(warehouse.spark), star_change(warehouse) as change:
+        star = reported_star(change)
+        basis = Basis.for_export(star)
+        # The reports' order totals serve the scores too, unless they hold streamed sales, which are not scored.
+        score = partial(score_customers, change, change.star().fact if LIVE_SALES in change else basis.orders, run_date)
         # No report shows the stored segments, so the export need not wait for them.
-        score = partial(score_customers, change, change.read("fact_sales"), run_date)
-        run_together(warehouse.spark, [score, partial(export_reports, reported_star(change), export_folder, run_date)])
+        run_together(warehouse.spark, [score, partial(export_reports, star, export_folder, run_date, basis)])
     with warehouse.change() as change:
         change.put_part(RUN_LOG, run_date.isoformat(), _figures(change, export_folder, run_date))
     return change.read(RUN_LOG, [run_date.isoformat()])

@@ -16,6 +16,8 @@ from tillroll.session import run_together
 from tillroll.sources.scratch import materialize
 from tillroll.star import Star
 
+EXPORTED_PRODUCTS = 50
+
 
 @dataclass(frozen=True)
 class Basis:
@@ -32,6 +34,15 @@ class Basis:
         steps = (partial(materialize, totals(star.fact)) for totals in (order_totals, products.product_totals))
         return cls(*run_together(star.fact.sparkSession, steps), star.products, star.customers)
 
+    @classmethod
+    def for_export(cls, star: Star) -> "Basis":
+        """Serves `Report.for_export` only. Reads the fact a third time, in place of shuffling nearly all its lines."""
+        steps = (
+            lambda: materialize(order_totals(star.fact)),
+            lambda: materialize(products.leading_totals(star.fact, star.products, EXPORTED_PRODUCTS)),
+        )
+        return cls(*run_together(star.fact.sparkSession, steps), star.products, star.customers)
+
 
 @dataclass(frozen=True)
 class Report:
@@ -88,7 +99,7 @@ REPORTS = (
         build=lambda basis, _: products.rank_totals(basis.by_product, basis.products),
         control="revenue",
         order=("-revenue", "stock_code"),
-        export_rows=50,
+        export_rows=EXPORTED_PRODUCTS,
         build_leading=lambda basis, n: products.rank_totals(basis.by_product, basis.products, n),
     ),
     Report(

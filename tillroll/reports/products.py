@@ -41,6 +41,21 @@ def product_totals(fact: DataFrame) -> DataFrame:
     return lines.groupBy("product_id").agg(_revenue(), *_units_and_orders())
 
 
+def leading_totals(fact: DataFrame, products: DataFrame, k: int) -> DataFrame:
+    """The `product_totals` for a ranking that ends at rank `k`. Units and orders are null for the products beyond it.
+
+    That takes a second scan, but shuffles only the winners' lines.
+    """
+    sold = line_total(where=F.col("quantity") > 0).alias("revenue")
+    revenues = materialize(valid_sales(fact).groupBy("product_id").agg(sold))
+    winners = materialize(top_with_ties(materialize(_described(revenues.dropna(), products)), "revenue", k))
+    return revenues.join(_details(fact, winners), "product_id", "left")
+
+
+def _details(fact: DataFrame, winners: DataFrame) -> DataFrame:
+    return purchases(fact).join(winners, "product_id", "left_semi").groupBy("product_id").agg(*_units_and_orders())
+
+
 def ranking(fact: DataFrame, products: DataFrame) -> DataFrame:
     """All sold products that the dimension knows, by descending revenue. Ties share a rank and leave a gap."""
     return rank_totals(product_totals(purchases(fact)), products)
@@ -59,8 +74,7 @@ def top_products(fact: DataFrame, products: DataFrame, k: int = 10) -> DataFrame
     """
     revenues = _described(purchases(fact).groupBy("product_id").agg(_revenue()), products)
     winners = materialize(top_with_ties(materialize(revenues), "revenue", k))
-    details = purchases(fact).join(winners, "product_id", "left_semi").groupBy("product_id").agg(*_units_and_orders())
-    return _best_first(winners.join(details, "product_id"))
+    return _best_first(winners.join(_details(fact, winners), "product_id"))
 
 
 def top_products_per_market(fact: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
