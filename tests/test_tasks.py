@@ -51,3 +51,7 @@ def test_the_drill_down_counts_its_members_in_tasks_of_bounded_size(sized_shuffl
 
 def test_orders_by_day_and_month_are_counted_in_tasks_of_bounded_size(sized_shuffles):
     assert sized_shuffles("basket_vs_prev_month") == {("_task",), ("category", "_count", "_member")}
+
+
+def test_the_orders_of_segments_are_counted_in_tasks_of_bounded_size(sized_shuffles):
+    assert sized_shuffles("segment_category_revenue") == {("_task",), ("_count", "_member")}

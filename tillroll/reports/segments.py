@@ -5,10 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import line_total, or_zero, ratio, total
+from tillroll.functions.money import or_zero, ratio, total
 from tillroll.functions.segments import CHAMPIONS
 from tillroll.operators.joins import join_customers
+from tillroll.operators.levels import totals_by_level
 from tillroll.operators.sales import valid_sales, with_category
+from tillroll.reports.measures import counted
 from tillroll.reports.rfm import past_scores
 from tillroll.sources.scratch import materialize
 
@@ -79,14 +81,7 @@ def category_revenue(fact: DataFrame, products: DataFrame, scores: DataFrame) ->
     """What each segment buys per product category. Unscored buyers count as guests."""
     # Stored, so that adaptive execution can broadcast the segments or split a busy customer's side of the join.
     segments = materialize(scores.select("customer_code", "rfm_segment"))
-    cells = (
-        with_category(valid_sales(fact), products)
-        .transform(join_customers, segments)
-        .groupBy(F.coalesce("rfm_segment", F.lit(GUESTS)).alias("rfm_segment"), "category")
-        .agg(
-            line_total().alias("revenue"),
-            F.count_distinct("invoice_no").alias("order_count"),
-            F.count_distinct("customer_id").alias("unique_customers"),
-        )
-    )
+    sales = join_customers(with_category(valid_sales(fact), products), segments)
+    cell = F.struct(F.coalesce("rfm_segment", F.lit(GUESTS)).alias("rfm_segment"), "category")
+    cells = totals_by_level(sales, cell, [lambda finest: finest], counted(["order_count", "unique_customers"]))
     return cells.withColumn("revenue_share", ratio("revenue", F.sum("revenue").over(Window.partitionBy("rfm_segment"))))
