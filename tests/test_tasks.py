@@ -55,3 +55,7 @@ def test_orders_by_day_and_month_are_counted_in_tasks_of_bounded_size(sized_shuf
 
 def test_the_orders_of_segments_are_counted_in_tasks_of_bounded_size(sized_shuffles):
     assert sized_shuffles("segment_category_revenue") == {("_task",), ("_count", "_member")}
+
+
+def test_a_preview_counts_the_orders_of_products_in_tasks_of_bounded_size(sized_shuffles):
+    assert ("product_id", "invoice_no") in sized_shuffles("preview_report")

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_of
-from tillroll.functions.money import line_total, or_zero, ratio
+from tillroll.functions.money import amount_parts, line_total, or_zero, ratio, total_of_parts
 from tillroll.operators.joins import join_null_safe
 from tillroll.operators.ordering import top_per_group, top_with_ties, value_ranks, with_position, with_running_total
 from tillroll.operators.quantiles import exact_median
 from tillroll.operators.sales import purchases, valid_sales, with_category
+from tillroll.operators.tasks import spread_by
 from tillroll.operators.timeline import look_up
 from tillroll.sources.scratch import materialize
 
@@ -38,7 +39,14 @@ def product_totals(fact: DataFrame) -> DataFrame:
     """Each product of a valid line, with the revenue, units and orders of its purchases; without any, null revenue."""
     bought = F.col("quantity") > 0
     lines = valid_sales(fact).withColumns({name: F.when(bought, F.col(name)) for name in ("quantity", "invoice_no")})
-    return lines.groupBy("product_id").agg(_revenue(), *_units_and_orders())
+    figures = dict(zip(("units", "fractions", "quantity"), (*amount_parts(), F.col("quantity"))))
+    by_order = spread_by(lines, "product_id", "invoice_no").groupBy("product_id", "invoice_no")
+    orders = by_order.agg(*(F.sum(figure).alias(name) for name, figure in figures.items()))
+    return orders.groupBy("product_id").agg(
+        total_of_parts(F.col("units"), F.col("fractions")).alias("revenue"),
+        F.sum("quantity").alias("units_sold"),
+        F.count("invoice_no").alias("nb_orders"),
+    )
 
 
 def leading_totals(fact: DataFrame, products: DataFrame, k: int) -> DataFrame:
