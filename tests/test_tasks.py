@@ -59,3 +59,7 @@ def test_the_orders_of_segments_are_counted_in_tasks_of_bounded_size(sized_shuff
 
 def test_a_preview_counts_the_orders_of_products_in_tasks_of_bounded_size(sized_shuffles):
     assert ("product_id", "invoice_no") in sized_shuffles("preview_report")
+
+
+def test_the_views_count_the_orders_of_products_in_tasks_of_bounded_size(sized_shuffles):
+    assert ("product_id", "invoice_no") in sized_shuffles("publish_report_views")
