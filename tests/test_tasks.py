@@ -63,3 +63,7 @@ def test_a_preview_counts_the_orders_of_products_in_tasks_of_bounded_size(sized_
 
 def test_the_views_count_the_orders_of_products_in_tasks_of_bounded_size(sized_shuffles):
     assert ("product_id", "invoice_no") in sized_shuffles("publish_report_views")
+
+
+def test_repeated_keys_are_sought_in_tasks_of_bounded_size(sized_shuffles):
+    assert ("sale_id",) in sized_shuffles("check_star_constraints")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import line_amount
 from tillroll.functions.segments import SCORES, TOP_SCORE
 from tillroll.operators.cleaning import flag_cancelled, parse_lines, rejection_reason
+from tillroll.operators.tasks import spread_by
 from tillroll.schemas import AMOUNT
 from tillroll.star import Star
 
@@ -72,7 +73,8 @@ def _as_rows(rows: DataFrame, *findings: Column) -> DataFrame:
 
 def _repeats(table: str, rows: DataFrame, *key: str) -> DataFrame:
     """The rows beyond the first of each key."""
-    return _as_rows(rows, _finding(table, ",".join(key), "unique", F.count("*") - F.count_distinct(F.struct(*key))))
+    uses = spread_by(rows.select(*key), *key).groupBy(*key).count()
+    return _as_rows(uses, _finding(table, ",".join(key), "unique", F.zeroifnull(F.sum(F.col("count") - 1))))
 
 
 def _orphans(table: str, rows: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
