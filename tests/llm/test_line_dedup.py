@@ -9,7 +9,7 @@ import regex
 from tests.llm.brute_force import components, edit_distance
 from tests.llm.support import documents, edited, odd_documents, odd_texts, words
 from tests.support import physical_plan, tuples, written_plans
-from tillroll.llm.line_dedup import remove_similar_lines
+from tillroll.llm.line_dedup import _Linker, remove_similar_lines
 from tillroll.llm.queries import deduplicated_lines
 from tillroll.llm.tables import read_corpus_table
 
@@ -74,6 +74,43 @@ def test_floods_of_near_copies_give_the_same_groups_whether_or_not_buckets_are_p
     assert len(lines) - len(set(lines)) + 10 < sum(removed for _, _, _, removed in expected) == len(lines) - 2
 
 
+def around(rng, passage, own):
+    at = rng.randint(0, len(own))
+    return " ".join(own[:at] + passage + own[at:])
+
+
+def test_lines_that_share_only_a_passage_are_not_compared_pair_by_pair(spark, monkeypatch):
+    """Made-up lines around one passage, of which ten have a near copy."""
+    rng, compared = random.Random(6), []
+    passage = words(rng, 30)
+    texts = {key: around(rng, passage, words(rng, 30)) for key in range(400)}
+    texts |= {400 + key: edited(rng, texts[key], 12) for key in range(10)}
+
+    def counting(linker, pairs, lines, verified=_Linker._verified):
+        compared.append(pairs.count())
+        return verified(linker, pairs, lines)
+
+    monkeypatch.setattr(_Linker, "_verified", counting)
+    removed = remove_similar_lines(documents(spark, texts)).where("n_removed > 0")
+    assert sorted(tuples(removed, "doc_id")) == [(key,) for key in range(400, 410)]
+    assert sum(compared) < 3 * len(texts)
+
+
+@pytest.mark.parametrize(("min_percent", "crowd_size"), [(80, 0), (80, 4), (55, 2)])
+def test_no_link_is_lost_among_lines_that_are_mostly_a_common_passage(spark, min_percent, crowd_size):
+    """Made-up lines near the threshold, where single words that agree by chance decide."""
+    rng, texts = random.Random(7), {}
+    for length in range(5, 35):
+        vocabulary = words(rng, rng.choice([3, 8, 30]))
+        passage = words(rng, length) if length % 4 else rng.choices(vocabulary, k=length)
+        for _ in range(12):
+            own = rng.choices(vocabulary, k=length * (100 - min_percent) // min_percent + rng.randint(-1, 3))
+            texts[len(texts)] = edited(rng, around(rng, passage, own), rng.randint(0, 1))
+    expected = list(by_hand(texts, min_percent))
+    assert sorted(tuples(remove_similar_lines(documents(spark, texts), min_percent, crowd_size=crowd_size))) == expected
+    assert 40 < sum(removed for _, _, _, removed in expected) < 280
+
+
 def test_case_and_punctuation_do_not_matter_and_short_lines_stay(spread):
     texts = {
         2: "SIGN UP -- for our newsletter!\r\n\nYes.\nOwn words here",
