@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, duckdb_over, physical_plan, tuples, written_plans
 from tillroll.operators import tasks
 from tillroll.queries.catalog import all_queries, equivalent_sql
+from tillroll.session import session_settings
+from tillroll.sources.tables import read_fact
 
 N_TASKS = 11
 
@@ -31,6 +33,24 @@ def sized_shuffles(spark, small_dir, monkeypatch):
     return run
 
 
+@pytest.fixture
+def scan_tasks(spark, small_dir, sized_shuffles):
+    """Run a query as if its fact needed `N_TASKS`, and give the numbers of tasks in which its steps read the fact."""
+
+    def run(name):
+        counts = set()
+
+        def count(plan):
+            if "fact_sales.parquet" in plan:
+                counts.add(read_fact(spark, small_dir).rdd.getNumPartitions())
+
+        with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}), written_plans(count):
+            count(physical_plan(all_queries()[name](spark, small_dir)))
+        return counts
+
+    return run
+
+
 def test_a_source_of_unknown_size_gets_the_shuffle_partitions(spread):
     assert tasks.task_count(spread.createDataFrame(spread.sparkContext.parallelize([(1,)]), "id int")) == 7
 
@@ -67,3 +87,16 @@ def test_the_views_count_the_orders_of_products_in_tasks_of_bounded_size(sized_s
 
 def test_repeated_keys_are_sought_in_tasks_of_bounded_size(sized_shuffles):
     assert ("sale_id",) in sized_shuffles("check_star_constraints")
+
+
+def test_bounding_tasks_keeps_stricter_settings_and_leaves_the_session_as_it_was(spark):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        earlier = spark.conf.getAll
+        with tasks.bounded_tasks(spark.range(9)):
+            assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1024"
+        assert spark.conf.getAll == earlier
+
+
+@pytest.mark.parametrize("name", ["measures_by_grain", "kpi_cube", "segment_category_revenue"])
+def test_counts_at_several_levels_read_the_fact_in_small_splits(scan_tasks, name):
+    assert scan_tasks(name) == {math.ceil(N_TASKS / 2)}

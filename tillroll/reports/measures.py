@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import GRAINS, MONTHS_IN, month_of, period_start
 from tillroll.functions.money import growth, ratio
 from tillroll.operators.levels import totals_by_grain, totals_by_level
+from tillroll.operators.tasks import materialize_bounded
 from tillroll.operators.timeline import fill_periods, look_up
 from tillroll.reports.customers import ACTIVE_DAYS
 from tillroll.schemas import AMOUNT
@@ -142,7 +143,7 @@ def _to_date(span: str, by: Sequence[str]) -> Column:
 def drill_down(sales: DataFrame, by: Sequence[str] = (), grains: Sequence[str] = GRAINS) -> DataFrame:
     """Revenue and exact distinct counts per slice at each of several grains, for the periods that have sales."""
     totals = totals_by_grain(sales, grains, counted(["order_count", "unique_customers", "products_sold"]), by)
-    return with_formulas(totals, ["revenue_per_customer"])
+    return with_formulas(materialize_bounded(totals), ["revenue_per_customer"])
 
 
 def cube(sales: DataFrame, **attributes: str) -> DataFrame:
@@ -159,7 +160,7 @@ def cube(sales: DataFrame, **attributes: str) -> DataFrame:
 
     levels = [partial(roll_up, totalled) for totalled in product((False, True), repeat=len(columns))]
     totals = totals_by_level(sales, F.struct(*columns), levels, counted(["order_count", "unique_customers"]))
-    return with_formulas(totals, ["avg_basket"])
+    return with_formulas(materialize_bounded(totals), ["avg_basket"])
 
 
 def is_recent(as_of: date, days: int = ACTIVE_DAYS) -> Column:

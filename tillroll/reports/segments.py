@@ -10,6 +10,7 @@ from tillroll.functions.segments import CHAMPIONS
 from tillroll.operators.joins import join_customers
 from tillroll.operators.levels import totals_by_level
 from tillroll.operators.sales import valid_sales, with_category
+from tillroll.operators.tasks import materialize_bounded
 from tillroll.reports.measures import counted
 from tillroll.reports.rfm import past_scores
 from tillroll.sources.scratch import materialize
@@ -84,4 +85,5 @@ def category_revenue(fact: DataFrame, products: DataFrame, scores: DataFrame) ->
     sales = join_customers(with_category(valid_sales(fact), products), segments)
     cell = F.struct(F.coalesce("rfm_segment", F.lit(GUESTS)).alias("rfm_segment"), "category")
     cells = totals_by_level(sales, cell, [lambda finest: finest], counted(["order_count", "unique_customers"]))
-    return cells.withColumn("revenue_share", ratio("revenue", F.sum("revenue").over(Window.partitionBy("rfm_segment"))))
+    share = ratio("revenue", F.sum("revenue").over(Window.partitionBy("rfm_segment")))
+    return materialize_bounded(cells).withColumn("revenue_share", share)
