@@ -100,3 +100,7 @@ def test_bounding_tasks_keeps_stricter_settings_and_leaves_the_session_as_it_was
 @pytest.mark.parametrize("name", ["measures_by_grain", "kpi_cube", "segment_category_revenue"])
 def test_counts_at_several_levels_read_the_fact_in_small_splits(scan_tasks, name):
     assert scan_tasks(name) == {math.ceil(N_TASKS / 2)}
+
+
+def test_measures_per_period_read_the_fact_in_small_splits(scan_tasks):
+    assert scan_tasks("basket_vs_prev_month") == {math.ceil(N_TASKS / 2)}

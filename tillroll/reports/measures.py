@@ -19,7 +19,6 @@ from tillroll.operators.tasks import materialize_bounded
 from tillroll.operators.timeline import fill_periods, look_up
 from tillroll.reports.customers import ACTIVE_DAYS
 from tillroll.schemas import AMOUNT
-from tillroll.sources.scratch import materialize
 
 # The color and icon of a falling trend, and of any other.
 FALLING_COLOR, FALLING_ICON = "#EF4444", "▼"
@@ -103,7 +102,7 @@ def period_measures(
     counts = counted(sorted(name.removesuffix("_prev_month") for name in needed))
     looks_at_months = any(name.endswith("_prev_month") or (name.endswith("_mtd") and grain != "day") for name in needed)
     grains = sorted({grain, "month"}) if looks_at_months else [grain]
-    totals = materialize(totals_by_grain(sales, grains, counts, by))
+    totals = materialize_bounded(totals_by_grain(sales, grains, counts, by))
     periods, months = (totals.where(F.col("grain") == wanted).drop("grain") for wanted in (grain, "month"))
 
     series = fill_periods(periods, _PERIOD, grain, by).fillna(0, list(counts))
