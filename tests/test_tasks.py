@@ -104,3 +104,14 @@ def test_counts_at_several_levels_read_the_fact_in_small_splits(scan_tasks, name
 
 def test_measures_per_period_read_the_fact_in_small_splits(scan_tasks):
     assert scan_tasks("basket_vs_prev_month") == {math.ceil(N_TASKS / 2)}
+
+
+def test_the_views_read_the_fact_in_small_splits(scan_tasks):
+    assert scan_tasks("publish_report_views") == {math.ceil(N_TASKS / 2)}
+
+
+def test_the_views_group_their_orders_in_more_tasks_as_the_fact_grows(spark, small_dir, sized_shuffles):
+    with written_plans() as plans:
+        plans.append(physical_plan(all_queries()["publish_report_views"](spark, small_dir)))
+    counts = re.findall(r"Exchange hashpartitioning\(.*invoice_no.*, (\d+)\), ", "\n".join(plans))
+    assert min(map(int, counts)) >= N_TASKS

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import total
 from tillroll.operators.orders import order_totals
+from tillroll.operators.tasks import bounded_tasks
 from tillroll.reports import cohorts, customers, products, revenue, rfm
 from tillroll.schemas import AMOUNT
 from tillroll.session import run_together
@@ -32,7 +33,8 @@ class Basis:
     def of(cls, star: Star) -> "Basis":
         """Reads the fact twice. The reports do not read it again."""
         steps = (partial(materialize, totals(star.fact)) for totals in (order_totals, products.product_totals))
-        return cls(*run_together(star.fact.sparkSession, steps), star.products, star.customers)
+        with bounded_tasks(star.fact):
+            return cls(*run_together(star.fact.sparkSession, steps), star.products, star.customers)
 
     @classmethod
     def for_export(cls, star: Star) -> "Basis":
@@ -138,14 +140,16 @@ REPORTS_BY_VIEW = {report.view: report for report in REPORTS}
 def publish_views(star: Star, as_of: date, views: Iterable[str] = tuple(REPORTS_BY_VIEW)) -> None:
     """Make the reports available to `spark.sql` in the star's session, in place of any published before.
 
-    The views show this star as it is now. Publish them again after a load.
+    The views show this star as it is now, from stored rows. Publish them again after a load.
     """
     basis = Basis.of(star)
 
     def publish(view: str) -> None:
-        REPORTS_BY_VIEW[view].build(basis, as_of).createOrReplaceTempView(view)
+        report = REPORTS_BY_VIEW[view]
+        report.in_order(materialize(report.build(basis, as_of))).createOrReplaceTempView(view)
 
-    run_together(star.fact.sparkSession, [partial(publish, view) for view in views])
+    with bounded_tasks(star.fact):
+        run_together(star.fact.sparkSession, [partial(publish, view) for view in views])
 
 
 def verify_views(read: Callable[[str], DataFrame]) -> DataFrame:
