@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.segments import SCORES
 from tillroll.operators import quantiles
+from tillroll.operators.tasks import bounded_tasks
 from tillroll.plans.scoring import backfill_scores, month_ends_before, score_customers
 from tillroll.queries.common import AS_OF, open_warehouse
 from tillroll.reports import rfm, segments
@@ -108,4 +109,6 @@ def segment_migration(
 def segment_category_revenue(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each segment's revenue, orders and customers per product category."""
     fact = read_fact(spark, data_dir)
-    return segments.category_revenue(fact, read_products(spark, data_dir), rfm.scores(fact, as_of))
+    with bounded_tasks(fact):
+        scores = rfm.scores(fact, as_of)
+    return segments.category_revenue(fact, read_products(spark, data_dir), scores)
