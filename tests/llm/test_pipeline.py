@@ -5,8 +5,9 @@ import random
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import DOCUMENTS, ITEMS, documents, edited, odd_documents, odd_texts, prose
+from tests.llm.support import DOCUMENTS, ITEMS, documents, edited, odd_documents, odd_texts, prose, words
 from tests.support import frame, tuples
+from tillroll.llm.line_dedup import _Linker
 from tillroll.sources.scratch import materialize
 
 
@@ -81,3 +82,19 @@ def test_a_stage_takes_odd_rows_and_hands_on_columns_with_clashing_names(spark,
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, documents(spark, {}), [])).isEmpty()
+
+
+def test_the_line_stage_finds_a_near_copy_without_pairing_all_lines_of_a_common_passage(spark, monkeypatch):
+    """Made-up lines that all end in the same passage."""
+    rng, compared = random.Random(8), []
+    passage = words(rng, 40)
+    texts = {key: " ".join(words(rng, 40) + passage) for key in range(200)}
+
+    def counting(linker, pairs, lines, verified=_Linker._verified):
+        compared.append(pairs.count())
+        return verified(linker, pairs, lines)
+
+    monkeypatch.setattr(_Linker, "_verified", counting)
+    kept = corpus_pipeline.drop_repeated_lines(spark, documents(spark, texts | {200: edited(rng, texts[7], 16)}), "")
+    assert dict(tuples(kept, "doc_id", "text")) == texts
+    assert sum(compared) < 3 * len(texts)
