@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, duckdb_over, physical_plan, tuples, written_plans
 from tillroll.operators import tasks
+from tillroll.operators.sales import with_category
 from tillroll.queries.catalog import all_queries, equivalent_sql
 from tillroll.session import session_settings
+from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import read_fact
 
 N_TASKS = 11
@@ -106,6 +108,17 @@ def test_measures_per_period_read_the_fact_in_small_splits(scan_tasks):
     assert scan_tasks("basket_vs_prev_month") == {math.ceil(N_TASKS / 2)}
 
 
+def test_the_lines_of_a_best_seller_get_their_category_in_several_tasks(spread, monkeypatch):
+    monkeypatch.setattr(tasks, "STORED_BYTES_PER_TASK", 2**15)
+    product = "if(id % 5 = 0, 0, id % 1000) AS product_id"
+    lines = materialize(spread.range(60_000, numPartitions=20).selectExpr(product, "xxhash64(id) AS invoice_no"))
+    products = spread.range(1000).selectExpr("id AS product_id", "string(id % 9) AS category")
+    joined = with_category(lines, products).withColumn("joined_in", F.spark_partition_id())
+    stored = tasks.materialize_bounded(tasks.in_small_tasks(joined, "invoice_no"))
+    sizes = [size for size, in tuples(stored.groupBy("joined_in").count(), "count")]
+    assert sum(sizes) == 60_000 and max(sizes) < 9000
+
+
 def test_the_views_read_the_fact_in_small_splits(scan_tasks):
     assert scan_tasks("publish_report_views") == {math.ceil(N_TASKS / 2)}
 
