@@ -98,3 +98,21 @@ def test_the_line_stage_finds_a_near_copy_without_pairing_all_lines_of_a_common_
     kept = corpus_pipeline.drop_repeated_lines(spark, documents(spark, texts | {200: edited(rng, texts[7], 16)}), "")
     assert dict(tuples(kept, "doc_id", "text")) == texts
     assert sum(compared) < 3 * len(texts)
+
+
+def test_the_line_stage_does_not_rank_the_words_of_lines_that_share_a_few_with_a_flood(spark, monkeypatch):
+    """Made-up near copies of one line, and other lines that hold one of its runs in place or three out of place."""
+    rng, ranked = random.Random(9), []
+    original = words(rng, 60)
+    texts = {key: " ".join(original[:4] + words(rng, 56)) for key in range(50)}
+    texts |= {key: " ".join(words(rng, 47) + original[:12] + words(rng, 1)) for key in range(50, 100)}
+    flood = {key: edited(rng, " ".join(original), 1) for key in range(100, 160)}
+
+    def recording(linker, crowd, floods, rarest_words=_Linker._rarest_words):
+        ranked.extend(key for key, in tuples(crowd, "place.doc_id"))
+        return rarest_words(linker, crowd, floods)
+
+    monkeypatch.setattr(_Linker, "_rarest_words", recording)
+    kept = corpus_pipeline.drop_repeated_lines(spark, documents(spark, texts | flood), "")
+    assert dict(tuples(kept, "doc_id", "text")) == texts | {100: flood[100]}
+    assert sorted(ranked) == list(flood)
