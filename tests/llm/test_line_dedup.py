@@ -8,10 +8,12 @@ import regex
 
 from tests.llm.brute_force import components, edit_distance
 from tests.llm.support import documents, edited, odd_documents, odd_texts, words
-from tests.support import physical_plan, tuples, written_plans
+from tests.support import joined_rows, physical_plan, tuples, written_plans
+from tillroll.llm import line_dedup
 from tillroll.llm.line_dedup import _Linker, remove_similar_lines
 from tillroll.llm.queries import deduplicated_lines
 from tillroll.llm.tables import read_corpus_table
+from tillroll.sources.scratch import materialize
 
 
 def by_hand(texts, min_percent=80):
@@ -96,6 +98,26 @@ def test_lines_that_share_only_a_passage_are_not_compared_pair_by_pair(spark, mo
     assert sum(compared) < 3 * len(texts)
 
 
+def test_two_floods_of_one_line_are_joined_without_pairing_all_their_lines(spark, monkeypatch):
+    """Made-up near copies of one line, which the search for floods is made to take for two floods."""
+    rng, made = random.Random(9), []
+    original = " ".join(words(rng, 50))
+    texts = {key: edited(rng, original, 2) for key in range(300)}
+
+    def in_two_floods(linker, crowded):
+        return crowded.selectExpr("line", "min(line) OVER (PARTITION BY place.doc_id % 2) AS flood")
+
+    def counting(linker, pairs, lines, verified=_Linker._verified):
+        made.extend(joined_rows(pairs))
+        return verified(linker, pairs, lines)
+
+    monkeypatch.setattr(_Linker, "_floods", in_two_floods)
+    monkeypatch.setattr(_Linker, "_verified", counting)
+    monkeypatch.setattr(line_dedup, "materialize", lambda rows: made.extend(joined_rows(rows)) or materialize(rows))
+    assert tuples(remove_similar_lines(documents(spark, texts)).where("n_removed = 0"), "doc_id") == [(0,)]
+    assert max(made) <= 50 * len(texts)
+
+
 @pytest.mark.parametrize(("min_percent", "crowd_size"), [(80, 0), (80, 4), (55, 2)])
 def test_no_link_is_lost_among_lines_that_are_mostly_a_common_passage(spark, min_percent, crowd_size):
     """Made-up lines near the threshold, where single words that agree by chance decide."""

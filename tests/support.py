@@ -102,6 +102,22 @@ def written_plans(check=None):
         yield plans
 
 
+def joined_rows(rows):
+    """Compute `rows`, and give the number of rows that each inner join in its plan made."""
+
+    def counts(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return counts(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return counts(node.plan())
+        inner = "Join" in node.nodeName() and node.joinType().toString() == "Inner"
+        made, children = [node.metrics().apply("numOutputRows").value()] if inner else [], node.children()
+        return made + [count for index in range(children.size()) for count in counts(children.apply(index))]
+
+    rows.collect()
+    return counts(rows._jdf.queryExecution().executedPlan())
+
+
 def assert_same_rows(actual, expected):
     """Equal in any order. Doubles may differ in their last digits; everything else must match exactly."""
 
