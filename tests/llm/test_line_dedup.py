@@ -133,6 +133,31 @@ def test_no_link_is_lost_among_lines_that_are_mostly_a_common_passage(spark, min
     assert 40 < sum(removed for _, _, _, removed in expected) < 280
 
 
+def test_a_piece_is_sought_once_where_all_partners_lie_in_one_pass(spark, monkeypatch):
+    """Made-up lines of 15 pieces each, of which ten have a near copy."""
+    rng, sought = random.Random(12), []
+    texts = {key: " ".join(words(rng, 60)) for key in range(200)}
+    texts |= {200 + key: edited(rng, texts[key], 12) for key in range(10)}
+
+    def counting(linker, *arguments, cut=_Linker._pieces):
+        pieces = cut(linker, *arguments)
+        sought.append(pieces.count())
+        return pieces
+
+    monkeypatch.setattr(_Linker, "_pieces", counting)
+    removed = remove_similar_lines(documents(spark, texts)).where("n_removed > 0")
+    assert sorted(tuples(removed, "doc_id")) == [(key,) for key in range(200, 210)]
+    assert sum(sought) == 15 * len(texts)
+
+
+def test_equal_runs_of_a_repetitive_line_do_not_each_meet_every_equal_piece(spark, monkeypatch):
+    """Made-up lines that say one word over and over. Only the first two are close enough in length."""
+    texts, made = {1: "again " * 3000, 2: "again " * 2400, 3: "again " * 1919}, []
+    monkeypatch.setattr(line_dedup, "materialize", lambda rows: made.extend(joined_rows(rows)) or materialize(rows))
+    assert tuples(remove_similar_lines(documents(spark, texts)).where("n_removed > 0"), "doc_id") == [(2,)]
+    assert max(made) <= 3000 + 2400 + 1919
+
+
 def test_case_and_punctuation_do_not_matter_and_short_lines_stay(spread):
     texts = {
         2: "SIGN UP -- for our newsletter!\r\n\nYes.\nOwn words here",
